@@ -1,5 +1,6 @@
 """Places on a spherical Earth."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 from operator import add
@@ -7,7 +8,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import floor_to
+from skyledger.functions.clock import DAY, floor_to
 
 EARTH_RADIUS_M = 6_371_000
 
@@ -41,3 +42,9 @@ def surface_distance(differences: Iterable[Column]) -> Column:
     chord = F.sqrt(reduce(add, (difference * difference for difference in differences)))
     half_angle = F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
     return F.floor(2 * EARTH_RADIUS_M * half_angle + 0.5)
+
+
+def daily_wave(seconds: Column, lon: Column) -> tuple[Column, Column]:
+    """Sine and cosine of the solar time of day at an epoch second and a longitude."""
+    angle = F.pmod(seconds, F.lit(DAY)) * (2 * math.pi / DAY) + F.radians(lon)
+    return F.sin(angle), F.cos(angle)

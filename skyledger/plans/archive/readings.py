@@ -59,17 +59,18 @@ def open_archive(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, "reading_date")
 
 
-def load_archive(readings: DataFrame, archive: DatedTable) -> None:
-    """Fill the keyed archive with the last delivery of each reading."""
-    archive.replace_dates(_winners(_candidates(readings, False, F.col("reading_id"))))
+def load_archive(readings: DataFrame, target: str) -> None:
+    """Fill the keyed archive at ``target`` with the last delivery of each reading."""
+    open_archive(readings.sparkSession, target).replace_dates(_winners(_candidates(readings, False, F.col("reading_id"))))
 
 
-def merge_into_archive(messages: DataFrame, archive: DatedTable) -> None:
-    """Upsert Avro messages: a delivery replaces the stored reading unless it arrived before that one.
+def merge_into_archive(messages: DataFrame, target: str) -> None:
+    """Upsert Avro messages into the keyed archive. A delivery replaces a stored one unless it arrived earlier.
 
     Only the dates that the messages touch are read and written, and they change together or not at all.
     ``action`` tells what the latest merge into its date did with a row.
     """
+    archive = open_archive(messages.sparkSession, target)
     with persisted(_candidates(decoded_readings(messages), True, F.col("msg_id"))) as incoming:
         stored = _candidates(archive.read(archive.dates_in(incoming)), False, F.lit(0).cast("long"))
         archive.replace_dates(_winners(stored.union(incoming)))
@@ -77,10 +78,10 @@ def merge_into_archive(messages: DataFrame, archive: DatedTable) -> None:
 
 def readings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed archive after the Avro topic was merged into it."""
-    archive = open_archive(spark, str(new_workspace(spark, "archive")))
-    load_archive(read_table(spark, data_dir, "readings"), archive)
-    merge_into_archive(read_table(spark, data_dir, "avro_messages"), archive)
-    return archive.read().drop("reading_date")
+    target = str(new_workspace(spark, "archive"))
+    load_archive(read_table(spark, data_dir, "readings"), target)
+    merge_into_archive(read_table(spark, data_dir, "avro_messages"), target)
+    return open_archive(spark, target).read().drop("reading_date")
 
 
 def position_periods(readings: DataFrame) -> DataFrame:

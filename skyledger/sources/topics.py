@@ -21,6 +21,9 @@ class Topic(Protocol):
     def read(self, spark: SparkSession, schema: str, limit: int | None = None) -> DataFrame:
         """Stream the topic from its earliest message, at most ``limit`` messages per micro-batch."""
 
+    def create(self, spark: SparkSession) -> None:
+        """Make sure that readers can start before the first message is published."""
+
     def publish(self, messages: DataFrame, token: str) -> None:
         """Add one batch of messages."""
 
@@ -55,10 +58,8 @@ class FolderTopic:
             messages = _from_positions(messages, self.positions)
         return messages.repartition(self.min_partitions, messages.columns[0]) if self.min_partitions else messages
 
-    def create(self, spark: SparkSession) -> "FolderTopic":
-        """Make the folder, so that readers can start before the first message is published."""
+    def create(self, spark: SparkSession) -> None:
         Folder(spark, self.path).create()
-        return self
 
     def publish(self, messages: DataFrame, token: str) -> None:
         table = FolderTable(messages.sparkSession, self.path)
@@ -115,6 +116,9 @@ class KafkaTopic:
         records = spark.readStream.format("kafka").options(**self.read_options(limit)).load()
         return from_kafka_records(records, schema)
 
+    def create(self, spark: SparkSession) -> None:
+        """Nothing to do: topics are made on the brokers."""
+
     def publish(self, messages: DataFrame, token: str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         messages.select("key", "value").write.format("kafka").options(**options).save()

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from skyledger.folders import Folder, persisted
 from skyledger.operators.messages import parse_json, transcode
 from skyledger.operators.offsets import commits_after, group_positions
-from skyledger.schemas import ENVELOPE_FIELDS, JSON_MESSAGE, READING_FIELDS, TABLES
+from skyledger.schemas import AVRO_MESSAGE, ENVELOPE_FIELDS, JSON_MESSAGE, READING_FIELDS, TABLES
 from skyledger.sinks.base import Table
+from skyledger.sinks.folder_tables import FolderTable
 from skyledger.sources.topics import Topic
 from skyledger.streaming.runtime import Batch, Job, RunSettings, start_batches
 
@@ -20,6 +21,7 @@ ACCEPTED = "accepted"
 
 def start_publishing(messages: DataFrame, target: Topic, settings: RunSettings) -> Job:
     """Publish a stream of messages, each under the key it has."""
+    target.create(messages.sparkSession)
     return start_batches(messages, lambda batch: target.publish(batch.rows, batch.token), settings)
 
 
@@ -33,7 +35,7 @@ def start_bridge_from_commits(
     source: Topic,
     target: Topic,
     commits: DataFrame,
-    reached: Table,
+    reached: FolderTable,
     settings: RunSettings,
     group: str = BRIDGE_GROUP,
 ) -> Job:
@@ -42,6 +44,7 @@ def start_bridge_from_commits(
     After each published batch the new positions are appended to ``reached``. They count like ``commits``,
     so even a start from a new checkpoint publishes nothing twice.
     """
+    target.create(spark)
     reached.create(StructType.fromDDL(TABLES["offset_commits"]))
     # As with Kafka's own starting offsets, the positions are fixed when a checkpoint is first used.
     pinned = Folder(spark, settings.checkpoint) / "start-positions.json"
@@ -93,9 +96,11 @@ def start_validation(
 
 
 def start_forwarding(
-    spark: SparkSession, source: Topic, target: Topic, settings: RunSettings, schema: str = JSON_MESSAGE
+    spark: SparkSession, source: Topic, target: Topic, settings: RunSettings, encoding: str = "json"
 ) -> Job:
-    """Copy a topic at no more than ``settings.limit`` messages per trigger, noting each one's ``batch_no``."""
+    """Copy a 'json' or 'avro' topic within the intake limit of the settings, noting each message's ``batch_no``."""
+    schema = {"json": JSON_MESSAGE, "avro": AVRO_MESSAGE}[encoding]
+    target.create(spark)
 
     def forward(batch: Batch) -> None:
         target.publish(batch.rows.withColumn("batch_no", F.lit(batch.number).cast("long")), batch.token)
