@@ -33,7 +33,7 @@ class Backlog:
         self._name = name
 
     def output_topic(self) -> FolderTopic:
-        return FolderTopic(str(self.workspace / "topic"))
+        return FolderTopic(str((self.workspace / "topic").create()))
 
     def table(self, name: str) -> FolderTable:
         return FolderTable(self.spark, self.workspace / name)

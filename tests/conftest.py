@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.session import build_session
+from tests.feed import hostile_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +30,21 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables at scales sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def hostile() -> dict[str, list[dict]]:
+    return hostile_tables()
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(hostile, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile)
+
+
+@pytest.fixture(scope="session")
+def derby_url(spark, tmp_path_factory) -> str:
+    """An embedded database, which runs inside Spark's own process."""
+    folder = tmp_path_factory.mktemp("derby")
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
+    return f"jdbc:derby:{folder}/database;create=true"
