@@ -16,23 +16,22 @@ _MAX_VARINT_BYTES = 5
 _READING_STRUCT = "STRUCT<" + ", ".join(f"{name}: INT" for name in READING_FIELDS) + ">"
 
 
-def _varint_sql(name: str) -> str:
-    """SQL for the shortest varint of an INT column.
+def zigzag_sql(number: str) -> str:
+    """SQL that maps the INT values 0, -1, 1, -2, ... to the BIGINT values 0, 1, 2, 3, ..."""
+    return f"(BIGINT({number}) << 1) ^ (BIGINT({number}) >> 63)"
 
-    The bytes are lined up in one BIGINT, first byte highest, which hex and unhex turn into binary.
+
+def varint_sql(zigzag: str) -> str:
+    """SQL for the shortest varint of a zigzag number: seven bits per byte, lowest first, top bit for "more".
+
+    All five bytes are lined up in one BIGINT, the unused ones are shifted out, and hex and unhex make binary
+    of the rest. Few branches keep the generated code small enough for the JVM to compile.
     """
-    zigzag = f"((BIGINT(`{name}`) << 1) ^ (BIGINT(`{name}`) >> 63))"
-    branches = []
-    for length in range(1, _MAX_VARINT_BYTES + 1):
-        groups = [f"(({zigzag} >> {7 * i} & 127) << {8 * (length - 1 - i)})" for i in range(length)]
-        continuation_bits = int("80" * (length - 1) + "00", 16)
-        branches.append(f"WHEN {zigzag} < {128**length} THEN {' | '.join(groups)} | {continuation_bits}")
-    return f"unhex(hex(CASE {' '.join(branches)} END))"
-
-
-def varint(name: str) -> Column:
-    """The Avro encoding of the INT column called ``name``."""
-    return F.expr(_varint_sql(name))
+    last = _MAX_VARINT_BYTES - 1
+    groups = " | ".join(f"(({zigzag} >> {7 * i} & 127) << {8 * (last - i)})" for i in range(last + 1))
+    all_continued = int("80" * _MAX_VARINT_BYTES, 16)
+    unused_bits = " ".join(f"WHEN {zigzag} < {128 ** (i + 1)} THEN {8 * (last - i)}" for i in range(last))
+    return f"unhex(hex(shiftright({groups} | {all_continued}, CASE {unused_bits} ELSE 0 END) ^ 128))"
 
 
 def _decoder(fields: Sequence[str], strict: bool):

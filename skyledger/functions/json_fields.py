@@ -3,12 +3,14 @@
 A message is readable if it is exactly one RFC 8259 object. Fields are its top-level keys, matched
 case-sensitively, and the last of a repeated key wins. Numbers, and strings that spell a JSON number,
 are truncated toward zero; any other value, or one beyond 32 bits, is bad.
+
+Two habits of ``from_json`` stand in the way: it ignores whatever follows the first value, and it takes every
+fraction through a double. The functions here take the names of string columns.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import as_column
 from skyledger.schemas import READING_FIELDS
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
@@ -19,53 +21,60 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Skips whole strings, so that only a number which really is a member's value lands in group 2.
 _NEXT_NUMBER_MEMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
 
-_INT_DIGITS = 10
-
 
-def number_to_int(text: Column | str) -> Column:
-    """Truncate the text of a JSON number toward zero, exactly. Null for other text or beyond 32 bits."""
-    text = as_column(text)
-    # With an exponent, the decimal point is moved within the digits; a double could round up.
-    digits = F.regexp_replace(text, r"[-.]|[eE].*", "")
-    significant = F.regexp_replace(digits, "^0+", "")
-    exponent = F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double")
-    point = F.length(F.regexp_extract(text, r"\d+", 0)) - F.length(digits) + F.length(significant) + exponent
-    whole = F.concat(F.regexp_extract(text, "^-?", 0), F.rpad(significant, point.try_cast("int"), "0"))
-    shifted = F.when((significant == "") | (point <= 0), 0).when(point <= _INT_DIGITS, whole.try_cast("int"))
-    return F.when(text.rlike(rf"^{_DECIMAL}\z"), F.substring_index(text, ".", 1).try_cast("int")).when(
-        text.rlike(rf"^{_NUMBER}\z"), shifted
-    )
+def _may_round_up(text: str) -> Column:
+    """Whether a 32-bit number in the text could reach the next integer as a double. That takes six nines."""
+    return F.expr(f"contains({text}, '999') AND contains(replace({text}, '.'), '999999')")
 
 
-def sealed_parse(text: Column | str, field_type: str) -> Column:
-    """Parse a message inside an envelope; :func:`sealed_object` takes it out again.
+def parse_plain(text: str) -> Column:
+    """The nine fields as doubles, and a ``fault`` that is null if they can be trusted.
 
-    ``from_json`` stops after the first value and ignores what follows. The message is therefore put into an
-    array in front of its own hash, which the parser reaches only if the message ends where it should.
+    Null for a text that this quick way is not meant for: one with a closing brace before its end, one with
+    a number that might round up, and one that quotes its numbers, as each of those would cost an exception.
     """
-    members = ", ".join(f"{name}: {field_type}" for name in READING_FIELDS)
-    envelope = F.concat(
-        F.lit('{"items":['), as_column(text), F.lit(',{"seal":"'), F.xxhash64(text).cast("string"), F.lit('"}]}')
-    )
-    return F.from_json(envelope, f"items ARRAY<STRUCT<{members}, seal: STRING>>, fault STRING", _STRICT)
+    is_flat = F.expr(f"octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})")
+    is_plain = is_flat & ~_may_round_up(text) & ~F.col(text).contains('"id":"')
+    schema = ", ".join(f"{name} DOUBLE" for name in READING_FIELDS)
+    return F.when(is_plain, F.from_json(text, f"{schema}, fault STRING", _STRICT))
+
 
+def parse_sealed(text: str) -> Column:
+    """Parse any message, with its fields as text, inside an envelope that :func:`unseal` opens.
 
-def sealed_object(parsed: Column, text: Column | str) -> Column:
-    """The fields in the result of :func:`sealed_parse`; null unless all of the message could be parsed."""
-    items = parsed["items"]
-    sealed = (F.size(items) == 2) & (F.get(items, 1)["seal"] == F.xxhash64(text).cast("string"))
-    return F.when(parsed["fault"].isNull() & sealed, F.get(items, 0))
+    The message is put into an array in front of its own hash, which the parser reaches only if the message
+    ends where it should. Numbers that might round up are quoted first, and so come through digit for digit.
+    """
+    exact = F.when(_may_round_up(text), F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"')).otherwise(F.col(text))
+    envelope = F.concat(F.lit('{"items":['), exact, F.expr(f"""concat(',{{"seal":"', xxhash64({text}), '"}}]}}')"""))
+    members = ", ".join(f"{name}: STRING" for name in (*READING_FIELDS, "seal"))
+    return F.from_json(envelope, f"items ARRAY<STRUCT<{members}>>, fault STRING", _STRICT)
 
 
-def quote_numbers(text: Column | str) -> Column:
-    """Turn each member's number into a string, which the parser passes on digit for digit."""
-    return F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"')
+def unseal(sealed: str, text: str) -> Column:
+    """The texts of the nine fields in a result of :func:`parse_sealed`; null if the message is unreadable."""
+    message, seal = f"get({sealed}.items, 0)", f"get({sealed}.items, 1).seal"
+    is_whole = f"{sealed}.fault IS NULL AND size({sealed}.items) = 2 AND {seal} = string(xxhash64({text}))"
+    texts = ", ".join(f"{message}.{name}" for name in READING_FIELDS)
+    return F.expr(f"IF({is_whole} AND {message} IS NOT NULL, array({texts}), NULL)")
 
 
-def may_round_up(text: Column | str) -> Column:
-    """Whether a 32-bit number in the text could reach the next integer as a double. That takes six nines."""
-    text = as_column(text)
-    return text.contains("999") & F.replace(text, F.lit(".")).contains("999999")
+def number_to_int_sql(text: str) -> str:
+    """SQL that truncates the text of a JSON number toward zero, exactly. Null for other text or beyond 32 bits.
+
+    An exponent moves the decimal point within the digits, of which a 32-bit number has ten at most.
+    """
+    digits = f"regexp_replace({text}, '[-.]|[eE].*', '')"
+    significant = f"trim(LEADING '0' FROM {digits})"
+    exponent = f"try_cast(regexp_extract({text}, '[eE](.*)') AS DOUBLE)"
+    point = f"length(regexp_extract({text}, '[0-9]+', 0)) - length({digits}) + length({significant}) + {exponent}"
+    sign = f"IF(startswith({text}, '-'), '-', '')"
+    return rf"""CASE
+        WHEN {text} RLIKE r'^{_DECIMAL}\z' THEN try_cast(substring_index({text}, '.', 1) AS INT)
+        WHEN {text} IS NULL OR {text} NOT RLIKE r'^{_NUMBER}\z' THEN NULL
+        WHEN {significant} = '' OR {point} <= 0 THEN 0
+        WHEN {point} <= 10 THEN try_cast({sign} || rpad({significant}, INT({point}), '0') AS INT)
+    END"""
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, floor_to
-from skyledger.functions.plausibility import is_usable
+from skyledger.functions.plausibility import if_in_range, is_usable
 
 
 def once_each(readings: DataFrame, *columns: str) -> DataFrame:
@@ -20,6 +20,16 @@ def usable_readings(readings: DataFrame, *columns: str) -> DataFrame:
     return once_each(readings.where(is_usable()), "id", "datetime", "temp", *columns)
 
 
+def without_impossible(readings: DataFrame, *fields: str) -> DataFrame:
+    """Put null in place of impossible values of some fields, so that aggregates pass over them."""
+    return readings.withColumns({name: if_in_range(name) for name in fields})
+
+
+def usable_weather(readings: DataFrame, *columns: str) -> DataFrame:
+    """The :func:`usable_readings` with their pressure and humidity, each null where it is impossible."""
+    return without_impossible(usable_readings(readings, "pressure", "humidity", *columns), "pressure", "humidity")
+
+
 def one_per_second(readings: DataFrame, *columns: str) -> DataFrame:
     """One row per ``id`` and ``datetime``, with the ``columns`` of the highest ``reading_id``."""
     return readings.groupBy("id", "datetime").agg(*(F.max_by(name, "reading_id").alias(name) for name in columns))

@@ -43,11 +43,9 @@ def legacy_measures(readings: DataFrame, windows: Windows) -> DataFrame:
     Its job labelled the fields one place off. So it grouped by ``temp_max`` where it meant ``lat``, and stored
     the lowest latitude as ``mintemp`` and the mean temperature as ``avghumed``.
     """
-    groups = windows.assign(readings).groupBy("id", "lon", "temp_max", "window_start")
-    mislabelled = groups.agg(
-        F.min("lat").alias("min_temp"), F.avg("temp").alias("avg_humidity"), F.avg("pressure").alias("avg_pressure")
-    )
-    return mislabelled.withColumn("max_temp", F.col("temp_max")).select(*measure_columns(), "lon", "temp_max")
+    mislabelled = readings.withColumns({"temp": F.col("lat"), "humidity": F.col("temp")})
+    stats = window_stats(mislabelled, windows, keys=("id", "lon", "temp_max"))
+    return stats.withColumn("max_temp", F.col("temp_max")).select(*measure_columns(), "lon", "temp_max")
 
 
 def documents(readings: DataFrame, windows: Windows) -> DataFrame:

@@ -18,36 +18,27 @@ def parse_json(messages: DataFrame) -> DataFrame:
     ``is_readable`` tells whether the text is one well-formed object, ``bad_fields`` lists the fields whose
     value is no 32-bit number, and ``is_corrupt`` is true for either fault.
 
-    Nearly all messages hold plain numbers and are parsed once, as doubles. Only the others are parsed a
-    second time as text, and converted digit by digit.
+    Nearly all messages are flat objects of numbers and are parsed once, as doubles. Only the others are
+    parsed as text and converted digit by digit.
     """
-    as_doubles = F.when(~json_fields.may_round_up("value"), json_fields.sealed_parse("value", "DOUBLE"))
-    rows = evaluate_once(messages, "_parsed", as_doubles)
-    doubles = json_fields.sealed_object(F.col("_parsed"), "value")
-    rows = evaluate_once(rows, "_doubles", doubles).drop("_parsed")
-
-    needs_text = F.col("_doubles").isNull()
-    rows = evaluate_once(rows, "_quoted", F.when(needs_text, json_fields.quote_numbers("value")))
-    rows = evaluate_once(rows, "_parsed", json_fields.sealed_parse("_quoted", "STRING"))
-    rows = evaluate_once(rows, "_texts", json_fields.sealed_object(F.col("_parsed"), "_quoted"))
-    texts = F.array(*(F.col("_texts")[name] for name in READING_FIELDS))
-    rows = evaluate_once(rows, "_exact", F.when(needs_text, F.transform(texts, json_fields.number_to_int)))
-
-    fields = {
-        name: f"coalesce(try_cast(_doubles.{name} AS INT), get(_exact, {position}))"
-        for position, name in enumerate(READING_FIELDS)
-    }
-    faults = [
-        f"IF(({value}) IS NULL AND (_doubles.{name} IS NOT NULL OR _texts.{name} IS NOT NULL), '{name}', NULL)"
-        for name, value in fields.items()
-    ]
+    rows = messages.withColumn("_doubles", json_fields.parse_plain("value"))
+    is_plain = "_doubles IS NOT NULL AND _doubles.fault IS NULL"
+    rows = rows.withColumn("_sealed", F.when(~F.expr(is_plain), json_fields.parse_sealed("value")))
+    rows = evaluate_once(rows, "_texts", json_fields.unseal("_sealed", "value"))
+    rows = rows.withColumn("_numbers", F.expr(f"transform(_texts, text -> {json_fields.number_to_int_sql('text')})"))
+
+    numbers, faults = [], []
+    for position, name in enumerate(READING_FIELDS):
+        sent = f"IF({is_plain}, _doubles.{name} IS NOT NULL, get(_texts, {position}) IS NOT NULL)"
+        numbers.append(f"IF({is_plain}, try_cast(_doubles.{name} AS INT), get(_numbers, {position})) AS {name}")
+        faults.append(f"IF({name} IS NULL AND {sent}, '{name}', NULL)")
     parsed = rows.selectExpr(
         *(f"`{name}`" for name in messages.columns),
-        *(f"{value} AS {name}" for name, value in fields.items()),
-        "_doubles IS NOT NULL OR _texts IS NOT NULL AS is_readable",
+        *numbers,
+        f"{is_plain} OR _texts IS NOT NULL AS is_readable",
         f"concat_ws(',', {', '.join(faults)}) AS bad_fields",
     )
-    return parsed.withColumn("is_corrupt", ~F.col("is_readable") | (F.col("bad_fields") != ""))
+    return parsed.selectExpr("*", "NOT is_readable OR bad_fields <> '' AS is_corrupt")
 
 
 def zero_fill(readings: DataFrame) -> DataFrame:
@@ -57,9 +48,10 @@ def zero_fill(readings: DataFrame) -> DataFrame:
 
 def encode_avro(readings: DataFrame) -> DataFrame:
     """Replace the nine fields by their Avro payload in ``value``. Null and values beyond 32 bits become 0."""
-    narrowed = readings.withColumns({name: F.col(name).try_cast("int") for name in READING_FIELDS})
-    payload = F.concat(*(avro.varint(name) for name in READING_FIELDS))
-    return zero_fill(narrowed).withColumn("value", payload).drop(*READING_FIELDS)
+    others = [f"`{name}`" for name in readings.columns if name not in (*READING_FIELDS, "value")]
+    narrowed = readings.selectExpr(*others, *(f"coalesce(try_cast({f} AS INT), 0) AS {f}" for f in READING_FIELDS))
+    zigzags = narrowed.selectExpr(*others, *(f"{avro.zigzag_sql(f)} AS {f}" for f in READING_FIELDS))
+    return zigzags.selectExpr(*others, f"concat({', '.join(map(avro.varint_sql, READING_FIELDS))}) AS value")
 
 
 def transcode(messages: DataFrame) -> DataFrame:

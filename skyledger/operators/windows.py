@@ -1,14 +1,12 @@
 """Statistics over sliding event-time windows, on tables and on streams."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, event_time, floor_to
-from skyledger.functions.plausibility import if_in_range
+from skyledger.functions.clock import event_time, floor_to
 
 POSITION_KEYS = ("id", "lon", "lat")
 
@@ -45,27 +43,50 @@ TWO_SECONDS = Windows(size=2, slide=1)
 SLIDING_HALF_HOURS = Windows(size=1800, slide=60)
 HALF_HOURS = Windows(size=1800, slide=1800)
 
+# Each statistic as the aggregate function and the value that it is taken over. Nulls never count.
+_STATISTICS = {
+    "n_readings": ("count", "1"),
+    "min_temp": ("min", "temp"),
+    "max_temp": ("max", "temp"),
+    "avg_pressure": ("avg", "pressure"),
+    "avg_humidity": ("avg", "humidity"),
+}
+# More would exceed the 100 columns up to which Spark compiles an aggregation.
+_WINDOWS_PER_BUNDLE = 10
 
-def statistics(plausible_only: bool = False) -> list[Column]:
-    """Count, temperature extremes and means. ``plausible_only`` keeps impossible values out of the means."""
-    value = if_in_range if plausible_only else F.col
-    return [
-        F.count("*").alias("n_readings"),
-        F.min("temp").alias("min_temp"),
-        F.max("temp").alias("max_temp"),
-        F.avg(value("pressure")).alias("avg_pressure"),
-        F.avg(value("humidity")).alias("avg_humidity"),
-    ]
+
+def statistics() -> list[Column]:
+    """Aggregates for the count, the temperature extremes and the means."""
+    return [F.expr(f"{how}({value})").alias(name) for name, (how, value) in _STATISTICS.items()]
 
 
-def window_stats(
-    readings: DataFrame,
-    windows: Windows = TWO_SECONDS,
-    keys: Sequence[str] = POSITION_KEYS,
-    plausible_only: bool = False,
-) -> DataFrame:
+def window_stats(readings: DataFrame, windows: Windows = TWO_SECONDS, keys: Sequence[str] = POSITION_KEYS) -> DataFrame:
     """The :func:`statistics` of every window and key that holds readings."""
-    return windows.assign(readings).groupBy(*keys, "window_start").agg(*statistics(plausible_only))
+    if windows.size >= _WINDOWS_PER_BUNDLE * windows.slide:
+        return _bundled_stats(readings, windows, keys)
+    return windows.assign(readings).groupBy(*keys, "window_start").agg(*statistics())
+
+
+def _bundled_stats(readings: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+    """Aggregate consecutive windows side by side in one group, and only then give each a row of its own.
+
+    Where 30 windows overlap, a reading is shuffled and looked up in a stream's state 4 times instead of 30.
+    In update mode a bundle is emitted whole, so some unchanged windows come along with the changed ones.
+    """
+    span = _WINDOWS_PER_BUNDLE * windows.slide
+    second = F.col("datetime").cast("long")
+    bundles = F.sequence(floor_to(second - windows.size + windows.slide, span), floor_to(second, span), F.lit(span))
+    spread = readings.withColumn("_bundle", F.explode(bundles)).withColumn("_into", second - F.col("_bundle"))
+
+    def window_at(offset: int) -> str:
+        is_inside = f"_into >= {offset} AND _into < {offset + windows.size}"
+        figures = (f"{how}(IF({is_inside}, {value}, NULL)) AS {name}" for name, (how, value) in _STATISTICS.items())
+        return f"struct({offset} AS _offset, {', '.join(figures)})"
+
+    side_by_side = F.expr(f"array({', '.join(map(window_at, range(0, span, windows.slide)))})")
+    groups = spread.groupBy(*keys, "_bundle").agg(side_by_side.alias("_windows"))
+    rows = groups.select(*keys, "_bundle", F.inline("_windows")).where(F.col("n_readings") > 0)
+    return rows.select(*keys, event_time(F.col("_bundle") + F.col("_offset")).alias("window_start"), *_STATISTICS)
 
 
 # Totals are statistics before the division. Unlike means they can be added up, so coarser groups and
@@ -73,15 +94,14 @@ def window_stats(
 _MEANS = ("pressure", "humidity")
 
 
-def totals(plausible_only: bool = False) -> list[Column]:
+def totals() -> list[Column]:
     """Aggregates that turn readings into totals."""
-    value = if_in_range if plausible_only else F.col
     return [
         F.count("*").alias("n_readings"),
         F.min("temp").alias("min_temp"),
         F.max("temp").alias("max_temp"),
-        *(F.sum(value(name)).alias(f"sum_{name}") for name in _MEANS),
-        *(F.count(value(name)).alias(f"n_{name}") for name in _MEANS),
+        *(F.sum(name).alias(f"sum_{name}") for name in _MEANS),
+        *(F.count(name).alias(f"n_{name}") for name in _MEANS),
     ]
 
 
@@ -100,18 +120,3 @@ def statistics_from_totals() -> list[Column]:
     """The columns of :func:`statistics`, computed from one row of totals."""
     means = [F.try_divide(f"sum_{name}", f"n_{name}").alias(f"avg_{name}") for name in _MEANS]
     return [F.col("n_readings"), F.col("min_temp"), F.col("max_temp"), *means]
-
-
-def window_totals(readings: DataFrame, windows: Windows, keys: Sequence[str] = POSITION_KEYS) -> DataFrame:
-    """Totals per key and window for a table, at a cost in shuffling that the overlap does not multiply.
-
-    Readings are reduced to panes that no window edge cuts (Li et al., "No Pane, No Gain", 2005). Each pane is
-    sent to the days on which its windows start, and only there repeated for every window.
-    """
-    pane = math.gcd(windows.size, windows.slide)
-    panes = readings.groupBy(*keys, floor_to("datetime", pane).alias("datetime")).agg(*totals())
-    earliest_start = F.col("datetime") - windows.size + pane
-    days = F.sequence(floor_to(earliest_start, DAY), floor_to("datetime", DAY), F.lit(DAY))
-    gathered = panes.withColumn("_day", F.explode(days)).repartition(*keys, "_day")
-    starting_that_day = windows.assign(gathered).where(floor_to(F.unix_seconds("window_start"), DAY) == F.col("_day"))
-    return starting_that_day.groupBy(*keys, "_day", "window_start").agg(*combined_totals()).drop("_day")

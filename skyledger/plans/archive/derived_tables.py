@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.folders import materialize, new_workspace
 from skyledger.functions.clock import DAY, hour_start, utc_date, utc_date_of
-from skyledger.operators.cleaning import usable_readings
+from skyledger.operators.cleaning import usable_weather
 from skyledger.operators.measures import measure_columns
 from skyledger.operators.windows import HALF_HOURS, combined_totals, statistics_from_totals, totals, window_stats
 from skyledger.sinks.folder_tables import DatedTable
@@ -26,7 +26,7 @@ def backfill_measures(
         readings = readings.where(F.col("datetime") >= _epoch_second(first_date))
     if last_date:
         readings = readings.where(F.col("datetime") < _epoch_second(last_date + timedelta(days=1)))
-    stats = window_stats(usable_readings(readings, "pressure", "humidity"), HALF_HOURS, ["id"], plausible_only=True)
+    stats = window_stats(usable_weather(readings), HALF_HOURS, keys=["id"])
     measures = stats.select(*measure_columns(), utc_date_of("window_start").alias("window_date"))
     table = DatedTable(readings.sparkSession, target, "window_date")
     table.replace_dates(
@@ -46,14 +46,13 @@ def apply_daily_loads(readings: DataFrame, target: str) -> DatedTable:
     Pass whole days only. A load rewrites just the dates that its readings were measured on, and is recorded
     by the same atomic write, so a run that stopped can simply be started again.
     """
-    usable = usable_readings(readings, "pressure", "humidity", "arrived_at")
-    hours = usable.groupBy(
+    hours = usable_weather(readings, "arrived_at").groupBy(
         "id",
         hour_start("datetime").alias("hour_start"),
         utc_date("datetime").alias("hour_date"),
         utc_date_of("arrived_at").alias("last_load"),
     )
-    loads = materialize(hours.agg(*totals(plausible_only=True), F.lit(1).alias("n_loads")), split_by=["last_load"])
+    loads = materialize(hours.agg(*totals(), F.lit(1).alias("n_loads")), split_by=["last_load"])
     table = DatedTable(readings.sparkSession, target, "hour_date")
     table.create(loads.schema)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.folders import materialize, new_workspace
 from skyledger.functions.clock import HOUR, floor_to
 from skyledger.functions.geo import daily_wave
-from skyledger.functions.plausibility import RANGES, if_in_range
-from skyledger.operators.cleaning import usable_readings
+from skyledger.functions.plausibility import RANGES
+from skyledger.operators.cleaning import usable_weather, without_impossible
 from skyledger.operators.learning import DIGITS, StationModel, fit_ridge, predict
 from skyledger.operators.stations import with_station
 from skyledger.sources.tables import read_table
@@ -26,8 +26,7 @@ _SPELL = 6 * HOUR
 
 def model_inputs(readings: DataFrame) -> DataFrame:
     """The usable readings, with null for an impossible longitude, pressure or humidity."""
-    checked = ("lon", "pressure", "humidity")
-    return usable_readings(readings, *checked).withColumns({name: if_in_range(name) for name in checked})
+    return without_impossible(usable_weather(readings, "lon"), "lon")
 
 
 def _features() -> dict[str, Column]:

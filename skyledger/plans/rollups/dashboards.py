@@ -7,7 +7,7 @@ from skyledger.functions.clock import DAY, event_time, hour_start, utc_date
 from skyledger.functions.geo import grid_cell
 from skyledger.functions.plausibility import has_position, is_usable
 from skyledger.functions.units import to_celsius
-from skyledger.operators.cleaning import hourly_highs, usable_readings
+from skyledger.operators.cleaning import hourly_highs, usable_readings, usable_weather
 from skyledger.operators.stations import country_code
 from skyledger.operators.windows import combined_totals, statistics_from_totals, totals
 from skyledger.sources.tables import read_table
@@ -20,8 +20,7 @@ def calendar_stats(readings: DataFrame) -> DataFrame:
 
     Possible temperatures have 161 values, so a count per value stands in for a period's readings.
     """
-    usable = usable_readings(readings, "pressure", "humidity")
-    values = usable.groupBy("id", utc_date("datetime").alias("day"), "temp").agg(*totals(plausible_only=True))
+    values = usable_weather(readings).groupBy("id", utc_date("datetime").alias("day"), "temp").agg(*totals())
     starts = {"day": F.col("day"), "month": F.trunc("day", "month"), "year": F.trunc("day", "year")}
     periods = F.array(*(F.struct(F.lit(k).alias("level"), v.alias("period_start")) for k, v in starts.items()))
     stats = (
@@ -68,10 +67,10 @@ def country_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_hours(readings: DataFrame, degrees: int = 5) -> DataFrame:
     """Hourly statistics per square of ``degrees``, by the position that each reading reports."""
-    located = usable_readings(readings.where(has_position()), "lon", "lat", "pressure", "humidity")
+    located = usable_weather(readings.where(has_position()), "lon", "lat")
     cell_lon, cell_lat = grid_cell(degrees)
     cell = [hour_start("datetime").alias("hour_start"), cell_lon.alias("cell_lon"), cell_lat.alias("cell_lat")]
-    stations = located.groupBy(*cell, "id").agg(*totals(plausible_only=True))
+    stations = located.groupBy(*cell, "id").agg(*totals())
     cells = stations.groupBy("hour_start", "cell_lon", "cell_lat").agg(F.count("*").alias("n_stations"), *combined_totals())
     return cells.select("hour_start", "cell_lon", "cell_lat", "n_stations", *statistics_from_totals())
 

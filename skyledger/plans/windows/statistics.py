@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import floor_to
-from skyledger.operators.cleaning import usable_readings
+from skyledger.operators.cleaning import usable_weather
 from skyledger.operators.measures import MEASURE_COLUMNS, legacy_measures, measures
 from skyledger.operators.windows import (
-    POSITION_KEYS,
     SLIDING_HALF_HOURS,
     TWO_SECONDS,
     Windows,
@@ -19,7 +18,6 @@ from skyledger.operators.windows import (
     statistics_from_totals,
     totals,
     window_stats,
-    window_totals,
 )
 from skyledger.sources.tables import read_table, read_zero_filled
 
@@ -33,8 +31,7 @@ def station_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_window_30m_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics over half an hour, sliding by one minute."""
-    windows = window_totals(read_zero_filled(spark, data_dir), SLIDING_HALF_HOURS)
-    return windows.select(*POSITION_KEYS, "window_start", *statistics_from_totals()).drop("n_readings")
+    return window_stats(read_zero_filled(spark, data_dir), SLIDING_HALF_HOURS).drop("n_readings")
 
 
 def shape_measure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +47,11 @@ def measures_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 def zoomed_stats(readings: DataFrame, settings: Sequence[Windows] = ZOOM_LEVELS) -> DataFrame:
     """Statistics per station at several window settings, from one pass over the readings.
 
-    The readings are first reduced to panes so short that no window edge cuts through one.
+    The readings are first reduced to panes so short that no window edge cuts through one (Li et al., "No Pane,
+    No Gain", 2005).
     """
     pane = math.gcd(*(seconds for windows in settings for seconds in (windows.size, windows.slide)))
-    usable = usable_readings(readings, "pressure", "humidity")
-    panes = usable.groupBy("id", floor_to("datetime", pane).alias("datetime")).agg(*totals(plausible_only=True))
+    panes = usable_weather(readings).groupBy("id", floor_to("datetime", pane).alias("datetime")).agg(*totals())
     levels = [
         windows.assign(panes)
         .groupBy("id", "window_start")

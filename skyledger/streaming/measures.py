@@ -37,7 +37,7 @@ def start_measures(
 ) -> Job:
     """Keep one current row per station position and window in ``target``.
 
-    There is no watermark, so a reading of any age revises its windows. Each batch writes only the rows that
+    There is no watermark, so a reading of any age revises its windows. Each batch writes only the groups that
     it changed. ``layout`` chooses the columns; undecodable messages go to ``rejects``.
     """
     rows = layout.compute(read_readings(spark, source, settings), windows)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import arrival_second, event_time, floor_to, hour_start, utc_date_of
 from skyledger.functions.plausibility import CLOCK_TOLERANCE, clock_not_ahead, in_range
+from skyledger.operators.cleaning import without_impossible
 from skyledger.operators.stations import country_code, with_station
 from skyledger.operators.windows import HALF_HOURS, POSITION_KEYS, Windows, statistics, window_stats
 from skyledger.schemas import READING_FIELDS
@@ -136,7 +137,7 @@ def start_country_hours(
     spark: SparkSession, source: Topic, stations: DataFrame, target: Table, settings: RunSettings
 ) -> Job:
     """Keep hourly statistics per country over the readings with a possible temperature."""
-    readings = read_readings(spark, source, settings).where(in_range("temp"))
+    readings = without_impossible(read_readings(spark, source, settings).where(in_range("temp")), "pressure", "humidity")
     located = with_station(readings, stations.select("station_id", "country"), "id", "msg_id")
     groups = located.groupBy(country_code().alias("country"), hour_start("datetime").alias("hour_start"))
-    return start_upserting(groups.agg(*statistics(plausible_only=True)), target, settings, ("country", "hour_start"))
+    return start_upserting(groups.agg(*statistics()), target, settings, ("country", "hour_start"))

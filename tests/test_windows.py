@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.measures import MEASURE_COLUMNS, legacy_measures, measures
-from skyledger.operators.windows import TWO_SECONDS, Windows, statistics_from_totals, window_stats, window_totals
+from skyledger.operators.windows import TWO_SECONDS, Windows, window_stats
 from skyledger.schemas import READING
 from tests.feed import DAY, INT_MAX, INT_MIN, reading, rows_of
 
@@ -42,16 +42,15 @@ def test_celsius_overflow_gives_null(spark):
     assert rows_of(measures(absurd, Windows(1, 1)), "maxtemp", "mintemp") == [(INT_MAX - 273, None)]
 
 
-@pytest.mark.parametrize("size, slide", [(2, 1), (7, 7), (10, 4), (1800, 60), (3 * DAY, 50_000)])
+@pytest.mark.parametrize("size, slide", [(2, 1), (7, 7), (10, 4), (1800, 60), (100, 7), (71, 7), (3 * DAY, 50_000)])
 def test_windows_are_those_of_spark(spark, size, slide):
     rng = random.Random(size)
     seconds = [INT_MIN, INT_MAX, -1, 0, DAY - 1, DAY] + [rng.randint(-2 * size, 2 * size) for _ in range(60)]
     readings = spark.createDataFrame([reading(datetime=t, temp=rng.randint(250, 300)) for t in seconds], READING)
     window = F.window(F.timestamp_seconds("datetime"), f"{size} seconds", f"{slide} seconds")
     expected = readings.groupBy(window).agg(F.count("*").alias("n"), F.min("temp").alias("low"))
-    from_panes = window_totals(readings, Windows(size, slide)).select("window_start", *statistics_from_totals())
-    for stats in (window_stats(readings, Windows(size, slide)), from_panes):
-        assert rows_of(stats, "window_start", "n_readings", "min_temp") == rows_of(expected, "window.start", "n", "low")
+    stats = window_stats(readings, Windows(size, slide))
+    assert rows_of(stats, "window_start", "n_readings", "min_temp") == rows_of(expected, "window.start", "n", "low")
 
 
 @pytest.mark.parametrize("size, slide", [(1, 2), (0, 0), (2, -1)])
