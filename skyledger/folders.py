@@ -59,8 +59,12 @@ class Folder:
         """Sorted names of the entries that start with ``prefix``; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._handle))
-        return sorted(name for name in names if name.startswith(prefix))
+        # The paths cross from the JVM as one string; one by one they would take three round trips each.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._handle))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.split("\n"))
+        return sorted(name for name in names if name and name.startswith(prefix))
 
     def create(self) -> Folder:
         if not self._fs.mkdirs(self._handle):

@@ -29,7 +29,9 @@ def moments(rows: DataFrame, values: Sequence[Column]) -> tuple[int, np.ndarray]
     return count, matrix
 
 
-def fit_ridge(rows: DataFrame, features: Mapping[str, Column], target: Column, penalty: float = 1.0) -> dict[str, float]:
+def fit_ridge(
+    rows: DataFrame, features: Mapping[str, Column], target: Column, penalty: float = 1.0
+) -> dict[str, float]:
     """Least-squares weights by feature name. The penalty makes them 0 where the rows say nothing."""
     _, matrix = moments(rows.where(target.isNotNull()), [*features.values(), target])
     weights = np.linalg.solve(matrix[:-1, :-1] + penalty * np.eye(len(features)), matrix[:-1, -1])

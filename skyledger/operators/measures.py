@@ -73,5 +73,7 @@ class Layout:
 
 MEASURES = Layout(measures, keys=("idcity", "lon", "lat", "start_window"), hidden=("lon", "lat"))
 COUNTED_MEASURES = Layout(counted_measures, keys=("idcity", "lon", "lat", "start_window"))
-LEGACY_MEASURES = Layout(legacy_measures, keys=("idcity", "lon", "temp_max", "start_window"), hidden=("lon", "temp_max"))
+LEGACY_MEASURES = Layout(
+    legacy_measures, keys=("idcity", "lon", "temp_max", "start_window"), hidden=("lon", "temp_max")
+)
 DOCUMENTS = Layout(documents, keys=("idcity", "log", "lat", "start_window"))

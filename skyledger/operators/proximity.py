@@ -18,12 +18,12 @@ from skyledger.functions.geo import cartesian, surface_distance
 from skyledger.functions.plausibility import has_position
 
 LISTED_PER_CELL = 32
+# A split cuts each edge of a cube into 2 ** SPLIT_BITS parts.
+SPLIT_BITS = 2
 
-_AXES = ("x", "y", "z")
-_CELL = [f"cell_{axis}" for axis in _AXES]
-_VISITOR = ["station_id", *_AXES]
-# A split cuts each edge of a cube into 2 ** _SPLIT_BITS parts.
-_SPLIT_BITS = 2
+AXES = ("x", "y", "z")
+CELL = [f"cell_{axis}" for axis in AXES]
+_VISITOR = ["station_id", *AXES]
 
 
 def station_points(stations: DataFrame) -> DataFrame:
@@ -33,7 +33,24 @@ def station_points(stations: DataFrame) -> DataFrame:
 
 def in_cubes(points: DataFrame, edge: float) -> DataFrame:
     """Add the index of the cube with this ``edge`` that holds each point, as ``cell_x``, ``cell_y``, ``cell_z``."""
-    return points.withColumns({cell: F.floor(F.col(axis) / edge) for cell, axis in zip(_CELL, _AXES)})
+    return points.withColumns({cell: F.floor(F.col(axis) / edge) for cell, axis in zip(CELL, AXES)})
+
+
+def describe_cubes(placed: DataFrame, listed_per_cell: int) -> DataFrame:
+    """Each cube's bounding box and the stations with the lowest ids in it. It ``is_crowded`` if there are more."""
+    boxes = placed.groupBy(*CELL).agg(
+        (F.count("*") > listed_per_cell).alias("is_crowded"),
+        *(F.min(axis).alias(f"min_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"max_{axis}") for axis in AXES),
+    )
+    rank = F.row_number().over(Window.partitionBy(*CELL).orderBy("station_id"))
+    lowest_ids = placed.withColumn("rank", rank).where(F.col("rank") <= listed_per_cell)
+    lists = lowest_ids.groupBy(*CELL).agg(
+        F.collect_list(F.struct(*_VISITOR)).alias("listed"),
+        F.min("station_id").alias("first_listed"),
+        F.max("station_id").alias("last_listed"),
+    )
+    return boxes.join(lists, CELL)
 
 
 class _Search:
@@ -46,15 +63,15 @@ class _Search:
         self._edge = 2.0 ** math.ceil(math.log2(2 * (radius_m + 1)))
         self._summarize(points)
         visitors = points.withColumn("reach", F.lit(radius_m))
-        for cell, axis in zip(_CELL, _AXES):
+        for cell, axis in zip(CELL, AXES):
             low, high = (F.floor((F.col(axis) + side * (radius_m + 1)) / self._edge) for side in (-1, 1))
             visitors = visitors.withColumn(cell, F.explode(F.sequence(low, high)))
-        self._visit(visitors.join(self.cells, _CELL))
+        self._visit(visitors.join(self.cells, CELL))
 
     def listed_pairs(self, visits: DataFrame) -> DataFrame:
         """``station_id, neighbour_id, distance_m`` for the stations within reach that these visits get to see."""
         pairs = visits.withColumn("other", F.explode("listed"))
-        distance = surface_distance(F.col(axis) - F.col("other")[axis] for axis in _AXES)
+        distance = surface_distance(F.col(axis) - F.col("other")[axis] for axis in AXES)
         measured = pairs.select(
             "station_id", F.col("other.station_id").alias("neighbour_id"), distance.alias("distance_m"), "reach"
         )
@@ -62,39 +79,25 @@ class _Search:
 
     def descend(self, undecided: DataFrame) -> bool:
         """Split the cubes of the ``undecided`` visits and visit their parts. False if there are none."""
-        parents = materialize(undecided.select(*_VISITOR, "reach", *_CELL))
+        parents = materialize(undecided.select(*_VISITOR, "reach", *CELL))
         if parents.isEmpty():
             return False
-        remaining = self.placed.join(parents.select(*_CELL).distinct(), _CELL, "left_semi")
+        remaining = self.placed.join(parents.select(*CELL).distinct(), CELL, "left_semi")
         self.depth += 1
-        self._edge /= 2**_SPLIT_BITS
+        self._edge /= 2**SPLIT_BITS
         self._summarize(materialize(remaining.select(*_VISITOR)))
-        parents = parents.withColumnsRenamed({cell: f"parent_{cell}" for cell in _CELL})
-        parts = self.cells.withColumns({f"parent_{cell}": F.shiftright(cell, _SPLIT_BITS) for cell in _CELL})
-        self._visit(parents.join(parts, [f"parent_{cell}" for cell in _CELL]))
+        parents = parents.withColumnsRenamed({cell: f"parent_{cell}" for cell in CELL})
+        parts = self.cells.withColumns({f"parent_{cell}": F.shiftright(cell, SPLIT_BITS) for cell in CELL})
+        self._visit(parents.join(parts, [f"parent_{cell}" for cell in CELL]))
         return True
 
     def _summarize(self, points: DataFrame) -> None:
-        """Describe each cube by its bounding box and the stations with the lowest ids in it."""
         self.placed = in_cubes(points, self._edge)
-        boxes = self.placed.groupBy(*_CELL).agg(
-            (F.count("*") > self.listed_per_cell).alias("is_crowded"),
-            *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
-        )
-        rank = F.row_number().over(Window.partitionBy(*_CELL).orderBy("station_id"))
-        lowest_ids = self.placed.withColumn("rank", rank).where(F.col("rank") <= self.listed_per_cell)
-        lists = lowest_ids.groupBy(*_CELL).agg(
-            F.collect_list(F.struct(*_VISITOR)).alias("listed"),
-            F.min("station_id").alias("first_listed"),
-            F.max("station_id").alias("last_listed"),
-        )
-        self.has_crowds = not boxes.where("is_crowded").isEmpty()
-        cells = boxes.join(lists, _CELL)
-        self.cells = materialize(cells) if self.has_crowds else cells
+        self.cells = materialize(describe_cubes(self.placed, self.listed_per_cell))
+        self.has_crowds = not self.cells.where("is_crowded").isEmpty()
 
     def _visit(self, visits: DataFrame) -> None:
-        to_faces = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in _AXES]
+        to_faces = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in AXES]
         bounds = {
             "nearest": surface_distance(F.greatest(below, above, F.lit(0.0)) for below, above in to_faces),
             "farthest": surface_distance(F.least(below, above) for below, above in to_faces),
@@ -154,8 +157,8 @@ def neighbourhoods(points: DataFrame, radius_m: int, listed_per_cell: int = LIST
         crowds = search.visits.where("is_crowded")
         is_whole = F.col("farthest") <= F.col("reach")
         reaches.append(as_groups(crowds.where(is_whole), search.depth, "first_listed"))
-        reached = crowds.where(is_whole).select(*_CELL, "first_listed").distinct()
-        members.append(as_groups(search.placed.join(reached, _CELL), search.depth, "first_listed"))
+        reached = crowds.where(is_whole).select(*CELL, "first_listed").distinct()
+        members.append(as_groups(search.placed.join(reached, CELL), search.depth, "first_listed"))
         if not search.descend(crowds.where(~is_whole)):
             break
     return Neighbourhoods(reduce(DataFrame.union, reaches), reduce(DataFrame.union, members))

@@ -27,4 +27,5 @@ def all_plans() -> dict[str, Plan]:
 
 
 def _is_plan(function: Callable) -> bool:
-    return not function.__name__.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    parameters = list(inspect.signature(function).parameters)
+    return parameters == ["spark", "data_dir"] and not function.__name__.startswith("_")

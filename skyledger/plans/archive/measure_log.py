@@ -80,5 +80,6 @@ def file_by_date(log: DataFrame, table: SnapshotTable) -> SnapshotTable:
 
 def window_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year, month and day under which each logged measure is filed."""
-    table = file_by_date(read_table(spark, data_dir, "measure_log"), SnapshotTable(spark, new_workspace(spark, "filed")))
+    table = SnapshotTable(spark, new_workspace(spark, "filed"))
+    file_by_date(read_table(spark, data_dir, "measure_log"), table)
     return table.read().select("row_id", "idcity", "start_window", "year", "month", "day")

@@ -61,7 +61,8 @@ def open_archive(spark: SparkSession, path: str) -> DatedTable:
 
 def load_archive(readings: DataFrame, target: str) -> None:
     """Fill the keyed archive at ``target`` with the last delivery of each reading."""
-    open_archive(readings.sparkSession, target).replace_dates(_winners(_candidates(readings, False, F.col("reading_id"))))
+    deliveries = _candidates(readings, is_new=False, tiebreak=F.col("reading_id"))
+    open_archive(readings.sparkSession, target).replace_dates(_winners(deliveries))
 
 
 def merge_into_archive(messages: DataFrame, target: str) -> None:
@@ -71,8 +72,8 @@ def merge_into_archive(messages: DataFrame, target: str) -> None:
     ``action`` tells what the latest merge into its date did with a row.
     """
     archive = open_archive(messages.sparkSession, target)
-    with persisted(_candidates(decoded_readings(messages), True, F.col("msg_id"))) as incoming:
-        stored = _candidates(archive.read(archive.dates_in(incoming)), False, F.lit(0).cast("long"))
+    with persisted(_candidates(decoded_readings(messages), is_new=True, tiebreak=F.col("msg_id"))) as incoming:
+        stored = _candidates(archive.read(archive.dates_in(incoming)), is_new=False, tiebreak=F.lit(0).cast("long"))
         archive.replace_dates(_winners(stored.union(incoming)))
 
 

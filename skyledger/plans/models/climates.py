@@ -18,7 +18,8 @@ _MAX_STARTS = 20
 def climate_profiles(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """Each station's mean temperature, its spread and mean humidity; from whole-number sums, hence repeatable."""
     usable = usable_readings(readings.where(in_range("humidity")), "humidity")
-    n, total, squares = (F.sum(value).cast("decimal(19, 0)") for value in (F.lit(1), "temp", F.col("temp") * F.col("temp")))
+    temp = F.col("temp")
+    n, total, squares = (F.sum(power).cast("decimal(19, 0)") for power in (F.lit(1), temp, temp * temp))
     profiles = usable.groupBy("id").agg(
         F.count("*").alias("n"),
         F.avg("temp").alias("avg_temp"),

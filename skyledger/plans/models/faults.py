@@ -113,12 +113,12 @@ def _learn_normal(days: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _scored(days: DataFrame, means: np.ndarray, precision: np.ndarray) -> DataFrame:
     """Add ``score``, and as ``main_symptom`` the one that adds most to it. An unknown symptom counts as usual."""
     departures = [f"coalesce({name} - {mean!r}D, 0)" for name, mean in zip(SYMPTOMS, means.tolist())]
-    shares = {
-        f"{name}_part": F.expr(f"{own} * ({' + '.join(f'{weight!r}D * {other}' for weight, other in zip(row, departures))})")
-        for name, own, row in zip(SYMPTOMS, departures, precision.tolist())
-    }
+    shares = {}
+    for name, own, row in zip(SYMPTOMS, departures, precision.tolist()):
+        weighted = " + ".join(f"{weight!r}D * {other}" for weight, other in zip(row, departures))
+        shares[f"{name}_part"] = F.expr(f"{own} * ({weighted})")
     squared = reduce(add, map(F.col, shares))
-    largest = F.greatest(*(F.struct(F.col(f"{name}_part").alias("part"), F.lit(name).alias("name")) for name in SYMPTOMS))
+    largest = F.greatest(*(F.expr(f"struct({name}_part AS part, '{name}' AS name)") for name in SYMPTOMS))
     scores = {"score": F.sqrt(F.greatest(squared, F.lit(0.0))), "main_symptom": largest["name"]}
     return days.withColumns(shares).withColumns(scores).drop(*shares)
 

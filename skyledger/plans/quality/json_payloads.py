@@ -48,7 +48,9 @@ def unknown_keys(messages: DataFrame) -> DataFrame:
     suspects = evaluate_once(messages, "extra", extra).where(F.size("extra") > 0)
     keys = parse_json(suspects).where("is_readable").select(F.explode("extra").alias("json_key"), "arrived_at")
     seen = keys.groupBy("json_key").agg(
-        F.count("*").alias("n_messages"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
+        F.count("*").alias("n_messages"),
+        F.min("arrived_at").alias("first_seen"),
+        F.max("arrived_at").alias("last_seen"),
     )
     lowered = ascii_lower("json_key")
     return seen.withColumn("same_as", F.when(lowered.isin(*READING_FIELDS), lowered))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.folders import materialize
 from skyledger.functions.clock import HOUR, arrival_second, floor_to, hour_start
 from skyledger.functions.plausibility import clock_not_ahead, is_identified
 from skyledger.operators.cleaning import once_each
@@ -39,14 +40,14 @@ def _overtaken(deliveries: DataFrame) -> DataFrame:
     first_arrival = F.min(F.when(clock_not_ahead(), F.col("arrived_at"))).alias("first_arrival")
     seconds = deliveries.groupBy("id", "datetime").agg(first_arrival, F.max("arrived_at").alias("last_arrival"))
     newer = accumulate(seconds, "newer_arrived_at", F.min, "first_arrival", ["id"], "datetime", descending=True)
-    affected = newer.where(F.col("newer_arrived_at") < F.col("last_arrival")).select("id", "datetime", "newer_arrived_at")
+    affected = newer.where(F.col("newer_arrived_at") < F.col("last_arrival")).drop("first_arrival", "last_arrival")
     return deliveries.join(affected, ["id", "datetime"]).where(F.col("newer_arrived_at") < F.col("arrived_at"))
 
 
 def delay_profile(readings: DataFrame) -> DataFrame:
     """Per hour of arrival: percentiles of the delay in seconds, and how many readings came out of order."""
-    deliveries = once_each(readings.where(is_identified()), "id", "datetime", "arrived_at")
-    deliveries = deliveries.withColumn("hour_start", hour_start(arrival_second()))
+    deliveries = once_each(readings.where(is_identified()), "id", "datetime", "arrived_at").drop("reading_id")
+    deliveries = materialize(deliveries).withColumn("hour_start", hour_start(arrival_second()))
     out_of_order = _overtaken(deliveries).groupBy("hour_start").agg(F.count("*").alias("n_out_of_order"))
     return _delay_percentiles(deliveries).join(out_of_order, "hour_start", "left").fillna({"n_out_of_order": 0})
 
@@ -88,7 +89,9 @@ def reader_backlogs(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """
     readers = _positions_and_rewinds(commits).withColumn("own_bucket", floor_to("next_offset", _OFFSETS_PER_BUCKET))
     bucketed = messages.withColumn("bucket", floor_to("msg_offset", _OFFSETS_PER_BUCKET))
-    buckets = bucketed.groupBy("partition_no", "bucket").agg(F.count("*").alias("n"), F.min("arrived_at").alias("oldest"))
+    buckets = bucketed.groupBy("partition_no", "bucket").agg(
+        F.count("*").alias("n"), F.min("arrived_at").alias("oldest")
+    )
 
     later_buckets = readers.join(buckets, "partition_no").where(F.col("bucket") > F.col("own_bucket"))
     own_bucket = (

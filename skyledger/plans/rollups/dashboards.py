@@ -43,7 +43,12 @@ def country_days(readings: DataFrame, stations: DataFrame) -> DataFrame:
     station_days = (
         usable_readings(readings)
         .groupBy("id", utc_date("datetime").alias("day"))
-        .agg(F.count("*").alias("n"), F.min("temp").alias("low"), F.max("temp").alias("high"), F.avg("temp").alias("mean"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("temp").alias("low"),
+            F.max("temp").alias("high"),
+            F.avg("temp").alias("mean"),
+        )
     )
     countries = stations.select(F.col("station_id").alias("id"), "country")
     return (
@@ -69,10 +74,10 @@ def grid_hours(readings: DataFrame, degrees: int = 5) -> DataFrame:
     """Hourly statistics per square of ``degrees``, by the position that each reading reports."""
     located = usable_weather(readings.where(has_position()), "lon", "lat")
     cell_lon, cell_lat = grid_cell(degrees)
-    cell = [hour_start("datetime").alias("hour_start"), cell_lon.alias("cell_lon"), cell_lat.alias("cell_lat")]
-    stations = located.groupBy(*cell, "id").agg(*totals())
-    cells = stations.groupBy("hour_start", "cell_lon", "cell_lat").agg(F.count("*").alias("n_stations"), *combined_totals())
-    return cells.select("hour_start", "cell_lon", "cell_lat", "n_stations", *statistics_from_totals())
+    cell = {"hour_start": hour_start("datetime"), "cell_lon": cell_lon, "cell_lat": cell_lat}
+    stations = located.withColumns(cell).groupBy(*cell, "id").agg(*totals())
+    cells = stations.groupBy(*cell).agg(F.count("*").alias("n_stations"), *combined_totals())
+    return cells.select(*cell, "n_stations", *statistics_from_totals())
 
 
 def grid_hourly_map(spark: SparkSession, data_dir: str) -> DataFrame:

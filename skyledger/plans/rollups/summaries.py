@@ -33,7 +33,10 @@ def active_stations(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("*", F.inline(F.array(*periods)))
         .groupBy("level", "period_start")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("approx_stations"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("approx_stations"),
+        )
     )
 
 

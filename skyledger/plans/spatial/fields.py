@@ -26,14 +26,15 @@ def fill_map(readings: DataFrame, steps: int = 3) -> DataFrame:
     cell = [utc_date("datetime").alias("day"), wrap_longitude(F.col("lon")).alias("lon"), "lat"]
     measured = _located(readings).groupBy(*cell).agg(F.avg("temp").alias("temp"), F.lit(0).alias("fill_round"))
     cells = measured.repartition("day")
-    moves = F.array(*(F.struct(F.lit(e).alias("east"), F.lit(n).alias("north")) for e, n in product((-1, 0, 1), repeat=2)))
+    moves = F.array(*(F.expr(f"struct({e} AS east, {n} AS north)") for e, n in product((-1, 0, 1), repeat=2)))
+    destination = {"lon": wrap_longitude(F.col("lon") + F.col("east")), "lat": F.col("lat") + F.col("north")}
     stays = (F.col("east") == 0) & (F.col("north") == 0)
     for step in range(1, steps + 1):
         # A cell that was filled before the last step has filled all its neighbours already.
         offers = cells.select("*", F.inline(moves)).where(stays | (F.col("fill_round") == step - 1))
-        moved = offers.withColumns({"lon": wrap_longitude(F.col("lon") + F.col("east")), "lat": F.col("lat") + F.col("north")})
         cells = (
-            moved.where(in_range("lat"))
+            offers.withColumns(destination)
+            .where(in_range("lat"))
             .groupBy("day", "lon", "lat")
             .agg(
                 F.coalesce(F.max(F.when(stays, F.col("temp"))), F.avg("temp")).alias("temp"),
@@ -55,13 +56,15 @@ def estimate_offsets(readings: DataFrame, degrees: int = 5, iterations: int = 10
     """
     slot = ["hour", "lon", "lat"]
     square = [floor_to(name, degrees).cast("int").alias(name) for name in ("lon", "lat")]
-    means = _located(readings).groupBy("id", floor_to("datetime", HOUR).alias("hour"), *square).agg(F.avg("temp").alias("x"))
+    station_slots = _located(readings).groupBy("id", floor_to("datetime", HOUR).alias("hour"), *square)
+    means = materialize(station_slots.agg(F.avg("temp").alias("x")))
     shared_slots = means.groupBy(*slot).count().where(F.col("count") >= 2)
     observed = materialize(means.join(shared_slots, slot, "left_semi"))
 
     offsets = observed.groupBy("id").agg(F.count("*").alias("n_slots"), F.lit(0.0).alias("offset_kelvin"))
     for _ in range(iterations):
-        levels = observed.join(offsets, "id").groupBy(*slot).agg(F.avg(F.col("x") - F.col("offset_kelvin")).alias("level"))
+        corrected = observed.join(offsets, "id").groupBy(*slot)
+        levels = corrected.agg(F.avg(F.col("x") - F.col("offset_kelvin")).alias("level"))
         residuals = observed.join(levels, slot).groupBy("id")
         offsets = materialize(
             residuals.agg(F.count("*").alias("n_slots"), F.avg(F.col("x") - F.col("level")).alias("offset_kelvin"))

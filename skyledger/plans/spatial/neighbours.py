@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.folders import materialize
 from skyledger.functions.clock import event_time
 from skyledger.operators.cleaning import hourly_highs
 from skyledger.operators.components import connected_components
-from skyledger.operators.proximity import Neighbourhoods, in_cubes, nearest_neighbours, neighbourhoods, station_points
+from skyledger.operators.links import linked_cubes
+from skyledger.operators.neighbour_medians import neighbour_medians
+from skyledger.operators.proximity import nearest_neighbours, station_points
 from skyledger.sources.tables import read_table
 
 STAND_IN_RADIUS_M = 100_000
@@ -32,34 +33,16 @@ def compare_with_neighbours(
     min_neighbours: int = 3,
     tolerance: float = 5,
 ) -> DataFrame:
-    """Each station hour's high against the median high of the other stations within the radius.
-
-    A crowd of stations is reached as one histogram of its highs, not station by station.
-    """
-    around = neighbourhoods(station_points(stations), radius_m)
+    """Each station hour's high against the median high of the other stations within the radius."""
     highs = hourly_highs(readings).withColumnRenamed("id", "station_id")
-    histograms = highs.join(around.members, "station_id").groupBy(*Neighbourhoods.GROUP, "hour", "max_temp").count()
-    reached = around.reaches.join(histograms, Neighbourhoods.GROUP).select("station_id", "hour", "max_temp", "count")
-    # A station is in its own neighbourhood. Its own row takes it out again, and supplies its high.
-    own = highs.withColumns({"count": F.lit(-1), "own_temp": F.col("max_temp")})
-    counts = (
-        reached.unionByName(own, allowMissingColumns=True)
-        .groupBy("station_id", "hour", "max_temp")
-        .agg(F.sum("count").alias("count"), F.max("own_temp").alias("own_temp"))
-        .where(F.col("count") >= 0)
-    )
-    hours = counts.groupBy("station_id", "hour").agg(
-        F.max("own_temp").alias("own_temp"),
-        F.sum("count").alias("n_neighbours"),
-        F.percentile("max_temp", 0.5, F.col("count")).alias("neighbour_median"),
-    )
-    return hours.where(F.col("own_temp").isNotNull() & (F.col("n_neighbours") >= min_neighbours)).select(
+    hours = neighbour_medians(highs, station_points(stations), radius_m)
+    return hours.where(F.col("n_neighbours") >= min_neighbours).select(
         F.col("station_id").alias("id"),
         event_time("hour").alias("hour_start"),
-        F.col("own_temp").alias("max_temp"),
+        "max_temp",
         "n_neighbours",
         "neighbour_median",
-        (F.abs(F.col("own_temp") - F.col("neighbour_median")) > tolerance).alias("suspect"),
+        (F.abs(F.col("max_temp") - F.col("neighbour_median")) > tolerance).alias("suspect"),
     )
 
 
@@ -71,23 +54,11 @@ def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_networks(stations: DataFrame, radius_m: int = CROSS_CHECK_RADIUS_M) -> DataFrame:
     """The sets of stations that chains of links within the radius join, each named by its lowest id.
 
-    All stations in a cube with half the radius as its edge are linked, so chains are followed between those
-    cubes. The Earth has only so many of them, however many stations there are.
+    Chains are followed between small cubes, of which the Earth has only so many, however many stations there are.
     """
-    points = station_points(stations)
-    cubes = in_cubes(points, radius_m / 2).drop("x", "y", "z")
-    cube = cubes.columns[1:]
-    nodes = cubes.groupBy(*cube).agg(F.min("station_id").alias("node"))
-    nodes_of = materialize(cubes.join(nodes, cube).drop(*cube))
-
-    # Whoever reaches a group is linked to all its members, and so joins them to each other as well.
-    around = neighbourhoods(points, radius_m)
-    links = around.reaches.union(around.members).where(F.col("station_id") != F.col("anchor"))
-    anchors = nodes_of.select(F.col("station_id").alias("anchor"), F.col("node").alias("other"))
-    components = connected_components(links.join(nodes_of, "station_id").join(anchors, "anchor"))
-
+    nodes, links = linked_cubes(station_points(stations), radius_m)
     network_id = F.coalesce("component", "node").alias("network_id")
-    members = nodes_of.join(components, "node", "left").select("station_id", network_id)
+    members = nodes.join(connected_components(links), "node", "left").select("station_id", network_id)
     sizes = members.groupBy("network_id").agg(F.count("*").alias("n_stations"))
     return members.join(sizes, "network_id").select("station_id", "network_id", "n_stations")
 

@@ -137,7 +137,8 @@ def start_country_hours(
     spark: SparkSession, source: Topic, stations: DataFrame, target: Table, settings: RunSettings
 ) -> Job:
     """Keep hourly statistics per country over the readings with a possible temperature."""
-    readings = without_impossible(read_readings(spark, source, settings).where(in_range("temp")), "pressure", "humidity")
+    usable = read_readings(spark, source, settings).where(in_range("temp"))
+    readings = without_impossible(usable, "pressure", "humidity")
     located = with_station(readings, stations.select("station_id", "country"), "id", "msg_id")
     groups = located.groupBy(country_code().alias("country"), hour_start("datetime").alias("hour_start"))
     return start_upserting(groups.agg(*statistics()), target, settings, ("country", "hour_start"))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import READING_FIELDS
@@ -74,6 +75,17 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def lost_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that fail on their first attempt after they have handed them all on."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+
+    return rows.mapInArrow(hand_on, rows.schema)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Sorted tuples of some or all columns, with timestamps as epoch seconds and null first."""
     table = (result.select(*columns) if columns else result).toArrow()
@@ -131,7 +143,8 @@ def _hostile_json(rng: random.Random, fields: dict) -> str | None:
         for name, value in fields.items()
         if rng.random() < 0.98
     ]
-    members += rng.choice([[]] * 6 + [['"Temp":1'], ['"main":{"temp":1}'], ['"temp":null'], ['"\\u00e9":null', '"é":1']])
+    extras = [['"Temp":1'], ['"main":{"temp":1}'], ['"temp":null'], ['"\\u00e9":null', '"é":1']]
+    members += rng.choice([[]] * 6 + extras)
     rng.shuffle(members)
     text = "{" + ",".join(members) + "}"
     return rng.choice([text] * 20 + [f" {text}\n", text[:-3], text + "x", text + text, f"[{text}]", "", None, "{}"])
@@ -149,7 +162,9 @@ def hostile_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def topic(encode) -> list[dict]:
         sent = _hostile_readings(rng, 500)
-        resent = [({name: row[name] for name in READING_FIELDS}, row["arrived_at"].timestamp()) for row in readings[:150]]
+        resent = [
+            ({name: row[name] for name in READING_FIELDS}, row["arrived_at"].timestamp()) for row in readings[:150]
+        ]
         in_order = sorted(sent + resent + sent[:40], key=lambda pair: pair[1])
         keys = ["1", "1", "", " 1", None, "Ölçe"]
         return [

@@ -17,7 +17,8 @@ from tests.feed import DAY, NEW_YEAR, archived, frame, instant, message, payload
 
 def test_merging_twice_changes_no_reading_and_rewrites_no_other_date(spark, tmp_path):
     target = str(tmp_path)
-    load_archive(frame(spark, "readings", archived([reading(), reading(id=2), reading(datetime=NEW_YEAR - DAY)])), target)
+    stored = archived([reading(), reading(id=2), reading(datetime=NEW_YEAR - DAY)])
+    load_archive(frame(spark, "readings", stored), target)
     untouched = open_archive(spark, target).read(["2023-12-31"]).inputFiles()
     messages = [
         message(1, payload(reading(temp=281)), arrived=NEW_YEAR + 1),
@@ -32,7 +33,8 @@ def test_merging_twice_changes_no_reading_and_rewrites_no_other_date(spark, tmp_
 
 def test_a_backfill_replaces_only_its_dates(spark, tmp_path):
     def three_days(temp):
-        return frame(spark, "readings", archived([reading(datetime=NEW_YEAR + t, temp=temp) for t in (-1, 0, DAY - 1, DAY)]))
+        readings = [reading(datetime=NEW_YEAR + t, temp=temp) for t in (-1, 0, DAY - 1, DAY)]
+        return frame(spark, "readings", archived(readings))
 
     derived_tables.backfill_measures(three_days(274), str(tmp_path))
     for _ in range(2):

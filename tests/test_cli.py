@@ -29,7 +29,8 @@ def test_end_to_end_into_the_catalog(spark, hostile_dir, tmp_path):
     run(
         spark,
         f"end-to-end --source {hostile_dir}/json_messages.parquet --encoded {tmp_path}/encoded --once --writers 2 "
-        f"--target catalog:{tmp_path}/measures#from_cli --rejects {tmp_path}/rejects --checkpoint {tmp_path}/checkpoint",
+        f"--target catalog:{tmp_path}/measures#from_cli --rejects {tmp_path}/rejects "
+        f"--checkpoint {tmp_path}/checkpoint",
     )
     assert_matches_sql(spark.sql("SELECT * FROM from_cli"), job_json_to_measures, hostile_dir)
 

@@ -56,7 +56,8 @@ def test_busiest_keys(spark, data_dir):
 
 
 def test_busiest_keys_among_more_keys_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 1000 = 1 THEN '' WHEN id % 2500 = 2 THEN 'rare' ELSE string(id) END"
+    key = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 1000 = 1 THEN '' WHEN id % 2500 = 2 THEN 'rare'
+        ELSE string(id) END"""
     messages = spark.range(300_000, numPartitions=7).selectExpr("0L AS partition_no", f"{key} AS key")
     assert_busiest(rows_of(busiest_keys(messages)), rows_of(messages))
 
@@ -69,7 +70,8 @@ def test_a_sample_is_drawn_from_its_group_and_weighs_as_much(spark, hostile, hos
     }
     sizes = Counter((station, second // DAY) for station, second, _ in usable.values())
     picks = {}
-    for station, _, number, reading_id, second, temp, weight in rows_of(summaries.station_day_sample(spark, hostile_dir)):
+    sample = rows_of(summaries.station_day_sample(spark, hostile_dir))
+    for station, _, number, reading_id, second, temp, weight in sample:
         assert usable[reading_id] == (station, second, temp)
         picks.setdefault((station, second // DAY), []).append((number, reading_id, weight))
     assert picks.keys() == sizes.keys()

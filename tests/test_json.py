@@ -88,13 +88,15 @@ def test_a_bad_field_leaves_the_others(spark):
 
 def test_long_messages_are_read_to_their_end(spark):
     history = json.dumps({"history": [{"temp": n, "note": "a\\b"} for n in range(20_000)]})[:-1]
-    texts = [history + ',"id":"7"}', history + ',"id":7}', history + ',"id":7}x', '{"a":"' + "\\n" * 100_000 + '","id":"7"}']
+    escapes = '{"a":"' + "\\n" * 100_000 + '","id":"7"}'
+    texts = [history + ',"id":"7"}', history + ',"id":7}', history + ',"id":7}x', escapes]
     assert parse(spark, texts) == [parse_by_hand(text) for text in texts]
 
 
 def test_randomly_damaged_messages_parse_as_by_hand(spark):
     rng = random.Random(1)
-    seeds = [json_text(), json_text().replace(" ", ""), '{"id":"12.5e1","a":{"temp":[1,null]},"temp":-0.9999999,"b":"x\\"y"}']
+    nested = '{"id":"12.5e1","a":{"temp":[1,null]},"temp":-0.9999999,"b":"x\\"y"}'
+    seeds = [json_text(), json_text().replace(" ", ""), nested]
     pieces = [*'{}[]":,.-+eE0919 \n\\', "null", '"temp":', "99999999999999999"]
 
     def damaged(text: str) -> str:

@@ -47,10 +47,12 @@ def test_the_forecast_beats_assuming_no_change(spark, data_root):
 def test_a_forecast_sees_nothing_after_its_baseline(spark, tmp_path):
     rows, turn = weather(), NEW_YEAR + 3 * DAY + 6 * HOUR
     altered = [{**row, "temp": 300} if row["datetime"] >= turn else row for row in rows]
-    plain, changed = (
-        rows_of(forecast.backtest(frame(spark, "readings", feed), str(tmp_path / name)), "target_hour", "id", "forecast")
-        for name, feed in [("plain", rows), ("changed", altered)]
-    )
+
+    def forecasts(name, feed):
+        result = forecast.backtest(frame(spark, "readings", feed), str(tmp_path / name))
+        return rows_of(result, "target_hour", "id", "forecast")
+
+    plain, changed = forecasts("plain", rows), forecasts("changed", altered)
     assert {hour for hour, *_ in plain} == set(range(NEW_YEAR + 3 * DAY, NEW_YEAR + 4 * DAY, HOUR))
     assert [row == other for row, other in zip(plain, changed)] == [hour < turn + 3 * HOUR for hour, *_ in plain]
 
@@ -59,7 +61,8 @@ def test_a_stored_forecast_model_serves_a_new_station(spark, tmp_path):
     rows = weather()
     forecast.backtest(frame(spark, "readings", [row for row in rows if row["id"] != 1]), str(tmp_path))
     newcomer = forecast.hourly_means(frame(spark, "readings", [row for row in rows if row["id"] == 1]))
-    assert error_ratio(to_pandas(forecast.apply_forecast(newcomer, StationModel.load(spark, str(tmp_path)))), "forecast") < 0.5
+    forecasts = forecast.apply_forecast(newcomer, StationModel.load(spark, str(tmp_path)))
+    assert error_ratio(to_pandas(forecasts), "forecast") < 0.5
 
 
 def test_imputation_beats_the_station_mean(spark, data_root):

@@ -24,7 +24,19 @@ from skyledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from skyledger.streaming import bridge, delivery, measures, station_state, window_jobs
 from skyledger.streaming.runtime import RunSettings, start_batches
 from tests.comparison import assert_matches_sql
-from tests.feed import HOUR, NEW_YEAR, arrow_table, frame, instant, json_text, message, payload, reading, rows_of
+from tests.feed import (
+    HOUR,
+    NEW_YEAR,
+    arrow_table,
+    frame,
+    instant,
+    json_text,
+    lost_once,
+    message,
+    payload,
+    reading,
+    rows_of,
+)
 
 
 class Rig:
@@ -103,7 +115,9 @@ def test_validation_keeps_the_text_of_what_it_refuses(spark, rig):
     texts = [json_text(), "<html>", json_text(temp="hot"), json_text(id=0), json_text(datetime=None)]
     accepted, quarantine = rig.table("accepted"), rig.table("quarantine")
     parts = [[message(n, text) for n, text in enumerate(texts)]]
-    rig.run_in_parts(lambda: bridge.start_validation(spark, rig.topic, accepted, quarantine, rig.settings), parts, "json_messages")
+    rig.run_in_parts(
+        lambda: bridge.start_validation(spark, rig.topic, accepted, quarantine, rig.settings), parts, "json_messages"
+    )
     assert rows_of(accepted.read(), "msg_id", "temp") == [(0, 280)]
     verdicts = ["unreadable", "bad_field", "no_id", "no_time"]
     assert rows_of(quarantine.read(), "msg_id", "value", "verdict") == list(zip(range(1, 5), texts[1:], verdicts))
@@ -146,10 +160,10 @@ def test_documents_are_flat_json(spark, rig):
 
 
 def test_a_failed_write_fails_the_batch_and_loses_nothing(spark, rig, monkeypatch):
-    target = rig.table("measures")
+    target, rejects = rig.table("measures"), rig.table("rejects")
 
     def run():
-        measures.start_measures(spark, rig.topic, target, rig.table("rejects"), rig.settings, layout=COUNTED_MEASURES).wait()
+        measures.start_measures(spark, rig.topic, target, rejects, rig.settings, layout=COUNTED_MEASURES).wait()
 
     rig.send([message(1, payload(reading()))])
     run()
@@ -162,6 +176,17 @@ def test_a_failed_write_fails_the_batch_and_loses_nothing(spark, rig, monkeypatc
     assert rows_of(target.read(), "n_readings") == [(2,), (2,)]
 
 
+def test_tasks_lost_after_saving_their_state_count_nothing_twice(spark, rig, hostile, hostile_dir, monkeypatch):
+    target, rejects = rig.table("measures"), rig.table("rejects")
+    write = target.write
+    monkeypatch.setattr(target, "write", lambda rows, token: write(lost_once(rows), token))
+    rig.run_in_parts(
+        lambda: measures.start_measures(spark, rig.topic, target, rejects, rig.settings, layout=COUNTED_MEASURES),
+        thirds(hostile["avro_messages"]),
+    )
+    assert_matches_sql(target.read(), measure_plans.job_measures_upsert, hostile_dir)
+
+
 def test_both_stages_run_together_and_either_alone(spark, rig, hostile, hostile_dir):
     target, rejects = rig.table("measures"), rig.table("rejects")
     first, second, third = thirds(hostile["json_messages"])
@@ -324,12 +349,12 @@ def test_refused_rows_are_logged_and_the_others_delivered(spark, rig):
     assert rows_of(failures.read(), "msg_id", "error") == [(n, f"ValueError: odd {n}") for n in range(1, 40, 2)]
 
 
-def test_a_writer_is_closed_after_a_fatal_error(spark, rig):
+def test_a_writer_is_closed_after_each_attempt_that_fails(spark, rig):
     rig.send([message(0, b"")])
     writer, rows = journalling_writer(rig.folder, fails_to_open=True), rig.topic.read(spark, AVRO_MESSAGE)
     with pytest.raises(StreamingQueryException, match="unreachable"):
         delivery.start_row_delivery(rows, writer, rig.table("failures"), rig.settings, writers=1).wait()
-    assert (rig.folder / "journal-0").read_text().splitlines() == ["open", "close ConnectionError"]
+    assert (rig.folder / "journal-0").read_text().splitlines() == ["open", "close ConnectionError"] * 2
 
 
 def test_kafka_options():

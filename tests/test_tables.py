@@ -11,7 +11,7 @@ from skyledger import folders
 from skyledger.sinks.documents import json_folder
 from skyledger.sinks.folder_tables import CatalogTable, DatedTable, FolderTable, SnapshotTable
 from skyledger.sinks.jdbc import JdbcTable
-from tests.feed import instant, rows_of
+from tests.feed import instant, lost_once, rows_of
 
 SCHEMA = StructType().add("id", "integer").add("lon", "integer").add("value", "float").add("at", "timestamp")
 
@@ -120,3 +120,18 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders.shared_folder(spark)
+
+
+def test_the_rows_of_a_lost_task_are_stored_once(spark, reopen):
+    table = reopen()
+    table.create(SCHEMA)
+    table.write(lost_once(rows(spark, (1, 3, 0.5), (2, 3, 1.5)).coalesce(1)), "first")
+    assert rows_of(table.read(), "id", "value") == [(1, 0.5), (2, 1.5)]
+
+
+def test_a_folder_lists_its_entries_by_name(spark, tmp_path):
+    folder = folders.Folder(spark, str(tmp_path))
+    assert folder.children() == (folder / "missing").children() == []
+    for name in ("day=2, late", "day=1", "other"):
+        (tmp_path / name).mkdir()
+    assert folder.children("day=") == ["day=1", "day=2, late"]
