@@ -1,5 +1,7 @@
 """How well messages travel: how late they are, what readers have left, and what the archive has missed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ DELAY_PERCENTILES = (50, 95, 99)
 BUSY_SHARE = 0.001
 
 _READER = ["group_name", "partition_no"]
-_OFFSETS_PER_BUCKET = 2**16
+# A bucket spans 2 ** _BUCKET_BITS offsets.
+_BUCKET_BITS = 16
 
 
 def _delay_percentiles(deliveries: DataFrame) -> DataFrame:
@@ -81,31 +84,45 @@ def _positions_and_rewinds(commits: DataFrame) -> DataFrame:
     )
 
 
+def _add_pending(readers: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each reader's backlog the ``n`` and ``oldest`` of the ``counts`` at or after its ``position``."""
+    from_the_end = Window.partitionBy(*keys).orderBy(F.desc("position"))
+    backlog = {
+        "n_pending": F.col("n_pending") + F.coalesce(F.sum("n").over(from_the_end), F.lit(0)),
+        "oldest_pending": F.least("oldest_pending", F.min("oldest").over(from_the_end)),
+    }
+    both = readers.unionByName(counts, allowMissingColumns=True).withColumns(backlog)
+    return both.where(F.col("group_name").isNotNull()).select(*readers.columns)
+
+
 def reader_backlogs(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per reader group and partition: its position, its steps back, and the messages it has yet to read.
 
     Offsets have holes, so messages must be counted. That is done once per bucket of offsets for all groups;
-    only the bucket that a position falls into is looked at message by message.
+    only the buckets that positions fall into are looked at message by message.
     """
-    readers = _positions_and_rewinds(commits).withColumn("own_bucket", floor_to("next_offset", _OFFSETS_PER_BUCKET))
-    bucketed = messages.withColumn("bucket", floor_to("msg_offset", _OFFSETS_PER_BUCKET))
-    buckets = bucketed.groupBy("partition_no", "bucket").agg(
-        F.count("*").alias("n"), F.min("arrived_at").alias("oldest")
+    in_bucket = ["partition_no", "bucket"]
+    readers = _positions_and_rewinds(commits).withColumns(
+        {
+            "n_pending": F.lit(0),
+            "oldest_pending": F.lit(None).cast("timestamp"),
+            "bucket": F.shiftright("next_offset", _BUCKET_BITS),
+        }
     )
-
-    later_buckets = readers.join(buckets, "partition_no").where(F.col("bucket") > F.col("own_bucket"))
-    own_bucket = (
-        readers.withColumn("bucket", F.col("own_bucket"))
-        .join(bucketed, ["partition_no", "bucket"])
-        .where(F.col("msg_offset") >= F.col("next_offset"))
+    singles = messages.select(
+        "partition_no",
+        F.shiftright("msg_offset", _BUCKET_BITS).alias("bucket"),
+        F.col("msg_offset").alias("position"),
+        F.lit(1).alias("n"),
+        F.col("arrived_at").alias("oldest"),
     )
-    reader = [*_READER, "next_offset", "n_rewinds"]
-    pending = (
-        readers.select(*reader, F.lit(0).alias("n"), F.lit(None).alias("oldest"))
-        .union(later_buckets.select(*reader, "n", "oldest"))
-        .union(own_bucket.select(*reader, F.lit(1), "arrived_at"))
+    near = singles.join(readers, in_bucket, "left_semi")
+    far = singles.groupBy("partition_no", F.col("bucket").alias("position")).agg(
+        F.count("*").alias("n"), F.min("oldest").alias("oldest")
     )
-    return pending.groupBy(*reader).agg(F.sum("n").alias("n_pending"), F.min("oldest").alias("oldest_pending"))
+    readers = _add_pending(readers.withColumn("position", F.col("next_offset")), near, in_bucket)
+    readers = _add_pending(readers.withColumn("position", F.col("bucket") + 1), far, ["partition_no"])
+    return readers.drop("bucket", "position")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

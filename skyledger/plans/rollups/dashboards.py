@@ -18,15 +18,21 @@ WORLDWIDE = "all"
 def calendar_stats(readings: DataFrame) -> DataFrame:
     """Statistics per station and UTC day, month and year, with exact medians.
 
-    Possible temperatures have 161 values, so a count per value stands in for a period's readings.
+    Possible temperatures have 161 values, so a station's day is at most that many rows however often it reports.
     """
     values = usable_weather(readings).groupBy("id", utc_date("datetime").alias("day"), "temp").agg(*totals())
     starts = {"day": F.col("day"), "month": F.trunc("day", "month"), "year": F.trunc("day", "year")}
     periods = F.array(*(F.struct(F.lit(k).alias("level"), v.alias("period_start")) for k, v in starts.items()))
+    period = Window.partitionBy("id", "level", "period_start")
+    # Not negative from the lower middle reading on, and positive from the upper one on.
+    surplus = 2 * F.sum("n_readings").over(period.orderBy("temp")) - F.sum("n_readings").over(period)
+    lower, upper = (F.min(F.when(F.col("surplus") >= least, F.col("temp"))) for least in (0, 1))
     stats = (
-        values.select("*", F.inline(periods))
+        values.repartition("id")
+        .select("*", F.inline(periods))
+        .withColumn("surplus", surplus)
         .groupBy("id", "level", "period_start")
-        .agg(*combined_totals(), F.percentile("temp", 0.5, F.col("n_readings")).alias("median_temp"))
+        .agg(*combined_totals(), ((lower + upper) / 2).alias("median_temp"))
     )
     count, lowest, highest, *means = statistics_from_totals()
     extremes = [to_celsius(lowest).alias("min_celsius"), to_celsius(highest).alias("max_celsius")]
