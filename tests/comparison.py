@@ -30,9 +30,9 @@ def _comparable(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in exact_first])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, same types and the same rows in any order."""
-    got, wanted = _comparable(actual.toArrow()), _comparable(expected)
+    got, wanted = _comparable(actual), _comparable(expected)
     assert got.schema == wanted.schema
     assert got.num_rows == wanted.num_rows
     for name in got.column_names:
@@ -46,4 +46,4 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 
 def assert_matches_sql(actual: DataFrame, plan: Plan, data_dir: str | Path) -> None:
     """``actual`` holds what the SQL of ``plan`` gives for the tables in ``data_dir``."""
-    assert_same_rows(actual, run_sql(expected_sql(plan), data_dir))
+    assert_same_rows(actual.toArrow(), run_sql(expected_sql(plan), data_dir))

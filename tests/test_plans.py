@@ -1,30 +1,48 @@
 """Every plan that SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.plans import all_plans
 from skyledger.plans.expected import expected_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_rows, run_sql
 from tests.feed import write_tables
 
 PLANS = all_plans()
 STATED = [name for name, plan in PLANS.items() if expected_sql(plan)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(PLANS[name](spark, data_dir), PLANS[name], data_dir)
+@pytest.fixture(scope="module")
+def data_dirs(data_root, hostile_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(data_root / "sf0.01"), "hostile": hostile_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The rows that each selected test is about. Small queries leave most cores idle, so several run at once."""
+
+    def run(name: str, tables: str):
+        return PLANS[name](spark.newSession(), data_dirs[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    futures = {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    yield lambda name, tables: futures.pop((name, tables)).result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_hostile_tables(spark, hostile_dir, name):
-    assert_matches_sql(PLANS[name](spark, hostile_dir), PLANS[name], hostile_dir)
+@pytest.mark.parametrize("tables", ["sample", "hostile"])
+def test_matches_sql(results, data_dirs, name, tables):
+    assert_same_rows(results(name, tables), run_sql(expected_sql(PLANS[name]), data_dirs[tables]))
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert PLANS[name](spark, write_tables(tmp_path)).isEmpty()
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_give_no_rows(results, name, tables):
+    assert results(name, tables).num_rows == 0
 
 
 def test_every_plan_says_what_it_is_for():
