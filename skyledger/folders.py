@@ -6,13 +6,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import is_local
+from skyledger.session import fallback_settings, is_local
+
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Folder:
@@ -83,18 +85,24 @@ class Folder:
             raise OSError(f"the file system of {self} does not keep modification times")
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._handle)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. It appears whole or not at all."""
         draft = Folder(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         stream = draft._fs.create(draft._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)
@@ -135,10 +143,27 @@ def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     Unlike a checkpoint, the files give the optimizer true sizes, and later steps can read single columns or
     single values of ``split_by``.
     """
-    spark = rows.sparkSession
-    target = str(new_workspace(spark, "step") / "rows")
+    return _store(rows, new_workspace(rows.sparkSession, "step"), split_by)
+
+
+def _store(rows: DataFrame, workspace: Folder, split_by: Sequence[str] = ()) -> DataFrame:
+    target = str(workspace / uuid.uuid4().hex)
     rows.write.partitionBy(*split_by).parquet(target)
-    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the steps of one computation. Its tables are removed when the block ends.
+
+    Inside the block, shuffle files go as soon as the step that needed them is stored.
+    """
+    workspace = new_workspace(spark, "scratch")
+    try:
+        with fallback_settings(spark, _DROP_SHUFFLE_FILES):
+            yield lambda rows: _store(rows, workspace)
+    finally:
+        workspace._fs.delete(workspace._handle, True)
 
 
 @contextmanager

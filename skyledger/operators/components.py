@@ -4,15 +4,16 @@ Each pass hangs nodes onto lower ones until every component is a star around its
 passes grows with the logarithm of the longest chain, and the number of edges never grows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.folders import materialize
+from skyledger.folders import materialize, scratch_tables
+from skyledger.operators.skew import with_group_totals
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
     """Add to each edge the lowest among its ``node`` and all that the node leads to."""
-    return edges.withColumn("lowest", F.least("node", F.min("other").over(Window.partitionBy("node"))))
+    return with_group_totals(edges, ["node"], ["other"], F.min(F.least("node", "other")).alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -38,15 +39,11 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its component's lowest node, for all nodes of ``edges`` but those lowest ones.
 
-    ``edges`` has the two columns ``node`` and ``other``. A centre's edges meet in one task, so contract dense
-    parts of a graph first.
+    ``edges`` has the two columns ``node`` and ``other``. A centre's edges are spread over many tasks.
     """
     downward = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    edges = downward.where(F.col("node") != F.col("other")).distinct()
-    while True:
-        # Two passes per table written, as writing costs more than a pass.
-        for _ in range(2):
-            edges = _small_star(_large_star(edges))
-        edges = materialize(edges)
-        if _are_stars(edges):
-            return edges.withColumnRenamed("other", "component")
+    with scratch_tables(edges.sparkSession) as store:
+        edges = store(downward.where(F.col("node") != F.col("other")).distinct())
+        while not _are_stars(edges):
+            edges = store(_small_star(_large_star(edges)))
+        return materialize(edges.withColumnRenamed("other", "component"))
