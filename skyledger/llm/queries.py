@@ -9,13 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import byte_bpe, packing, personal_data, secret_scan, sharding
+from skyledger.llm import (
+    byte_bpe,
+    jaccard_join,
+    language_model,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    sharding,
+    vector_dedup,
+)
 from skyledger.llm.batches import tokenizer_file, whole_text
 from skyledger.sources.tables import table_path
 
 SHARDS = 16
 SEQUENCE_LENGTH = 4096
 END_ID = 1
+MIN_QUALITY = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +37,40 @@ def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and component at a cosine of 0.9."""
+    return vector_dedup.link_embeddings(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where links need 90 % of the three-word shingles in common."""
+    return jaccard_join.link_documents(read_texts(spark, data_dir), words=3, percent=90)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier for a corpus. A fifth of its labels are held out, to measure it by."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(5, 0))
+    return quality.fit_quality_model(read_texts(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out."""
+    scored = quality.score_quality(read_texts(spark, data_dir), quality_model(spark, data_dir), keep_text=False)
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", _in_fold(5, 0).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models learned from six sevenths of the corpus."""
+    vocabulary = tokenizer_file("piece_bpe_32k.model")
+    scored = language_model.score_documents(read_texts(spark, data_dir), vocabulary, training=~_in_fold(7, 2))
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, in 16 shards of nearly equal bytes that keep equal texts together."""
     sharded = sharding.shard_evenly(read_texts(spark, data_dir), SHARDS, text_crc32=F.crc32(whole_text().cast("binary")))
