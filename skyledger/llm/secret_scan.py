@@ -53,7 +53,7 @@ _SENSITIVE = (
 _BASE_RULES = {kind: re.compile(rule, re.ASCII) for kind, rule in zip(BASE_KINDS, (_ASSIGN, _ACCESS, _HEX))}
 _CANDIDATE_RULES = [re.compile(rule, re.ASCII) for rule in _SENSITIVE]
 _ANY_RULE = "|".join(f"(?:{rule})" for rule in (_ASSIGN, _ACCESS, _HEX, *_SENSITIVE))
-# Literals in so short a frame are stored as they are, so only repeats can shrink it, whatever the alphabet.
+# So short a frame gains little from a small alphabet; it is mostly repeats that shrink it.
 _FRAME_CHARACTERS = 48
 
 
@@ -77,9 +77,11 @@ class NoveltyMeter:
         dictionary = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=self._settings)
         compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=self._settings)
-        overhead = len(compressor.compress(b""))
+        # Something known goes first, so that the headers of a compressed block are not charged to the candidate.
+        lead = self._identifiers[:24]
+        overhead = len(compressor.compress(lead))
         frames = (candidate[at : at + _FRAME_CHARACTERS] for at in range(0, len(candidate), _FRAME_CHARACTERS))
-        return sum(len(compressor.compress(frame.encode())) - overhead for frame in frames) / len(candidate)
+        return sum(len(compressor.compress(lead + frame.encode())) - overhead for frame in frames) / len(candidate)
 
 
 def _base_spans(text: str) -> Iterator[Span]:
@@ -108,7 +110,7 @@ def scan(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
 
 
 def find_secrets(
-    docs: DataFrame, min_novelty: float = 0.9, identifiers: Sequence[str] = IDENTIFIER_WORDS, context: int = 512
+    docs: DataFrame, min_novelty: float = 0.85, identifiers: Sequence[str] = IDENTIFIER_WORDS, context: int = 512
 ) -> DataFrame:
     """Replace ``text`` by ``spans``: ``kind``, ``start``, ``end`` and ``base`` of all secrets in the whole text.
 
