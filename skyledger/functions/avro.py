@@ -83,3 +83,10 @@ def decode_reading(payload: Column | str, strict: bool = False) -> Column:
 def register_decoder(spark: SparkSession, name: str = "deserialize", strict: bool = False) -> None:
     """Offer :func:`decode_reading` to SQL statements under ``name``."""
     spark.udf.register(name, _decoder(READING_FIELDS, strict))
+
+
+def is_reading(payload: str) -> Column:
+    """Whether a payload is exactly nine Avro ints, by built-in functions alone. False for null."""
+    one_int = r"(?:[\x80-\xFF]{0,3}+[\x00-\x7F]|[\x80-\xFF]{4}[\x00-\x0F])"
+    as_characters = F.when(F.octet_length(payload) <= 5 * len(READING_FIELDS), F.decode(payload, "ISO-8859-1"))
+    return F.coalesce(as_characters.rlike(rf"\A{one_int}{{{len(READING_FIELDS)}}}\z"), F.lit(False))

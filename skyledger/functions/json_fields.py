@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import READING_FIELDS
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# By default the parser gives up at 1,000 levels of nesting or 1,000 digits, which RFC 8259 allows.
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+# Turning a nested value back into text has such a limit too, and no option for it.
+_SAFE_DEPTH = 900
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+    **_UNLIMITED,
+}
 
 _DECIMAL = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+"
 _NUMBER = _DECIMAL + r"(?:[eE][+-]?+\d++)?+"
@@ -59,6 +68,30 @@ def unseal(sealed: str, text: str) -> Column:
     return F.expr(f"IF({is_whole} AND {message} IS NOT NULL, array({texts}), NULL)")
 
 
+def shallow(text: str) -> Column:
+    """The message; but if it may nest too deep to be read as text, with its members' objects and arrays emptied.
+
+    What is left out is checked first, so that this is null where it was malformed.
+    """
+    openers = F.length(text) - F.length(F.translate(text, "[{", ""))
+    parts = F.regexp_extract_all(text, F.lit(rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++|"'), 0)
+
+    def step(state: Column, part: Column) -> Column:
+        depth = state.depth + F.when(part.isin("[", "{"), 1).when(part.isin("]", "}"), -1).otherwise(0)
+        kept = F.when(F.least(depth, state.depth) <= 1, F.concat(state.kept, part)).otherwise(state.kept)
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    emptied = F.aggregate(parts, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), step).kept
+    checked = F.when(F.from_json(text, "fault STRING", _STRICT).fault.isNull(), emptied)
+    return F.when((F.octet_length(text) > _SAFE_DEPTH) & (openers > _SAFE_DEPTH), checked).otherwise(F.col(text))
+
+
+def top_level_keys(text: str) -> Column:
+    """The keys of a readable message. ``json_object_keys`` is quicker, but has limits that cannot be lifted."""
+    members = F.from_json(shallow(text), "MAP<STRING, STRING>", _UNLIMITED)
+    return F.coalesce(F.json_object_keys(text), F.map_keys(members))
+
+
 def number_to_int_sql(text: str) -> str:
     """SQL that truncates the text of a JSON number toward zero, exactly. Null for other text or beyond 32 bits.
 

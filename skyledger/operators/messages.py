@@ -23,8 +23,9 @@ def parse_json(messages: DataFrame) -> DataFrame:
     """
     rows = messages.withColumn("_doubles", json_fields.parse_plain("value"))
     is_plain = "_doubles IS NOT NULL AND _doubles.fault IS NULL"
-    rows = rows.withColumn("_sealed", F.when(~F.expr(is_plain), json_fields.parse_sealed("value")))
-    rows = evaluate_once(rows, "_texts", json_fields.unseal("_sealed", "value"))
+    rows = rows.withColumn("_other", F.when(~F.expr(is_plain), json_fields.shallow("value")))
+    rows = rows.withColumn("_sealed", F.when(F.col("_other").isNotNull(), json_fields.parse_sealed("_other")))
+    rows = evaluate_once(rows, "_texts", json_fields.unseal("_sealed", "_other"))
     rows = rows.withColumn("_numbers", F.expr(f"transform(_texts, text -> {json_fields.number_to_int_sql('text')})"))
 
     numbers, faults = [], []
@@ -71,5 +72,5 @@ def decoded_readings(messages: DataFrame) -> DataFrame:
 
 
 def undecodable(messages: DataFrame) -> DataFrame:
-    """The messages that :func:`decoded_readings` passes over, unchanged."""
-    return messages.where(avro.decode_reading("value").isNull())
+    """The messages that :func:`decoded_readings` passes over, unchanged. They are told apart without decoding."""
+    return messages.where(~avro.is_reading("value"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_date_of
-from skyledger.functions.json_fields import ascii_lower
+from skyledger.functions.json_fields import ascii_lower, top_level_keys
 from skyledger.operators.messages import evaluate_once, parse_json
 from skyledger.schemas import READING_FIELDS
 from skyledger.sources.tables import read_json_messages
@@ -15,7 +15,7 @@ _OUTCOMES = ("ok", "missing", "null", "bad", "unreadable")
 def field_profile(messages: DataFrame) -> DataFrame:
     """Per day of arrival and field: how often it was usable, missing, null, bad or in an unreadable message."""
     # Keys are listed only to tell null from missing, so only where the text holds a null at all.
-    keys = F.when(F.col("is_readable") & F.col("value").contains("null"), F.json_object_keys("value"))
+    keys = F.when(F.col("is_readable") & F.col("value").contains("null"), top_level_keys("value"))
     parsed = parse_json(messages).withColumns({"keys": keys, "day": utc_date_of("arrived_at")})
     fields = parsed.unpivot(["day", "is_readable", "bad_fields", "keys"], list(READING_FIELDS), "field", "number")
     outcome = (
@@ -43,7 +43,7 @@ def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_keys(messages: DataFrame) -> DataFrame:
     """The top-level keys that are none of the nine fields, and the field each would be in lower case."""
-    extra = F.array_except(F.json_object_keys("value"), F.lit(list(READING_FIELDS)))
+    extra = F.array_except(top_level_keys("value"), F.lit(list(READING_FIELDS)))
     # Listing keys is lenient but cheap, so the strict parser sees only the messages that have extra ones.
     suspects = evaluate_once(messages, "extra", extra).where(F.size("extra") > 0)
     keys = parse_json(suspects).where("is_readable").select(F.explode("extra").alias("json_key"), "arrived_at")

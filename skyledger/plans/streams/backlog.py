@@ -9,14 +9,16 @@ from skyledger.folders import new_workspace
 from skyledger.session import is_local
 from skyledger.sinks.base import Table
 from skyledger.sinks.folder_tables import CatalogTable, FolderTable
-from skyledger.sinks.jdbc import JdbcTable
+from skyledger.sinks.jdbc import DEFAULT_WRITERS, JdbcTable
 from skyledger.sources.replay import DailyReplay
-from skyledger.sources.tables import partitions_to_add, read_table, table_path
+from skyledger.sources.tables import json_partitions, read_table, table_path
 from skyledger.sources.topics import FolderTopic, Topic
 from skyledger.streaming.runtime import Job, RunSettings
 
 # Session setting: the database that plans create their SQL tables in.
 JDBC_URL_SETTING = "spark.skyledger.jdbc.url"
+# Session setting: how many tasks write the main measures table.
+WRITERS_SETTING = "spark.skyledger.writers"
 
 
 class Backlog:
@@ -27,7 +29,7 @@ class Backlog:
         self.workspace = new_workspace(spark, name)
         self.settings = RunSettings(str(self.workspace / "checkpoint"), interval=None)
         # Only JSON takes longer to parse than to shuffle.
-        partitions = partitions_to_add(spark, data_dir, name) if name == "json_messages" else None
+        partitions = json_partitions(spark) if name == "json_messages" else None
         self.topic = FolderTopic(table_path(data_dir, name), min_partitions=partitions)
         self._data_dir = data_dir
         self._name = name
@@ -38,16 +40,16 @@ class Backlog:
     def table(self, name: str) -> FolderTable:
         return FolderTable(self.spark, self.workspace / name)
 
-    def sql_table(self, name: str) -> Table:
-        """A new table in the configured database, or else in Spark's own catalog."""
+    def sql_table(self, name: str, writers: int | None = None) -> Table:
+        """A new table in the configured database, or else in Spark's own catalog, where None is a writer per task."""
         if self.spark.conf.get(JDBC_URL_SETTING, None):
-            return self.database_table(name)
-        return CatalogTable(self.spark, _unique(name), self.workspace / name)
+            return self.database_table(name, writers or DEFAULT_WRITERS)
+        return CatalogTable(self.spark, _unique(name), self.workspace / name, writers=writers)
 
-    def database_table(self, name: str) -> JdbcTable:
+    def database_table(self, name: str, writers: int = DEFAULT_WRITERS) -> JdbcTable:
         """A new table in the configured database; on one machine, in embedded Derby if there is none."""
         url = self.spark.conf.get(JDBC_URL_SETTING, None) or self._embedded_database()
-        return JdbcTable(self.spark, url, _unique(name))
+        return JdbcTable(self.spark, url, _unique(name), writers)
 
     def run_by_day(self, start: Callable[[Topic, RunSettings], Job]) -> None:
         """Run a job with each UTC date of arrival as one micro-batch, in date order."""

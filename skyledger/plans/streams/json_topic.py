@@ -10,7 +10,7 @@ from skyledger.plans.ingest.codecs import with_hex_payload
 from skyledger.plans.streams.backlog import Backlog
 from skyledger.schemas import AVRO_MESSAGE, JSON_MESSAGE
 from skyledger.sources.replay import DailyReplay, segmented_topic
-from skyledger.sources.tables import partitions_to_add, read_table
+from skyledger.sources.tables import json_partitions, read_table
 from skyledger.streaming.bridge import (
     ACCEPTED,
     start_bridge,
@@ -46,7 +46,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Backlog(spark, data_dir, "json_messages")
     encoded = run.output_topic()
     messages = read_table(spark, data_dir, "json_messages")
-    replay = DailyReplay(messages, partitions_to_add(spark, data_dir, "json_messages"))
+    replay = DailyReplay(messages, json_partitions(spark))
     for _ in replay.release():
         start_bridge(spark, replay.topic, encoded, run.settings).wait()
     return with_hex_payload(encoded.published(spark, AVRO_MESSAGE), "msg_id", "key")

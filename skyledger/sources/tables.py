@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.folders import Folder
 from skyledger.operators.messages import zero_fill
 from skyledger.schemas import TABLES
 
-# Below this many bytes per core, a table has too few row groups to keep all cores busy.
-_BYTES_PER_CORE = 16 * 2**20
+# Session setting, for a JSON topic with too few row groups to keep all cores busy. It costs a shuffle.
+JSON_PARTITIONS_SETTING = "spark.skyledger.json.partitions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,16 +17,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def partitions_to_add(spark: SparkSession, data_dir: str, name: str) -> int | None:
-    """How many tasks should share costly per-row work on a small table; None if its scan has enough."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if Folder(spark, table_path(data_dir, name)).size() < cores * _BYTES_PER_CORE else None
+def json_partitions(spark: SparkSession) -> int | None:
+    """How many tasks should share the parsing of JSON messages; None leaves them as they are read."""
+    setting = spark.conf.get(JSON_PARTITIONS_SETTING, None)
+    return int(setting) if setting else None
 
 
 def read_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON topic's messages, on enough tasks for parsing them."""
-    messages = read_table(spark, data_dir, "json_messages")
-    partitions = partitions_to_add(spark, data_dir, "json_messages")
+    """The JSON topic's messages, on as many tasks as the session asks for."""
+    messages, partitions = read_table(spark, data_dir, "json_messages"), json_partitions(spark)
     return messages.repartition(partitions, "msg_id") if partitions else messages
 
 
