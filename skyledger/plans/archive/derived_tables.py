@@ -1,8 +1,10 @@
 """Tables of statistics that are computed from the archive and kept up to date."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.folders import materialize, new_workspace
@@ -13,6 +15,8 @@ from skyledger.operators.windows import HALF_HOURS, combined_totals, statistics_
 from skyledger.sinks.folder_tables import DatedTable
 from skyledger.sources.tables import read_table
 
+_LOAD = "load-"
+
 
 def _epoch_second(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY
@@ -40,12 +44,30 @@ def measures_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_measures(read_table(spark, data_dir, "readings"), str(new_workspace(spark, "measures"))).read()
 
 
-def apply_daily_loads(readings: DataFrame, target: str) -> DatedTable:
-    """Add each UTC date of arrivals in ``readings`` to the hourly totals at ``target``, unless it is in already.
+def pending_readings(readings: DataFrame, applied: Iterable[date], complete_through: date) -> DataFrame:
+    """The arrivals up to the end of ``complete_through`` outside the ``applied`` dates, by a filter for the scan."""
+
+    def midnight(day: date, days_later: int = 0) -> Column:
+        return F.timestamp_seconds(F.lit(_epoch_second(day) + days_later * DAY))
+
+    arrived = F.col("arrived_at")
+    pending = readings.where(arrived < midnight(complete_through, 1))
+    for _, run in groupby(enumerate(sorted(applied)), key=lambda pair: pair[1].toordinal() - pair[0]):
+        days = [day for _, day in run]
+        pending = pending.where((arrived < midnight(days[0])) | (arrived >= midnight(days[-1], 1)))
+    return pending
+
 
-    Pass whole days only. A load rewrites just the dates that its readings were measured on, and is recorded
-    by the same atomic write, so a run that stopped can simply be started again.
+def apply_daily_loads(readings: DataFrame, target: str, complete_through: date) -> DatedTable:
+    """Add each UTC date of arrivals up to ``complete_through`` to the hourly totals at ``target``, once.
+
+    A date is closed when it is applied, so name only one whose readings have all arrived; later ones wait for the
+    next run. Applied dates are not read again. A load rewrites just the dates that its readings were measured on,
+    and is recorded by the same atomic write, so a run that stopped can simply be started again.
     """
+    table = DatedTable(readings.sparkSession, target, "hour_date")
+    applied = [date.fromisoformat(token.removeprefix(_LOAD)) for token in table.tokens() if token.startswith(_LOAD)]
+    readings = pending_readings(readings, applied, complete_through)
     hours = usable_weather(readings, "arrived_at").groupBy(
         "id",
         hour_start("datetime").alias("hour_start"),
@@ -53,19 +75,16 @@ def apply_daily_loads(readings: DataFrame, target: str) -> DatedTable:
         utc_date_of("arrived_at").alias("last_load"),
     )
     loads = materialize(hours.agg(*totals(), F.lit(1).alias("n_loads")), split_by=["last_load"])
-    table = DatedTable(readings.sparkSession, target, "hour_date")
     table.create(loads.schema)
 
     # One row per day of arrivals.
     schedule = loads.groupBy("last_load").agg(F.collect_set(F.col("hour_date").cast("string")).alias("dates"))
-    applied = table.tokens()
     for load, dates in sorted(schedule.collect()):
-        if f"load-{load}" not in applied:
-            both = table.read(dates).unionByName(loads.where(F.col("last_load") == load))
-            merged = both.groupBy("id", "hour_start", "hour_date").agg(
-                F.max("last_load").alias("last_load"), *combined_totals(), F.sum("n_loads").cast("int").alias("n_loads")
-            )
-            table.replace_dates(merged, token=f"load-{load}")
+        both = table.read(dates).unionByName(loads.where(F.col("last_load") == load))
+        merged = both.groupBy("id", "hour_start", "hour_date").agg(
+            F.max("last_load").alias("last_load"), *combined_totals(), F.sum("n_loads").cast("int").alias("n_loads")
+        )
+        table.replace_dates(merged, token=f"{_LOAD}{load}")
     return table
 
 
@@ -77,4 +96,4 @@ def hourly_statistics(table: DatedTable) -> DataFrame:
 def hourly_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly station table after all daily loads, in which late readings have revised earlier hours."""
     readings = read_table(spark, data_dir, "readings")
-    return hourly_statistics(apply_daily_loads(readings, str(new_workspace(spark, "hours"))))
+    return hourly_statistics(apply_daily_loads(readings, str(new_workspace(spark, "hours")), complete_through=date.max))

@@ -12,7 +12,7 @@ from skyledger.plans.quality.values import check_readings
 from skyledger.sinks.folder_tables import DatedTable, SnapshotTable
 from skyledger.sources.tables import read_table
 from tests.comparison import assert_matches_sql
-from tests.feed import DAY, NEW_YEAR, archived, frame, instant, message, payload, reading, rows_of
+from tests.feed import DAY, NEW_YEAR, archived, frame, instant, message, payload, reading, rows_of, write_tables
 
 
 def test_merging_twice_changes_no_reading_and_rewrites_no_other_date(spark, tmp_path):
@@ -53,10 +53,10 @@ def test_daily_loads_resume_after_a_stop_and_apply_once(spark, hostile_dir, tmp_
 
     with monkeypatch.context() as stopping, pytest.raises(ConnectionError):
         stopping.setattr(DatedTable, "replace_dates", only_the_first)
-        derived_tables.apply_daily_loads(readings, target)
+        derived_tables.apply_daily_loads(readings, target, date.max)
     # The first day's readings are no longer needed, and do no harm if they are passed again.
-    derived_tables.apply_daily_loads(readings.where(F.col("arrived_at") >= instant(NEW_YEAR)), target)
-    table = derived_tables.apply_daily_loads(readings, target)
+    derived_tables.apply_daily_loads(readings.where(F.col("arrived_at") >= instant(NEW_YEAR)), target, date.max)
+    table = derived_tables.apply_daily_loads(readings, target, date.max)
     assert_matches_sql(derived_tables.hourly_statistics(table), derived_tables.hourly_stats_refresh, hostile_dir)
 
 
@@ -71,3 +71,16 @@ def test_failing_readings_are_quarantined_with_their_rules(spark, tmp_path):
     check_readings(frame(spark, "readings", rows + rows), checked, quarantine)
     assert rows_of(checked.read(), "reading_id") == [(0,), (1,)]
     assert rows_of(quarantine.read(), "reading_id", "failed_rules") == [(2, "lon,temp,temp_order"), (3, "clock")]
+
+
+def test_an_open_day_waits_and_applied_days_are_not_scanned_again(spark, tmp_path):
+    target, eve, first = str(tmp_path / "hours"), date(2023, 12, 31), date(2024, 1, 1)
+    rows = archived([reading(datetime=NEW_YEAR + t) for t in (-10, 0, 10, 20)])
+    derived_tables.apply_daily_loads(frame(spark, "readings", rows[:2]), target, complete_through=eve)
+    readings = read_table(spark, write_tables(tmp_path, readings=rows), "readings")
+    table = derived_tables.apply_daily_loads(readings, target, complete_through=first)
+    assert rows_of(derived_tables.hourly_statistics(table), "hour_start", "n_readings") == [(NEW_YEAR - 3600, 1), (NEW_YEAR, 3)]
+
+    pending = derived_tables.pending_readings(readings, [eve], first)
+    scan = pending._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "GreaterThanOrEqual(arrived_at," in scan.metadata().apply("PushedFilters") and pending.count() == 3
