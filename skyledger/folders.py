@@ -78,6 +78,10 @@ class Folder:
         if target.exists() or not self._fs.rename(self._handle, target._handle):
             raise OSError(f"cannot rename {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete this folder with all that it holds. Only for folders that the caller made itself."""
+        self._fs.delete(self._handle, True)
+
     def set_modified(self, epoch_millis: int) -> None:
         fs, handle = self._fs, self._handle
         fs.setTimes(handle, epoch_millis, -1)
@@ -163,7 +167,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         with fallback_settings(spark, _DROP_SHUFFLE_FILES):
             yield lambda rows: _store(rows, workspace)
     finally:
-        workspace._fs.delete(workspace._handle, True)
+        workspace.remove()
 
 
 @contextmanager

@@ -3,22 +3,34 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.folders import Folder
 from skyledger.sinks.base import spread_over_writers
 from skyledger.sinks.folder_tables import FolderTable
 
+_EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def json_folder(spark: SparkSession, path: str | Folder, writers: int | None = None) -> FolderTable:
     """A collection kept as JSON lines."""
     return FolderTable(spark, path, file_format="json", writers=writers)
 
 
+def with_repeatable_id(rows: DataFrame, token: str) -> DataFrame:
+    """Add an ``_id`` made of the batch's token and the row's content, and of its number among equal rows."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    content = F.sha2(F.to_json(F.struct(*rows.columns), _EXACT_JSON), 256)
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return copies.select(F.concat_ws("-", F.lit(token), content, "_copy").alias("_id"), *rows.columns)
+
+
 class MongoCollection:
-    """A keyed :class:`~skyledger.sinks.base.Table` in MongoDB; needs the MongoDB Connector for Spark 10.
+    """A :class:`~skyledger.sinks.base.Table` in MongoDB; needs the MongoDB Connector for Spark 10.
 
-    Documents are replaced by key, so writing a batch again changes nothing.
+    Documents are replaced by key, so writing a batch again changes nothing. Without keys they are only ever added,
+    under an ``_id`` that a retry repeats.
     """
 
     def __init__(self, spark: SparkSession, uri: str, database: str, collection: str, writers: int | None = None):
@@ -29,13 +41,16 @@ class MongoCollection:
         self._keys: Sequence[str] = ()
 
     def create(self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = ()) -> None:
-        if hidden or not keys:
+        if hidden:
             raise ValueError("documents must show the fields that identify them")
         self._schema, self._keys = schema, keys
 
+    def write_options(self) -> dict[str, str]:
+        return {"operationType": "replace", "idFieldList": ",".join(self._keys) or "_id", **self.options}
+
     def write(self, rows: DataFrame, token: str) -> None:
-        writer = spread_over_writers(rows, self.writers).write.format("mongodb").mode("append")
-        writer.options(operationType="replace", idFieldList=",".join(self._keys), **self.options).save()
+        documents = spread_over_writers(rows if self._keys else with_repeatable_id(rows, token), self.writers)
+        documents.write.format("mongodb").mode("append").options(**self.write_options()).save()
 
     def read(self) -> DataFrame:
         return self.spark.read.format("mongodb").options(**self.options).load(schema=self._schema)

@@ -6,11 +6,13 @@ folders atomically, as streaming checkpoints demand too, and a table has one wri
 """
 
 import json
+import re
+import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,7 +24,12 @@ VERSION = "table_version"
 DELETED = "is_deleted"
 
 _COMPACTED = "compacted"
+_ABSORBED_TOKENS = "_tokens.json"
+# The token of a micro-batch: its query's id and its number.
+_BATCH_TOKEN = re.compile(r"([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})-([0-9]+)")
 _FILE_OPTIONS = {"timeZone": "UTC"}
+# Up to this many wanted keys are handed to the scan as a list.
+_LISTED_KEYS = 1000
 
 
 class _VersionedFolder:
@@ -32,6 +39,7 @@ class _VersionedFolder:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.file_format = file_format
+        self._write_options = dict(_FILE_OPTIONS)
 
     def versions(self) -> list[str]:
         """All writes so far, oldest first."""
@@ -61,13 +69,19 @@ class _VersionedFolder:
     def _version_folder(self, version: str) -> Folder:
         return self.folder / f"{VERSION}={version}"
 
-    def _commit(self, rows: DataFrame, token: str, split_by: Sequence[str] = ()) -> None:
+    def _commit(
+        self, rows: DataFrame, token: str, split_by: Sequence[str] = (), notes: Mapping[str, str] | None = None
+    ) -> str:
+        """Write a new version, with the small files ``notes`` beside its rows, and return its name."""
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names).write.format(self.file_format).options(**_FILE_OPTIONS)
+        writer = rows.select(*self.schema.names).write.format(self.file_format).options(**self._write_options)
         writer.partitionBy(*split_by).save(str(draft))
+        for name, text in (notes or {}).items():
+            (draft / name).write_text(text)
         versions = self.versions()
-        number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
-        draft.rename(self._version_folder(f"{number:012d}-{token}"))
+        version = f"{_number_of(versions[-1]) + 1 if versions else 0:012d}-{token}"
+        draft.rename(self._version_folder(version))
+        return version
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         """The rows in some folders of this table, with the version that wrote them."""
@@ -82,11 +96,30 @@ def _token_of(version: str) -> str:
     return version.partition("-")[2]
 
 
+def _number_of(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
+def _compacted_from(version: str) -> int | None:
+    """The number of the first version that this one stands in for; None if it is an ordinary write."""
+    kind, _, first = _token_of(version).partition(".")
+    return int(first or 0) if kind == _COMPACTED else None
+
+
+def _progress(token: str) -> tuple[str, int]:
+    """A query writes its batches in order, so its last number stands for all of them. Other tokens stand alone."""
+    match = _BATCH_TOKEN.fullmatch(token)
+    return (match[1], int(match[2])) if match else (token, 0)
+
+
 class FolderTable(_VersionedFolder):
     """An append-only or keyed :class:`~skyledger.sinks.base.Table` of Parquet or JSON files.
 
-    An upsert writes the changed rows only, and readers take the newest row of each key. After
-    ``compact_after`` writes the current rows are stored afresh, which bounds the work of reading.
+    An upsert writes the changed rows only, and readers take the newest row of each key. After ``compact_after``
+    writes these are merged, together with earlier merges of no more than twice their size, and sorted by key. So a row
+    is rewritten, and a reader meets a merged version, once per doubling of the table. Replaced versions stay for
+    ``retire_after`` seconds, for readers under way; then this object removes those that it wrote itself.
+    ``rows_per_file`` caps the files.
     """
 
     def __init__(
@@ -96,10 +129,17 @@ class FolderTable(_VersionedFolder):
         file_format: str = "parquet",
         writers: int | None = None,
         compact_after: int = 64,
+        retire_after: float = 900,
+        rows_per_file: int | None = None,
     ):
         super().__init__(spark, path, file_format)
         self.writers = writers
         self.compact_after = compact_after
+        self.retire_after = retire_after
+        if rows_per_file:
+            self._write_options["maxRecordsPerFile"] = str(rows_per_file)
+        # The versions written here, each with the time at which it was replaced.
+        self._own: dict[str, float | None] = {}
 
     @property
     def keys(self) -> list[str]:
@@ -108,37 +148,97 @@ class FolderTable(_VersionedFolder):
     def create(self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = ()) -> None:
         self._define(schema, keys=list(keys), hidden=list(hidden))
 
+    def has_written(self, token: str) -> bool:
+        source, number = _progress(token)
+        return self._written(self.live_versions()).get(source, -1) >= number
+
     def write(self, rows: DataFrame, token: str) -> None:
-        if token in self.tokens():
+        if self.has_written(token):
             discard(rows)
             return
-        self._commit(spread_over_writers(rows, self.writers), token)
-        if self.keys and len(self.live_versions()) > self.compact_after:
-            self.compact()
+        version = self._commit(spread_over_writers(rows, self.writers), token)
+        if self.keys:
+            self._own[version] = None
+            live = self.live_versions()
+            if sum(_compacted_from(version) is None for version in live) >= max(2, self.compact_after):
+                self._merge(live, self._worth_merging(live))
+            self._retire()
 
     def read(self) -> DataFrame:
-        return self._current(self._shown_columns())
+        return self._current(self.live_versions(), self._shown_columns())
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key occurs in ``wanted``. For a few keys, the scan skips what holds none."""
+        key = self.keys[0]
+        values = wanted.select(key).distinct()
+        listed = [value for (value,) in values.limit(_LISTED_KEYS + 1).collect()]
+        if len(listed) > _LISTED_KEYS:
+            return self.read().join(values, key, "left_semi")
+        return self._current(self.live_versions(), self._shown_columns(), F.col(key).isin(listed))
 
     def compact(self) -> None:
-        """Store the current rows as one version. Folders before it are no longer read and can be retired."""
-        self._commit(self._current(self.schema.names), _COMPACTED)
+        """Store all current rows as one version."""
+        if live := self.live_versions():
+            self._merge(live, len(live))
+            self._retire()
 
     def live_versions(self) -> list[str]:
         """The versions that make up the table now."""
-        versions = self.versions()
-        compactions = [position for position, version in enumerate(versions) if _token_of(version) == _COMPACTED]
-        return versions[max(compactions, default=0) :]
+        live = []
+        for version in self.versions():
+            if (first := _compacted_from(version)) is not None:
+                live = [earlier for earlier in live if _number_of(earlier) < first]
+            live.append(version)
+        return live
+
+    def _written(self, live: Sequence[str]) -> dict[str, int]:
+        """Per source of tokens, the last number that is in the table."""
+        merged = [version for version in live if _compacted_from(version) is not None]
+        if not merged:
+            return dict(_progress(_token_of(version)) for version in live)
+        note = self._version_folder(merged[-1]) / _ABSORBED_TOKENS
+        if not note.exists():
+            return dict(_progress(_token_of(version)) for version in self.versions())
+        later = live[live.index(merged[-1]) + 1 :]
+        return json.loads(note.read_text()) | dict(_progress(_token_of(version)) for version in later)
+
+    def _worth_merging(self, live: Sequence[str]) -> int:
+        """How many of the newest versions to merge."""
+        total = 0
+        for count, version in enumerate(reversed(live)):
+            size = self._version_folder(version).size()
+            if _compacted_from(version) is not None and size > 2 * total:
+                return count
+            total += size
+        return len(live)
+
+    def _merge(self, live: Sequence[str], count: int) -> None:
+        merged = live[-count:]
+        first = next(number for number in (_compacted_from(merged[0]), _number_of(merged[0])) if number is not None)
+        # A deletion has to stay for as long as an older version may hold its key.
+        rows = self._current(merged, self.schema.names, with_deletions=count < len(live))
+        notes = {_ABSORBED_TOKENS: json.dumps(self._written(live))}
+        self._own[self._commit(rows.sort(*self.keys) if self.keys else rows, f"{_COMPACTED}.{first}", notes=notes)] = None
+        self._own.update({version: time.monotonic() for version in merged if version in self._own})
+
+    def _retire(self) -> None:
+        for version, replaced_at in list(self._own.items()):
+            if replaced_at is not None and time.monotonic() - replaced_at >= self.retire_after:
+                self._version_folder(version).remove()
+                del self._own[version]
 
     def _shown_columns(self) -> list[str]:
         return [name for name in self.schema.names if name not in (*self._definition["hidden"], DELETED)]
 
-    def _current(self, columns: Sequence[str]) -> DataFrame:
-        versions = self.live_versions()
+    def _current(
+        self, versions: Sequence[str], columns: Sequence[str], on_keys: Column | None = None, with_deletions: bool = False
+    ) -> DataFrame:
         log = self._scan([self._version_folder(version) for version in versions])
-        return self.spark.sql(self._current_sql("{log}", columns, len(versions)), log=log)
+        log = log if on_keys is None else log.where(on_keys)
+        return self.spark.sql(self._current_sql("{log}", columns, len(versions), with_deletions), log=log)
 
-    def _current_sql(self, log: str, columns: Sequence[str], n_versions: int) -> str:
-        conditions = [f"NOT {DELETED}"] if DELETED in self.schema.names else []
+    def _current_sql(self, log: str, columns: Sequence[str], n_versions: int, with_deletions: bool = False) -> str:
+        conditions = [f"NOT {DELETED}"] if DELETED in self.schema.names and not with_deletions else []
         if self.keys and n_versions > 1:
             newest_first = f"PARTITION BY {_quoted(self.keys)} ORDER BY {VERSION} DESC"
             log = f"(SELECT *, row_number() OVER ({newest_first}) AS _age FROM {log})"
@@ -173,15 +273,21 @@ class CatalogTable(FolderTable):
         return self.spark.table(self.name)
 
     def _publish(self) -> None:
-        versions = self.live_versions()
-        partitions = " ".join(f"PARTITION ({VERSION} = '{v}')" for v in versions if v not in self._registered)
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name}_versions ADD IF NOT EXISTS {partitions}")
-        self._registered = set(versions)
-        first, last = (versions[0], versions[-1]) if versions else ("", "")
-        log = f"(SELECT * FROM {self.name}_versions WHERE {VERSION} BETWEEN '{first}' AND '{last}')"
-        current = self._current_sql(log, self._shown_columns(), len(versions))
+        """Register the live versions, point the view at them, and only then forget those that were replaced."""
+        live = set(self.live_versions())
+        if added := sorted(live - self._registered):
+            self.spark.sql(f"ALTER TABLE {self.name}_versions ADD IF NOT EXISTS {' '.join(map(_partition, added))}")
+        listed = ", ".join(f"'{version}'" for version in sorted(live) or [""])
+        log = f"(SELECT * FROM {self.name}_versions WHERE {VERSION} IN ({listed}))"
+        current = self._current_sql(log, self._shown_columns(), len(live))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
+        if gone := sorted(self._registered - live - self._own.keys()):
+            self.spark.sql(f"ALTER TABLE {self.name}_versions DROP IF EXISTS {', '.join(map(_partition, gone))}")
+        self._registered = (self._registered | live) - set(gone)
+
+
+def _partition(version: str) -> str:
+    return f"PARTITION ({VERSION} = '{version}')"
 
 
 class SnapshotTable(_VersionedFolder):

@@ -73,9 +73,10 @@ def start_latest_conditions(
 def session_changes(stored: DataFrame, new_spans: DataFrame, max_gap: int) -> DataFrame:
     """The sessions that ``new_spans`` start or extend, and deletions for the stored ones they absorb.
 
-    A station has at most one span and one session per ``max_gap`` seconds, however often it reports.
+    ``stored`` need only hold the sessions of the stations in ``new_spans``. A station has at most one span and
+    one session per ``max_gap`` seconds, however often it reports.
     """
-    affected = stored.join(new_spans, "id", "left_semi").select(
+    affected = stored.select(
         "id",
         F.unix_seconds("session_start").alias("first"),
         F.unix_seconds("session_end").alias("last"),
@@ -114,9 +115,9 @@ def start_sessions(
     target.create(StructType.fromDDL(_SESSIONS), keys=["id", "session_start"])
 
     def merge(batch: Batch) -> None:
-        if batch.token not in target.tokens():
+        if not target.has_written(batch.token):
             with persisted(spans(batch.rows, max_gap)) as new_spans:
-                target.write(session_changes(target.read(), new_spans, max_gap), batch.token)
+                target.write(session_changes(target.read_matching(new_spans), new_spans, max_gap), batch.token)
 
     readings = read_readings(spark, source, settings).where(is_identified()).select("id", "datetime")
     return start_batches(readings, merge, settings)
@@ -169,11 +170,11 @@ def start_frost_alerts(
 
     def update(batch: Batch) -> None:
         # The state is written last, so a batch that failed half-way still finds the one it started from.
-        if batch.token in state.tokens():
+        if state.has_written(batch.token):
             return
         with (
             persisted(batch.rows) as readings,
-            persisted(_first_arrivals(readings, state.read())) as first_arrivals,
+            persisted(_first_arrivals(readings, state.read_matching(readings))) as first_arrivals,
             persisted(_alert_periods(first_arrivals)) as periods,
         ):
             changes = periods.where(F.col("cause.msg_id").isNotNull()).select(
