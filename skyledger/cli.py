@@ -56,8 +56,15 @@ LAYOUTS = {
     "documents": layouts.DOCUMENTS,
 }
 
-_HELP_BY_TYPE = {Topic: TOPIC_FORMS, Table: TABLE_FORMS, FolderTable: "a folder", DataFrame: "a Parquet table"}
-_PARSERS_BY_TYPE = {int: int, date | None: date.fromisoformat}
+_HELP_BY_TYPE = {Topic: TOPIC_FORMS, Table: TABLE_FORMS, FolderTable: "a folder", DataFrame: "a Parquet table", date: "YYYY-MM-DD"}
+_PARSERS_BY_TYPE = {int: int, date: date.fromisoformat, date | None: date.fromisoformat}
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not key or not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return key, value
 
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -67,8 +74,18 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--interval", default="1 second", help="how often to look for input (%(default)s)")
         command.add_argument("--once", action="store_true", help="work off the input that is there, and end")
         command.add_argument("--limit", type=int, help="most messages per micro-batch")
-        command.add_argument("--rows-per-file", type=int, help="most messages in a file of a folder topic, for --limit")
-        command.add_argument("--writers", type=int, help="parallel writers (3 for a database, else one per task)")
+        command.add_argument("--rows-per-file", type=int, help="most messages in a file of a folder topic")
+        command.add_argument("--state-partitions", type=int, help="partitions of the job's state, fixed at first start")
+        command.add_argument("--jdbc-driver", metavar="CLASS", help="JDBC driver, if it does not register itself")
+        for side in ("source", "target"):
+            command.add_argument(
+                f"--{side}-option",
+                action="append",
+                type=_key_and_value,
+                metavar="KEY=VALUE",
+                help=f"option of the Kafka connector for the {side}, such as kafka.group.id; can be repeated",
+            )
+        command.add_argument("--writers", type=int, help="parallel writers (one per task for a plain folder, else 3)")
     elif kind is Windows:
         command.add_argument("--window", type=int, default=default.size, help="window size in seconds (%(default)s)")
         command.add_argument("--slide", type=int, default=default.slide, help="slide in seconds (%(default)s)")
@@ -90,15 +107,17 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if kind is SparkSession:
         return spark
     if kind is RunSettings:
-        return RunSettings(options.checkpoint, None if options.once else options.interval, options.limit)
+        interval = None if options.once else options.interval
+        return RunSettings(options.checkpoint, interval, options.limit, options.state_partitions)
     if kind is Windows:
         return Windows(options.window, options.slide)
     if kind is layouts.Layout:
         return LAYOUTS[given]
     if kind is Topic:
-        return open_topic(given, vars(options).get("rows_per_file"))
+        connector = vars(options).get("source_option" if parameter.name == "source" else "target_option")
+        return open_topic(given, vars(options).get("rows_per_file"), dict(connector or []))
     if kind is Table:
-        return open_table(spark, given, options.writers)
+        return open_table(spark, given, options.writers, options.jdbc_driver)
     if kind is FolderTable:
         return FolderTable(spark, given, writers=options.writers)
     if kind is DataFrame:

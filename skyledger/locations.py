@@ -1,6 +1,7 @@
 """Topics and tables named by one string each, as on the command line."""
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -17,28 +18,33 @@ TABLE_FORMS = "JDBC_URL#TABLE, catalog:FOLDER#NAME, MONGODB_URI#DATABASE.COLLECT
 _LOGIN_VARIABLES = {"user": "SKYLEDGER_DB_USER", "password": "SKYLEDGER_DB_PASSWORD"}
 
 
-def open_topic(location: str, rows_per_file: int | None = None) -> Topic:
+def open_topic(location: str, rows_per_file: int | None = None, options: Mapping[str, str] | None = None) -> Topic:
+    """The topic at ``location``. ``rows_per_file`` is for a folder, and ``options`` go to the Kafka connector."""
     if not location.startswith("kafka://"):
         return FolderTopic(location, rows_per_file=rows_per_file)
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://SERVERS/TOPIC, not {location}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, dict(options or {}))
 
 
-def open_table(spark: SparkSession, location: str, writers: int | None = None) -> Table:
-    """The table at ``location``. Unless ``writers`` is given, a database gets three and a folder one per task."""
+def open_table(spark: SparkSession, location: str, writers: int | None = None, jdbc_driver: str | None = None) -> Table:
+    """The table at ``location``. Unless ``writers`` is given, a plain folder gets one per task and all else three.
+
+    ``jdbc_driver`` names the class of a JDBC driver that does not register itself.
+    """
     if location.startswith("jdbc:"):
         url, name = _with_name(location)
         login = {key: os.environ[variable] for key, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
-        return JdbcTable(spark, url, name, writers or DEFAULT_WRITERS, login)
+        driver = {"driver": jdbc_driver} if jdbc_driver else {}
+        return JdbcTable(spark, url, name, writers or DEFAULT_WRITERS, login | driver)
     if location.startswith(("mongodb://", "mongodb+srv://")):
         uri, name = _with_name(location)
         database, _, collection = name.partition(".")
         return MongoCollection(spark, uri, database, collection, writers or DEFAULT_WRITERS)
     if location.startswith("catalog:"):
         folder, name = _with_name(location.removeprefix("catalog:"))
-        return CatalogTable(spark, name, folder, writers=writers)
+        return CatalogTable(spark, name, folder, writers=writers or DEFAULT_WRITERS)
     if location.startswith("json:"):
         return json_folder(spark, location.removeprefix("json:"), writers)
     return FolderTable(spark, location, writers=writers)

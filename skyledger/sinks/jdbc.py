@@ -19,7 +19,7 @@ class JdbcTable:
     Executors load a batch into a staging table over ``writers`` connections. One transaction then moves it
     into the target and notes its token in ``<name>_batches``, so a batch is stored once or fails as a whole.
     With hidden columns, the rows live in ``<name>_keyed`` and ``name`` is a view of the others.
-    ``properties`` go to the connection: user, password and so on.
+    ``properties`` go to the connection: ``user``, ``password``, the ``driver`` class and so on.
     """
 
     def __init__(
@@ -109,6 +109,8 @@ class JdbcTable:
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
+        if "driver" in self.properties:
+            self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         connection.setAutoCommit(False)
         try:

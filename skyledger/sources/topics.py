@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from skyledger.folders import Folder
 from skyledger.sinks.folder_tables import FolderTable
 
+DEFAULT_ROWS_PER_FILE = 1_000_000
+_FILE_SIZE = "_rows_per_file"
+
 
 class Topic(Protocol):
     def read(self, spark: SparkSession, schema: str, limit: int | None = None) -> DataFrame:
@@ -35,7 +38,8 @@ class Topic(Protocol):
 class FolderTopic:
     """Messages in a Parquet file, or in any files below a folder. A batch is published exactly once.
 
-    ``rows_per_file`` is the most that a file holds; an intake limit needs it, because files are taken whole.
+    ``rows_per_file`` is the most that a file holds. An intake limit needs it, because files are taken whole, and
+    fails the batch that meets a larger file. Publishing keeps to it and records it, so readers need not be told.
     ``min_partitions`` spreads each micro-batch over that many tasks, like the Kafka option of that name.
     """
 
@@ -49,20 +53,29 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, schema: str, limit: int | None = None) -> DataFrame:
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        if limit is not None:
-            if not self.rows_per_file or self.rows_per_file > limit:
+        if limit is None:
+            messages = reader.parquet(self._stream_path(spark))
+        else:
+            most = self.rows_per_file or self._recorded_size(spark)
+            if not most or most > limit:
                 raise ValueError(f"a limit of {limit} needs files known to hold at most that many messages")
-            reader = reader.option("maxFilesPerTrigger", limit // self.rows_per_file)
-        messages = reader.parquet(self._stream_path(spark))
+            files = reader.option("maxFilesPerTrigger", limit // most).parquet(self._stream_path(spark))
+            complaint = F.concat("_metadata.file_path", F.lit(f" holds more than {most} messages"))
+            messages = files.where(F.assert_true(F.col("_metadata.row_index") < most, complaint).isNull())
         if self.positions is not None:
             messages = _from_positions(messages, self.positions)
         return messages.repartition(self.min_partitions, messages.columns[0]) if self.min_partitions else messages
 
     def create(self, spark: SparkSession) -> None:
-        Folder(spark, self.path).create()
+        folder = Folder(spark, self.path).create()
+        if not (folder / _FILE_SIZE).exists():
+            (folder / _FILE_SIZE).write_text(str(self.rows_per_file or DEFAULT_ROWS_PER_FILE))
 
     def publish(self, messages: DataFrame, token: str) -> None:
-        table = FolderTable(messages.sparkSession, self.path)
+        spark = messages.sparkSession
+        self.create(spark)
+        recorded = self._recorded_size(spark)
+        table = FolderTable(spark, self.path, rows_per_file=min(recorded, self.rows_per_file or recorded))
         table.create(messages.schema)
         table.write(messages, token)
 
@@ -70,6 +83,10 @@ class FolderTopic:
         """All messages so far, as a table."""
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
+    def _recorded_size(self, spark: SparkSession) -> int | None:
+        record = Folder(spark, self.path) / _FILE_SIZE
+        return int(record.read_text()) if record.exists() else None
+
     def _stream_path(self, spark: SparkSession) -> str:
         if not Folder(spark, self.path).is_file():
             return self.path

@@ -1,5 +1,7 @@
 """The measures jobs: sliding-window statistics per station, from the Avro topic into a table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def start_end_to_end(
     if settings.interval is None:
         bridge.wait()
     # The intake limit applies where messages enter; the second stage takes what the first lets through.
-    downstream = RunSettings(settings.for_stage("statistics").checkpoint, settings.interval)
+    downstream = replace(settings.for_stage("statistics"), limit=None)
     return bridge.along_with(lambda: start_measures(spark, encoded, target, rejects, downstream, windows))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.folders import Folder
-from skyledger.session import fallback_settings
+from skyledger.session import fallback_settings, is_local, overriding_settings
 from skyledger.sinks.base import Table
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -24,6 +24,7 @@ _MOUNTED_CHECKPOINTS = {
         f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.05
 
 
@@ -33,11 +34,13 @@ class RunSettings:
 
     A job started again with the same ``checkpoint`` goes on where it stopped. It looks for input every
     ``interval``; with None it works off what is there and ends. ``limit`` caps the messages per micro-batch.
+    ``state_partitions`` is fixed for good by a stateful job's first start; None takes the session's shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = "1 second"
     limit: int | None = None
+    state_partitions: int | None = None
 
     def for_stage(self, name: str) -> "RunSettings":
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
@@ -103,11 +106,14 @@ def _last_batch(query: StreamingQuery) -> tuple | None:
 def start_writer(spark: SparkSession, writer: DataStreamWriter, settings: RunSettings) -> Job:
     """Start a prepared stream writer with the checkpoint and trigger of ``settings``."""
     trigger = {"availableNow": True} if settings.interval is None else {"processingTime": settings.interval}
-    # A stateful query keeps its first partition count for good, and adaptive execution cannot correct it.
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # One machine keeps its cores, whereas a cluster may start with a fraction of the executors it will have.
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     if Folder(spark, settings.checkpoint).scheme == "file":
         defaults |= _MOUNTED_CHECKPOINTS
-    with fallback_settings(spark, defaults):
+    chosen = {_PARTITIONS: str(settings.state_partitions)} if settings.state_partitions else {}
+    with fallback_settings(spark, defaults), overriding_settings(spark, chosen):
         return Job(writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger).start())
 
 

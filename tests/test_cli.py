@@ -1,13 +1,20 @@
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from skyledger import cli
 from skyledger.locations import open_table, open_topic
 from skyledger.plans.archive.derived_tables import measures_backfill
 from skyledger.plans.series.episodes import reporting_gaps
+from skyledger.plans.streams.backlog import WRITERS_SETTING
 from skyledger.plans.streams.json_topic import job_json_to_measures
-from skyledger.plans.streams.measures import job_half_hour_measures
+from skyledger.plans.streams.measures import job_avro_to_measures, job_half_hour_measures
+from skyledger.schemas import AVRO_MESSAGE
+from skyledger.session import overriding_settings
+from skyledger.sinks.base import Table
 from skyledger.sinks.folder_tables import DatedTable
-from skyledger.sources.topics import KafkaTopic
+from skyledger.sources.topics import KafkaTopic, Topic
+from skyledger.streaming.runtime import RunSettings, start_batches
 from tests.comparison import assert_matches_sql
 
 
@@ -63,3 +70,52 @@ def test_locations(spark, monkeypatch):
     assert open_table(spark, "mongodb://db#weather.measures").options["collection"] == "measures"
     with pytest.raises(ValueError, match="#NAME"):
         open_table(spark, "jdbc:mysql://db/weather")
+
+
+def test_sql_tables_have_three_writers_unless_told_otherwise(spark, hostile_dir, tmp_path):
+    assert len(job_avro_to_measures(spark, hostile_dir).inputFiles()) == 3
+    with overriding_settings(spark, {WRITERS_SETTING: "2"}):
+        assert len(job_avro_to_measures(spark, hostile_dir).inputFiles()) == 2
+    assert [open_table(spark, f"catalog:{tmp_path}#t", writers).writers for writers in (None, 5)] == [3, 5]
+
+
+def test_connector_options_reach_their_side(spark, monkeypatch):
+    seen = {}
+
+    def start_bridge(spark: SparkSession, source: Topic, target: Topic, table: Table, settings: RunSettings):
+        """Stands in for a job."""
+        seen.update(source=source, target=target, table=table, settings=settings)
+
+    monkeypatch.setitem(cli.JOBS, "bridge", start_bridge)
+    run(
+        spark,
+        "bridge --source kafka://a/in --target kafka://b/out --table jdbc:mysql://db/weather#measures --checkpoint c "
+        "--source-option kafka.group.id=bridge --source-option startingOffsets=latest --target-option kafka.acks=all "
+        "--jdbc-driver com.mysql.cj.jdbc.Driver --state-partitions 400",
+    )
+    assert seen["source"].read_options().items() >= {"kafka.group.id": "bridge", "startingOffsets": "latest"}.items()
+    assert seen["target"].options == {"kafka.acks": "all"}
+    assert seen["table"].properties["driver"] == "com.mysql.cj.jdbc.Driver" and seen["settings"].state_partitions == 400
+
+
+def test_a_named_driver_and_state_partitions_are_used(spark, hostile_dir, tmp_path, derby_url):
+    run(
+        spark,
+        f"measures --source {hostile_dir}/avro_messages.parquet --target {derby_url}#named --rejects {tmp_path}/rejects "
+        f"--checkpoint {tmp_path}/checkpoint --once --state-partitions 2 --jdbc-driver org.apache.derby.jdbc.EmbeddedDriver",
+    )
+    assert sorted(path.name for path in (tmp_path / "checkpoint/measures/state/0").glob("[0-9]*")) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_the_bridges_output_can_be_forwarded_under_a_limit(spark, hostile_dir, tmp_path):
+    source = f"{hostile_dir}/json_messages.parquet"
+    limit = spark.read.parquet(source).count() // 3
+    run(spark, f"bridge --source {source} --target {tmp_path}/avro --checkpoint {tmp_path}/a --once --rows-per-file {limit}")
+    batches = []
+    messages = open_topic(f"{tmp_path}/avro").read(spark, AVRO_MESSAGE, limit)
+    start_batches(messages, lambda batch: batches.append(batch.rows.count()), RunSettings(f"{tmp_path}/b", None)).wait()
+    assert max(batches) <= limit and sum(batches) == spark.read.parquet(source).count()
+
+    with pytest.raises(StreamingQueryException, match="holds more than 10 messages"):
+        run(spark, f"forward --source {source} --target {tmp_path}/copy --checkpoint {tmp_path}/c --once --limit 10 --rows-per-file 10")
