@@ -1,18 +1,15 @@
 """Grouping stations into climate types with k-means."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.folders import materialize, persisted
 from skyledger.functions.plausibility import in_range
 from skyledger.operators.cleaning import usable_readings
+from skyledger.operators.clustering import cluster_of, k_means
 from skyledger.sources.tables import read_table
 
 _FEATURES = ("avg_temp", "sd_temp", "avg_humidity")
-_STATIONS_PER_PARTITION = 500_000
-_MAX_STARTS = 20
 
 
 def climate_profiles(readings: DataFrame, min_readings: int = 10) -> DataFrame:
@@ -29,40 +26,28 @@ def climate_profiles(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     return profiles.where(F.col("n") >= min_readings).drop("n")
 
 
-def _standardized(profiles: DataFrame) -> tuple[DataFrame, int]:
-    """The profiles with a ``features`` vector in which a constant statistic is 0, and their number."""
+def _standardized(profiles: DataFrame) -> DataFrame:
+    """The profiles with a ``point`` in millionths of a standard deviation. A constant statistic is 0 there."""
     scales = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in _FEATURES]
-    count, *found = profiles.agg(F.count("*"), *scales).first()
     # Ten digits leave out the noise that the order of additions puts into a mean.
     features = [
         (F.col(name) - float(f"{mean:.10g}")) / float(f"{spread:.10g}") if varies else F.lit(0.0)
-        for name, (mean, spread, varies) in zip(_FEATURES, found)
+        for name, (mean, spread, varies) in zip(_FEATURES, profiles.agg(*scales).first())
     ]
-    return profiles.withColumn("features", array_to_vector(F.array(*features))), count
-
-
-def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    """Run k-means to convergence, and again from another start if it leaves a cluster empty."""
-    for attempt in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed + attempt, initSteps=3, maxIter=200, tol=1e-3).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model
-    raise RuntimeError(f"k-means found no {k} non-empty clusters in {_MAX_STARTS} starts")
+    return profiles.withColumn("point", F.array(*(F.round(feature * 1e6).cast("long") for feature in features)))
 
 
 def cluster_climates(readings: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     """The climate profiles with a ``cluster_no``, counted from the coldest cluster."""
     profiles = materialize(climate_profiles(readings))
-    k = profiles.select(*_FEATURES).distinct().limit(k).count()
-    if k < 2:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(1))
-    points, count = _standardized(profiles)
-    # The random start depends on partitions and row order, so both are made to follow from the data alone.
-    with persisted(points.repartition(1 + count // _STATIONS_PER_PARTITION, "id").sortWithinPartitions("id")) as fixed:
-        assigned = _fit(fixed, k, seed).transform(points)
-    means = assigned.groupBy("prediction").agg(F.avg("avg_temp")).collect()
+    points = _standardized(profiles)
+    with persisted(points.select("id", "point").repartition("id")) as spread:
+        assigned = points.withColumn("cluster", cluster_of(k_means(spread, k, len(_FEATURES), seed=seed)))
+    means = assigned.groupBy("cluster").agg(F.avg("avg_temp")).collect()
     coldest_first = [cluster for cluster, _ in sorted(means, key=lambda row: (row[1], row[0]))]
-    cluster_no = F.array_position(F.lit(coldest_first), F.col("prediction")).cast("int")
+    cluster_no = F.array_position(F.lit(coldest_first), F.col("cluster")).cast("int")
     return assigned.select("id", *_FEATURES, cluster_no.alias("cluster_no"))
 
 

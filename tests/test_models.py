@@ -9,6 +9,7 @@ import pytest
 
 from skyledger.operators.learning import StationModel
 from skyledger.plans.models import climates, faults, forecast, humidity
+from skyledger.session import overriding_settings
 from skyledger.sources.tables import read_table
 from tests.feed import DAY, HOUR, NEW_YEAR, archived, frame, reading, rows_of
 
@@ -106,7 +107,8 @@ def test_climate_clusters_are_tight_ordered_and_repeatable(spark, data_root):
     assert list(means.index) == [1, 2, 3, 4] and means.avg_temp.is_monotonic_increasing
     assert (own <= distances.min(axis=1)).mean() >= 0.98
     assert own.sum() <= 0.6 * np.square(points.values).sum()
-    assert rows_of(climates.cluster_climates(readings.repartition(7))) == rows_of(clustered)
+    with overriding_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert rows_of(climates.cluster_climates(readings.repartition(7))) == rows_of(clustered)
 
 
 @pytest.mark.parametrize(
