@@ -19,6 +19,7 @@ from skyledger.functions.plausibility import clock_not_ahead, has_position, if_i
 from skyledger.operators.cleaning import once_each
 from skyledger.operators.learning import DIGITS, fit_ridge, moments, predict
 from skyledger.operators.series import OUTAGE, accumulate
+from skyledger.operators.skew import join_salted, salted_groups
 from skyledger.sources.tables import read_table
 
 _SENSORS = ("temp", "pressure", "humidity")
@@ -70,8 +71,12 @@ def _against_region(days: DataFrame, stations: DataFrame) -> DataFrame:
     placed = days.join(listed, "id", "left")
     # Rounded values are few, so the exact median needs little memory however many stations share a region.
     medians = [F.median(F.round(name, 1)).alias(f"usual_{name}") for name in _SENSORS]
-    regions = placed.where(F.col("region").isNotNull()).groupBy("day", "region").agg(F.count("*").alias("n"), *medians)
-    compared = placed.join(regions.where(F.col("n") >= _MIN_STATIONS_PER_REGION), ["day", "region"], "left")
+    located, square = placed.where(F.col("region").isNotNull()), ["day", "region"]
+    regions = salted_groups(located, square, ["id"], F.count("*").alias("n"), *medians)
+    usual = {f"usual_{name}": F.when(F.col("n") >= _MIN_STATIONS_PER_REGION, F.col(f"usual_{name}")) for name in _SENSORS}
+    # Unlisted stations go past the join, where they would all share one key.
+    compared = join_salted(located, regions.withColumns(usual), square, ["id"])
+    compared = compared.unionByName(placed.where(F.col("region").isNull()), allowMissingColumns=True)
     return compared.withColumns({f"{name}_offset": F.col(name) - F.col(f"usual_{name}") for name in _SENSORS})
 
 

@@ -32,9 +32,10 @@ def check_readings(readings: DataFrame, checked: SnapshotTable, quarantine: Snap
     """Store each delivery in ``checked``, or in ``quarantine`` with its ``failed_rules``; return the daily tally."""
     rules = _rules()
     failed_rules = F.concat_ws(",", *(F.when(~outcome, name) for name, outcome in rules.items()))
-    judged = readings.distinct().withColumn("failed_rules", failed_rules)
-    checked.replace(judged.where(F.col("failed_rules") == "").drop("failed_rules"))
-    quarantine.replace(judged.where(F.col("failed_rules") != ""))
+    # Filters on the verdict reach the scan, so each row goes through one of the two deduplications only.
+    judged = readings.withColumn("failed_rules", failed_rules)
+    checked.replace(judged.where(F.col("failed_rules") == "").drop("failed_rules").distinct())
+    quarantine.replace(judged.where(F.col("failed_rules") != "").distinct())
 
     stored = checked.read().unionByName(quarantine.read().drop("failed_rules"))
     outcomes = stored.select(utc_date_of("arrived_at").alias("day"), *(value.alias(n) for n, value in rules.items()))

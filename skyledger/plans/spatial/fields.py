@@ -5,13 +5,16 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.folders import materialize
+from skyledger.folders import materialize, persisted
 from skyledger.functions.clock import HOUR, floor_to, utc_date
 from skyledger.functions.geo import wrap_longitude
 from skyledger.functions.plausibility import has_position, in_range
 from skyledger.operators.cleaning import usable_readings
+from skyledger.operators.skew import with_group_totals
 from skyledger.sources.tables import read_table
 
+_STATIONS_PER_LANE = 10_000
+
 
 def _located(readings: DataFrame) -> DataFrame:
     return usable_readings(readings.where(has_position()), "lon", "lat")
@@ -58,17 +61,21 @@ def estimate_offsets(readings: DataFrame, degrees: int = 5, iterations: int = 10
     square = [floor_to(name, degrees).cast("int").alias(name) for name in ("lon", "lat")]
     station_slots = _located(readings).groupBy("id", floor_to("datetime", HOUR).alias("hour"), *square)
     means = materialize(station_slots.agg(F.avg("temp").alias("x")))
-    shared_slots = means.groupBy(*slot).count().where(F.col("count") >= 2)
-    observed = materialize(means.join(shared_slots, slot, "left_semi"))
-
-    offsets = observed.groupBy("id").agg(F.count("*").alias("n_slots"), F.lit(0.0).alias("offset_kelvin"))
-    for _ in range(iterations):
-        corrected = observed.join(offsets, "id").groupBy(*slot)
-        levels = corrected.agg(F.avg(F.col("x") - F.col("offset_kelvin")).alias("level"))
-        residuals = observed.join(levels, slot).groupBy("id")
-        offsets = materialize(
-            residuals.agg(F.count("*").alias("n_slots"), F.avg(F.col("x") - F.col("level")).alias("offset_kelvin"))
-        )
+    observed = materialize(with_group_totals(means, slot, ["id"], F.count("*").alias("n")).where(F.col("n") >= 2))
+    # The rows stay where they are, once by station and once by slot; only offsets and levels move. The lanes split a
+    # crowded slot, and its level is copied to those that it uses.
+    laned = observed.select("id", *slot, "x", F.ceil(F.col("n") / _STATIONS_PER_LANE).alias("lanes"))
+    laned = laned.withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
+    with persisted(laned.repartition("id")) as by_station, persisted(laned.repartition(*slot, "lane")) as by_slot:
+        offsets = by_station.groupBy("id").agg(F.count("*").alias("n_slots"), F.lit(0.0).alias("offset_kelvin"))
+        for _ in range(iterations):
+            corrected = by_station.join(offsets.hint("shuffle_hash"), "id").groupBy(*slot, "lanes")
+            levels = corrected.agg(F.avg(F.col("x") - F.col("offset_kelvin")).alias("level"))
+            levels = levels.select(*slot, "level", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
+            residuals = by_slot.join(levels.hint("shuffle_hash"), [*slot, "lane"]).groupBy("id")
+            offsets = materialize(
+                residuals.agg(F.count("*").alias("n_slots"), F.avg(F.col("x") - F.col("level")).alias("offset_kelvin"))
+            )
     return offsets
 
 
