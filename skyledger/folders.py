@@ -141,6 +141,11 @@ def new_workspace(spark: SparkSession, label: str) -> Folder:
     return workspace
 
 
+def quoted(column: str) -> str:
+    """A column's name in a form that may hold dots and backticks."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to the shared folder, where they outlive any executor.
 
@@ -153,7 +158,7 @@ def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
 def _store(rows: DataFrame, workspace: Folder, split_by: Sequence[str] = ()) -> DataFrame:
     target = str(workspace / uuid.uuid4().hex)
     rows.write.partitionBy(*split_by).parquet(target)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target).select(*map(quoted, rows.columns))
 
 
 @contextmanager
