@@ -15,13 +15,14 @@ from skyledger.folders import materialize
 from skyledger.functions.clock import DAY, HOUR, floor_to
 from skyledger.functions.plausibility import RANGES
 from skyledger.operators.proximity import AXES, CELL, Neighbourhoods, in_cubes, neighbourhoods
+from skyledger.operators.skew import with_group_totals
 
 # As many as a BIGINT has bits.
 TEAM_SIZE = 64
 
 _MAX_SORTED_TOGETHER = 100_000
 _ROWS_PER_MATRIX = 512
-_SALTS = 32
+_TEAMS_PER_SALT = 256
 # A day's histogram has one bin for each hour and possible temperature.
 _COLDEST = RANGES["temp"][0]
 _N_TEMPS = RANGES["temp"][1] - _COLDEST + 1
@@ -85,11 +86,12 @@ def neighbour_medians(highs: DataFrame, points: DataFrame, radius_m: int) -> Dat
     around, group = neighbourhoods(points, radius_m), Neighbourhoods.GROUP
     reaches = around.reaches.join(seats, "station_id").groupBy("team", *group).agg(F.bit_or("seats").alias("seats"))
     groups = _daily_histograms(binned.join(around.members, "station_id").groupBy(*group, "day", "bin").count(), *group)
-    # Any number of teams can reach one crowd, so its histograms are copied to several tasks.
-    salts = F.when(F.col("depth") > 0, _SALTS).otherwise(1)
-    reached = reaches.withColumn("salt", F.pmod(F.hash("team"), salts)).join(
-        groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*group, "salt"]
-    )
+    # Any number of teams can reach one crowd, so its histograms are copied to as many tasks as that takes.
+    salts = F.ceil(F.count("*") / _TEAMS_PER_SALT).alias("salts")
+    reaches = materialize(with_group_totals(reaches, group, ["team"], salts))
+    reaches = reaches.withColumn("salt", F.pmod(F.hash("team"), "salts")).drop("salts")
+    copies = groups.join(reaches.select(*group, "salt").distinct(), list(group))
+    reached = reaches.join(copies, [*group, "salt"])
 
     # A station is in its own neighbourhood. A count of -1 takes it out again.
     own = _daily_histograms(binned.withColumn("count", F.lit(-1).cast("long")), "station_id").join(seats, "station_id")

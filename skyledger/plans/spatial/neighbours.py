@@ -9,6 +9,7 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.links import linked_cubes
 from skyledger.operators.neighbour_medians import neighbour_medians
 from skyledger.operators.proximity import nearest_neighbours, station_points
+from skyledger.operators.skew import with_group_totals
 from skyledger.sources.tables import read_table
 
 STAND_IN_RADIUS_M = 100_000
@@ -59,8 +60,8 @@ def find_networks(stations: DataFrame, radius_m: int = CROSS_CHECK_RADIUS_M) ->
     nodes, links = linked_cubes(station_points(stations), radius_m)
     network_id = F.coalesce("component", "node").alias("network_id")
     members = nodes.join(connected_components(links), "node", "left").select("station_id", network_id)
-    sizes = members.groupBy("network_id").agg(F.count("*").alias("n_stations"))
-    return members.join(sizes, "network_id").select("station_id", "network_id", "n_stations")
+    sized = with_group_totals(members, ["network_id"], ["station_id"], F.count("*").alias("n_stations"))
+    return sized.select("station_id", "network_id", "n_stations")
 
 
 def station_networks(spark: SparkSession, data_dir: str) -> DataFrame:
