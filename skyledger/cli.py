@@ -56,7 +56,9 @@ LAYOUTS = {
     "documents": layouts.DOCUMENTS,
 }
 
-_HELP_BY_TYPE = {Topic: TOPIC_FORMS, Table: TABLE_FORMS, FolderTable: "a folder", DataFrame: "a Parquet table", date: "YYYY-MM-DD"}
+_HELP_BY_TYPE = {
+    Topic: TOPIC_FORMS, Table: TABLE_FORMS, FolderTable: "a folder", DataFrame: "a Parquet table", date: "YYYY-MM-DD"
+}
 _PARSERS_BY_TYPE = {int: int, date: date.fromisoformat, date | None: date.fromisoformat}
 
 

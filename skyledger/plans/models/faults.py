@@ -73,7 +73,9 @@ def _against_region(days: DataFrame, stations: DataFrame) -> DataFrame:
     medians = [F.median(F.round(name, 1)).alias(f"usual_{name}") for name in _SENSORS]
     located, square = placed.where(F.col("region").isNotNull()), ["day", "region"]
     regions = salted_groups(located, square, ["id"], F.count("*").alias("n"), *medians)
-    usual = {f"usual_{name}": F.when(F.col("n") >= _MIN_STATIONS_PER_REGION, F.col(f"usual_{name}")) for name in _SENSORS}
+    usual = {
+        f"usual_{name}": F.when(F.col("n") >= _MIN_STATIONS_PER_REGION, F.col(f"usual_{name}")) for name in _SENSORS
+    }
     # Unlisted stations go past the join, where they would all share one key.
     compared = join_salted(located, regions.withColumns(usual), square, ["id"])
     compared = compared.unionByName(placed.where(F.col("region").isNull()), allowMissingColumns=True)

@@ -44,4 +44,6 @@ def overriding_settings(spark: SparkSession, settings: Mapping[str, str]) -> Ite
 
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
     """Apply those of ``settings`` that the user has left unset, and withdraw them afterwards."""
-    return overriding_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
+    return overriding_settings(
+        spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    )

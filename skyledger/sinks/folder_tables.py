@@ -218,7 +218,8 @@ class FolderTable(_VersionedFolder):
         # A deletion has to stay for as long as an older version may hold its key.
         rows = self._current(merged, self.schema.names, with_deletions=count < len(live))
         notes = {_ABSORBED_TOKENS: json.dumps(self._written(live))}
-        self._own[self._commit(rows.sort(*self.keys) if self.keys else rows, f"{_COMPACTED}.{first}", notes=notes)] = None
+        written = self._commit(rows.sort(*self.keys) if self.keys else rows, f"{_COMPACTED}.{first}", notes=notes)
+        self._own[written] = None
         self._own.update({version: time.monotonic() for version in merged if version in self._own})
 
     def _retire(self) -> None:
@@ -231,7 +232,11 @@ class FolderTable(_VersionedFolder):
         return [name for name in self.schema.names if name not in (*self._definition["hidden"], DELETED)]
 
     def _current(
-        self, versions: Sequence[str], columns: Sequence[str], on_keys: Column | None = None, with_deletions: bool = False
+        self,
+        versions: Sequence[str],
+        columns: Sequence[str],
+        on_keys: Column | None = None,
+        with_deletions: bool = False,
     ) -> DataFrame:
         log = self._scan([self._version_folder(version) for version in versions])
         log = log if on_keys is None else log.where(on_keys)

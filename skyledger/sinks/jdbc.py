@@ -110,7 +110,8 @@ class JdbcTable:
         for key, value in self.properties.items():
             properties.setProperty(key, value)
         if "driver" in self.properties:
-            self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+            registry = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+            registry.register(self.properties["driver"])
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         connection.setAutoCommit(False)
         try:

@@ -79,7 +79,9 @@ def test_an_open_day_waits_and_applied_days_are_not_scanned_again(spark, tmp_pat
     derived_tables.apply_daily_loads(frame(spark, "readings", rows[:2]), target, complete_through=eve)
     readings = read_table(spark, write_tables(tmp_path, readings=rows), "readings")
     table = derived_tables.apply_daily_loads(readings, target, complete_through=first)
-    assert rows_of(derived_tables.hourly_statistics(table), "hour_start", "n_readings") == [(NEW_YEAR - 3600, 1), (NEW_YEAR, 3)]
+    assert rows_of(
+        derived_tables.hourly_statistics(table), "hour_start", "n_readings"
+    ) == [(NEW_YEAR - 3600, 1), (NEW_YEAR, 3)]
 
     pending = derived_tables.pending_readings(readings, [eve], first)
     scan = pending._jdf.queryExecution().executedPlan().collectLeaves().head()

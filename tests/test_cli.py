@@ -101,8 +101,9 @@ def test_connector_options_reach_their_side(spark, monkeypatch):
 def test_a_named_driver_and_state_partitions_are_used(spark, hostile_dir, tmp_path, derby_url):
     run(
         spark,
-        f"measures --source {hostile_dir}/avro_messages.parquet --target {derby_url}#named --rejects {tmp_path}/rejects "
-        f"--checkpoint {tmp_path}/checkpoint --once --state-partitions 2 --jdbc-driver org.apache.derby.jdbc.EmbeddedDriver",
+        f"measures --source {hostile_dir}/avro_messages.parquet --target {derby_url}#named --once "
+        f"--rejects {tmp_path}/rejects --checkpoint {tmp_path}/checkpoint --state-partitions 2 "
+        "--jdbc-driver org.apache.derby.jdbc.EmbeddedDriver",
     )
     assert sorted(path.name for path in (tmp_path / "checkpoint/measures/state/0").glob("[0-9]*")) == ["0", "1"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
@@ -111,11 +112,15 @@ def test_a_named_driver_and_state_partitions_are_used(spark, hostile_dir, tmp_pa
 def test_the_bridges_output_can_be_forwarded_under_a_limit(spark, hostile_dir, tmp_path):
     source = f"{hostile_dir}/json_messages.parquet"
     limit = spark.read.parquet(source).count() // 3
-    run(spark, f"bridge --source {source} --target {tmp_path}/avro --checkpoint {tmp_path}/a --once --rows-per-file {limit}")
+    run(
+        spark,
+        f"bridge --source {source} --target {tmp_path}/avro --checkpoint {tmp_path}/a --once --rows-per-file {limit}",
+    )
     batches = []
     messages = open_topic(f"{tmp_path}/avro").read(spark, AVRO_MESSAGE, limit)
     start_batches(messages, lambda batch: batches.append(batch.rows.count()), RunSettings(f"{tmp_path}/b", None)).wait()
     assert max(batches) <= limit and sum(batches) == spark.read.parquet(source).count()
 
     with pytest.raises(StreamingQueryException, match="holds more than 10 messages"):
-        run(spark, f"forward --source {source} --target {tmp_path}/copy --checkpoint {tmp_path}/c --once --limit 10 --rows-per-file 10")
+        command = f"forward --source {source} --target {tmp_path}/copy --checkpoint {tmp_path}/c"
+        run(spark, f"{command} --once --limit 10 --rows-per-file 10")

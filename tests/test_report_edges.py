@@ -47,18 +47,26 @@ def test_a_trailing_day_ends_just_short_of_a_day_ago(report):
 
 def test_the_pressure_base_lies_three_to_six_hours_back(report):
     offsets = {1: 10_799, 2: 10_800, 3: 21_600, 4: 21_601}
-    rows = [reading(id=n, datetime=T + at, pressure=p) for n, later in offsets.items() for at, p in ((-1, 1000), (later - 1, 997))]
+    rows = [
+        reading(id=n, datetime=T + at, pressure=p)
+        for n, later in offsets.items()
+        for at, p in ((-1, 1000), (later - 1, 997))
+    ]
     found = report("pressure_tendency", "pressure id change_hpa", readings=archived(rows))
     assert found[:4] == [(997, 1, None), (997, 2, -3), (997, 3, -3), (997, 4, None)]
 
 
 def test_resampling_bridges_four_hours_but_not_a_second_more(report):
-    found = report("hourly_resample", "hour_start temp interpolated", readings=temps((-7200, 280), (7200, 284), (21_601, 300)))
+    found = report(
+        "hourly_resample", "hour_start temp interpolated", readings=temps((-7200, 280), (7200, 284), (21_601, 300))
+    )
     assert found == [(T + HOUR * n, 282 + n, abs(n) < 2) for n in range(-2, 3)]
 
 
 def test_a_hold_is_split_at_midnight_and_ends_after_three_hours(report):
-    found = report("time_weighted_daily_means", "day covered_seconds avg_temp", readings=temps((-600, 270), (1200, 280)))
+    found = report(
+        "time_weighted_daily_means", "day covered_seconds avg_temp", readings=temps((-600, 270), (1200, 280))
+    )
     assert found == [(EVE, 600, 270), (FIRST, 12_000, 279)]
 
 
@@ -75,7 +83,9 @@ def test_an_even_count_has_the_mean_of_the_middle_two_as_median(report):
 def test_the_map_wraps_at_longitude_180_and_ends_at_the_pole(report):
     rows = archived([reading(lon=180, lat=90, temp=270), reading(lon=178, lat=90, temp=280, id=2)])
     cells = {(lon, lat): rest for lon, lat, *rest in report("grid_gap_fill", "lon lat temp fill_round", readings=rows)}
-    assert cells.keys() == {(lon, lat) for lon in (175, 176, 177, 178, 179, -180, -179, -178, -177) for lat in range(87, 91)}
+    assert cells.keys() == {
+        (lon, lat) for lon in (175, 176, 177, 178, 179, -180, -179, -178, -177) for lat in range(87, 91)
+    }
     assert [cells[lon, 90] for lon in (179, -180, -179, -177)] == [[275, 1], [270, 0], [270, 1], [270, 3]]
 
 
@@ -89,7 +99,9 @@ def test_delay_percentiles_and_overtaking(report):
     # Measured and arrived. The clock of the first is too far ahead for it to overtake anything.
     times = [(161, 100), (150, 160), (140, 160), (120, 170.9)]
     rows = [dict(reading(datetime=T + m), reading_id=n, arrived_at=instant(T + a)) for n, (m, a) in enumerate(times)]
-    assert report("arrival_delay_profile", "n_readings p50_s p95_s max_s n_out_of_order", readings=rows) == [(4, 10, 50, 50, 1)]
+    assert report(
+        "arrival_delay_profile", "n_readings p50_s p95_s max_s n_out_of_order", readings=rows
+    ) == [(4, 10, 50, 50, 1)]
 
 
 def test_reconciling_compares_sets_with_null_as_zero(report):
@@ -121,7 +133,11 @@ def test_unknown_keys_are_unescaped_and_counted_once_per_message(report):
     ("name", "columns", "expected"),
     [
         ("json_to_columns", "id temp", [(7, None)] * 3 + [(7, 280)]),
-        ("json_field_profile", "n_unreadable n_ok n_null n_bad", [(0, 0, 0, 0)] * 6 + [(0, 0, 4, 0), (0, 1, 0, 1), (0, 4, 0, 0)]),
+        (
+            "json_field_profile",
+            "n_unreadable n_ok n_null n_bad",
+            [(0, 0, 0, 0)] * 6 + [(0, 0, 4, 0), (0, 1, 0, 1), (0, 4, 0, 0)],
+        ),
         ("job_json_to_measures", "idcity", [(7,)] * 2),
     ],
 )
@@ -133,4 +149,6 @@ def test_deep_json_that_is_malformed_stays_unreadable(report):
     deep = "[" * 1100 + "{}" + "]" * 1100
     values = [deep, deep.replace("{}", "{]"), deep.replace("{}", "01"), deep + "}", '"' + deep + '"', deep[:-1]]
     messages = [message(n, '{"id":7,"temp":' + value + "}") for n, value in enumerate(values)]
-    assert report("json_to_columns", "msg_id id", json_messages=messages) == list(enumerate([7, None, None, None, 7, None]))
+    assert report("json_to_columns", "msg_id id", json_messages=messages) == list(
+        enumerate([7, None, None, None, 7, None])
+    )

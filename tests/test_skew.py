@@ -12,7 +12,9 @@ def lopsided(spark):
 
 def test_group_totals_equal_a_window(spark):
     totals = with_group_totals(lopsided(spark), ["key"], ["id"], F.sum("id").alias("total"))
-    assert rows_of(totals, "id", "total") == rows_of(lopsided(spark).selectExpr("id", "sum(id) OVER (PARTITION BY key)"))
+    assert rows_of(totals, "id", "total") == rows_of(
+        lopsided(spark).selectExpr("id", "sum(id) OVER (PARTITION BY key)")
+    )
 
 
 def test_numbers_have_no_gaps_and_ignore_partitioning(spark):

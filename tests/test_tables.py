@@ -146,7 +146,9 @@ def test_many_small_batches_leave_the_bulk_alone_and_few_folders_behind(spark, t
     table.compact()
     (bulk,) = table.versions()
     for batch in range(1, 201):
-        table.write(spark.range(1, numPartitions=1).selectExpr(f"id + {batch} AS id", "-1L AS value"), f"{query}-{batch}")
+        table.write(
+            spark.range(1, numPartitions=1).selectExpr(f"id + {batch} AS id", "-1L AS value"), f"{query}-{batch}"
+        )
         assert len(table.versions()) <= 12
     assert table.versions()[0] == bulk
     assert (table.read().count(), table.read().where("value = -1").count()) == (50_000, 200)
@@ -161,7 +163,9 @@ def test_a_deletion_outlasts_a_partial_merge_and_other_runs_folders_stay(spark,
         return table
 
     def changes(first, last, deleted):
-        return spark.range(first, last, numPartitions=1).selectExpr("id", "xxhash64(id) AS noise", f"{deleted} AS is_deleted")
+        return spark.range(first, last, numPartitions=1).selectExpr(
+            "id", "xxhash64(id) AS noise", f"{deleted} AS is_deleted"
+        )
 
     table = reopened()
     for token, batch in enumerate([changes(0, 5000, False), changes(0, 1, True), changes(1, 2, True)]):
