@@ -90,3 +90,16 @@ def is_reading(payload: str) -> Column:
     one_int = r"(?:[\x80-\xFF]{0,3}+[\x00-\x7F]|[\x80-\xFF]{4}[\x00-\x0F])"
     as_characters = F.when(F.octet_length(payload) <= 5 * len(READING_FIELDS), F.decode(payload, "ISO-8859-1"))
     return F.coalesce(as_characters.rlike(rf"\A{one_int}{{{len(READING_FIELDS)}}}\z"), F.lit(False))
+
+
+def last_field(payload: str) -> Column:
+    """The last int of a payload that :func:`is_reading`, by built-in functions alone."""
+    tail = F.conv(F.hex(F.substring(payload, -5, 5)), 16, 10).cast("long")
+    groups = [F.shiftright(tail, 8 * (4 - position)).bitwiseAND(0xFF) for position in range(5)]
+    zigzag = groups[4]
+    # Going backwards, each byte that announces another one still belongs to the number, and holds lower bits.
+    belongs = F.lit(True)
+    for group in reversed(groups[:4]):
+        belongs = belongs & (group >= 0x80)
+        zigzag = zigzag * F.when(belongs, 0x80).otherwise(1) + F.when(belongs, group - 0x80).otherwise(0)
+    return F.shiftright(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1)).cast("int")

@@ -71,6 +71,12 @@ def decoded_readings(messages: DataFrame) -> DataFrame:
     return decode_avro(messages).where("is_valid").drop("is_valid", "value")
 
 
+def with_datetime(messages: DataFrame) -> DataFrame:
+    """The messages that can be decoded, with ``datetime`` alone. That is enough to pick a few, and needs no Python."""
+    datetime = F.when(avro.is_reading("value"), avro.last_field("value"))
+    return evaluate_once(messages, "datetime", datetime).where(F.col("datetime").isNotNull())
+
+
 def undecodable(messages: DataFrame) -> DataFrame:
     """The messages that :func:`decoded_readings` passes over, unchanged. They are told apart without decoding."""
     return messages.where(~avro.is_reading("value"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 
@@ -23,6 +23,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The current rows."""
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a selective ``condition``, at the cost of finding those rather than all."""
+
 
 def spread_over_writers(rows: DataFrame, writers: int | None) -> DataFrame:
     """Give the rows to ``writers`` parallel tasks. ``None`` keeps the partitions they are in."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,3 +54,6 @@ class MongoCollection:
 
     def read(self) -> DataFrame:
         return self.spark.read.format("mongodb").options(**self.options).load(schema=self._schema)
+
+    def read_where(self, condition: Column) -> DataFrame:
+        return self.read().where(condition)

@@ -176,6 +176,13 @@ class FolderTable(_VersionedFolder):
             return self.read().join(values, key, "left_semi")
         return self._current(self.live_versions(), self._shown_columns(), F.col(key).isin(listed))
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The scan first finds the keys of which any version meets ``condition``; only theirs are then ranked."""
+        if not self.keys:
+            return self.read().where(condition)
+        log = self._scan([self._version_folder(version) for version in self.live_versions()])
+        return self.read_matching(log.where(condition)).where(condition)
+
     def compact(self) -> None:
         """Store all current rows as one version."""
         if live := self.live_versions():

@@ -34,6 +34,7 @@ _SESSIONS = f"id INT, session_start TIMESTAMP, session_end TIMESTAMP, n_readings
 _ALERTS = "msg_id BIGINT, id INT, measured_at TIMESTAMP, celsius INT, event STRING"
 _ALERT_STATE = "id INT, last_datetime BIGINT, is_active BOOLEAN"
 _BEFORE_ANY_READING = -(2**31) - 1
+_EARLIEST_MICROSECOND = _BEFORE_ANY_READING * 1_000_000
 
 
 def _is_current_weather() -> Column:
@@ -58,14 +59,22 @@ def start_latest_conditions(
     schema = StructType.fromDDL(_CONDITIONS)
     target.create(schema, keys=["id"])
 
+    # Stations last measured before this microsecond are marked already. After a restart that is not known.
+    marked_until = _EARLIEST_MICROSECOND
+
     def upsert(batch: Batch) -> None:
+        nonlocal marked_until
         with persisted(batch.rows) as rows:
-            clock = F.lit(rows.agg(F.max("clock")).first()[0]).cast("long")
-            is_silent = F.unix_micros("measured_at") < clock - silent_after * 1_000_000
+            clock = rows.agg(F.max("clock")).first()[0]
+            threshold = marked_until if clock is None else clock - silent_after * 1_000_000
+            measured_at = F.col("measured_at")
+            is_silent = measured_at < F.timestamp_micros(F.lit(threshold))
+            crossing = ~F.col("is_silent") & (measured_at >= F.timestamp_micros(F.lit(marked_until))) & is_silent
             changed = rows.where(F.col("id").isNotNull()).select(*schema.names[:-1])
-            fell_silent = target.read().where(~F.col("is_silent") & is_silent).join(changed, "id", "left_anti")
+            fell_silent = target.read_where(crossing).join(changed, "id", "left_anti")
             updates = changed.unionByName(fell_silent.drop("is_silent"))
             target.write(updates.withColumn("is_silent", is_silent), batch.token)
+            marked_until = threshold
 
     return start_batches(newest, upsert, settings, "update")
 

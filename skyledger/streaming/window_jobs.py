@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import arrival_second, event_time, floor_to, hour_start, utc_date_of
 from skyledger.functions.plausibility import CLOCK_TOLERANCE, clock_not_ahead, in_range
 from skyledger.operators.cleaning import without_impossible
+from skyledger.operators.messages import decoded_readings, with_datetime
 from skyledger.operators.stations import country_code, with_station
 from skyledger.operators.windows import HALF_HOURS, POSITION_KEYS, Windows, statistics, window_stats
-from skyledger.schemas import READING_FIELDS
+from skyledger.schemas import AVRO_MESSAGE, READING_FIELDS
 from skyledger.sinks.base import Table
 from skyledger.sources.topics import Topic
 from skyledger.streaming.measures import read_readings
@@ -70,6 +71,10 @@ def _is_late(size: int, allowed_lateness: int) -> Column:
     return arrival_second() >= floor_to("datetime", size) + size + allowed_lateness
 
 
+def _dated_messages(spark: SparkSession, source: Topic, settings: RunSettings) -> DataFrame:
+    return with_datetime(source.read(spark, AVRO_MESSAGE, settings.limit))
+
+
 def start_cutoff_stats(
     spark: SparkSession,
     source: Topic,
@@ -95,7 +100,9 @@ def start_cutoff_stats(
         .agg(F.count_if(~is_late).alias("n_on_time"), F.count_if(is_late).alias("n_late"), *extremes_and_means)
     )
     job = start_upserting(stats, target, settings.for_stage("statistics"), ("id", "window_start"))
-    return job.along_with(lambda: start_appending(readings.where(is_late), late, settings.for_stage("late")))
+    # The second query decodes only the messages that are late.
+    late_readings = decoded_readings(_dated_messages(spark, source, settings).where(is_late).drop("datetime"))
+    return job.along_with(lambda: start_appending(late_readings, late, settings.for_stage("late")))
 
 
 def start_bounded_stats(
@@ -125,7 +132,8 @@ def start_bounded_stats(
     )
     stats = stats.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
     report = (
-        readings.where(is_late)
+        _dated_messages(spark, source, settings)
+        .where(clock_not_ahead() & is_late)
         .groupBy(hour_start(arrival_second()).alias("arrival_hour"))
         .agg(F.count("*").alias("n_dropped"))
     )

@@ -253,6 +253,26 @@ def test_a_station_falls_silent_through_the_messages_of_others(spark, rig):
         assert rows_of(target.read(), "msg_id", "is_silent") == [(0, is_silent)]
 
 
+def test_a_running_job_looks_only_at_the_stations_that_can_fall_silent(spark, rig, monkeypatch):
+    target, looked_up = rig.table("conditions"), []
+    read_matching = target.read_matching
+
+    def noting(wanted):
+        looked_up.append(rows_of(wanted, "id"))
+        return read_matching(wanted)
+
+    monkeypatch.setattr(target, "read_matching", noting)
+    rig.send([message(n, payload(reading(id=n, datetime=NEW_YEAR + n * HOUR)), NEW_YEAR + 3 * HOUR) for n in (1, 2, 3)])
+    running = RunSettings(rig.settings.checkpoint, interval="0 seconds")
+    with station_state.start_latest_conditions(spark, rig.topic, target, running) as job:
+        job.catch_up()
+        for hours in (7.5, 8.5):
+            rig.send([message(int(hours), b"", NEW_YEAR + hours * HOUR)])
+            job.catch_up()
+    assert looked_up == [[], [(1,)], [(2,)]]
+    assert rows_of(target.read(), "id", "is_silent") == [(1, True), (2, True), (3, False)]
+
+
 def test_frost_alerts_survive_restarts(spark, rig, hostile, hostile_dir):
     alerts, state = rig.table("alerts"), rig.table("state")
     parts = thirds(hostile["avro_messages"])
