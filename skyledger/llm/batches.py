@@ -165,24 +165,36 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class TokenCache:
-    """Token ids of whole texts from those of their words, each of which is encoded once while it stays in use."""
+    """Token ids of whole texts from those of their words, each of which is encoded once while it stays in use.
 
-    def __init__(self, encode: Callable[[list], list[bytes]], capacity: int = 250_000):
+    Words and ids are kept in Arrow arrays, which hold five times as many in the same memory as a dictionary.
+    """
+
+    def __init__(self, encode: Callable[[list], list[bytes]], capacity_bytes: int = 64 * 2**20):
         """``encode`` gives the ids of each of a list of words, as the bytes of 32-bit numbers."""
         self._encode = encode
-        self._capacity = capacity
-        self._recent: dict = {}
-        self._older: dict = {}
+        self._capacity_bytes = capacity_bytes
+        self._words = self._ids = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
+
+    def _make_room(self) -> None:
+        """Keep the more used half, and halve the counts so that old use fades."""
+        while self._words.nbytes + self._ids.nbytes > self._capacity_bytes:
+            kept = np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :]
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] // 2
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the offsets of the texts in it."""
-        if len(self._recent) > self._capacity:
-            self._older, self._recent = self._recent, {}
-        recent, older = self._recent, self._older
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        absent = [word for word in distinct if word not in recent]
-        unknown = [word for word in absent if word not in older]
-        recent.update((word, older[word]) for word in absent if word in older)
-        recent.update(zip(unknown, self._encode(unknown), strict=True))
-        data, offsets = raw_bytes(pa.array(list(map(recent.__getitem__, distinct)), pa.binary()).take(words.codes))
+        self._make_room()
+        codes = pc.index_in(self._words, value_set=words.distinct.cast(pa.binary())).fill_null(-1).to_numpy()
+        entries, known = np.full(len(words.distinct), -1), np.flatnonzero(codes >= 0)
+        entries[codes[known]] = known
+        unknown = np.flatnonzero(entries < 0)
+        new_words = words.distinct.take(unknown)
+        new_ids = pa.array(self._encode(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        entries[unknown] = len(self._words) + np.arange(len(unknown))
+        self._words = pa.concat_arrays([self._words, new_words.cast(pa.binary())])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._uses = np.concatenate([self._uses + (codes >= 0), np.ones(len(unknown), np.int32)])
+        data, offsets = raw_bytes(self._ids.take(entries).take(words.codes))
         return data.view(np.int32), offsets[words.offsets] // 4
