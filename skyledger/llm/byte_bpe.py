@@ -142,16 +142,22 @@ def _vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(content)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
     """Replace ``text`` by ``ids``, the tokens of the whole text under ``SPLIT_PATTERN``, without special tokens.
 
-    Null and empty texts give no ids. Each row is encoded on its own, repeated or not, without a shuffle. Other columns
-    are kept, except one named ``ids``.
+    ``round_trip`` also adds ``decoded`` as ``decode_ids`` would, but in the same pass. Null and empty texts give no
+    ids. Each row is encoded on its own, repeated or not, without a shuffle. Other columns are kept, except those
+    named like the new ones.
     """
     ranks = batches.broadcast_file(docs.sparkSession, ranks_path)
-    return batches.with_computed(
-        docs, batches.whole_text(), lambda texts: [_vocabulary(ranks.value).encode(texts)], "ids array<int>", ["text"]
-    )
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        vocabulary = _vocabulary(ranks.value)
+        ids = vocabulary.encode(texts)
+        return [ids, vocabulary.decode(ids)] if round_trip else [ids]
+
+    fields = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    return batches.with_computed(docs, batches.whole_text(), encode, fields, without=["text"])
 
 
 def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:

@@ -92,7 +92,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(read_texts(spark, data_dir), ranks), ranks)
+    decoded = byte_bpe.encode_texts(read_texts(spark, data_dir), ranks, round_trip=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

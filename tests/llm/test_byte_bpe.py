@@ -47,6 +47,7 @@ def test_documents_round_trip(spark, codecs):
     result = decode_ids(encode_texts(documents(spark, rows, ["ids", "decoded"]), path), path).collect()
     expected = Counter((doc_id, tuple(plain.encode_ordinary(text or "")), (text or "").encode()) for doc_id, text in rows)
     assert Counter((row.doc_id, tuple(row.ids), bytes(row.decoded)) for row in result) == expected
+    assert encode_texts(documents(spark, rows), path, round_trip=True).collect() == result
 
 
 def test_undecodable_ids_and_no_documents(spark, codecs):
