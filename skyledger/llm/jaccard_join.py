@@ -29,6 +29,8 @@ from skyledger.operators.skew import broadcast_if_small, join_salted, salted_gro
 # What a document's point costs a task, counted in shingles.
 _POINT_WEIGHT = count_tree.GROUPS // 2
 _SHARED_DOCUMENTS = 16
+# The first pass copies next to nothing, so its cells can be this many times smaller than the blocks of tiles.
+_FIRST_PASS_SPLIT = 8
 _SLICE_BYTES = 2**21
 
 
@@ -125,15 +127,16 @@ def _tiles() -> Column:
 
 
 def _components(texts: DataFrame, sketches: DataFrame, words: int, percent: int, cell_weight: int, store: Callable) -> DataFrame:
+    first_weight = max(1, cell_weight // _FIRST_PASS_SPLIT)
     totals = [
         F.count("*").alias("members"),
-        F.ceil(F.sum("weight") / cell_weight).alias("blocks"),
+        F.ceil(F.sum("weight") / first_weight).alias("blocks"),
         F.ceil(F.avg("weight")).alias("scale"),
     ]
     members = store(_neighbourhoods(sketches, store))
     members = store(with_group_totals(members, ["hood"], ["doc_id"], *totals).withColumn("label", F.col("doc_id")))
     bundled, most_blocks = members.agg(F.sum(F.when(F.col("blocks") == 1, F.col("weight"))), F.max("blocks")).first()
-    bundles = 1 + 8 * (bundled or 0) // cell_weight
+    bundles = 1 + (bundled or 0) // first_weight
     components = connected_components(_join_cells(texts, members, _first_cells(bundles), words, percent))
     if (most_blocks or 1) == 1:
         return components
