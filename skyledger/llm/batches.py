@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.folders import Folder, new_workspace
+from skyledger.folders import Folder, new_workspace, quoted
 
 # Working memory is a few dozen times this. A longer text is a slice of its own.
 SLICE_BYTES = 4 * 2**20
@@ -89,15 +89,27 @@ def with_computed(
     all others pass through Python untouched, so select what you need first.
     """
     added = StructType.fromDDL(fields)
-    inputs = rows.withColumn("_source", source).drop(*added.names, *without)
+    others = rows.drop(*added.names, *without).columns
+    # By position, the other columns can have any name.
+    inputs = rows.select(
+        *(F.col(quoted(name)).alias(f"c{at}") for at, name in enumerate(others)), source.alias("_source")
+    )
     schema = StructType([*inputs.drop("_source").schema.fields, *added.fields])
     names = schema.names
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_source", limit):
-            yield pa.record_batch([*part.drop_columns("_source").columns, *compute(part.column("_source"))], names)
+            yield pa.record_batch([*part.columns[:-1], *compute(part.column("_source"))], names)
 
-    return map_batches(inputs, work, schema)
+    return map_batches(inputs, work, schema).toDF(*others, *added.names)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a passing column that none of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -26,8 +26,9 @@ class CountTree:
         while len(self._levels[-1][0]) > _FANOUT:
             corners, smallest, largest = self._levels[-1]
             at = np.arange(0, len(corners), _FANOUT)
-            boxes = np.maximum.reduceat(corners, at), np.minimum.reduceat(smallest, at), np.maximum.reduceat(largest, at)
-            self._levels.append(boxes)
+            self._levels.append(
+                (np.maximum.reduceat(corners, at), np.minimum.reduceat(smallest, at), np.maximum.reduceat(largest, at))
+            )
 
     def _enough(self, overlap: np.ndarray, size: int, others: np.ndarray) -> np.ndarray:
         return 100 * overlap >= self._percent * (size + np.maximum(others, overlap) - overlap)
@@ -59,7 +60,9 @@ class CountTree:
         return survivors[self._enough(overlap, len(own), sizes)]
 
 
-def connect(elements: np.ndarray, offsets: np.ndarray, labels: np.ndarray, percent: int, split: int | None) -> np.ndarray:
+def connect(
+    elements: np.ndarray, offsets: np.ndarray, labels: np.ndarray, percent: int, split: int | None
+) -> np.ndarray:
     """Give linked sets the lowest of their ``labels``. With ``split``, only links across that number are sought.
 
     Sets with one label are connected already and are not compared. The nearest candidates are tried first, a few at a

@@ -68,7 +68,8 @@ def build_lexicon(
 
 
 def _signature(subset: Column, terms: Column) -> Column:
-    return F.shiftleft(subset.cast("long"), _HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(terms), 64 - _HASH_BITS))
+    digest = F.shiftrightunsigned(F.xxhash64(terms), 64 - _HASH_BITS)
+    return F.shiftleft(subset.cast("long"), _HASH_BITS).bitwiseOR(digest)
 
 
 def _signatures(terms: Column) -> Column:

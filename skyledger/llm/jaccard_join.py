@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.folders import materialize, scratch_tables
+from skyledger.folders import materialize, quoted, scratch_tables
 from skyledger.llm import batches, count_tree
 from skyledger.llm.shingles import Pigeonholes, shingle_sets
 from skyledger.operators.components import connected_components
@@ -40,7 +40,9 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def sketch(some: pa.Array) -> list[pa.Array | np.ndarray]:
         elements, offsets = shingle_sets(some, words)
         sizes = np.diff(offsets)
-        return [sizes, scheme.spare(scheme.smallest_partner(sizes)), batches.list_array(*scheme.sign(elements, offsets))]
+        return [
+            sizes, scheme.spare(scheme.smallest_partner(sizes)), batches.list_array(*scheme.sign(elements, offsets))
+        ]
 
     fields = "n_shingles long, spare long, signatures array<long>"
     return batches.with_computed(texts, batches.whole_text(), sketch, fields, ["text"], _SLICE_BYTES)
@@ -51,7 +53,8 @@ def _neighbourhoods(sketches: DataFrame, store: Callable) -> DataFrame:
     uses = sketches.dropna(subset="doc_id").select("doc_id", "spare", F.explode("signatures").alias("signature"))
     shared = store(salted_groups(uses, ["signature"], ["doc_id"], F.count("*").alias("uses")).where(F.col("uses") > 1))
     in_class = Window.partitionBy("doc_id", F.col("signature").bitwiseAND(1)).orderBy(F.desc("uses"), "signature")
-    ranked = join_salted(uses, shared.hint("shuffle_hash"), ["signature"], ["doc_id"]).withColumn("rank", F.rank().over(in_class))
+    shared_uses = join_salted(uses, shared.hint("shuffle_hash"), ["signature"], ["doc_id"])
+    ranked = shared_uses.withColumn("rank", F.rank().over(in_class))
     rarest = store(ranked.where(F.col("rank") > F.col("spare")).select(F.col("doc_id").alias("node"), "signature"))
     hoods = connected_components(with_group_totals(rarest, ["signature"], ["node"], F.min("node").alias("other")))
     members = hoods.union(hoods.select("component", "component").distinct()).toDF("doc_id", "hood")
@@ -77,14 +80,23 @@ def _join_cells(texts: DataFrame, placed: DataFrame, cells: Column, words: int,
         return [np.diff(offsets), batches.binary_array(elements, 8 * offsets)]
 
     chosen = texts.join(broadcast_if_small(placed), "doc_id")
-    sets = batches.with_computed(chosen, batches.whole_text(), shingled, "size long, shingles binary", ["text"], _SLICE_BYTES)
+    sets = batches.with_computed(
+        chosen, batches.whole_text(), shingled, "size long, shingles binary", ["text"], _SLICE_BYTES
+    )
     # Sorting by the typical size of a neighbourhood, then by neighbourhood, keeps the tree's boxes tight.
     rows = sets.where(F.col("size") > 0).select("label", "hood", "scale", "size", "shingles", F.inline(cells))
-    return rows.groupBy("owner", "low", "high").applyInArrow(lambda cell: _join_cell(cell, percent), "node long, other long")
+    return rows.groupBy("owner", "low", "high").applyInArrow(
+        lambda cell: _join_cell(cell, percent), "node long, other long"
+    )
 
 
 def _cell(owner: Column, low: Column, high: Column, side: Column) -> Column:
-    return F.struct(*(value.cast("long").alias(name) for name, value in dict(owner=owner, low=low, high=high, side=side).items()))
+    return F.struct(owner, low, high, side).cast("struct<owner: long, low: long, high: long, side: long>")
+
+
+def _blocks(weight: Column, documents: Column, block_weight: int) -> Column:
+    """Enough blocks for the weight; but very long documents are not spread so thin that most blocks stay empty."""
+    return F.least(F.ceil(weight / block_weight), F.ceil(documents / 4))
 
 
 def _first_cells(bundles: int) -> Column:
@@ -94,7 +106,9 @@ def _first_cells(bundles: int) -> Column:
     is_shared = F.pmod(F.xxhash64("doc_id", "hood"), F.ceil(members / few)) == 0
     own = F.when(is_shared, F.sequence(zero, blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), blocks)))
     bundle = _cell(F.pmod(F.xxhash64("hood"), F.lit(bundles)), F.lit(-1), F.lit(-1), zero)
-    return F.when(blocks == 1, F.array(bundle)).otherwise(F.transform(own, lambda block: _cell(hood, block, block, zero)))
+    return F.when(blocks == 1, F.array(bundle)).otherwise(
+        F.transform(own, lambda block: _cell(hood, block, block, zero))
+    )
 
 
 def _unsettled(large: DataFrame, components: DataFrame, cell_weight: int, store: Callable) -> DataFrame:
@@ -104,16 +118,20 @@ def _unsettled(large: DataFrame, components: DataFrame, cell_weight: int, store:
     """
     labelled = large.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = store(labelled.withColumn("label", F.coalesce("component", "doc_id")).drop("component", "blocks"))
-    parts = salted_groups(labelled, ["hood", "label"], ["doc_id"], F.sum("weight").alias("weight"))
+    parts = salted_groups(
+        labelled, ["hood", "label"], ["doc_id"], F.sum("weight").alias("weight"), F.count("*").alias("n")
+    )
+    largest = F.max(F.struct("weight", "label", "n"))
     hoods = parts.groupBy("hood").agg(
-        F.max(F.struct("weight", "label")).label.alias("settled"),
-        F.ceil((F.sum("weight") - F.max("weight")) / cell_weight).alias("open_blocks"),
-        F.ceil(F.max("weight") / cell_weight).alias("settled_blocks"),
+        largest.label.alias("settled"),
+        _blocks(F.sum("weight") - largest.weight, F.sum("n") - largest.n, cell_weight).alias("open_blocks"),
+        _blocks(largest.weight, largest.n, cell_weight).alias("settled_blocks"),
         F.bit_or("_salts").alias("_salts"),
     )
     placed = join_salted(labelled, hoods.where(F.col("open_blocks") > 0), ["hood"], ["doc_id"])
     spread, is_settled = F.xxhash64("doc_id"), F.col("label") == F.col("settled")
-    block = F.when(is_settled, F.col("open_blocks") + F.pmod(spread, "settled_blocks")).otherwise(F.pmod(spread, "open_blocks"))
+    settled_block = F.col("open_blocks") + F.pmod(spread, "settled_blocks")
+    block = F.when(is_settled, settled_block).otherwise(F.pmod(spread, "open_blocks"))
     partners = F.col("open_blocks") + F.when(is_settled, 0).otherwise(F.col("settled_blocks"))
     return store(placed.select("doc_id", "label", "hood", "scale", block.alias("block"), partners.alias("partners")))
 
@@ -126,11 +144,13 @@ def _tiles() -> Column:
     )
 
 
-def _components(texts: DataFrame, sketches: DataFrame, words: int, percent: int, cell_weight: int, store: Callable) -> DataFrame:
+def _components(
+    texts: DataFrame, sketches: DataFrame, words: int, percent: int, cell_weight: int, store: Callable
+) -> DataFrame:
     first_weight = max(1, cell_weight // _FIRST_PASS_SPLIT)
     totals = [
         F.count("*").alias("members"),
-        F.ceil(F.sum("weight") / first_weight).alias("blocks"),
+        _blocks(F.sum("weight"), F.count("*"), first_weight).alias("blocks"),
         F.ceil(F.avg("weight")).alias("scale"),
     ]
     members = store(_neighbourhoods(sketches, store))
@@ -159,9 +179,11 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_weig
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with scratch_tables(docs.sparkSession) as store:
         sketches = store(_sketches(texts, words, percent))
-        components = _components(texts, sketches, words, percent, cell_weight, store).withColumnRenamed("node", "doc_id")
-        linked = sketches.join(components, "doc_id", "left")
-        return materialize(linked.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+        components = _components(texts, sketches, words, percent, cell_weight, store)
+        linked = sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        return materialize(
+            linked.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        )
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -172,9 +194,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     ids = link_documents(docs, words, percent).dropna(subset="doc_id").groupBy("doc_id", "component_id").count()
     is_first = F.col("doc_id") == F.col("component_id")
     doubtful = materialize(ids.where(~is_first | (F.col("count") > 1)).select("doc_id", is_first.alias("repeated")))
-    kept = docs.join(broadcast_if_small(doubtful.select("doc_id")), "doc_id", "anti").select(*docs.columns)
+    columns = [quoted(name) for name in docs.columns]
+    kept = docs.join(broadcast_if_small(doubtful.select("doc_id")), "doc_id", "anti").select(*columns)
     repeated = doubtful.where("repeated").select("doc_id")
     if repeated.isEmpty():
         return kept
-    first = F.min_by(F.struct(*docs.columns), batches.whole_text()).alias("first")
-    return kept.union(docs.join(broadcast_if_small(repeated), "doc_id", "semi").groupBy("doc_id").agg(first).select("first.*"))
+    candidates = docs.join(broadcast_if_small(repeated), "doc_id", "semi")
+    first = F.min_by(F.struct(*columns), batches.whole_text()).alias("first")
+    return kept.union(candidates.groupBy("doc_id").agg(first).select("first.*"))

@@ -72,17 +72,16 @@ def _count_words(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([words.distinct, *counts], ["word", "trained", "seen"])
 
 
-def _fit_weights(words: DataFrame, pieces: Broadcast, prior: np.ndarray, texts: int, rounds: int) -> tuple[np.ndarray, float]:
+def _fit_weights(
+    words: DataFrame, pieces: Broadcast, prior: np.ndarray, texts: int, rounds: int
+) -> tuple[np.ndarray, float]:
     """The natural logs of the probabilities of the pieces and of the end of a text, which add up to 1."""
-    counts = np.zeros(len(prior))
-
-    def model() -> tuple[np.ndarray, float]:
-        total = counts.sum() + _PRIOR_STRENGTH + texts + 1
-        return np.log((counts + _PRIOR_STRENGTH * prior) / total), math.log((texts + 1) / total)
-
+    counts, log_weights = np.zeros(len(prior)), np.log(prior)
     for _ in range(rounds):
-        counts = _expected_counts(words.where(F.col("trained") > 0), pieces, model()[0] if counts.any() else np.log(prior))
-    return model()
+        counts = _expected_counts(words.where(F.col("trained") > 0), pieces, log_weights)
+        log_weights = np.log((counts + _PRIOR_STRENGTH * prior) / (counts.sum() + _PRIOR_STRENGTH))
+    end = (texts + 1) / (counts.sum() + _PRIOR_STRENGTH + texts + 1)
+    return log_weights + math.log1p(-end), math.log(end)
 
 
 def _expected_counts(words: DataFrame, pieces: Broadcast, log_weights: np.ndarray) -> np.ndarray:
@@ -142,7 +141,9 @@ def score_documents(
     is sent to every task, and has no effect on the result.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"), batches.whole_text().alias("text"))
+    texts = docs.select(
+        "doc_id", F.coalesce(training, F.lit(False)).alias("training"), batches.whole_text().alias("text")
+    )
     pieces, prior = read_pieces(Folder(spark, vocabulary_path).read_bytes())
     pieces = spark.sparkContext.broadcast(pieces)
     with scratch_tables(spark) as store:

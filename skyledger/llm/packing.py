@@ -159,8 +159,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts)
-        .select("sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
-    )
+    doc_ids, offsets = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", ids.alias("ids"), doc_ids, offsets)

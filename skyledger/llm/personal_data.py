@@ -26,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import whole_text, with_computed
+from skyledger.folders import quoted
+from skyledger.llm.batches import unused_name, whole_text, with_computed
 from skyledger.llm.spans import SPANS_DDL, Span, redact, span_array
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -56,7 +57,9 @@ def _skip_back(text: str, at: int, allowed: frozenset, floor: int) -> int:
     return at
 
 
-def _groups(text: str, at: int, allowed: frozenset, separators: tuple[str, ...], most: int = -1) -> list[tuple[int, int]]:
+def _groups(
+    text: str, at: int, allowed: frozenset, separators: tuple[str, ...], most: int = -1
+) -> list[tuple[int, int]]:
     """Start and end of the runs of ``allowed`` characters from ``at`` that follow each other with one separator."""
     found = []
     while len(found) != most and (end := _skip(text, at, allowed)) > at:
@@ -179,7 +182,9 @@ def _ssn_end(text: str, at: int) -> int | None:
     return groups[-1][1] if issued else None
 
 
-def _after_cue(kind: str, value_end: Callable[[str, int], int | None], text: str, start: int, end: int, floor: int) -> Parsed:
+def _after_cue(
+    kind: str, value_end: Callable[[str, int], int | None], text: str, start: int, end: int, floor: int
+) -> Parsed:
     """Parse the value that a cue announces, if the cue is a word of its own."""
     if text[start - 1 : start].isalnum() or text[end : end + 1].isalpha():
         return floor, []
@@ -264,6 +269,6 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     def rewrite(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([redact(text, spans) for text, spans in _scan_all(texts)], pa.string())]
 
-    marked = docs.withColumn("_absent", F.col("text").isNull())
-    redacted = with_computed(marked, whole_text(), rewrite, "text string")
-    return redacted.withColumn("text", F.when(~F.col("_absent"), F.col("text"))).select(*docs.columns)
+    present = unused_name(docs, "present")
+    redacted = with_computed(docs.withColumn(present, F.col("text").isNotNull()), whole_text(), rewrite, "text string")
+    return redacted.withColumn("text", F.when(F.col(present), F.col("text"))).select(*map(quoted, docs.columns))

@@ -15,7 +15,9 @@ from skyledger.llm.batches import map_batches, offsets_of
 from skyledger.operators.skew import numbered
 
 
-def deal(items: DataFrame, size: str, identity: Sequence[str], runs: Sequence[tuple], fields: Sequence[str]) -> DataFrame:
+def deal(
+    items: DataFrame, size: str, identity: Sequence[str], runs: Sequence[tuple], fields: Sequence[str]
+) -> DataFrame:
     """Give each item the ``fields`` of its run, and as ``_turn`` its number within the run.
 
     A run is ``(size, count, *fields)``, all whole numbers; the counts of each size add up to its items.

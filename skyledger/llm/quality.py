@@ -7,6 +7,7 @@ sample's latent vectors go to every task, where each document is compared with a
 
 import string
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from skyledger.llm import batches
 
 # Bytes in none of these classes count as lower-case letters.
-_CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, " ", "\n\r\t", ".", ",;:", "!?", "|", "\"#$%&'()*+-/<=>@[\\]^_`{}~")
-_CLASS_OF = np.zeros(256, np.int32)
+_CHARACTER_CLASSES = (
+    string.ascii_uppercase, string.digits, " ", "\n\r\t", ".", ",;:", "!?", "|", "\"#$%&'()*+-/<=>@[\\]^_`{}~"
+)
+_CLASS_OF = np.zeros(256, np.int16)
 for _number, _members in enumerate(_CHARACTER_CLASSES, 1):
     _CLASS_OF[list(_members.encode())] = _number
 _CLASSES = len(_CHARACTER_CLASSES) + 1
@@ -27,9 +30,9 @@ _BLOCK_ROWS = 256
 _SLICE_BYTES = 2**20
 
 
-def _shares(owners: np.ndarray, terms: np.ndarray, texts: int, width: int) -> np.ndarray:
+def _shares(terms: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     """Per text, the square roots of the terms' shares: a unit vector whatever the text's length."""
-    counts = np.bincount(owners * width + terms, minlength=texts * width).reshape(texts, width)
+    counts = np.array([np.bincount(terms[start:end], minlength=width) for start, end in pairwise(offsets.tolist())])
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
@@ -37,7 +40,7 @@ def _recurrence(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """0 for a key that is new in its text, else the bit length of the distance to its last use."""
     order = np.argsort(keys + owners.astype(np.uint64), kind="stable")
     again = (keys[order[1:]] == keys[order[:-1]]) & (owners[order[1:]] == owners[order[:-1]])
-    terms = np.zeros(len(keys), np.int64)
+    terms = np.zeros(len(keys), np.int8)
     terms[order[1:][again]] = np.minimum(np.frexp(np.diff(order)[again])[1], _DISTANCES - 1)
     return terms
 
@@ -49,28 +52,37 @@ def _earlier(values: np.ndarray, offsets: np.ndarray, fill: int) -> np.ndarray:
     return shifted
 
 
-def term_vectors(texts: pa.Array) -> np.ndarray:
-    """One row of term frequencies per text; all zero for a text without words."""
-    count = len(texts)
+def _character_terms(texts: pa.Array) -> np.ndarray:
     data, offsets = batches.raw_bytes(texts)
     classes, blank = _CLASS_OF[data], _CLASS_OF[ord(" ")]
     previous = _earlier(classes, offsets, blank)
     trigrams = (_earlier(previous, offsets, blank) * _CLASSES + previous) * _CLASSES + classes
+    return _shares(trigrams, offsets, _CLASSES**3)
 
-    words = batches.split_words(texts)
+
+def _word_terms(words: batches.Words) -> np.ndarray:
     owners, hashes = batches.owners_of(words.offsets), words.hashes()[words.codes]
     lengths = np.minimum(np.diff(batches.raw_bytes(words.distinct)[1]), _LENGTHS)[words.codes] - 1
     phrases = hashes
     for _ in range(2):
         phrases = hashes + batches.mix(_earlier(phrases, words.offsets, 0))
     families = [
-        _shares(batches.owners_of(offsets), trigrams, count, _CLASSES**3),
-        _shares(owners, (hashes % _WORD_BUCKETS).astype(np.int64), count, _WORD_BUCKETS) / 2,
-        _shares(owners, lengths, count, _LENGTHS) / 2,
-        _shares(owners, _recurrence(hashes, owners), count, _DISTANCES) / 2,
-        _shares(owners, _recurrence(phrases, owners), count, _DISTANCES) / 2,
+        _shares((hashes % _WORD_BUCKETS).astype(np.int16), words.offsets, _WORD_BUCKETS),
+        _shares(lengths, words.offsets, _LENGTHS),
+        _shares(_recurrence(hashes, owners), words.offsets, _DISTANCES),
+        _shares(_recurrence(phrases, owners), words.offsets, _DISTANCES),
     ]
-    return (np.hstack(families) * (np.diff(words.offsets) > 0)[:, None]).astype(np.float32)
+    return np.hstack(families)
+
+
+def term_vectors(texts: pa.Array) -> np.ndarray:
+    """One row of term frequencies per text; all zero for a text without words.
+
+    The four families of word terms together weigh as much as the character trigrams.
+    """
+    words = batches.split_words(texts)
+    vectors = np.hstack([_character_terms(texts), _word_terms(words) / 2])
+    return (vectors * (np.diff(words.offsets) > 0)[:, None]).astype(np.float32)
 
 
 def _normalized(vectors: np.ndarray) -> np.ndarray:

@@ -73,7 +73,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, in 16 shards of nearly equal bytes that keep equal texts together."""
-    sharded = sharding.shard_evenly(read_texts(spark, data_dir), SHARDS, text_crc32=F.crc32(whole_text().cast("binary")))
+    sharded = sharding.shard_evenly(
+        read_texts(spark, data_dir), SHARDS, text_crc32=F.crc32(whole_text().cast("binary"))
+    )
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

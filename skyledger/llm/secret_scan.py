@@ -123,6 +123,8 @@ def find_secrets(
         meter = NoveltyMeter(identifiers, context)
         # One linear pass of all rules at once spares most texts the separate ones.
         suspect = pc.match_substring_regex(texts, _ANY_RULE).to_pylist()
-        return [span_array([scan(text.as_py(), meter, min_novelty) if hit else [] for text, hit in zip(texts, suspect)])]
+        return [
+            span_array([scan(text.as_py(), meter, min_novelty) if hit else [] for text, hit in zip(texts, suspect)])
+        ]
 
     return with_computed(docs, whole_text(), find, f"spans {SPANS_DDL}", without=["text"])

@@ -91,7 +91,9 @@ class _OpenShards:
         return self.take_tightest(node.entry[0])
 
 
-def best_fit_decreasing(classes: list[SizeClass], capacity: int, shards: int | None = None, first: int = 0) -> list[Run]:
+def best_fit_decreasing(
+    classes: list[SizeClass], capacity: int, shards: int | None = None, first: int = 0
+) -> list[Run]:
     """Pack into shards of ``capacity``, numbered from ``first``, and open one only when no other has room.
 
     A group above the capacity is alone in its shard. Once ``shards`` are open, a group that fits nowhere goes to the

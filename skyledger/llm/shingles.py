@@ -57,9 +57,11 @@ class Pigeonholes:
         return self.differences(size) + self.spare(size) + 1
 
     def sign(self, elements: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The signatures of sorted sets, and the sets' offsets among them. The lowest bit tells adjacent classes apart."""
+        """The signatures of sorted sets, and their offsets. A signature's lowest bit is that of its class."""
         sizes = np.diff(offsets)
-        own_class, lowest_class = (np.frexp(np.maximum(size, 1) - 1)[1] for size in (sizes, self.smallest_partner(sizes)))
+        own_class, lowest_class = (
+            np.frexp(np.maximum(size, 1) - 1)[1] for size in (sizes, self.smallest_partner(sizes))
+        )
         n_classes = np.where(sizes > 0, own_class - lowest_class + 1, 0)
         # From here on, a signer is one set in one class.
         signer_set, classes = owners_of(offsets_of(n_classes)), batches.ranges(lowest_class, n_classes)

@@ -177,7 +177,8 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, block_rows: i
         raise ValueError("a cosine lies between -1 and 1")
     spark = embeddings.sparkSession
     given = embeddings.schema["embedding"].dataType
-    vector_type = "array<float>" if isinstance(given, ArrayType) and given.elementType == FloatType() else "array<double>"
+    is_single = isinstance(given, ArrayType) and given.elementType == FloatType()
+    vector_type = "array<float>" if is_single else "array<double>"
     row = F.monotonically_increasing_id().alias("row")
     with scratch_tables(spark) as store:
         rows = store(embeddings.select(row, F.col("vec_id").cast("long"), F.col("embedding").cast(vector_type)))

@@ -31,7 +31,9 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", (text or "").translate(_ASCII_LOWER))
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple], clashing: Iterable[str] = (), partitions: int = 3) -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[tuple], clashing: Iterable[str] = (), partitions: int = 3
+) -> DataFrame:
     """Rows of ``(doc_id, text)``, with a useless column for each of the ``clashing`` names."""
     docs = spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(partitions)
     return docs.withColumns({name: F.lit("unrelated") for name in clashing})

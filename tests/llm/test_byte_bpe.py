@@ -18,7 +18,9 @@ TRICKY = [*"ae's t\n\t\r1.!=é漢🙂\x1c\x85\xa0   　\u0080", "'ll", "
 def codecs(tokenizer_dir, request):
     path = f"{tokenizer_dir}/{request.param}"
     vocabulary = Vocabulary(Path(path).read_bytes())
-    return path, vocabulary, tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return path, vocabulary, tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
 
 
 @settings(deadline=None, max_examples=300)
@@ -42,16 +44,22 @@ def test_joining_is_associative_and_equals_encoding_the_whole(codecs, parts):
 
 def test_documents_round_trip(spark, codecs):
     path, _, plain = codecs
-    long_texts = [prose(random.Random(4), 50_000), "a" * 9_001, "ab" * 4_000, " " * 3_000 + "x", "=" * 5_001, "<|endoftext|>"]
+    long_texts = [
+        prose(random.Random(4), 50_000), "a" * 9_001, "ab" * 4_000, " " * 3_000 + "x", "=" * 5_001, "<|endoftext|>"
+    ]
     rows = [*enumerate([*ODD_TEXTS, *long_texts]), (3, "x"), (None, "no id")]
     result = decode_ids(encode_texts(documents(spark, rows, ["ids", "decoded"]), path), path).collect()
-    expected = Counter((doc_id, tuple(plain.encode_ordinary(text or "")), (text or "").encode()) for doc_id, text in rows)
+    expected = Counter(
+        (doc_id, tuple(plain.encode_ordinary(text or "")), (text or "").encode()) for doc_id, text in rows
+    )
     assert Counter((row.doc_id, tuple(row.ids), bytes(row.decoded)) for row in result) == expected
     assert encode_texts(documents(spark, rows), path, round_trip=True).collect() == result
 
 
 def test_undecodable_ids_and_no_documents(spark, codecs):
     path = codecs[0]
-    rows = spark.createDataFrame([(None,), ([64, None],), ([-1],), ([10**6],), ([],), ([64],)], "ids array<int>").coalesce(1)
+    rows = spark.createDataFrame(
+        [(None,), ([64, None],), ([-1],), ([10**6],), ([],), ([64],)], "ids array<int>"
+    ).coalesce(1)
     assert [row.decoded for row in decode_ids(rows, path).collect()] == [None, None, None, None, b"", b"a"]
     assert decode_ids(encode_texts(documents(spark, []), path), path).collect() == []

@@ -21,7 +21,9 @@ def test_signatures_are_equal_exactly_where_the_terms_in_the_band_are(spark):
     rows = corpus()
     terms = [frozenset(regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())) for _, text in rows]
     frequency = Counter(term for own in terms for term in own)
-    band = {term for term, n in frequency.items() if n > 1 and math.log(10) <= math.log(len(rows) / n) <= math.log(10_000)}
+    band = {
+        term for term, n in frequency.items() if n > 1 and math.log(10) <= math.log(len(rows) / n) <= math.log(10_000)
+    }
     docs = documents(spark, rows, ["fingerprint"])
     lexicon = build_lexicon(docs)
     assert lexicon.terms.count() == len(band)
@@ -43,7 +45,9 @@ def test_likeness_tells_edits_from_other_texts(spark):
     prints = {row.doc_id: row.fingerprint for row in with_fingerprints(docs, build_lexicon(docs)).collect()}
     pairs = [(prints[at], prints[at], prints[130 + at], prints[at + 1]) for at in range(10)]
     table = spark.createDataFrame(pairs, "own array<long>, same array<long>, near array<long>, other array<long>")
-    for same, near, other in table.select(*(likeness(F.col("own"), F.col(name)) for name in table.columns[1:])).collect():
+    for same, near, other in table.select(
+        *(likeness(F.col("own"), F.col(name)) for name in table.columns[1:])
+    ).collect():
         assert same == 1 and near > 0.8 and other < 0.15
 
 

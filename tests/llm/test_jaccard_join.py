@@ -51,7 +51,9 @@ def test_tree_finds_the_components_of_all_pairs(split):
         sets += [{e if rng.random() > 0.05 else rng.getrandbits(64) for e in base} for _ in range(10)]
     rng.shuffle(sets)
     pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if split is None or a < split <= b]
-    expected = lowest_reachable(range(len(sets)), (pair for pair in pairs if are_linked(sets[pair[0]], sets[pair[1]], 85)))
+    expected = lowest_reachable(
+        range(len(sets)), (pair for pair in pairs if are_linked(sets[pair[0]], sets[pair[1]], 85))
+    )
     assert connect(*flat(sets), np.arange(len(sets)), 85, split).tolist() == list(expected.values())
 
 
@@ -77,7 +79,9 @@ def corpus() -> list[tuple]:
 @pytest.mark.parametrize(("width", "percent", "cell_weight"), [(3, 90, 2_000_000), (3, 90, 4_000), (5, 80, 9_000)])
 def test_components_equal_brute_force(spark, width, percent, cell_weight):
     rows = corpus()
-    result = link_documents(documents(spark, rows, ["n_shingles", "hood", "label", "size"]), width, percent, cell_weight)
+    result = link_documents(
+        documents(spark, rows, ["n_shingles", "hood", "label", "size"]), width, percent, cell_weight
+    )
     assert Counter(map(tuple, result.collect())) == brute_force(rows, width, percent)
 
 

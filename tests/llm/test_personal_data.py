@@ -30,7 +30,9 @@ RULES = {
 
 
 def by_patterns(text: str) -> list[tuple]:
-    return [(kind, *m.span(), True) for kind, (rule, valid) in RULES.items() for m in re.finditer(rule, text) if valid(m[0])]
+    return [
+        (kind, *m.span(), True) for kind, (rule, valid) in RULES.items() for m in re.finditer(rule, text) if valid(m[0])
+    ]
 
 
 @settings(max_examples=2000, deadline=None)
@@ -60,7 +62,9 @@ def test_spans_beyond_the_base_rules(text, found):
 
 
 def test_whole_texts_are_scanned_by_code_point(spark):
-    long_texts = ["🙂İ " * 300_000 + "a@b.org", "1" * 200_000, "1 " * 100_000, "a@" * 100_000, "+1" * 50_000, "1." * 100_000]
+    long_texts = [
+        "🙂İ " * 300_000 + "a@b.org", "1" * 200_000, "1 " * 100_000, "a@" * 100_000, "+1" * 50_000, "1." * 100_000
+    ]
     rows = [*enumerate([*ODD_TEXTS, *long_texts]), (None, "10.0.0.1"), (None, "10.0.0.1")]
     result = find_personal_data(documents(spark, rows, ["spans"])).collect()
     assert [row.doc_id for row in result] == [doc_id for doc_id, _ in rows]

@@ -12,7 +12,19 @@ from skyledger.llm.secret_scan import NoveltyMeter, find_secrets, scan
 from tests.llm.corpus import ODD_TEXTS, documents
 
 METER = NoveltyMeter()
-PARTS = [*"\"' :=\nxZ-é", "password", "PassWd", "ſecret", "token", "API_key", "apikey", "AKIA", "ABCDEFG8", "0123abcd", "beef"]
+PARTS = [
+    *"\"' :=\nxZ-é",
+    "password",
+    "PassWd",
+    "ſecret",
+    "token",
+    "API_key",
+    "apikey",
+    "AKIA",
+    "ABCDEFG8",
+    "0123abcd",
+    "beef",
+]
 RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
@@ -21,7 +33,12 @@ RULES = {
 
 
 def by_patterns(text: str) -> list[tuple]:
-    matches = ((kind, m) for kind, (rule, group, least) in RULES.items() for m in re.finditer(rule, text) if len(m[group]) >= least)
+    matches = (
+        (kind, m)
+        for kind, (rule, group, least) in RULES.items()
+        for m in re.finditer(rule, text)
+        if len(m[group]) >= least
+    )
     return sorted(((kind, *match.span(), True) for kind, match in matches), key=lambda span: span[1])
 
 
@@ -37,7 +54,13 @@ def test_base_spans_equal_those_of_regular_expressions(text):
 
 @pytest.mark.parametrize(
     "place",
-    ['signing_key = "{}"', "Authorization: Bearer {}", "postgres://app:{}@db/x", "auth: {0}\nauth: {0}", "PRIVATE KEY-----\n{}\n-"],
+    [
+        'signing_key = "{}"',
+        "Authorization: Bearer {}",
+        "postgres://app:{}@db/x",
+        "auth: {0}\nauth: {0}",
+        "PRIVATE KEY-----\n{}\n-",
+    ],
 )
 def test_generated_keys_are_reported(place):
     rng = random.Random(5)
@@ -61,7 +84,12 @@ def test_names_placeholders_and_harmless_places_are_not(text):
 
 def test_whole_texts_are_scanned_by_code_point(spark):
     rng = random.Random(6)
-    texts = [*ODD_TEXTS, "🙂 " * 300_000 + "Token: abcdef", "f" * 300_000, *("".join(rng.choices(PARTS, k=40)) for _ in range(300))]
+    texts = [
+        *ODD_TEXTS,
+        "🙂 " * 300_000 + "Token: abcdef",
+        "f" * 300_000,
+        *("".join(rng.choices(PARTS, k=40)) for _ in range(300)),
+    ]
     rows = [*enumerate(texts), (None, "token=abcdef"), (None, "token=abcdef")]
     result = find_secrets(documents(spark, rows, ["spans"])).collect()
     assert [(row.doc_id, [tuple(span) for span in row.spans]) for row in result] == [

@@ -49,7 +49,9 @@ def corpus() -> list[tuple]:
 
 
 def checked_loads(rows: list[tuple], result: list) -> dict[int, int]:
-    assert Counter((row.doc_id, row.size) for row in result) == Counter((i, len((t or "").encode()) + 1) for i, t in rows)
+    assert Counter((row.doc_id, row.size) for row in result) == Counter(
+        (i, len((t or "").encode()) + 1) for i, t in rows
+    )
     texts, shards_of, members = dict(rows), defaultdict(set), defaultdict(list)
     for row in result:
         shards_of[texts[row.doc_id] or ""].add(row.shard)
