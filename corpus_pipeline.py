@@ -3,19 +3,24 @@
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All but
 the last return documents with the columns they came with. Each result is stored in the cluster's shared folder and
 read back, so a lost executor never costs more than its part of one stage.
+
+Texts of any length are processed whole. Extra columns pass through the first three stages whatever their names, and
+an empty table gives an empty result. Repeated rows are scored alike, become one as near duplicates, and would each be
+redacted and packed. A score equal to the threshold passes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.folders import materialize
-from skyledger.llm import jaccard_join, packing, personal_data, quality, queries
+from skyledger.llm import batches, jaccard_join, packing, personal_data, quality, queries
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects, among them those without words. It learns from ``labels``."""
-    scored = quality.score_quality(docs, queries.quality_model(spark, sf_dir), name="_quality")
-    return scored.where(F.col("_quality") >= queries.MIN_QUALITY).drop("_quality")
+    score = batches.unused_name(docs, "score")
+    scored = quality.score_quality(docs, queries.quality_model(spark, sf_dir), name=score)
+    return scored.where(F.col(score) >= queries.MIN_QUALITY).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
