@@ -3,7 +3,7 @@
 The lexicon is the corpus's terms within a band of inverse document frequency: stop words say nothing about a text,
 and the rarest terms are mostly typos and noise. A text's distinct terms in the lexicon are sorted and hashed. As one
 changed term spoils that hash, the terms in each of 112 random subsets of the lexicon are hashed as well. The subsets
-come in seven sizes, so that short and long texts alike have some that an edit leaves untouched.
+come in six sizes, so that short and long texts alike have some that an edit leaves untouched.
 
 A fingerprint is an array of these signatures, the whole lexicon's first. Each has its subset's number in its top
 byte, and subsets without a term of the text are left out.
@@ -20,8 +20,10 @@ from skyledger.folders import materialize, scratch_tables
 from skyledger.llm.batches import whole_text
 from skyledger.operators.skew import BROADCAST_ROWS, join_salted, salted_groups
 
-# Each level has half the terms of the one before, and is cut into so many subsets.
-_LEVELS, _PARTS = 7, 16
+# The hashes fall into 1024 equal ranges. Sixteen subsets each take 32 of them, sixteen take 16, and so on.
+_RANGE_BITS = 10
+_SUBSET_WIDTHS = [width for width in (32, 16, 8, 4, 2, 1, 1) for _ in range(16)]
+_SUBSET_OF_RANGE = tuple(subset for subset, width in enumerate(_SUBSET_WIDTHS, 1) for _ in range(width))
 _HASH_BITS = 56
 
 
@@ -73,24 +75,22 @@ def _signature(subset: Column, terms: Column) -> Column:
 
 
 def _signatures(terms: Column) -> Column:
-    """The fingerprint of sorted terms. The bits of a term's hash pick its subset at random."""
+    """The fingerprint of sorted terms. A subset is a range of the terms' hashes, so its terms lie side by side."""
+    table = F.expr(f"array{_SUBSET_OF_RANGE}")
+    numbers = F.transform(terms, lambda term: table[F.shiftright(term, 64 - _RANGE_BITS) + 2 ** (_RANGE_BITS - 1)])
 
-    def of_level(level: int) -> Column:
-        # A term's level is the number of zeros at the low end of its hash.
-        mask, pattern = ((2 << level) - 1, 1 << level) if level < _LEVELS - 1 else ((1 << level) - 1, 0)
-        return F.filter(terms, lambda term: term.bitwiseAND(mask) == pattern)
-
-    def parts(own: Column, level: Column) -> Column:
+    def of_runs(subsets: Column, edges: Column) -> Column:
         return F.transform(
-            F.sequence(F.lit(0), F.lit(_PARTS - 1)),
-            lambda part: _let(
-                F.filter(own, lambda term: F.shiftright(term, 48).bitwiseAND(_PARTS - 1) == part),
-                lambda chosen: F.when(F.size(chosen) > 0, _signature(1 + level * _PARTS + part, chosen)),
-            ),
+            F.slice(edges, 1, F.greatest(F.size(edges) - 1, F.lit(0))),
+            lambda first, run: _signature(subsets[first], F.slice(terms, first + 1, edges[run + 1] - first)),
         )
 
-    subsets = F.flatten(F.transform(F.array(*map(of_level, range(_LEVELS))), parts))
-    return F.concat(F.array(_signature(F.lit(0), terms)), F.filter(subsets, lambda signature: signature.isNotNull()))
+    def of_subsets(subsets: Column) -> Column:
+        positions = F.sequence(F.lit(0), F.size(subsets))
+        edges = F.filter(positions, lambda at: ~F.get(subsets, at).eqNullSafe(F.get(subsets, at - 1)))
+        return _let(edges, lambda found: of_runs(subsets, found))
+
+    return F.concat(F.array(_signature(F.lit(0), terms)), _let(numbers, of_subsets))
 
 
 def _fingerprint(terms: Column, chosen: Column, min_terms: int) -> Column:
