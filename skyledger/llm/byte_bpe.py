@@ -146,8 +146,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) ->
     """Replace ``text`` by ``ids``, the tokens of the whole text under ``SPLIT_PATTERN``, without special tokens.
 
     ``round_trip`` also adds ``decoded`` as ``decode_ids`` would, but in the same pass. Null and empty texts give no
-    ids. Each row is encoded on its own, repeated or not, without a shuffle. Other columns are kept, except those
-    named like the new ones.
+    ids, and long texts or words are never cut. Of merges with equal rank the leftmost goes first. Each row is encoded
+    on its own, repeated or not, without a shuffle, so no documents give no rows. Other columns are kept, nulls and
+    all, except those named like the new ones.
     """
     ranks = batches.broadcast_file(docs.sparkSession, ranks_path)
 

@@ -56,6 +56,7 @@ def build_lexicon(
     spark, total = docs.sparkSession, docs.count()
     frequencies = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
     in_band = (F.col("count") > 1) & F.log(total / F.col("count")).between(min_idf, max_idf)
+    # Inside this block the shuffled counts of all terms are dropped as soon as the band is stored.
     with scratch_tables(spark):
         terms = materialize(frequencies.where(in_band).select("term"))
     size = terms.count()
@@ -104,8 +105,9 @@ def with_fingerprints(
     """Add the column ``name``, the fingerprint of the whole of column ``text``.
 
     A text with fewer than ``min_terms`` terms in the lexicon is fingerprinted by all its terms, so that short texts
-    stay apart. Null and empty texts, and those without a letter or digit, share one fingerprint. Equal texts and
-    repeated rows get equal fingerprints. Other columns are kept, except one called ``name``.
+    stay apart; no text has more than 113 signatures, however long. Null and empty texts, and those without a letter or
+    digit, share one fingerprint. Equal texts and repeated rows get equal fingerprints, and no documents give no rows.
+    Other columns are kept, nulls and all, except one called ``name``.
     """
     if lexicon.buckets is not None:
 

@@ -170,9 +170,10 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_weig
     """Link all documents whose sets of ``words``-word shingles have a Jaccard similarity of at least ``percent``.
 
     Returns one row per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, its
-    own included. A text with fewer words is one shingle. A null text or one without words has none and links with
-    nothing, nor does a row without an id. Rows that share an id lie in one component. Other columns are ignored, and
-    no documents give no rows. ``cell_weight``, the shingles per block, has no effect on the result.
+    own included. A pair exactly at the threshold links. A text with fewer words is one shingle, and the longest are
+    compared whole. A null text or one without words has none and links with nothing, nor does a row without an id.
+    Rows that share an id lie in one component. Other columns are ignored, and no documents give no rows.
+    ``cell_weight``, the shingles per block, has no effect on the result.
     """
     if words < 1 or not 1 <= percent <= 100:
         raise ValueError("shingles need at least one word, and percent must be 1 to 100")

@@ -1,12 +1,12 @@
 """Scoring documents by their marginal likelihood under a subword unigram model.
 
 The pieces of an existing SentencePiece vocabulary span a lattice over a text, and a forward recursion in log space
-sums the probabilities of all its segmentations. The vocabulary's scores are the starting weights; rounds of
+sums the probabilities of all its segmentations. The vocabulary's scores are the starting weights; passes of
 expectation maximization over the word counts of all training documents then fit them to the corpus. The pieces
 themselves never change.
 
 No piece spans two words, so a document's likelihood is the product of its words', and each distinct word of the
-corpus goes through the lattice once per round. Frequent words are then looked up in the scanning tasks, and the
+corpus goes through the lattice once per pass. Frequent words are then looked up in the scanning tasks, and the
 others, none of which can be a busy key, are joined.
 """
 
@@ -73,11 +73,11 @@ def _count_words(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_weights(
-    words: DataFrame, pieces: Broadcast, prior: np.ndarray, texts: int, rounds: int
+    words: DataFrame, pieces: Broadcast, prior: np.ndarray, texts: int, iterations: int
 ) -> tuple[np.ndarray, float]:
     """The natural logs of the probabilities of the pieces and of the end of a text, which add up to 1."""
     counts, log_weights = np.zeros(len(prior)), np.log(prior)
-    for _ in range(rounds):
+    for _ in range(iterations):
         counts = _expected_counts(words.where(F.col("trained") > 0), pieces, log_weights)
         log_weights = np.log((counts + _PRIOR_STRENGTH * prior) / (counts.sum() + _PRIOR_STRENGTH))
     end = (texts + 1) / (counts.sum() + _PRIOR_STRENGTH + texts + 1)
@@ -126,19 +126,20 @@ def _sum_frequent(texts: DataFrame, frequent: pa.Table) -> DataFrame:
 
 
 def score_documents(
-    docs: DataFrame, vocabulary_path: str, training: Column, rounds: int = 2, lookup_slots: int = 2**21
+    docs: DataFrame, vocabulary_path: str, training: Column, iterations: int = 2, lookup_slots: int = 2**21
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and score all whole texts.
 
     A text's tokens are its words between ASCII white space, with A to Z in lower case, and then one end. Returns one
     row per row: ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under add-one smoothed word counts, a yardstick) and ``score`` (log10 marginal
-    probability under the subword model). With no ``rounds``, or no training rows, that model has the vocabulary's
-    own weights.
+    probability under the subword model). With no ``iterations``, or no training rows, that model has the
+    vocabulary's own weights.
 
-    A null or empty text is an end alone. Repeated rows count and are scored each time, a null ``training`` is false,
-    other columns are ignored, and no documents give no rows. ``lookup_slots`` bounds the table of frequent words that
-    is sent to every task, and has no effect on the result.
+    A null or empty text is an end alone, and sums of logarithms keep the longest finite. Repeated rows count and are
+    scored each time, a null id is passed on, a null ``training`` is false, other columns are ignored, and no documents
+    give no rows. ``lookup_slots`` bounds the table of frequent words that is sent to every task, and has no effect on
+    the result.
     """
     spark = docs.sparkSession
     texts = docs.select(
@@ -152,7 +153,7 @@ def score_documents(
         ends = texts.where("training").count()
         totals = words.agg(F.sum("trained"), F.count_if(F.col("trained") > 0), F.sum("seen")).first()
         trained, distinct, seen = (total or 0 for total in totals)
-        log_weights, log_end = _fit_weights(words, pieces, prior, ends, rounds)
+        log_weights, log_end = _fit_weights(words, pieces, prior, ends, iterations)
         scores = store(_word_scores(words, pieces, log_weights))
 
         # The slots of all words with at least their share of the corpus cannot add up to more than there are.

@@ -59,7 +59,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit numbers). A null or empty text is one piece with the end id alone. Repeated rows
-    give repeated pieces, a null id is passed on, and other columns are ignored.
+    give repeated pieces, a null id is passed on, other columns are ignored, and no documents give no rows.
 
     ``by_word`` encodes each distinct word once, which is several times faster. It gives the same ids only with a
     tokenizer that splits at white space and drops it.

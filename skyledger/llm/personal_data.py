@@ -250,8 +250,9 @@ def _scan_all(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by ``spans``: ``kind``, ``start``, ``end`` and ``base`` of all that the whole text holds.
 
-    Null and empty texts have no spans. Spans of different kinds may overlap. Each row is scanned on its own, repeated
-    or not, without a shuffle. Other columns are kept, except one named ``spans``.
+    Null and empty texts have no spans, and the longest are scanned to their end. Spans of different kinds may overlap;
+    where two are equal, the base one stays. Each row is scanned on its own, repeated or not, without a shuffle, so no
+    documents give no rows. Other columns are kept, nulls and all, except one named ``spans``.
     """
 
     def find(texts: pa.Array) -> list[pa.Array]:

@@ -156,9 +156,10 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score", keep_text: bool = True) -> DataFrame:
     """Add the column ``name``, from 0 to 1: how likely the whole text would be labelled 1.
 
-    A null or empty text, or one without words, scores 0. A text like none of the examples gets their mean label, and
-    0.5 if there are none. Each row is scored on its own, repeated or not, without a shuffle. Other columns are kept,
-    except one called ``name``.
+    A null or empty text, or one without words, scores 0; length alone does not count. Examples that tie with the last
+    neighbour all vote. A text like none of the examples gets their mean label, and 0.5 if there are none. Each row is
+    scored on its own, repeated or not, without a shuffle, so no documents give no rows. Other columns are kept, nulls
+    and all, except one called ``name``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     without = [] if keep_text else ["text"]

@@ -115,8 +115,10 @@ def find_secrets(
     """Replace ``text`` by ``spans``: ``kind``, ``start``, ``end`` and ``base`` of all secrets in the whole text.
 
     A candidate is reported if it costs at least ``min_novelty`` bytes per character, given the ``identifiers`` and
-    ``context`` characters on either side, and lies within no other span. Null and empty texts have no spans. Each row
-    is scanned on its own, repeated or not, without a shuffle. Other columns are kept, except one named ``spans``.
+    ``context`` characters on either side, and lies within no other span. Spans with one start are in the order of
+    ``KINDS``. Null and empty texts have no spans, and the longest are scanned to their end. Each row is scanned on its
+    own, repeated or not, without a shuffle, so no documents give no rows. Other columns are kept, nulls and all,
+    except one named ``spans``.
     """
 
     def find(texts: pa.Array) -> list[pa.Array]:

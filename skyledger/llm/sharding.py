@@ -159,9 +159,9 @@ def shard_by_capacity(docs: DataFrame, capacity: int, **carry: Column) -> DataFr
     """Put documents into as few shards of ``capacity`` bytes as best fit finds, equal texts into the same one.
 
     Returns one row per row: ``doc_id``, ``size`` (UTF-8 bytes plus 1), the ``carry`` columns, ``shard`` and ``slot``,
-    both without gaps from 0. Null and empty texts form one group. A group above the capacity is alone in its shard.
-    Repeated rows, and rows without an id, each take a slot. Ties are broken by hashes, so the result does not depend
-    on partitioning. Other columns are ignored, and no documents give no rows.
+    both without gaps from 0. Null and empty texts form one group. A very long text or a group above the capacity is
+    alone in its shard. Repeated rows, and rows without an id, each take a slot. Ties are broken by hashes, so the
+    result does not depend on partitioning. Other columns are ignored, and no documents give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

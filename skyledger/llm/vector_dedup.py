@@ -165,7 +165,7 @@ def _links(routed: DataFrame, threshold: float, block_rows: int, store: Callable
 
 
 def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, block_rows: int = 8192) -> DataFrame:
-    """Link all rows whose ``embedding`` has a cosine of at least ``threshold``, in double precision.
+    """Link all rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
     Returns one row per row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     that links lead to, its own included) and ``kept`` (whether that is its own). A vector that is null, empty or zero,

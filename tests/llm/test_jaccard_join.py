@@ -95,3 +95,10 @@ def test_one_document_of_each_component_stays(spark):
 
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_a_pair_exactly_at_the_threshold_links(spark):
+    words = [f"w{n}" for n in range(10)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:9])), (3, " ".join(words[1:9]))]
+    result = link_documents(documents(spark, rows), words=1, percent=90)
+    assert sorted(map(tuple, result.collect())) == [(1, 10, 1), (2, 9, 1), (3, 8, 3)]

@@ -69,7 +69,7 @@ def test_counts_and_base_scores_and_learning(spark, rows, vocabulary):
 
     looked_up = scored(spark, rows, vocabulary)
     assert sorted(row.score for row in looked_up) == pytest.approx(sorted(row.score for row in result))
-    untrained = scored(spark, rows, vocabulary, rounds=0)
+    untrained = scored(spark, rows, vocabulary, iterations=0)
     learned, given = (
         sum(row.score for row in own if not row.training and (row.doc_id or 0) < 150) for own in (result, untrained)
     )
