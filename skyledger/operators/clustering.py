@@ -2,7 +2,7 @@
 
 Starting centres are drawn as in k-means++, with hashes of the ids for random numbers, and coordinates are whole
 numbers, whose sums do not depend on their order. Every pass is one partial aggregation over all rows that serves
-several starts at once; only centres reach the driver.
+several starts at once; only centres are collected.
 """
 
 import json
