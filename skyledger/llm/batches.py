@@ -73,6 +73,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+            # Workers outlive their tasks, and Arrow's allocator would hold on to the most that one ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def with_computed(
