@@ -6,6 +6,7 @@ sample's latent vectors go to every task, where each document is compared with a
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -122,6 +123,21 @@ def _term_rows(texts: pa.Array) -> list[pa.Array]:
     return [batches.binary_array(vectors.ravel(), np.arange(len(texts) + 1) * vectors[0].nbytes)]
 
 
+def _latent_space(terms: list[np.ndarray], dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The projection of a truncated SVD of the rows' TF-IDF vectors, and the rows in it. No full copy is made."""
+
+    def blocks() -> Iterator[np.ndarray]:
+        yield np.zeros((0, _TERMS), np.float32)
+        yield from (np.array(terms[start : start + _BLOCK_ROWS]) for start in range(0, len(terms), _BLOCK_ROWS))
+
+    idf = 1 + np.log((1 + len(terms)) / (1 + sum(np.count_nonzero(block, axis=0) for block in blocks())))
+    gram = sum(weighted.T @ weighted for weighted in (_normalized(block * idf) for block in blocks()))
+    # The eigenvectors of the Gram matrix are the right singular vectors; they come in ascending order.
+    strengths, directions = np.linalg.eigh(gram)
+    projection = idf[:, None] * directions[:, -dimensions:][:, strengths[-dimensions:] > 1e-9]
+    return projection, np.vstack([_normalized(block @ projection) for block in blocks()])
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -141,16 +157,12 @@ def fit_quality_model(
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     vectors = batches.with_computed(texts, batches.whole_text(), _term_rows, "terms binary", ["text"], _SLICE_BYTES)
-    sample = vectors.groupBy("doc_id", "label").agg(F.max("terms").alias("terms")).toArrow().sort_by("doc_id")
-    terms = batches.raw_bytes(sample.column("terms").combine_chunks())[0].view(np.float32).reshape(-1, _TERMS)
-    has_words = terms.any(axis=1)
-    terms, marks = terms[has_words], sample.column("label").to_numpy()[has_words]
-    idf = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _normalized(terms * idf)
-    # The eigenvectors of the Gram matrix are the right singular vectors; they come in ascending order.
-    strengths, directions = np.linalg.eigh(weighted.T @ weighted)
-    projection = idf[:, None] * directions[:, -dimensions:][:, strengths[-dimensions:] > 1e-9]
-    return QualityModel(projection, _normalized(terms @ projection), marks, neighbours, sharpness)
+    sample = vectors.groupBy("doc_id", "label").agg(F.max("terms").alias("terms")).toArrow()
+    rows, marks = sample.column("terms"), sample.column("label").to_numpy()
+    in_order = np.argsort(sample.column("doc_id").to_numpy()).tolist()
+    terms = {at: row for at in in_order if (row := np.frombuffer(rows[at].as_buffer(), np.float32)).any()}
+    projection, examples = _latent_space(list(terms.values()), dimensions)
+    return QualityModel(projection, examples, marks[list(terms)], neighbours, sharpness)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score", keep_text: bool = True) -> DataFrame:
