@@ -17,22 +17,24 @@ from skyledger.locations import TABLE_FORMS, TOPIC_FORMS, open_table, open_topic
 from skyledger.operators import measures as layouts
 from skyledger.operators.windows import Windows
 from skyledger.plans import all_plans
-from skyledger.plans.archive import derived_tables, readings
-from skyledger.plans.ingest import codecs
+from skyledger.plans.archive import derived_tables, readings, repair, retention
+from skyledger.plans.ingest import codecs, salvage
 from skyledger.session import build_session
 from skyledger.sinks.base import Table
 from skyledger.sinks.folder_tables import FolderTable
 from skyledger.sources.topics import Topic
-from skyledger.streaming import bridge, delivery, measures, station_state, window_jobs
+from skyledger.streaming import bridge, corrections, delivery, measures, station_state, window_jobs
 from skyledger.streaming.runtime import Job, RunSettings
 
 JOBS = {
     "bridge": bridge.start_bridge,
     "bridge-from-commits": bridge.start_bridge_from_commits,
+    "bridge-with-progress": bridge.start_bridge_with_progress,
     "validate": bridge.start_validation,
     "forward": bridge.start_forwarding,
     "measures": measures.start_measures,
     "end-to-end": measures.start_end_to_end,
+    "corrected-measures": corrections.start_corrected_measures,
     "snapshots": measures.start_snapshots,
     "archive": delivery.start_archiving,
     "change-feed": window_jobs.start_change_feed,
@@ -48,6 +50,10 @@ JOBS = {
     "merge-archive": readings.merge_into_archive,
     "backfill": derived_tables.backfill_measures,
     "refresh-hours": derived_tables.apply_daily_loads,
+    "salvage": salvage.salvage_messages,
+    "repair": repair.repair_archive,
+    "store-raw": retention.store_raw,
+    "thin-archive": retention.thin_archive,
 }
 LAYOUTS = {
     "measures": layouts.MEASURES,
@@ -173,6 +179,9 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
     if isinstance(started, Job):
         with _stop_signals() as stop:
             started.wait(stop.is_set)
+    elif isinstance(started, list):
+        for line in started:
+            print(line)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

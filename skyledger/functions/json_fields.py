@@ -8,6 +8,8 @@ Two habits of ``from_json`` stand in the way: it ignores whatever follows the fi
 fraction through a double. The functions here take the names of string columns.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ _NUMBER = _DECIMAL + r"(?:[eE][+-]?+\d++)?+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Skips whole strings, so that only a number which really is a member's value lands in group 2.
 _NEXT_NUMBER_MEMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
+# Likewise for a member that is a number, in group 2, or a string, whose content is in group 3.
+_NEXT_SCALAR_MEMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[-\d"]))*+:\s*+)(?:({_NUMBER})|"((?:[^"\\]++|\\.)*+)")'
+_SCALAR_MARK = "="
 
 
 def _may_round_up(text: str) -> Column:
@@ -68,8 +73,8 @@ def unseal(sealed: str, text: str) -> Column:
     return F.expr(f"IF({is_whole} AND {message} IS NOT NULL, array({texts}), NULL)")
 
 
-def shallow(text: str) -> Column:
-    """The message; but if it may nest too deep to be read as text, with its members' objects and arrays emptied.
+def shallow(text: str, levels: int = 1) -> Column:
+    """The message; but if it may nest too deep to be read as text, with all below ``levels`` of nesting emptied.
 
     What is left out is checked first, so that this is null where it was malformed.
     """
@@ -78,7 +83,7 @@ def shallow(text: str) -> Column:
 
     def step(state: Column, part: Column) -> Column:
         depth = state.depth + F.when(part.isin("[", "{"), 1).when(part.isin("]", "}"), -1).otherwise(0)
-        kept = F.when(F.least(depth, state.depth) <= 1, F.concat(state.kept, part)).otherwise(state.kept)
+        kept = F.when(F.least(depth, state.depth) <= levels, F.concat(state.kept, part)).otherwise(state.kept)
         return F.struct(depth.alias("depth"), kept.alias("kept"))
 
     emptied = F.aggregate(parts, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), step).kept
@@ -92,6 +97,31 @@ def top_level_keys(text: str) -> Column:
     return F.coalesce(F.json_object_keys(text), F.map_keys(members))
 
 
+def with_marked_scalars(text: str, levels: int) -> Column:
+    """A readable message whose members' numbers and strings are all strings that start with a mark.
+
+    As text, such numbers keep every digit, and no string can pass for an object. The first ``levels`` stay whole.
+    """
+    return F.regexp_replace(shallow(text, levels), _NEXT_SCALAR_MEMBER, f'$1"{_SCALAR_MARK}$2$3"')
+
+
+def members(text: Column) -> Column:
+    """An object's ``key`` and ``value`` texts in their order, repeated keys too. Null for any other text."""
+    return F.map_entries(F.from_json(F.when(text.rlike(r"^\s*\{"), text), "MAP<STRING, STRING>", _UNLIMITED))
+
+
+def scalar_sql(marked: str) -> str:
+    """SQL for the number or string behind a text of :func:`with_marked_scalars`; empty for other values."""
+    return f"regexp_extract({marked}, '(?s)^{_SCALAR_MARK}(.*)')"
+
+
+def scaled_number(text: str, power: int) -> Column:
+    """The text of a JSON number times ten to the ``power``, exactly. Null for other text."""
+    exponent = F.coalesce(F.nullif(F.regexp_extract(text, "[eE](.*)", 1), F.lit("")), F.lit("0")).try_cast("int")
+    scaled = F.concat(F.regexp_extract(text, "^[^eE]*", 0), F.lit("e"), (exponent.cast("long") + power).cast("string"))
+    return F.when(F.col(text).rlike(rf"^{_NUMBER}\z"), scaled)
+
+
 def number_to_int_sql(text: str) -> str:
     """SQL that truncates the text of a JSON number toward zero, exactly. Null for other text or beyond 32 bits.
 
@@ -112,4 +142,8 @@ def number_to_int_sql(text: str) -> str:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z only."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def ascii_lower_sql(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"

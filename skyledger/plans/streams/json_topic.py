@@ -15,6 +15,7 @@ from skyledger.streaming.bridge import (
     ACCEPTED,
     start_bridge,
     start_bridge_from_commits,
+    start_bridge_with_progress,
     start_forwarding,
     start_validation,
 )
@@ -61,6 +62,14 @@ def job_bridge_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hex_payload(encoded.published(spark, AVRO_MESSAGE), "msg_id", "partition_no", "msg_offset", "key")
 
 
+def job_bridge_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions that the bridge commits for its reader group, with each day of arrivals as one batch."""
+    run = Backlog(spark, data_dir, "json_messages")
+    encoded, log = run.output_topic(), run.table("commits")
+    run.run_by_day(lambda topic, settings: start_bridge_with_progress(spark, topic, encoded, log, settings))
+    return log.read().drop("batch_no")
+
+
 def job_json_to_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures table after the JSON topic has gone through the bridge and the measures job."""
     run = Backlog(spark, data_dir, "json_messages")

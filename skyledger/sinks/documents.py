@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.folders import Folder
-from skyledger.sinks.base import spread_over_writers
+from skyledger.sinks.base import DELETED, spread_over_writers
 from skyledger.sinks.folder_tables import FolderTable
 
 _EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -43,6 +43,8 @@ class MongoCollection:
     def create(self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = ()) -> None:
         if hidden:
             raise ValueError("documents must show the fields that identify them")
+        if DELETED in schema.names:
+            raise ValueError("documents can be replaced, but not removed")
         self._schema, self._keys = schema, keys
 
     def write_options(self) -> dict[str, str]:

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.folders import Folder
-from skyledger.sinks.base import discard, spread_over_writers
+from skyledger.sinks.base import DELETED, discard, spread_over_writers
 
 VERSION = "table_version"
-# In a keyed table that has this column, a row with true in it removes its key.
-DELETED = "is_deleted"
 
 _COMPACTED = "compacted"
+_EXPIRED = "expired"
 _ABSORBED_TOKENS = "_tokens.json"
 # The token of a micro-batch: its query's id and its number.
 _BATCH_TOKEN = re.compile(r"([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})-([0-9]+)")
@@ -324,6 +323,8 @@ class DatedTable(_VersionedFolder):
     def __init__(self, spark: SparkSession, path: str | Folder, date_column: str):
         super().__init__(spark, path)
         self.date_column = date_column
+        # The folder of each date in each version that this object wrote.
+        self._own: set[str] = set()
 
     def create(self, schema: StructType) -> None:
         self._define(schema, date_column=self.date_column)
@@ -333,7 +334,26 @@ class DatedTable(_VersionedFolder):
         self.create(rows.schema)
         if token not in self.tokens():
             # Rebalancing gathers each date into few files and splits a date too large for one task.
-            self._commit(rows.hint("rebalance", self.date_column), token or uuid.uuid4().hex, [self.date_column])
+            gathered = rows.hint("rebalance", self.date_column)
+            version = self._commit(gathered, token or uuid.uuid4().hex, [self.date_column])
+            self._own.update(folder.path for folder in self._date_folders(version).values())
+
+    def expire_before(self, first_kept: str) -> list[str]:
+        """Take all dates before this ISO date out of the table, at once, and delete what this object wrote of them.
+
+        Returns their folders that others wrote. Those are left in place, but are no longer read.
+        """
+        if any(date < first_kept for date in self.dates()):
+            self._commit(self._scan([]), f"{_EXPIRED}.{first_kept}", [self.date_column])
+        folders = (entry for version in self.versions() for entry in self._date_folders(version).items())
+        expired = {folder.path for date, folder in folders if date < first_kept}
+        for path in expired & self._own:
+            Folder(self.spark, path).remove()
+        return sorted(expired - self._own)
+
+    def dates(self) -> list[str]:
+        """The ISO dates that the table holds, in order."""
+        return sorted(self._newest_folders())
 
     def dates_in(self, rows: DataFrame) -> list[str]:
         """The dates that occur in ``rows``. 32-bit seconds span fewer than 50,000 of them."""
@@ -341,13 +361,23 @@ class DatedTable(_VersionedFolder):
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all dates or of the given ISO dates."""
-        newest = {}
-        for version in self.versions():
-            folder = self._version_folder(version)
-            newest.update({name.partition("=")[2]: folder / name for name in folder.children(f"{self.date_column}=")})
+        newest = self._newest_folders()
         wanted = newest.keys() if dates is None else newest.keys() & set(dates)
         return self._scan([newest[date] for date in sorted(wanted)]).select(*self.schema.names)
 
+    def _date_folders(self, version: str) -> dict[str, Folder]:
+        folder = self._version_folder(version)
+        return {name.partition("=")[2]: folder / name for name in folder.children(f"{self.date_column}=")}
+
+    def _newest_folders(self) -> dict[str, Folder]:
+        newest = {}
+        for version in self.versions():
+            kind, _, first_kept = _token_of(version).partition(".")
+            if kind == _EXPIRED:
+                newest = {date: folder for date, folder in newest.items() if date >= first_kept}
+            newest |= self._date_folders(version)
+        return newest
+
 
 def _quoted(columns: Sequence[str]) -> str:
     return ", ".join(f"`{name}`" for name in columns)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampType
 
 from skyledger.folders import persisted
-from skyledger.sinks.base import discard, spread_over_writers
+from skyledger.sinks.base import DELETED, discard, spread_over_writers
 
 DEFAULT_WRITERS = 3
 
@@ -42,14 +42,14 @@ class JdbcTable:
     def create(self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = ()) -> None:
         self._keys = keys
         self._stored = f"{self.name}_keyed" if hidden else self.name
-        self._load(self.spark.createDataFrame([], schema).limit(0), self._stored, mode="ignore")
+        self._load(self.spark.createDataFrame([], schema).limit(0).drop(DELETED), self._stored, mode="ignore")
         with self._transaction() as database:
             if database.has_table(self._ledger):
                 return
             if keys:
                 database.run(f"CREATE UNIQUE INDEX {_bare(self._stored)}_key ON {self._stored} ({database.list(keys)})")
             if hidden:
-                shown = database.list([name for name in schema.names if name not in hidden])
+                shown = database.list([name for name in schema.names if name not in (*hidden, DELETED)])
                 database.run(f"CREATE VIEW {self.name} AS SELECT {shown} FROM {self._stored}")
             database.run(f"CREATE TABLE {self._ledger} (token VARCHAR(200) NOT NULL PRIMARY KEY)")
 
@@ -102,8 +102,9 @@ class JdbcTable:
                 keys = [database.list([key]) for key in self._keys]
                 same_key = " AND ".join(f"s.{key} = {self._stored}.{key}" for key in keys)
                 database.run(f"DELETE FROM {self._stored} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})")
-            listed = database.list(columns)
-            database.run(f"INSERT INTO {self._stored} ({listed}) SELECT {listed} FROM {staging}")
+            listed = database.list([name for name in columns if name != DELETED])
+            staying = f" WHERE NOT {database.list([DELETED])}" if DELETED in columns else ""
+            database.run(f"INSERT INTO {self._stored} ({listed}) SELECT {listed} FROM {staging}{staying}")
             database.run(f"INSERT INTO {self._ledger} VALUES (?)", token)
 
     @contextmanager

@@ -33,6 +33,12 @@ class Topic(Protocol):
     def starting_at(self, positions: Mapping[int, int]) -> "Topic":
         """The same topic, read only in the given partitions and from the given offsets on."""
 
+    def beginning_at(self, position: str) -> "Topic":
+        """The same topic for a reader without a checkpoint, which begins at the 'earliest' or 'latest' message."""
+
+    def commit(self, spark: SparkSession, group: str, positions: Mapping[int, int]) -> None:
+        """Tell the topic's broker, if it has one, at which offsets a reader group goes on."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -51,6 +57,14 @@ class FolderTopic:
     def starting_at(self, positions: Mapping[int, int]) -> "FolderTopic":
         return replace(self, positions=positions)
 
+    def beginning_at(self, position: str) -> "FolderTopic":
+        if position != "earliest":
+            raise ValueError(f"a folder is read from its earliest message, not from {position!r}")
+        return self
+
+    def commit(self, spark: SparkSession, group: str, positions: Mapping[int, int]) -> None:
+        """Nothing to do: a folder has no reader groups."""
+
     def read(self, spark: SparkSession, schema: str, limit: int | None = None) -> DataFrame:
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if limit is None:
@@ -118,6 +132,27 @@ class KafkaTopic:
     def starting_at(self, positions: Mapping[int, int]) -> "KafkaTopic":
         return replace(self, positions=positions)
 
+    def beginning_at(self, position: str) -> "KafkaTopic":
+        return replace(self, options={"startingOffsets": position, **self.options})
+
+    def client_settings(self) -> dict[str, str]:
+        """The ``kafka.*`` options as Kafka's own clients name them."""
+        own = {key.removeprefix("kafka."): value for key, value in self.options.items() if key.startswith("kafka.")}
+        return {"bootstrap.servers": self.servers, **own}
+
+    def commit(self, spark: SparkSession, group: str, positions: Mapping[int, int]) -> None:
+        """Spark's connector never commits, so this goes through Kafka's admin client. The group must be idle."""
+        java, kafka = spark._jvm.java, spark._jvm.org.apache.kafka
+        offsets = java.util.HashMap()
+        for partition, offset in positions.items():
+            position = kafka.clients.consumer.OffsetAndMetadata(offset)
+            offsets.put(kafka.common.TopicPartition(self.name, partition), position)
+        admin = kafka.clients.admin.AdminClient.create(java.util.HashMap(self.client_settings()))
+        try:
+            admin.alterConsumerGroupOffsets(group, offsets).all().get()
+        finally:
+            admin.close()
+
     def read_options(self, limit: int | None = None) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", **self.options}
         if self.positions is None:

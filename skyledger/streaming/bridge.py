@@ -2,12 +2,14 @@
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.folders import Folder, persisted
-from skyledger.operators.messages import parse_json, transcode
+from skyledger.functions.clock import utc_date_of
+from skyledger.operators.messages import encode_avro, parse_json, transcode
 from skyledger.operators.offsets import commits_after, group_positions
 from skyledger.schemas import AVRO_MESSAGE, ENVELOPE_FIELDS, JSON_MESSAGE, READING_FIELDS, TABLES
 from skyledger.sinks.base import Table
@@ -18,6 +20,11 @@ from skyledger.streaming.runtime import Batch, Job, RunSettings, start_batches
 BRIDGE_GROUP = "bridge"
 ACCEPTED = "accepted"
 
+_PROGRESS = (
+    "batch_no BIGINT, batch_date DATE, partition_no BIGINT, group_name STRING, next_offset BIGINT, "
+    "n_published BIGINT, n_unreadable BIGINT"
+)
+
 
 def start_publishing(messages: DataFrame, target: Topic, settings: RunSettings) -> Job:
     """Publish a stream of messages, each under the key it has."""
@@ -61,6 +68,51 @@ def start_bridge_from_commits(
     return start_batches(transcode(backlog), publish_and_commit, settings)
 
 
+def start_bridge_with_progress(
+    spark: SparkSession,
+    source: Topic,
+    target: Topic,
+    log: Table,
+    settings: RunSettings,
+    group: str = BRIDGE_GROUP,
+    begin_at: str = "earliest",
+) -> Job:
+    """Run the bridge, and commit its positions to ``log`` and to the reader group after each published batch.
+
+    A commit has a row for every partition seen so far, with the batch's latest date of arrival and its numbers of
+    published and unreadable messages. Positions never fall, and outside tools can follow them or take over from them.
+    """
+    target.create(spark)
+    schema = StructType.fromDDL(_PROGRESS)
+    log.create(schema)
+    logged = log.read_where(F.col("group_name") == group).groupBy("partition_no").agg(F.max("next_offset"))
+    # Like the connector's own offsets, positions and counts are one entry per partition.
+    positions = dict(logged.collect())
+
+    def publish_and_commit(batch: Batch) -> None:
+        with persisted(batch.rows) as messages:
+            target.publish(messages.drop("is_readable"), batch.token)
+            latest = F.max("msg_offset") + 1, utc_date_of(F.max("arrived_at"))
+            numbers = F.count("*"), F.count_if(~F.col("is_readable"))
+            handled = messages.groupBy("partition_no").agg(*latest, *numbers).collect()
+        if not handled:
+            return
+        counts, batch_date = {}, max(row[2] for row in handled)
+        for partition, reached, _, *numbers in handled:
+            positions[partition], counts[partition] = max(reached, positions.get(partition, reached)), numbers
+        rows = [
+            (batch.number, batch_date, partition, group, offset, *counts.get(partition, (0, 0)))
+            for partition, offset in positions.items()
+        ]
+        commits = pa.table(dict(zip(schema.names, zip(*rows))))
+        log.write(spark.createDataFrame(commits, schema).coalesce(1), batch.token)
+        source.commit(spark, group, positions)
+
+    parsed = parse_json(source.beginning_at(begin_at).read(spark, JSON_MESSAGE, settings.limit))
+    encoded = encode_avro(parsed).select(*ENVELOPE_FIELDS, "value", "is_readable")
+    return start_batches(encoded, publish_and_commit, settings)
+
+
 def verdict() -> Column:
     """Why a parsed message is no usable reading, or 'accepted'."""
     return (

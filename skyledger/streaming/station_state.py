@@ -15,8 +15,8 @@ from skyledger.functions.units import to_celsius
 from skyledger.operators.messages import decode_avro
 from skyledger.operators.series import OUTAGE, accumulate, runs, spans
 from skyledger.schemas import AVRO_MESSAGE
-from skyledger.sinks.base import Table
-from skyledger.sinks.folder_tables import DELETED, FolderTable
+from skyledger.sinks.base import DELETED, Table
+from skyledger.sinks.folder_tables import FolderTable
 from skyledger.sources.topics import Topic
 from skyledger.streaming.measures import read_readings
 from skyledger.streaming.runtime import Batch, Job, RunSettings, start_batches
