@@ -21,7 +21,7 @@ from skyledger.sinks.folder_tables import FolderTable
 from skyledger.sinks.jdbc import JdbcTable
 from skyledger.sources.tables import read_table
 from skyledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
-from skyledger.streaming import bridge, delivery, measures, station_state, window_jobs
+from skyledger.streaming import bridge, corrections, delivery, measures, station_state, window_jobs
 from skyledger.streaming.runtime import RunSettings, start_batches
 from tests.comparison import assert_matches_sql
 from tests.feed import (
@@ -390,3 +390,47 @@ def test_kafka_records_become_messages(spark):
     columns = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
     records = spark.createDataFrame([(b"7", b"{}", 1, 5, instant(NEW_YEAR))], columns)
     assert rows_of(from_kafka_records(records, JSON_MESSAGE)) == [(2**48 + 5, 1, 5, NEW_YEAR, "7", "{}")]
+
+
+def test_progress_is_committed_once_and_never_falls(spark, rig):
+    log, good = rig.table("commits"), json.dumps(reading())
+    parts = [
+        [message(5, good), message(9, "{"), message(3, None, partition_no=1)],
+        [message(7, good, NEW_YEAR + 24 * HOUR)],
+    ]
+    rig.run_in_parts(
+        lambda: bridge.start_bridge_with_progress(spark, rig.topic, rig.output, log, rig.settings, group="mirror"),
+        parts,
+        "json_messages",
+    )
+    assert rows_of(log.read().drop("batch_date")) == [
+        (0, 0, "mirror", 10, 2, 1), (0, 1, "mirror", 4, 1, 1), (1, 0, "mirror", 10, 1, 0), (1, 1, "mirror", 4, 0, 0)
+    ]
+    assert rows_of(rig.output.published(spark, AVRO_MESSAGE), "msg_id") == [(3,), (5,), (7,), (9,)]
+
+
+def test_kafka_takes_a_starting_position_and_commits_with_its_own_settings():
+    topic = KafkaTopic("broker:9092", "json", {"kafka.security.protocol": "SSL", "minPartitions": "8"})
+    assert topic.beginning_at("latest").read_options()["startingOffsets"] == "latest"
+    assert topic.client_settings() == {"bootstrap.servers": "broker:9092", "security.protocol": "SSL"}
+
+
+def test_corrections_lower_maxima_and_remove_windows(spark, rig, derby_url):
+    stored = [reading(temp=300), reading(temp=281, datetime=NEW_YEAR + 5), reading(id=2)]
+    rows = [dict(reading_id=n, arrived_at=instant(NEW_YEAR + 10), **fields) for n, fields in enumerate(stored)]
+    parts = [
+        [
+            message(1, payload(reading(temp=290)), NEW_YEAR + 10),
+            message(2, payload(reading(temp=270)), NEW_YEAR + 20),
+            message(3, payload(reading(temp=333, datetime=NEW_YEAR + 5)), NEW_YEAR + 9),
+        ],
+        [message(4, payload(reading(id=2, temp=-9999)), NEW_YEAR + 30), message(5, b"cut")],
+    ]
+    target, displaced = JdbcTable(spark, derby_url, "corrected"), json_folder(spark, str(rig.folder / "displaced"))
+    tables = target, displaced, rig.table("versions")
+    archive = frame(spark, "readings", rows)
+    rig.run_in_parts(
+        lambda: corrections.start_corrected_measures(spark, archive, rig.topic, *tables, rig.settings), parts
+    )
+    assert rows_of(target.read()) == [(1, NEW_YEAR, 2, 1, 270, 281, 1000.0, 50.0)]
+    assert rows_of(displaced.read(), "id", "temp", "from_stream") == [(1, 290, True), (1, 300, False), (2, 280, False)]
