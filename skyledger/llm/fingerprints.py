@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.folders import materialize, scratch_tables
-from skyledger.llm.batches import whole_text
+from skyledger.llm.batches import unused_name, whole_text
 from skyledger.operators.skew import BROADCAST_ROWS, join_salted, salted_groups
 
 # The hashes fall into 1024 equal ranges. Sixteen subsets each take 32 of them, sixteen take 16, and so on.
@@ -116,14 +116,16 @@ def with_fingerprints(
             return _fingerprint(terms, chosen, min_terms)
 
         # The subquery is named once and then inlined, so tasks share the table and no row carries a copy.
-        fingerprint = _let(F.col("_buckets"), lambda buckets: _let(_terms(text), lambda own: looked_up(buckets, own)))
-        return docs.withColumn("_buckets", lexicon.buckets.scalar()).withColumn(name, fingerprint).drop("_buckets")
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    uses = rows.select("_row", F.explode(_terms(text)).alias("term"))
-    known = salted_groups(uses, ["term"], ["_row"]).join(lexicon.terms, "term")
-    chosen = join_salted(uses, known, ["term"], ["_row"]).groupBy("_row").agg(F.collect_list("term").alias("_chosen"))
-    fingerprint = _fingerprint(_terms(text), F.coalesce("_chosen", F.array().cast("array<long>")), min_terms)
-    return rows.join(chosen, "_row", "left").withColumn(name, fingerprint).drop("_row", "_chosen")
+        table = unused_name(docs, "_buckets")
+        fingerprint = _let(F.col(table), lambda buckets: _let(_terms(text), lambda own: looked_up(buckets, own)))
+        return docs.withColumn(table, lexicon.buckets.scalar()).withColumn(name, fingerprint).drop(table)
+    row, found = unused_name(docs, "_row"), unused_name(docs, "_chosen")
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    uses = rows.select(row, F.explode(_terms(text)).alias("term"))
+    known = salted_groups(uses, ["term"], [row]).join(lexicon.terms, "term")
+    chosen = join_salted(uses, known, ["term"], [row]).groupBy(row).agg(F.collect_list("term").alias(found))
+    fingerprint = _fingerprint(_terms(text), F.coalesce(found, F.array().cast("array<long>")), min_terms)
+    return rows.join(chosen, row, "left").withColumn(name, fingerprint).drop(row, found)
 
 
 def likeness(one: Column, other: Column) -> Column:

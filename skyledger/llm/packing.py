@@ -135,7 +135,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Lengths must be 1 to ``capacity``. Equal lengths are ordered by a hash of ``doc_id`` and ``piece``; repeated rows
     each get a place. Other columns are kept, or replaced if they have one of the two names. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = pieces.drop("sequence_id", "offset")
+    # By position, the other columns can have any name.
+    names = pieces.columns
+    own = (name if name.lower() in ("doc_id", "piece", "length") else f"c{at}" for at, name in enumerate(names))
+    pieces = materialize(pieces.toDF(*own))
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:
@@ -150,9 +154,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     dealt = deal(pieces, "length", ["doc_id", "piece"], runs, ["_copies", "_sequence", "_offset"])
     return dealt.select(
         *pieces.columns,
-        F.expr("_sequence + _turn div _copies").alias("sequence_id"),
-        F.expr("_offset + _turn % _copies * length").alias("offset"),
-    )
+        F.expr("_sequence + _turn div _copies"),
+        F.expr("_offset + _turn % _copies * length"),
+    ).toDF(*names, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
