@@ -1,13 +1,13 @@
 """The lattice of all ways to spell a batch of words with subword pieces, and the sums over its paths."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.batches import raw_bytes
+from skyledger.llm.batches import owners_of, raw_bytes
 
 
 class PieceTrie:
@@ -20,6 +20,7 @@ class PieceTrie:
         self._steps = np.array([-1, *(node_of[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:])])
         self._piece = np.full(len(prefixes), -1)
         self._piece[[node_of[piece] for piece in pieces]] = np.arange(len(pieces))
+        self.longest = len(prefixes[-1])
 
     def matches(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and number of every piece wherever it occurs in ``data``."""
@@ -57,28 +58,65 @@ def _forward(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray, is_cut:
     return alpha
 
 
+class _Section:
+    """The lattice from the start of ``data`` to its last cut within ``size`` bytes; empty if there is none."""
+
+    def __init__(self, data: np.ndarray, size: int, trie: PieceTrie):
+        starts, ends, pieces = trie.matches(data[: size + trie.longest])
+        reach = np.zeros(min(len(data), size + trie.longest) + 1, np.int64)
+        np.maximum.at(reach, starts + 1, ends)
+        is_cut = np.maximum.accumulate(reach) == np.arange(len(reach))
+        self.size = int(np.flatnonzero(is_cut[: size + 1])[-1])
+        within = ends <= self.size
+        self._starts, self._ends, self._pieces = starts[within], ends[within], pieces[within]
+        self._is_cut = is_cut[: self.size + 1]
+
+    def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
+        """Per byte, the log of the summed probability of the stretch between two cuts that it ends, or else 0."""
+        alpha = _forward(self._starts, self._ends, log_weights[self._pieces], self._is_cut)
+        return np.where(self._is_cut, alpha, 0)[1:]
+
+    def expected_counts(self, log_weights: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Per piece, how often it is expected to be used if each byte occurs so many ``times``."""
+        starts, ends, weights, is_cut = self._starts, self._ends, log_weights[self._pieces], self._is_cut
+        alpha = _forward(starts, ends, weights, is_cut)
+        beta = _forward(self.size - ends, self.size - starts, weights, is_cut[::-1])[::-1]
+        next_cut = np.flatnonzero(is_cut)[np.cumsum(is_cut) - is_cut]
+        through = np.where(is_cut, 0, alpha)[starts] + weights + np.where(is_cut, 0, beta)[ends]
+        shares = np.exp(through - alpha[next_cut][ends])
+        return np.bincount(self._pieces, shares * times[starts], len(log_weights))
+
+
 class Lattice:
-    """All segmentations of at least one word, each with a blank before it, under natural-log piece weights."""
+    """All segmentations of words, each with a blank before it, under natural-log piece weights.
+
+    Every path goes through each cut, a position that no piece spans. So the lattice is built from cut to cut, about
+    ``window`` bytes at a time, and memory follows the longest stretch without a cut rather than the longest word.
+    """
 
-    def __init__(self, words: pa.Array, trie: PieceTrie, log_weights: np.ndarray):
-        data, self._offsets = raw_bytes(pc.binary_join_element_wise("", words, " "))
-        self._starts, self._ends, self._pieces = trie.matches(data)
-        self._weights, self._vocabulary_size = log_weights[self._pieces], len(log_weights)
-        reach = np.zeros(len(data) + 1, np.int64)
-        np.maximum.at(reach, self._starts + 1, self._ends)
-        self._is_cut = np.maximum.accumulate(reach) == np.arange(len(reach))
-        self._alpha = _forward(self._starts, self._ends, self._weights, self._is_cut)
+    def __init__(self, words: pa.Array, trie: PieceTrie, log_weights: np.ndarray, window: int = 2**19):
+        self._data, self._offsets = raw_bytes(pc.binary_join_element_wise("", words, " "))
+        self._trie, self._log_weights, self._window = trie, log_weights, window
+
+    def _sections(self) -> Iterator[tuple[_Section, np.ndarray]]:
+        """Each section, with the number of the word that each of its bytes belongs to."""
+        start, size = 0, self._window
+        while start < len(self._data):
+            section = _Section(self._data[start:], size, self._trie)
+            if section.size:
+                yield section, owners_of(np.clip(self._offsets, start, start + section.size))
+            start, size = start + section.size, self._window if section.size else 2 * size
 
     def log_likelihoods(self) -> np.ndarray:
         """Per word, the log of the summed probability of all its segmentations."""
-        return np.add.reduceat(np.where(self._is_cut, self._alpha, 0)[1:], self._offsets[:-1])
+        total = np.zeros(len(self._offsets) - 1)
+        for section, words in self._sections():
+            total += np.bincount(words, section.log_likelihoods(self._log_weights), len(total))
+        return total
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """Per piece, how often it is expected to be used if each word occurs so many times."""
-        size, is_cut = len(self._is_cut) - 1, self._is_cut
-        beta = _forward(size - self._ends, size - self._starts, self._weights, is_cut[::-1])[::-1]
-        next_cut = np.flatnonzero(is_cut)[np.cumsum(is_cut) - is_cut]
-        through = np.where(is_cut, 0, self._alpha)[self._starts] + self._weights + np.where(is_cut, 0, beta)[self._ends]
-        shares = np.exp(through - self._alpha[next_cut][self._ends])
-        times = np.repeat(word_counts, np.diff(self._offsets))[self._starts]
-        return np.bincount(self._pieces, shares * times, self._vocabulary_size)
+        total = np.zeros(len(self._log_weights))
+        for section, words in self._sections():
+            total += section.expected_counts(self._log_weights, word_counts[words])
+        return total

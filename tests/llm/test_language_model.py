@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -25,19 +26,30 @@ def segmentations(data: bytes) -> list[list[int]]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aabé", min_size=1, max_size=7), min_size=1, max_size=4))
-def test_lattice_equals_the_sum_over_all_segmentations(words):
+@given(st.lists(st.text("aabé", min_size=1, max_size=7), min_size=1, max_size=4), st.sampled_from([1, 3, 8, 1000]))
+def test_lattice_equals_the_sum_over_all_segmentations(words, window):
     likelihoods, expected = [], np.zeros(len(PIECES))
     for times, word in enumerate(words, 1):
         paths = [(path, WEIGHTS[path].prod()) for path in segmentations(f" {word}".encode())]
         likelihoods.append(sum(weight for _, weight in paths))
         for path, weight in paths:
             np.add.at(expected, path, times * weight / likelihoods[-1])
-    lattice = Lattice(pa.array(words), PieceTrie(PIECES), np.log(WEIGHTS))
+    lattice = Lattice(pa.array(words), PieceTrie(PIECES), np.log(WEIGHTS), window)
     assert lattice.log_likelihoods() == pytest.approx(np.log(likelihoods))
     assert lattice.expected_counts(np.arange(1, len(words) + 1)) == pytest.approx(expected)
 
 
+def test_a_very_long_word_needs_the_memory_of_one_window():
+    word, trie = "abaé" * 100_000, PieceTrie(PIECES)
+    whole = Lattice(pa.array([word]), trie, np.log(WEIGHTS), window=10**6).log_likelihoods()
+    tracemalloc.start()
+    in_windows = Lattice(pa.array([word]), trie, np.log(WEIGHTS), window=4096).log_likelihoods()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert in_windows == pytest.approx(whole)
+    assert peak < 2 * 2**20
+
+
 @pytest.fixture(scope="module")
 def vocabulary(tokenizer_dir) -> str:
     return f"{tokenizer_dir}/piece_bpe_32k.model"
