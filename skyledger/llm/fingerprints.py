@@ -5,6 +5,10 @@ and the rarest terms are mostly typos and noise. A text's distinct terms in the
 changed term spoils that hash, the terms in each of 112 random subsets of the lexicon are hashed as well. The subsets
 come in six sizes, so that short and long texts alike have some that an edit leaves untouched.
 
+The lexicon can miss nearly all of a text: its words may be its own, or be frequent because it has many near copies.
+So in a subset where a text has no term of the lexicon, its other terms stand in. Each subset decides this for itself,
+which means that an edit spoils only the subsets that its terms fall into, whatever the lexicon holds.
+
 A fingerprint is an array of these signatures, the whole lexicon's first. Each has its subset's number in its top
 byte, and subsets without a term of the text are left out.
 """
@@ -49,16 +53,20 @@ def _terms(text_column: str) -> Column:
 def build_lexicon(
     docs: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(10_000), max_shipped: int = BROADCAST_ROWS
 ) -> Lexicon:
-    """The terms whose ``ln(rows / rows with the term)`` over all of ``docs`` lies in the band, and that recur at all.
+    """The terms whose ``ln(texts / texts with the term)`` over all of ``docs`` lies in the band, and that recur at all.
 
-    A lexicon of up to ``max_shipped`` terms goes to every task; a larger one is joined, with the same results.
+    Equal texts count once, so copies do not change the lexicon. A lexicon of up to ``max_shipped`` terms goes to every
+    task; a larger one is joined, with the same results.
     """
-    spark, total = docs.sparkSession, docs.count()
-    frequencies = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
-    in_band = (F.col("count") > 1) & F.log(total / F.col("count")).between(min_idf, max_idf)
-    # Inside this block the shuffled counts of all terms are dropped as soon as the band is stored.
-    with scratch_tables(spark):
-        terms = materialize(frequencies.where(in_band).select("term"))
+    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text")).distinct()
+    # Every text also has the null term, so the same pass counts the texts.
+    uses = texts.select(F.explode(F.array_append(_terms("text"), F.lit(None).cast("long"))).alias("term"))
+    # Inside this block the shuffled texts and counts of all terms are dropped as soon as the recurring ones are stored.
+    with scratch_tables(spark) as store:
+        recurring = store(uses.groupBy("term").count().where(F.col("count") > 1))
+        total = recurring.where(F.isnull("term")).agg(F.max("count")).first()[0] or 0
+        in_band = F.isnotnull("term") & F.log(total / F.col("count")).between(min_idf, max_idf)
+        terms = materialize(recurring.where(in_band).select("term"))
     size = terms.count()
     if size > max_shipped:
         return Lexicon(terms, None)
@@ -75,10 +83,12 @@ def _signature(subset: Column, terms: Column) -> Column:
     return F.shiftleft(subset.cast("long"), _HASH_BITS).bitwiseOR(digest)
 
 
-def _signatures(terms: Column) -> Column:
-    """The fingerprint of sorted terms. A subset is a range of the terms' hashes, so its terms lie side by side."""
-    table = F.expr(f"array{_SUBSET_OF_RANGE}")
-    numbers = F.transform(terms, lambda term: table[F.shiftright(term, 64 - _RANGE_BITS) + 2 ** (_RANGE_BITS - 1)])
+def _subset(term: Column) -> Column:
+    return F.expr(f"array{_SUBSET_OF_RANGE}")[F.shiftright(term, 64 - _RANGE_BITS) + 2 ** (_RANGE_BITS - 1)]
+
+
+def _subset_signatures(terms: Column) -> Column:
+    """The signatures of sorted terms. A subset is a range of the terms' hashes, so its terms lie side by side."""
 
     def of_runs(subsets: Column, edges: Column) -> Column:
         return F.transform(
@@ -91,12 +101,19 @@ def _signatures(terms: Column) -> Column:
         edges = F.filter(positions, lambda at: ~F.get(subsets, at).eqNullSafe(F.get(subsets, at - 1)))
         return _let(edges, lambda found: of_runs(subsets, found))
 
-    return F.concat(F.array(_signature(F.lit(0), terms)), _let(numbers, of_subsets))
+    return _let(F.transform(terms, _subset), of_subsets)
 
 
 def _fingerprint(terms: Column, chosen: Column, min_terms: int) -> Column:
-    enough = _let(chosen, lambda found: F.when(F.size(found) >= min_terms, found).otherwise(terms))
-    return _let(F.sort_array(enough), _signatures)
+    def of_sorted(found: Column) -> Column:
+        whole = _signature(F.lit(0), F.when(F.size(found) >= min_terms, found).otherwise(F.sort_array(terms)))
+        stand_ins = _let(
+            F.array_distinct(F.transform(found, _subset)),
+            lambda covered: F.filter(terms, lambda term: ~F.array_contains(covered, _subset(term))),
+        )
+        return F.concat(F.array(whole), _let(F.sort_array(F.concat(found, stand_ins)), _subset_signatures))
+
+    return _let(F.sort_array(chosen), of_sorted)
 
 
 def with_fingerprints(
@@ -104,10 +121,10 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add the column ``name``, the fingerprint of the whole of column ``text``.
 
-    A text with fewer than ``min_terms`` terms in the lexicon is fingerprinted by all its terms, so that short texts
-    stay apart; no text has more than 113 signatures, however long. Null and empty texts, and those without a letter or
-    digit, share one fingerprint. Equal texts and repeated rows get equal fingerprints, and no documents give no rows.
-    Other columns are kept, nulls and all, except one called ``name``.
+    If a text has fewer than ``min_terms`` terms in the lexicon, its first signature is that of all its terms, so that
+    short texts stay apart; no text has more than 113 signatures, however long. Null and empty texts, and those without
+    a letter or digit, share one fingerprint. Equal texts and repeated rows get equal fingerprints, and no documents
+    give no rows. Other columns are kept, nulls and all, except one called ``name``.
     """
     if lexicon.buckets is not None:
 

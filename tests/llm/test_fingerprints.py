@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -20,9 +21,10 @@ def corpus() -> list[tuple]:
 def test_signatures_are_equal_exactly_where_the_terms_in_the_band_are(spark):
     rows = corpus()
     terms = [frozenset(regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())) for _, text in rows]
-    frequency = Counter(term for own in terms for term in own)
+    texts = {text or "": own for (_, text), own in zip(rows, terms, strict=True)}
+    frequency = Counter(term for own in texts.values() for term in own)
     band = {
-        term for term, n in frequency.items() if n > 1 and math.log(10) <= math.log(len(rows) / n) <= math.log(10_000)
+        term for term, n in frequency.items() if n > 1 and math.log(10) <= math.log(len(texts) / n) <= math.log(10_000)
     }
     docs = documents(spark, rows, ["fingerprint"])
     lexicon = build_lexicon(docs)
@@ -51,6 +53,42 @@ def test_likeness_tells_edits_from_other_texts(spark):
         assert same == 1 and near > 0.8 and other < 0.15
 
 
+def test_a_stray_word_spoils_at_most_one_subset(spark):
+    rows = corpus()
+    noisy = [(1000 + at, f"{text} stray{at}") for at, text in rows[:120]]
+    prints = with_fingerprints(documents(spark, [*rows[:120], *noisy]), build_lexicon(documents(spark, rows)))
+    found = {row.doc_id: row.fingerprint for row in prints.collect()}
+    for at in range(120):
+        own, other = found[at], found[1000 + at]
+        assert own[0] == other[0] and len(set(own) - set(other)) <= 1 and len(set(other) - set(own)) <= 1
+
+
+def test_copies_do_not_change_the_lexicon(spark):
+    rows = corpus()
+    copied = [*rows, *((1000 + at, rows[0][1]) for at in range(len(rows) // 2))]
+    plain, with_copies = (set(build_lexicon(documents(spark, own)).terms.collect()) for own in (rows, copied))
+    assert plain == with_copies
+
+
+@pytest.mark.parametrize("max_shipped", [100_000, 0])
+@pytest.mark.parametrize("group", ["copies", "near copies", "copies in words of their own"])
+def test_near_copies_of_a_third_of_the_rows_stay_alike(spark, group, max_shipped):
+    # All texts and their typos are made up for the test.
+    rng = random.Random(3)
+    others = [prose(rng, 300) for _ in range(200)]
+    text = " ".join(f"own{at}" for at in range(300)) if "own" in group else prose(rng, 300)
+    members = [edited(rng, text, 1) if group == "near copies" else text for _ in range(100)]
+    docs = documents(spark, enumerate([*members, *others]))
+    longer = [f"{text} {' '.join(other.split()[:30])}" for other in others[:10]]
+    compared = documents(spark, enumerate([members[0], *longer, *others[:10]]))
+
+    prints = with_fingerprints(compared, build_lexicon(docs, max_shipped=max_shipped))
+    own, *rest = (row.fingerprint for row in sorted(prints.collect()))
+    pairs = spark.createDataFrame([(own, other) for other in rest], "own array<long>, other array<long>")
+    found = [value for (value,) in pairs.select(likeness(F.col("own"), F.col("other"))).collect()]
+    assert min(found[:10]) > 0.6 and max(found[10:]) < 0.15
+
+
 def test_no_python_runs_on_the_executors_and_no_documents_are_fine(spark):
     docs = spark.range(0).selectExpr("id AS doc_id", "string(id) AS text")
     result = with_fingerprints(docs, build_lexicon(docs))
