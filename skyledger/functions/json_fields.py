@@ -4,10 +4,11 @@ A message is readable if it is exactly one RFC 8259 object. Fields are its top-l
 case-sensitively, and the last of a repeated key wins. Numbers, and strings that spell a JSON number,
 are truncated toward zero; any other value, or one beyond 32 bits, is bad.
 
-Two habits of ``from_json`` stand in the way: it ignores whatever follows the first value, and it takes every
-fraction through a double. The functions here take the names of string columns.
+Three habits of ``from_json`` stand in the way: it ignores whatever follows the first value, it takes every
+fraction through a double, and it refuses very long keys. The functions here take the names of string columns.
 """
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -19,6 +20,10 @@ from skyledger.schemas import READING_FIELDS
 _UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 # Turning a nested value back into text has such a limit too, and no option for it.
 _SAFE_DEPTH = 900
+# Nor is there an option for the length of a key, which no message of up to this many bytes can exceed.
+_SAFE_BYTES = 50_000
+# No key that is looked for has more characters than this.
+_SHORT_KEY = 64
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,6 +39,13 @@ _NEXT_NUMBER_MEMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_NUMBER}))*+:\s*+)({_N
 # Likewise for a member that is a number, in group 2, or a string, whose content is in group 3.
 _NEXT_SCALAR_MEMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[-\d"]))*+:\s*+)(?:({_NUMBER})|"((?:[^"\\]++|\\.)*+)")'
 _SCALAR_MARK = "="
+# Only a well-formed key matches. One with a bad escape or a raw control character is left for the parser to refuse.
+_LONG_KEY = (
+    rf'"(?=(?:[^"\\]|\\u....|\\.){{{_SHORT_KEY + 1}}}+)'
+    r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"(?=\s*+:)'
+)
+_NEXT_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG_KEY}){_STRING})*+){_LONG_KEY}'
+_DIGITS = {"INT": 10, "BIGINT": 19}
 
 
 def _may_round_up(text: str) -> Column:
@@ -53,32 +65,41 @@ def parse_plain(text: str) -> Column:
     return F.when(is_plain, F.from_json(text, f"{schema}, fault STRING", _STRICT))
 
 
-def parse_sealed(text: str) -> Column:
-    """Parse any message, with its fields as text, inside an envelope that :func:`unseal` opens.
+def parse_sealed(text: str, fields: Sequence[str] = READING_FIELDS) -> Column:
+    """Parse any message, with its ``fields`` as text, inside an envelope that :func:`unseal` opens.
 
     The message is put into an array in front of its own hash, which the parser reaches only if the message
     ends where it should. Numbers that might round up are quoted first, and so come through digit for digit.
     """
     exact = F.when(_may_round_up(text), F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"')).otherwise(F.col(text))
     envelope = F.concat(F.lit('{"items":['), exact, F.expr(f"""concat(',{{"seal":"', xxhash64({text}), '"}}]}}')"""))
-    members = ", ".join(f"{name}: STRING" for name in (*READING_FIELDS, "seal"))
+    members = ", ".join(f"{name}: STRING" for name in (*fields, "seal"))
     return F.from_json(envelope, f"items ARRAY<STRUCT<{members}>>, fault STRING", _STRICT)
 
 
-def unseal(sealed: str, text: str) -> Column:
-    """The texts of the nine fields in a result of :func:`parse_sealed`; null if the message is unreadable."""
+def unseal(sealed: str, text: str, fields: Sequence[str] = READING_FIELDS) -> Column:
+    """The texts of the ``fields`` in a result of :func:`parse_sealed`; null if the message is unreadable."""
     message, seal = f"get({sealed}.items, 0)", f"get({sealed}.items, 1).seal"
     is_whole = f"{sealed}.fault IS NULL AND size({sealed}.items) = 2 AND {seal} = string(xxhash64({text}))"
-    texts = ", ".join(f"{message}.{name}" for name in READING_FIELDS)
+    texts = ", ".join(f"{message}.{name}" for name in fields)
     return F.expr(f"IF({is_whole} AND {message} IS NOT NULL, array({texts}), NULL)")
 
 
-def shallow(text: str, levels: int = 1) -> Column:
-    """The message; but if it may nest too deep to be read as text, with all below ``levels`` of nesting emptied.
+def with_short_keys(text: str) -> Column:
+    """The message; but if a key may be too long for the parser, with all long keys emptied, at any depth.
 
-    What is left out is checked first, so that this is null where it was malformed.
+    That changes no field, and makes no message well-formed or malformed.
     """
+    is_long = F.octet_length(text) > _SAFE_BYTES
+    return F.when(is_long, F.regexp_replace(text, _NEXT_LONG_KEY, '$1""')).otherwise(F.col(text))
+
+
+def _may_nest_too_deep(text: str) -> Column:
     openers = F.length(text) - F.length(F.translate(text, "[{", ""))
+    return (F.octet_length(text) > _SAFE_DEPTH) & (openers > _SAFE_DEPTH)
+
+
+def _emptied_below(text: str, levels: int) -> Column:
     parts = F.regexp_extract_all(text, F.lit(rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++|"'), 0)
 
     def step(state: Column, part: Column) -> Column:
@@ -86,19 +107,35 @@ def shallow(text: str, levels: int = 1) -> Column:
         kept = F.when(F.least(depth, state.depth) <= levels, F.concat(state.kept, part)).otherwise(state.kept)
         return F.struct(depth.alias("depth"), kept.alias("kept"))
 
-    emptied = F.aggregate(parts, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), step).kept
-    checked = F.when(F.from_json(text, "fault STRING", _STRICT).fault.isNull(), emptied)
-    return F.when((F.octet_length(text) > _SAFE_DEPTH) & (openers > _SAFE_DEPTH), checked).otherwise(F.col(text))
+    return F.aggregate(parts, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), step).kept
+
+
+def shallow(text: str, levels: int = 1) -> Column:
+    """The message; but if it may nest too deep to be read as text, with all below ``levels`` of nesting emptied.
+
+    What is left out is checked first, so that this is null where it was malformed. Apply :func:`with_short_keys` before.
+    """
+    checked = F.when(F.from_json(text, "fault STRING", _STRICT).fault.isNull(), _emptied_below(text, levels))
+    return F.when(_may_nest_too_deep(text), checked).otherwise(F.col(text))
 
 
 def top_level_keys(text: str) -> Column:
-    """The keys of a readable message. ``json_object_keys`` is quicker, but has limits that cannot be lifted."""
-    members = F.from_json(shallow(text), "MAP<STRING, STRING>", _UNLIMITED)
-    return F.coalesce(F.json_object_keys(text), F.map_keys(members))
+    """The keys of a readable message, whole and however long.
+
+    ``json_object_keys`` has limits that cannot be lifted. Where it gives up, the object is rewritten as an array of
+    keys and values in turn, because the parser takes values of any length.
+    """
+    top = F.when(_may_nest_too_deep(text), _emptied_below(text, 1)).otherwise(F.col(text))
+    parts = F.regexp_extract_all(top, F.lit(rf'\G(?:[^"]++|{_STRING})'), 0)
+    rewritten = F.transform(
+        parts, lambda part: F.when(part.startswith('"'), part).otherwise(F.translate(part, "{:}", "[,]"))
+    )
+    in_turn = F.from_json(F.array_join(rewritten, ""), "ARRAY<STRING>", _UNLIMITED)
+    return F.coalesce(F.json_object_keys(text), F.filter(in_turn, lambda _, position: position % 2 == 0))
 
 
 def with_marked_scalars(text: str, levels: int) -> Column:
-    """A readable message whose members' numbers and strings are all strings that start with a mark.
+    """A message with short keys, whose members' numbers and strings are all made strings that start with a mark.
 
     As text, such numbers keep every digit, and no string can pass for an object. The first ``levels`` stay whole.
     """
@@ -122,10 +159,16 @@ def scaled_number(text: str, power: int) -> Column:
     return F.when(F.col(text).rlike(rf"^{_NUMBER}\z"), scaled)
 
 
-def number_to_int_sql(text: str) -> str:
-    """SQL that truncates the text of a JSON number toward zero, exactly. Null for other text or beyond 32 bits.
+def number_to_double_sql(text: str) -> str:
+    """SQL for the double nearest to the text of a JSON number. Zero has no sign; other text and overflow give null."""
+    nearest = f"try_cast({text} AS DOUBLE)"
+    return rf"IF({text} RLIKE r'^{_NUMBER}\z' AND abs({nearest}) < DOUBLE('Infinity'), {nearest} + 0D, NULL)"
+
+
+def number_to_int_sql(text: str, kind: str = "INT") -> str:
+    """SQL that truncates the text of a JSON number toward zero, exactly. Null for other text or beyond ``kind``.
 
-    An exponent moves the decimal point within the digits, of which a 32-bit number has ten at most.
+    ``kind`` is INT or BIGINT. An exponent moves the decimal point within the digits.
     """
     digits = f"regexp_replace({text}, '[-.]|[eE].*', '')"
     significant = f"trim(LEADING '0' FROM {digits})"
@@ -133,10 +176,10 @@ def number_to_int_sql(text: str) -> str:
     point = f"length(regexp_extract({text}, '[0-9]+', 0)) - length({digits}) + length({significant}) + {exponent}"
     sign = f"IF(startswith({text}, '-'), '-', '')"
     return rf"""CASE
-        WHEN {text} RLIKE r'^{_DECIMAL}\z' THEN try_cast(substring_index({text}, '.', 1) AS INT)
+        WHEN {text} RLIKE r'^{_DECIMAL}\z' THEN try_cast(substring_index({text}, '.', 1) AS {kind})
         WHEN {text} IS NULL OR {text} NOT RLIKE r'^{_NUMBER}\z' THEN NULL
         WHEN {significant} = '' OR {point} <= 0 THEN 0
-        WHEN {point} <= 10 THEN try_cast({sign} || rpad({significant}, INT({point}), '0') AS INT)
+        WHEN {point} <= {_DIGITS[kind]} THEN try_cast({sign} || rpad({significant}, INT({point}), '0') AS {kind})
     END"""
 
 

@@ -23,7 +23,8 @@ def parse_json(messages: DataFrame) -> DataFrame:
     """
     rows = messages.withColumn("_doubles", json_fields.parse_plain("value"))
     is_plain = "_doubles IS NOT NULL AND _doubles.fault IS NULL"
-    rows = rows.withColumn("_other", F.when(~F.expr(is_plain), json_fields.shallow("value")))
+    rows = rows.withColumn("_other", F.when(~F.expr(is_plain), json_fields.with_short_keys("value")))
+    rows = rows.withColumn("_other", json_fields.shallow("_other"))
     rows = rows.withColumn("_sealed", F.when(F.col("_other").isNotNull(), json_fields.parse_sealed("_other")))
     rows = evaluate_once(rows, "_texts", json_fields.unseal("_sealed", "_other"))
     rows = rows.withColumn("_numbers", F.expr(f"transform(_texts, text -> {json_fields.number_to_int_sql('text')})"))

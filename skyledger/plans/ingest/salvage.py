@@ -37,6 +37,7 @@ def salvaged(messages: DataFrame) -> DataFrame:
     """
     is_incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in READING_FIELDS))
     rows = parse_json(messages).where(F.col("is_readable") & is_incomplete)
+    rows = rows.withColumn("value", json_fields.with_short_keys("value"))
     rows = evaluate_once(rows, "_members", json_fields.members(json_fields.with_marked_scalars("value", levels=2)))
     wrapper = F.expr(_last_member("_members", f"m.key = '{_WRAPPER}'"))
     rows = evaluate_once(rows, "_wrapped", json_fields.members(wrapper))
