@@ -21,15 +21,16 @@ from skyledger.plans.archive import derived_tables, readings, repair, retention
 from skyledger.plans.ingest import codecs, salvage
 from skyledger.session import build_session
 from skyledger.sinks.base import Table
-from skyledger.sinks.folder_tables import FolderTable
+from skyledger.sinks.folder_tables import FolderTable, Partitioning
 from skyledger.sources.topics import Topic
-from skyledger.streaming import bridge, corrections, delivery, measures, station_state, window_jobs
+from skyledger.streaming import bridge, corrections, cutover, delivery, measures, station_state, window_jobs
 from skyledger.streaming.runtime import Job, RunSettings
 
 JOBS = {
     "bridge": bridge.start_bridge,
     "bridge-from-commits": bridge.start_bridge_from_commits,
     "bridge-with-progress": bridge.start_bridge_with_progress,
+    "cutover": cutover.start_cutover,
     "validate": bridge.start_validation,
     "forward": bridge.start_forwarding,
     "measures": measures.start_measures,
@@ -94,11 +95,20 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
                 help=f"option of the Kafka connector for the {side}, such as kafka.group.id; can be repeated",
             )
         command.add_argument("--writers", type=int, help="parallel writers (one per task for a plain folder, else 3)")
+        command.add_argument(
+            "--partition-seconds",
+            type=int,
+            default=Partitioning.seconds,
+            help="length of the periods that an upsert into a folder rewrites (%(default)s)",
+        )
+        command.add_argument("--buckets", type=int, help="parts of such a period by station (1; without periods 16)")
     elif kind is Windows:
         command.add_argument("--window", type=int, default=default.size, help="window size in seconds (%(default)s)")
         command.add_argument("--slide", type=int, default=default.slide, help="slide in seconds (%(default)s)")
     elif kind is layouts.Layout:
         command.add_argument("--layout", choices=LAYOUTS, default="measures", help="columns to write (%(default)s)")
+    elif kind is bool:
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", action="store_true")
     elif kind is not SparkSession:
         is_required = default is parameter.empty
         command.add_argument(
@@ -124,10 +134,11 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if kind is Topic:
         connector = vars(options).get("source_option" if parameter.name == "source" else "target_option")
         return open_topic(given, vars(options).get("rows_per_file"), dict(connector or []))
-    if kind is Table:
-        return open_table(spark, given, options.writers, options.jdbc_driver)
-    if kind is FolderTable:
-        return FolderTable(spark, given, writers=options.writers)
+    if kind in (Table, FolderTable):
+        partitioning = Partitioning(options.partition_seconds, options.buckets)
+        if kind is Table:
+            return open_table(spark, given, options.writers, options.jdbc_driver, partitioning)
+        return FolderTable(spark, given, writers=options.writers, partitioning=partitioning)
     if kind is DataFrame:
         return spark.read.parquet(given)
     return given

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -30,6 +31,14 @@ class Folder:
     def __truediv__(self, child: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{child}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     @property
     def _handle(self):
         return _path_class(self.spark.sparkContext)(self.path)
@@ -53,20 +62,23 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._handle)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._handle).getLength()
-
     def children(self, prefix: str = "") -> list[str]:
         """Sorted names of the entries that start with ``prefix``; none if the folder is missing."""
         if not self.exists():
             return []
+        names = (path.rpartition("/")[2] for path in self._paths_of(self._fs.listStatus(self._handle)))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def find(self, *patterns: str) -> list[list[str]]:
+        """The names, level by level and sorted, of the entries that match one glob pattern per level."""
+        wanted = Folder(self.spark, "/".join([without_patterns(self.path), *patterns]))
+        return sorted(path.split("/")[-len(patterns) :] for path in self._paths_of(self._fs.globStatus(wanted._handle)))
+
+    def _paths_of(self, statuses) -> list[str]:
         # The paths cross from the JVM as one string; one by one they would take three round trips each.
         jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._handle))
-        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.split("\n"))
-        return sorted(name for name in names if name and name.startswith(prefix))
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        return jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
     def create(self) -> Folder:
         if not self._fs.mkdirs(self._handle):
@@ -82,12 +94,6 @@ class Folder:
         """Delete this folder with all that it holds. Only for folders that the caller made itself."""
         self._fs.delete(self._handle, True)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        fs, handle = self._fs, self._handle
-        fs.setTimes(handle, epoch_millis, -1)
-        if fs.getFileStatus(handle).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self} does not keep modification times")
-
     def read_text(self) -> str:
         return self.read_bytes().decode()
 
@@ -112,6 +118,11 @@ class Folder:
         draft.rename(self)
 
 
+def without_patterns(path: str) -> str:
+    """A path in the form that stands for itself where Spark and Hadoop expect a glob pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 @cache
 def _path_class(context):
     return context._jvm.org.apache.hadoop.fs.Path

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from skyledger.sinks.base import Table
 from skyledger.sinks.documents import MongoCollection, json_folder
-from skyledger.sinks.folder_tables import CatalogTable, FolderTable
+from skyledger.sinks.folder_tables import CatalogTable, FolderTable, Partitioning
 from skyledger.sinks.jdbc import DEFAULT_WRITERS, JdbcTable
 from skyledger.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -28,10 +28,17 @@ def open_topic(location: str, rows_per_file: int | None = None, options: Mapping
     return KafkaTopic(servers, name, dict(options or {}))
 
 
-def open_table(spark: SparkSession, location: str, writers: int | None = None, jdbc_driver: str | None = None) -> Table:
+def open_table(
+    spark: SparkSession,
+    location: str,
+    writers: int | None = None,
+    jdbc_driver: str | None = None,
+    partitioning: Partitioning = Partitioning(),
+) -> Table:
     """The table at ``location``. Unless ``writers`` is given, a plain folder gets one per task and all else three.
 
-    ``jdbc_driver`` names the class of a JDBC driver that does not register itself.
+    ``jdbc_driver`` names the class of a JDBC driver that does not register itself. ``partitioning`` is for
+    keyed tables in folders.
     """
     if location.startswith("jdbc:"):
         url, name = _with_name(location)
@@ -44,10 +51,10 @@ def open_table(spark: SparkSession, location: str, writers: int | None = None, j
         return MongoCollection(spark, uri, database, collection, writers or DEFAULT_WRITERS)
     if location.startswith("catalog:"):
         folder, name = _with_name(location.removeprefix("catalog:"))
-        return CatalogTable(spark, name, folder, writers=writers or DEFAULT_WRITERS)
+        return CatalogTable(spark, name, folder, writers=writers or DEFAULT_WRITERS, partitioning=partitioning)
     if location.startswith("json:"):
-        return json_folder(spark, location.removeprefix("json:"), writers)
-    return FolderTable(spark, location, writers=writers)
+        return json_folder(spark, location.removeprefix("json:"), writers=writers, partitioning=partitioning)
+    return FolderTable(spark, location, writers=writers, partitioning=partitioning)
 
 
 def _with_name(location: str) -> tuple[str, str]:

@@ -1,33 +1,116 @@
-"""The positions that reader groups have committed on a topic."""
+"""Positions and ranges of offsets in a topic's partitions."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.folders import Folder, persisted
+from skyledger.operators.skew import broadcast_if_small
+
 # Positions are handed to the source as a setting, so there must be few. Brokers give up far below this.
 MAX_PARTITIONS = 1_000_000
 
+# A partition's messages in one file, from the first to the last place inclusive. The row settles repeated offsets.
+_PLACE = "STRUCT<msg_offset: BIGINT, file_row: BIGINT>"
+RANGE = f"partition_no BIGINT, file STRING, first {_PLACE}, last {_PLACE}"
+# Messages are counted in blocks of 65,536 offsets.
+_BLOCK_BITS = 16
+_BLOCK = ["partition_no", "block"]
+
 
 def commit_order() -> Column:
     """A commit as a struct that sorts by when it was made."""
     return F.struct("committed_at", "commit_id", "next_offset")
 
 
-def group_positions(commits: DataFrame, group: str) -> dict[int, int]:
-    """Where ``group`` goes on in each partition: at its latest commit, even if that stepped back."""
-    latest = commits.where(F.col("group_name") == group).groupBy("partition_no").agg(F.max(commit_order()).alias("c"))
-    rows = latest.select("partition_no", "c.next_offset").limit(MAX_PARTITIONS + 1).collect()
+def latest_commits(commits: DataFrame) -> DataFrame:
+    """Where each group goes on in each partition: at its latest commit, even if that stepped back."""
+    return commits.groupBy("group_name", "partition_no").agg(F.max(commit_order()).next_offset.alias("next_offset"))
+
+
+def as_positions(offsets: DataFrame) -> dict[int, int]:
+    """The ``next_offset`` of each ``partition_no``, from a table with one row per partition."""
+    rows = offsets.select("partition_no", "next_offset").limit(MAX_PARTITIONS + 1).collect()
     if len(rows) > MAX_PARTITIONS:
-        raise ValueError(f"group {group!r} has commits for more than {MAX_PARTITIONS} partitions")
-    return {row.partition_no: row.next_offset for row in rows}
+        raise ValueError(f"there are positions for more than {MAX_PARTITIONS} partitions")
+    return dict(rows)
+
+
+def group_positions(commits: DataFrame, group: str) -> dict[int, int]:
+    """The :func:`latest_commits` of one group."""
+    return as_positions(latest_commits(commits.where(F.col("group_name") == group)))
+
+
+def stored_positions(record: Folder, find: Callable[[], dict[int, int]]) -> dict[int, int]:
+    """The positions in the file ``record``. The first call stores what ``find`` gives, and so fixes them for good."""
+    if not record.exists():
+        record.write_text(json.dumps(find()))
+    return {int(partition): offset for partition, offset in json.loads(record.read_text()).items()}
+
+
+def with_position(messages: DataFrame, positions: Mapping[int, int], name: str) -> DataFrame:
+    """Add the position of each message's partition, null if it has none. The broadcast has one row per partition."""
+    columns = {"partition_no": list(positions), name: list(positions.values())}
+    table = messages.sparkSession.createDataFrame(pa.table({k: pa.array(v, pa.int64()) for k, v in columns.items()}))
+    return messages.join(F.broadcast(table), "partition_no", "left").select(*messages.columns, name)
+
+
+def offsets_after(messages: DataFrame) -> DataFrame:
+    """Per partition, the ``next_offset`` after all of ``messages``."""
+    return messages.groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
 def commits_after(messages: DataFrame, group: str, commit_id: int) -> DataFrame:
     """The commits that ``group`` makes, now, once it has handled ``messages``."""
-    reached = messages.groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("next_offset"))
-    return reached.select(
+    return offsets_after(messages).select(
         F.lit(commit_id).cast("long").alias("commit_id"),
         F.lit(group).alias("group_name"),
         "partition_no",
         "next_offset",
         F.current_timestamp().alias("committed_at"),
     )
+
+
+@contextmanager
+def offset_ranges(places: DataFrame, limit: int) -> Iterator[DataFrame]:
+    """Cut messages into batches of ``limit``, the last perhaps smaller: each ``batch_no`` from 0 with its ranges.
+
+    ``places`` has each message's ``partition_no``, ``msg_offset``, ``file`` and ``file_row``. The scan counts them per
+    block of offsets, and the blocks are lined up so that all partitions advance at the same pace. Only a block in
+    which a batch ends is looked at message by message. The result must be used within the ``with`` block.
+    """
+    places = places.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
+    ends = (
+        F.struct(*(end(name).alias(name) for name in ("msg_offset", "file_row"))).alias(side)
+        for side, end in (("first", F.min), ("last", F.max))
+    )
+    with persisted(places.groupBy(*_BLOCK, "file").agg(F.count("*").alias("n"), *ends)) as pieces:
+        if (pieces.agg(F.sum("n")).first()[0] or 0) <= limit:
+            batched = pieces.withColumn("batch_no", F.lit(0).cast("long"))
+        else:
+            batched = _batched(places, pieces, limit)
+        ranges = batched.groupBy("batch_no", "partition_no", "file")
+        yield ranges.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _batched(places: DataFrame, pieces: DataFrame, limit: int) -> DataFrame:
+    """The ``pieces`` of the blocks that lie within one batch and the single places of the others, with ``batch_no``."""
+    partition = Window.partitionBy("partition_no")
+    up_to_block = partition.orderBy("block")
+    size = F.sum("n").over(up_to_block.rangeBetween(0, 0))
+    progress = (F.sum("n").over(up_to_block) - size) / F.sum("n").over(partition)
+    # One task adds up the counts, of which there is one per block and file.
+    start = F.sum("n").over(Window.orderBy("progress", *_BLOCK)) - F.col("size")
+    lined_up = pieces.withColumns({"size": size, "progress": progress}).withColumn("start", start)
+
+    is_cut = F.expr(f"start DIV {limit} < (start + size - 1) DIV {limit}")
+    cut_blocks = broadcast_if_small(lined_up.where(is_cut).select(*_BLOCK, "start").distinct())
+    earlier = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("msg_offset", "file", "file_row")) - 1
+    place = F.struct("msg_offset", "file_row")
+    single = places.join(cut_blocks, _BLOCK).withColumns({"start": F.col("start") + earlier, "first": place, "last": place})
+    columns = F.expr(f"start DIV {limit}").alias("batch_no"), "partition_no", "file", "first", "last"
+    return lined_up.where(~is_cut).select(*columns).union(single.select(*columns))

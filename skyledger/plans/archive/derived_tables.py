@@ -12,7 +12,7 @@ from skyledger.functions.clock import DAY, hour_start, utc_date, utc_date_of
 from skyledger.operators.cleaning import usable_weather
 from skyledger.operators.measures import measure_columns
 from skyledger.operators.windows import HALF_HOURS, combined_totals, statistics_from_totals, totals, window_stats
-from skyledger.sinks.folder_tables import DatedTable
+from skyledger.sinks.batch_tables import DatedTable
 from skyledger.sources.tables import read_table
 
 _LOAD = "load-"

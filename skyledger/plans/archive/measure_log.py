@@ -12,7 +12,7 @@ from skyledger.functions.clock import utc_date_of
 from skyledger.functions.plausibility import RANGES, if_in_range
 from skyledger.functions.units import to_kelvin
 from skyledger.operators.stations import with_station
-from skyledger.sinks.folder_tables import SnapshotTable
+from skyledger.sinks.batch_tables import SnapshotTable
 from skyledger.sources.tables import read_table
 
 

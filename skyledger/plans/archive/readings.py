@@ -10,7 +10,7 @@ from skyledger.operators.cleaning import once_each, one_per_second
 from skyledger.operators.messages import decoded_readings
 from skyledger.operators.series import runs
 from skyledger.schemas import MEASURED_FIELDS, READING_FIELDS
-from skyledger.sinks.folder_tables import DatedTable, SnapshotTable
+from skyledger.sinks.batch_tables import DatedTable, SnapshotTable
 from skyledger.sources.tables import read_table
 
 

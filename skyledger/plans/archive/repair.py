@@ -9,7 +9,7 @@ from skyledger.functions.units import KELVIN_OFFSET
 from skyledger.operators.cleaning import once_each
 from skyledger.operators.stations import with_station
 from skyledger.schemas import MEASURED_FIELDS, READING_FIELDS
-from skyledger.sinks.folder_tables import SnapshotTable
+from skyledger.sinks.batch_tables import SnapshotTable
 from skyledger.sources.tables import read_table
 
 _PASCALS_PER_HPA = 100

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.folders import materialize, new_workspace
 from skyledger.functions.clock import hour_start, utc_date_of
 from skyledger.operators.cleaning import without_impossible
-from skyledger.sinks.folder_tables import DatedTable
+from skyledger.sinks.batch_tables import DatedTable
 from skyledger.sources.tables import read_table
 
 DAYS_TO_KEEP = 3

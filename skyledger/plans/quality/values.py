@@ -12,7 +12,7 @@ from skyledger.functions.plausibility import RANGES, clock_not_ahead, has_positi
 from skyledger.operators.cleaning import once_each
 from skyledger.operators.messages import decoded_readings
 from skyledger.operators.windows import TWO_SECONDS
-from skyledger.sinks.folder_tables import SnapshotTable
+from skyledger.sinks.batch_tables import SnapshotTable
 from skyledger.sources.tables import read_table
 
 _AVERAGED_FIELDS = ("temp", "pressure", "humidity")

@@ -8,7 +8,7 @@ from skyledger.functions.clock import HOUR, event_time, floor_to, midnight, utc_
 from skyledger.functions.geo import grid_cell
 from skyledger.functions.plausibility import in_range, is_identified
 from skyledger.operators.cleaning import usable_readings
-from skyledger.sinks.folder_tables import SnapshotTable
+from skyledger.sinks.batch_tables import SnapshotTable
 from skyledger.sources.tables import read_table
 
 # 2^14 registers: a standard error below 1 % in at most 16 KB, and all but exact for small counts.

@@ -6,10 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import DAY, arrival_second, floor_to
+from skyledger.operators.offsets import as_positions, offsets_after, with_position
 from skyledger.plans.ingest.codecs import with_hex_payload
 from skyledger.plans.streams.backlog import Backlog
 from skyledger.schemas import AVRO_MESSAGE, JSON_MESSAGE
-from skyledger.sources.replay import DailyReplay, segmented_topic
+from skyledger.sources.replay import DailyReplay, Replay
 from skyledger.sources.tables import json_partitions, read_table
 from skyledger.streaming.bridge import (
     ACCEPTED,
@@ -19,6 +21,7 @@ from skyledger.streaming.bridge import (
     start_forwarding,
     start_validation,
 )
+from skyledger.streaming.cutover import start_cutover
 from skyledger.streaming.measures import start_end_to_end
 from skyledger.streaming.runtime import start_appending
 
@@ -70,6 +73,27 @@ def job_bridge_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().drop("batch_no")
 
 
+def job_live_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new bridge publishes that joins at the start of the last day, is stopped at noon, and then backfills."""
+    run, messages = Backlog(spark, data_dir, "json_messages"), read_table(spark, data_dir, "json_messages")
+    joined_at = messages.agg(floor_to(F.max(arrival_second()), DAY)).first()[0] or 0
+    ends = as_positions(offsets_after(messages.where(arrival_second() < joined_at)))
+    is_history, is_morning = F.col("msg_offset") < F.col("end"), arrival_second() < joined_at + DAY // 2
+    step = F.when(is_history, "history").when(is_morning, "morning").otherwise("afternoon")
+    replay = Replay(with_position(messages, ends, "end"), step, json_partitions(spark))
+
+    encoded, running = run.output_topic(), replace(run.settings, interval="0 seconds")
+    replay.release_step("history")
+    with start_cutover(spark, replay.topic, encoded, running) as job:
+        replay.release_step("morning")
+        job.catch_up()
+    replay.release_step("afternoon")
+    live = start_cutover(spark, replay.topic, encoded, run.settings)
+    live.along_with(lambda: start_cutover(spark, replay.topic, encoded, run.settings, backfill=True)).wait()
+    published = encoded.published(spark, f"{AVRO_MESSAGE}, start_offset BIGINT, route STRING")
+    return with_hex_payload(published, "msg_id", "partition_no", "key", "start_offset", "route")
+
+
 def job_json_to_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures table after the JSON topic has gone through the bridge and the measures job."""
     run = Backlog(spark, data_dir, "json_messages")
@@ -91,8 +115,7 @@ def job_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the JSON topic, forwarded at no more than a quarter of its backlog per micro-batch."""
     run = Backlog(spark, data_dir, "json_messages")
-    messages = read_table(spark, data_dir, "json_messages")
-    limit = max(math.ceil(messages.count() / _BATCHES_PER_BACKLOG), 1)
+    limit = max(math.ceil(read_table(spark, data_dir, "json_messages").count() / _BATCHES_PER_BACKLOG), 1)
     copy = run.output_topic()
-    start_forwarding(spark, segmented_topic(messages, limit), copy, replace(run.settings, limit=limit)).wait()
+    start_forwarding(spark, run.topic, copy, replace(run.settings, limit=limit)).wait()
     return copy.published(spark, f"{JSON_MESSAGE}, batch_no BIGINT").drop("arrived_at")

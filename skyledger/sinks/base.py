@@ -3,21 +3,24 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-# In a keyed table that has this column, a row with true in it removes its key.
+# In a keyed table that has this column, a row with true in it removes its key. It is never null.
 DELETED = "is_deleted"
 
 
 class Table(Protocol):
     """A target that takes rows batch by batch, each batch exactly once."""
 
-    def create(self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = ()) -> None:
+    def create(
+        self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = (), time_key: str | None = None
+    ) -> None:
         """Set the table up unless it exists.
 
         With ``keys``, a written row replaces the stored one of the same key; without, it is appended.
         ``hidden`` columns are stored to tell rows apart, but not shown to readers.
+        ``time_key`` is the key, a timestamp or epoch second, by which a table without an index is best split.
         """
 
     def write(self, rows: DataFrame, token: str) -> None:
@@ -26,9 +29,6 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The current rows."""
 
-    def read_where(self, condition: Column) -> DataFrame:
-        """The current rows that meet a selective ``condition``, at the cost of finding those rather than all."""
-
 
 def spread_over_writers(rows: DataFrame, writers: int | None) -> DataFrame:
     """Give the rows to ``writers`` parallel tasks. ``None`` keeps the partitions they are in."""

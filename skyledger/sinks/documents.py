@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +13,9 @@ from skyledger.sinks.folder_tables import FolderTable
 _EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def json_folder(spark: SparkSession, path: str | Folder, writers: int | None = None) -> FolderTable:
-    """A collection kept as JSON lines."""
-    return FolderTable(spark, path, file_format="json", writers=writers)
+def json_folder(spark: SparkSession, path: str | Folder, **options) -> FolderTable:
+    """A collection kept as JSON lines. ``options`` are those of a :class:`FolderTable`."""
+    return FolderTable(spark, path, file_format="json", **options)
 
 
 def with_repeatable_id(rows: DataFrame, token: str) -> DataFrame:
@@ -40,7 +40,9 @@ class MongoCollection:
         self._schema: StructType | None = None
         self._keys: Sequence[str] = ()
 
-    def create(self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = ()) -> None:
+    def create(
+        self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = (), time_key: str | None = None
+    ) -> None:
         if hidden:
             raise ValueError("documents must show the fields that identify them")
         if DELETED in schema.names:
@@ -56,6 +58,3 @@ class MongoCollection:
 
     def read(self) -> DataFrame:
         return self.spark.read.format("mongodb").options(**self.options).load(schema=self._schema)
-
-    def read_where(self, condition: Column) -> DataFrame:
-        return self.read().where(condition)

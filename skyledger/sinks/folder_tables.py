@@ -1,124 +1,53 @@
-"""Tables in plain folders that change atomically and never overwrite a file.
+"""Targets of streaming jobs in plain folders. They hold current rows only, so reading one is a plain scan."""
 
-Each write lands in a hidden folder and is then renamed to ``table_version=<number>-<token>``. A reader sees
-a write whole or not at all, and a repeated token is recognized by its folder. The file system must rename
-folders atomically, as streaming checkpoints demand too, and a table has one writing job at a time.
-"""
-
-import json
-import re
-import time
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from skyledger.folders import Folder
+from skyledger.folders import Folder, quoted
+from skyledger.functions.clock import DAY
 from skyledger.sinks.base import DELETED, discard, spread_over_writers
+from skyledger.sinks.commits import PARTITION, PartitionFolders, append_once, batch_folder, draft_in, partitions_in
+from skyledger.sinks.defined_folder import FILE_OPTIONS, DefinedFolder
 
-VERSION = "table_version"
+_BUCKETS_WITHOUT_TIME = 16
 
-_COMPACTED = "compacted"
-_EXPIRED = "expired"
-_ABSORBED_TOKENS = "_tokens.json"
-# The token of a micro-batch: its query's id and its number.
-_BATCH_TOKEN = re.compile(r"([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})-([0-9]+)")
-_FILE_OPTIONS = {"timeZone": "UTC"}
-# Up to this many wanted keys are handed to the scan as a list.
-_LISTED_KEYS = 1000
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How a keyed table is split: into periods of ``seconds`` of its time key, and hash ``buckets`` of its first other.
 
-class _VersionedFolder:
-    """The versions of a table, and the definition that is stored next to them."""
+    An upsert rewrites each partition that it touches, so choose them small enough to be copied within one trigger.
+    By default a table with a time key has one partition a day, and a table without one has 16 buckets.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | Folder, file_format: str = "parquet"):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.file_format = file_format
-        self._write_options = dict(_FILE_OPTIONS)
+    seconds: int = DAY
+    buckets: int | None = None
 
-    def versions(self) -> list[str]:
-        """All writes so far, oldest first."""
-        return [name.partition("=")[2] for name in self.folder.children(f"{VERSION}=")]
+    def __post_init__(self):
+        if self.seconds < 1 or (self.buckets is not None and self.buckets < 1):
+            raise ValueError("periods and buckets must be positive")
 
-    def tokens(self) -> set[str]:
-        return {_token_of(version) for version in self.versions()}
+    def number(self, keys: Sequence[str], time_key: str | None) -> Column:
+        """The partition of a row. A null time counts as second 0."""
+        hashed = [key for key in keys if key != time_key][:1]
+        buckets = (self.buckets or (1 if time_key else _BUCKETS_WITHOUT_TIME)) if hashed else 1
+        # As text, a key hashes alike whatever the width of its number type.
+        bucket = F.pmod(F.xxhash64(F.col(*hashed).cast("string")), F.lit(buckets)) if buckets > 1 else F.lit(0)
+        second = F.coalesce(F.col(time_key).cast("long"), F.lit(0)) if time_key else F.lit(0)
+        return F.floor(second / self.seconds) * buckets + bucket
 
-    @cached_property
-    def _definition(self) -> dict:
-        return json.loads((self.folder / "_table.json").read_text())
 
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self._definition["schema"])
-
-    def _define(self, schema: StructType, **properties) -> None:
-        plain = StructType([StructField(field.name, field.dataType) for field in schema]).toNullable()
-        definition = {"schema": plain.jsonValue(), **properties}
-        stored = self.folder / "_table.json"
-        if not stored.exists():
-            stored.write_text(json.dumps(definition))
-        elif self._definition != definition:
-            raise ValueError(f"{self.folder} already holds a table with other columns or keys")
-        self._definition = definition
-
-    def _version_folder(self, version: str) -> Folder:
-        return self.folder / f"{VERSION}={version}"
-
-    def _commit(
-        self, rows: DataFrame, token: str, split_by: Sequence[str] = (), notes: Mapping[str, str] | None = None
-    ) -> str:
-        """Write a new version, with the small files ``notes`` beside its rows, and return its name."""
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names).write.format(self.file_format).options(**self._write_options)
-        writer.partitionBy(*split_by).save(str(draft))
-        for name, text in (notes or {}).items():
-            (draft / name).write_text(text)
-        versions = self.versions()
-        version = f"{_number_of(versions[-1]) + 1 if versions else 0:012d}-{token}"
-        draft.rename(self._version_folder(version))
-        return version
-
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        """The rows in some folders of this table, with the version that wrote them."""
-        schema = StructType([*self.schema, StructField(VERSION, StringType())])
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.options(basePath=str(self.folder), **_FILE_OPTIONS).load([str(folder) for folder in folders])
-
-
-def _token_of(version: str) -> str:
-    return version.partition("-")[2]
-
-
-def _number_of(version: str) -> int:
-    return int(version.partition("-")[0])
-
-
-def _compacted_from(version: str) -> int | None:
-    """The number of the first version that this one stands in for; None if it is an ordinary write."""
-    kind, _, first = _token_of(version).partition(".")
-    return int(first or 0) if kind == _COMPACTED else None
-
-
-def _progress(token: str) -> tuple[str, int]:
-    """A query writes its batches in order, so its last number stands for all of them. Other tokens stand alone."""
-    match = _BATCH_TOKEN.fullmatch(token)
-    return (match[1], int(match[2])) if match else (token, 0)
-
-
-class FolderTable(_VersionedFolder):
+class FolderTable(DefinedFolder):
     """An append-only or keyed :class:`~skyledger.sinks.base.Table` of Parquet or JSON files.
 
-    An upsert writes the changed rows only, and readers take the newest row of each key. After ``compact_after``
-    writes these are merged, together with earlier merges of no more than twice their size, and sorted by key. So a row
-    is rewritten, and a reader meets a merged version, once per doubling of the table. Replaced versions stay for
-    ``retire_after`` seconds, for readers under way; then this object removes those that it wrote itself.
-    ``rows_per_file`` caps the files.
+    An append adds a folder named after its token. An upsert rewrites the partitions that its rows fall into, all at
+    once, and neither reads nor writes any other. A keyed table has one writing job at a time, which leaves replaced
+    partitions to readers under way for ``keep_writes`` more writes. ``writers`` is how many tasks write a batch's rows.
     """
 
     def __init__(
@@ -127,257 +56,143 @@ class FolderTable(_VersionedFolder):
         path: str | Folder,
         file_format: str = "parquet",
         writers: int | None = None,
-        compact_after: int = 64,
-        retire_after: float = 900,
-        rows_per_file: int | None = None,
+        partitioning: Partitioning = Partitioning(),
+        keep_writes: int = 30,
     ):
         super().__init__(spark, path, file_format)
         self.writers = writers
-        self.compact_after = compact_after
-        self.retire_after = retire_after
-        if rows_per_file:
-            self._write_options["maxRecordsPerFile"] = str(rows_per_file)
-        # The versions written here, each with the time at which it was replaced.
-        self._own: dict[str, float | None] = {}
+        self.keep_writes = keep_writes
+        self._wanted_partitioning = partitioning
 
     @property
     def keys(self) -> list[str]:
         return self._definition["keys"]
 
-    def create(self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = ()) -> None:
-        self._define(schema, keys=list(keys), hidden=list(hidden))
+    def create(
+        self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = (), time_key: str | None = None
+    ) -> None:
+        split = {"time_key": time_key, "partitioning": asdict(self._wanted_partitioning)} if keys else {}
+        self._define(schema, keys=list(keys), hidden=list(hidden), **split)
+        if keys:
+            self._partitions = self._list_partitions()
 
     def has_written(self, token: str) -> bool:
-        source, number = _progress(token)
-        return self._written(self.live_versions()).get(source, -1) >= number
+        """Whether a batch is stored. An append without rows leaves no trace."""
+        return self._partitions.has_written(token) if self.keys else batch_folder(self.folder, token).exists()
 
     def write(self, rows: DataFrame, token: str) -> None:
-        if self.has_written(token):
+        rows = spread_over_writers(rows.select(*self.schema.names), self.writers)
+        if not self.keys:
+            append_once(rows, self.folder, token, self.file_format, **FILE_OPTIONS)
+        elif self.has_written(token):
             discard(rows)
-            return
-        version = self._commit(spread_over_writers(rows, self.writers), token)
-        if self.keys:
-            self._own[version] = None
-            live = self.live_versions()
-            if sum(_compacted_from(version) is None for version in live) >= max(2, self.compact_after):
-                self._merge(live, self._worth_merging(live))
-            self._retire()
+        else:
+            self._upsert(rows, token)
 
     def read(self) -> DataFrame:
-        return self._current(self.live_versions(), self._shown_columns())
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose first key occurs in ``wanted``. For a few keys, the scan skips what holds none."""
-        key = self.keys[0]
-        values = wanted.select(key).distinct()
-        listed = [value for (value,) in values.limit(_LISTED_KEYS + 1).collect()]
-        if len(listed) > _LISTED_KEYS:
-            return self.read().join(values, key, "left_semi")
-        return self._current(self.live_versions(), self._shown_columns(), F.col(key).isin(listed))
-
-    def read_where(self, condition: Column) -> DataFrame:
-        """The scan first finds the keys of which any version meets ``condition``; only theirs are then ranked."""
-        if not self.keys:
-            return self.read().where(condition)
-        log = self._scan([self._version_folder(version) for version in self.live_versions()])
-        return self.read_matching(log.where(condition)).where(condition)
-
-    def compact(self) -> None:
-        """Store all current rows as one version."""
-        if live := self.live_versions():
-            self._merge(live, len(live))
-            self._retire()
-
-    def live_versions(self) -> list[str]:
-        """The versions that make up the table now."""
-        live = []
-        for version in self.versions():
-            if (first := _compacted_from(version)) is not None:
-                live = [earlier for earlier in live if _number_of(earlier) < first]
-            live.append(version)
-        return live
-
-    def _written(self, live: Sequence[str]) -> dict[str, int]:
-        """Per source of tokens, the last number that is in the table."""
-        merged = [version for version in live if _compacted_from(version) is not None]
-        if not merged:
-            return dict(_progress(_token_of(version)) for version in live)
-        note = self._version_folder(merged[-1]) / _ABSORBED_TOKENS
-        if not note.exists():
-            return dict(_progress(_token_of(version)) for version in self.versions())
-        later = live[live.index(merged[-1]) + 1 :]
-        return json.loads(note.read_text()) | dict(_progress(_token_of(version)) for version in later)
-
-    def _worth_merging(self, live: Sequence[str]) -> int:
-        """How many of the newest versions to merge."""
-        total = 0
-        for count, version in enumerate(reversed(live)):
-            size = self._version_folder(version).size()
-            if _compacted_from(version) is not None and size > 2 * total:
-                return count
-            total += size
-        return len(live)
-
-    def _merge(self, live: Sequence[str], count: int) -> None:
-        merged = live[-count:]
-        first = next(number for number in (_compacted_from(merged[0]), _number_of(merged[0])) if number is not None)
-        # A deletion has to stay for as long as an older version may hold its key.
-        rows = self._current(merged, self.schema.names, with_deletions=count < len(live))
-        notes = {_ABSORBED_TOKENS: json.dumps(self._written(live))}
-        written = self._commit(rows.sort(*self.keys) if self.keys else rows, f"{_COMPACTED}.{first}", notes=notes)
-        self._own[written] = None
-        self._own.update({version: time.monotonic() for version in merged if version in self._own})
-
-    def _retire(self) -> None:
-        for version, replaced_at in list(self._own.items()):
-            if replaced_at is not None and time.monotonic() - replaced_at >= self.retire_after:
-                self._version_folder(version).remove()
-                del self._own[version]
+        folders = self._list_partitions().current().values() if self.keys else [self.folder]
+        return self._scan(folders).select(*self._shown_columns())
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """For the writing job: the current rows of just the partitions that ``rows`` would be written to.
+
+        ``rows`` need only have the time key and the first other key.
+        """
+        current = self._partitions.current()
+        wanted = {number for (number,) in rows.select(self._partition()).distinct().collect()} if current else set()
+        return self._scan(current[number] for number in wanted & current.keys()).select(*self._shown_columns())
+
+    def _upsert(self, changes: DataFrame, token: str) -> None:
+        """Write the changes by partition, and add the stored rows of those partitions whose keys did not change.
+
+        The changes are computed once, and their files tell Spark whether their keys are few enough to broadcast.
+        If so, the stored rows are copied without a shuffle.
+        """
+        changes = changes.withColumn(PARTITION, self._partition())
+        deletes = DELETED in self.schema.names
+        with draft_in(self.folder) as draft:
+            self._save(changes, draft, [DELETED, PARTITION] if deletes else [PARTITION])
+            staying = draft / f"{DELETED}=false" if deletes else draft
+            touched = partitions_in(staying) | partitions_in(draft / f"{DELETED}=true")
+            current = self._partitions.current()
+            if revised := touched & current.keys():
+                stored = self._scan(current[number] for number in revised).drop(DELETED)
+                changed = self._scan([draft]).select(*self.keys)
+                others = stored.join(changed, [stored[key].eqNullSafe(changed[key]) for key in self.keys], "left_anti")
+                self._save(others.withColumn(PARTITION, self._partition()), staying, [PARTITION])
+            self._partitions.commit(staying, touched, token)
+
+    def _save(self, rows: DataFrame, folder: Folder, split_by: Sequence[str]) -> None:
+        rows.write.save(str(folder), self.file_format, "append", list(split_by), **FILE_OPTIONS)
+
+    def _scan(self, folders: Iterable[Folder]) -> DataFrame:
+        return self._load(folders, self.schema, recursiveFileLookup="true")
+
+    def _partition(self) -> Column:
+        return Partitioning(**self._definition["partitioning"]).number(self.keys, self._definition["time_key"])
+
+    def _list_partitions(self) -> PartitionFolders:
+        return PartitionFolders(self.folder, self.keep_writes)
+
+    @cached_property
+    def _partitions(self) -> PartitionFolders:
+        return self._list_partitions()
 
     def _shown_columns(self) -> list[str]:
         return [name for name in self.schema.names if name not in (*self._definition["hidden"], DELETED)]
 
-    def _current(
-        self,
-        versions: Sequence[str],
-        columns: Sequence[str],
-        on_keys: Column | None = None,
-        with_deletions: bool = False,
-    ) -> DataFrame:
-        log = self._scan([self._version_folder(version) for version in versions])
-        log = log if on_keys is None else log.where(on_keys)
-        return self.spark.sql(self._current_sql("{log}", columns, len(versions), with_deletions), log=log)
-
-    def _current_sql(self, log: str, columns: Sequence[str], n_versions: int, with_deletions: bool = False) -> str:
-        conditions = [f"NOT {DELETED}"] if DELETED in self.schema.names and not with_deletions else []
-        if self.keys and n_versions > 1:
-            newest_first = f"PARTITION BY {_quoted(self.keys)} ORDER BY {VERSION} DESC"
-            log = f"(SELECT *, row_number() OVER ({newest_first}) AS _age FROM {log})"
-            conditions.append("_age = 1")
-        return f"SELECT {_quoted(columns)} FROM {log} WHERE {' AND '.join(conditions) or 'true'}"
-
 
 class CatalogTable(FolderTable):
     """A :class:`FolderTable` that SQL users find in Spark's catalog under ``name``.
 
-    The writes are the partitions of the table ``<name>_versions``, and ``name`` is the view of its current rows.
+    Its folders are the partitions of the table ``<name>_stored``, and ``name`` is the view of the shown columns.
+    After a write, the catalog is told the new folders one partition at a time.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str | Folder, **options):
         super().__init__(spark, path, **options)
         self.name = name
-        self._registered: set[str] = set()
 
-    def create(self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = ()) -> None:
-        super().create(schema, keys, hidden)
+    def create(
+        self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = (), time_key: str | None = None
+    ) -> None:
+        super().create(schema, keys, hidden, time_key)
+        if self.spark.catalog.tableExists(self.name):
+            return
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name}_versions ({self.schema.toDDL()}, {VERSION} STRING) "
-            f"USING {self.file_format} PARTITIONED BY ({VERSION}) LOCATION '{self.folder.qualified}'"
+            f"CREATE TABLE IF NOT EXISTS {self.name}_stored ({self.schema.toDDL()}, {PARTITION} STRING) "
+            f"USING {self.file_format} PARTITIONED BY ({PARTITION}) LOCATION '{self.folder.qualified}'"
         )
-        self._publish()
+        if keys:
+            self._register(self._partitions.current())
+        else:
+            self._register({name: self.folder / shelf / name for shelf, name in self.folder.find("*", "batch-*")})
+        shown = ", ".join(map(quoted, self._shown_columns()))
+        self.spark.sql(f"CREATE VIEW {self.name} AS SELECT {shown} FROM {self.name}_stored")
 
     def write(self, rows: DataFrame, token: str) -> None:
+        """A retry tells the catalog again, in case the first attempt ended between the files and the catalog."""
+        known = self._partitions.current().keys() if self.keys else set()
         super().write(rows, token)
-        self._publish()
+        if self.keys:
+            written = self._partitions.current(token)
+            self._register(written)
+            for number in written.keys() & known:
+                self._alter(f"{_partition_spec(number)} SET LOCATION '{written[number].qualified}'")
+        elif (batch := batch_folder(self.folder, token)).exists():
+            self._register({batch.name: batch})
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _publish(self) -> None:
-        """Register the live versions, point the view at them, and only then forget those that were replaced."""
-        live = set(self.live_versions())
-        if added := sorted(live - self._registered):
-            self.spark.sql(f"ALTER TABLE {self.name}_versions ADD IF NOT EXISTS {' '.join(map(_partition, added))}")
-        listed = ", ".join(f"'{version}'" for version in sorted(live) or [""])
-        log = f"(SELECT * FROM {self.name}_versions WHERE {VERSION} IN ({listed}))"
-        current = self._current_sql(log, self._shown_columns(), len(live))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
-        if gone := sorted(self._registered - live - self._own.keys()):
-            self.spark.sql(f"ALTER TABLE {self.name}_versions DROP IF EXISTS {', '.join(map(_partition, gone))}")
-        self._registered = (self._registered | live) - set(gone)
-
-
-def _partition(version: str) -> str:
-    return f"PARTITION ({VERSION} = '{version}')"
-
-
-class SnapshotTable(_VersionedFolder):
-    """A table that each write replaces as a whole."""
-
-    def create(self, schema: StructType) -> None:
-        self._define(schema)
+    def _register(self, folders: Mapping[int | str, Folder]) -> None:
+        if folders:
+            located = (f"{_partition_spec(name)} LOCATION '{folder.qualified}'" for name, folder in folders.items())
+            self._alter(f"ADD IF NOT EXISTS {' '.join(located)}")
 
-    def replace(self, rows: DataFrame, split_by: Sequence[str] = ()) -> "SnapshotTable":
-        self.create(rows.schema)
-        self._commit(rows.hint("rebalance", *split_by) if split_by else rows, uuid.uuid4().hex, split_by)
-        return self
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name}_stored {change}")
 
-    def read(self) -> DataFrame:
-        latest = [self._version_folder(version) for version in self.versions()[-1:]]
-        return self._scan(latest).select(*self.schema.names)
-
-
-class DatedTable(_VersionedFolder):
-    """A table split by a date column. One write replaces the dates it holds, all at once, and no others."""
-
-    def __init__(self, spark: SparkSession, path: str | Folder, date_column: str):
-        super().__init__(spark, path)
-        self.date_column = date_column
-        # The folder of each date in each version that this object wrote.
-        self._own: set[str] = set()
 
-    def create(self, schema: StructType) -> None:
-        self._define(schema, date_column=self.date_column)
-
-    def replace_dates(self, rows: DataFrame, token: str | None = None) -> None:
-        """Store ``rows`` in place of their dates, unless ``token`` was written before."""
-        self.create(rows.schema)
-        if token not in self.tokens():
-            # Rebalancing gathers each date into few files and splits a date too large for one task.
-            gathered = rows.hint("rebalance", self.date_column)
-            version = self._commit(gathered, token or uuid.uuid4().hex, [self.date_column])
-            self._own.update(folder.path for folder in self._date_folders(version).values())
-
-    def expire_before(self, first_kept: str) -> list[str]:
-        """Take all dates before this ISO date out of the table, at once, and delete what this object wrote of them.
-
-        Returns their folders that others wrote. Those are left in place, but are no longer read.
-        """
-        if any(date < first_kept for date in self.dates()):
-            self._commit(self._scan([]), f"{_EXPIRED}.{first_kept}", [self.date_column])
-        folders = (entry for version in self.versions() for entry in self._date_folders(version).items())
-        expired = {folder.path for date, folder in folders if date < first_kept}
-        for path in expired & self._own:
-            Folder(self.spark, path).remove()
-        return sorted(expired - self._own)
-
-    def dates(self) -> list[str]:
-        """The ISO dates that the table holds, in order."""
-        return sorted(self._newest_folders())
-
-    def dates_in(self, rows: DataFrame) -> list[str]:
-        """The dates that occur in ``rows``. 32-bit seconds span fewer than 50,000 of them."""
-        return [row[0] for row in rows.select(F.col(self.date_column).cast("string")).distinct().collect()]
-
-    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all dates or of the given ISO dates."""
-        newest = self._newest_folders()
-        wanted = newest.keys() if dates is None else newest.keys() & set(dates)
-        return self._scan([newest[date] for date in sorted(wanted)]).select(*self.schema.names)
-
-    def _date_folders(self, version: str) -> dict[str, Folder]:
-        folder = self._version_folder(version)
-        return {name.partition("=")[2]: folder / name for name in folder.children(f"{self.date_column}=")}
-
-    def _newest_folders(self) -> dict[str, Folder]:
-        newest = {}
-        for version in self.versions():
-            kind, _, first_kept = _token_of(version).partition(".")
-            if kind == _EXPIRED:
-                newest = {date: folder for date, folder in newest.items() if date >= first_kept}
-            newest |= self._date_folders(version)
-        return newest
-
-
-def _quoted(columns: Sequence[str]) -> str:
-    return ", ".join(f"`{name}`" for name in columns)
+def _partition_spec(name: int | str) -> str:
+    return f"PARTITION ({PARTITION} = '{name}')"

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampType
 
 from skyledger.folders import persisted
@@ -39,7 +39,9 @@ class JdbcTable:
         self._stored = name
         self._keys: Sequence[str] = ()
 
-    def create(self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = ()) -> None:
+    def create(
+        self, schema: StructType, keys: Sequence[str] = (), hidden: Sequence[str] = (), time_key: str | None = None
+    ) -> None:
         self._keys = keys
         self._stored = f"{self.name}_keyed" if hidden else self.name
         self._load(self.spark.createDataFrame([], schema).limit(0).drop(DELETED), self._stored, mode="ignore")
@@ -81,9 +83,6 @@ class JdbcTable:
             partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.writers
         ).load()
 
-    def read_where(self, condition: Column) -> DataFrame:
-        return self.read().where(condition)
-
     def _load(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.option("batchsize", 10_000)
         # MySQL's zoned type starts after second 0 of 1970, but zero-filled readings open windows before it.

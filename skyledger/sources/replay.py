@@ -1,59 +1,43 @@
 """Playing stored messages into a folder topic, for catching up on history in controlled steps."""
 
-import re
-import time
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from skyledger.folders import Folder, new_workspace
+from skyledger.folders import new_workspace
 from skyledger.functions.clock import utc_date_of
 from skyledger.sources.topics import FolderTopic
 
-_MAX_ROWS_PER_FILE = 5_000_000
 
+class Replay:
+    """Releases messages into :attr:`topic`, those with the same value of ``step`` at a time.
 
-class DailyReplay:
-    """Releases messages into :attr:`topic` one UTC date of ``arrived_at`` at a time.
-
-    The messages are read once and laid out by date. Releasing a date is one atomic rename, so a running
+    The messages are read once and laid out by step. Releasing a step is one atomic rename, so a running
     stream finds all of its files in the same micro-batch.
     """
 
-    def __init__(self, messages: DataFrame, min_partitions: int | None = None):
+    def __init__(self, messages: DataFrame, step: Column, min_partitions: int | None = None):
         workspace = new_workspace(messages.sparkSession, "replay")
         self._held = workspace / "held"
         self._released = (workspace / "topic").create()
-        dated = messages.withColumn("arrival_date", utc_date_of("arrived_at"))
-        dated.write.partitionBy("arrival_date").parquet(str(self._held))
+        messages.withColumn("step", step).write.partitionBy("step").parquet(str(self._held))
         self.topic = FolderTopic(str(self._released), min_partitions=min_partitions)
 
+    def release_step(self, step: str) -> None:
+        """Release the messages of one step, if it has any."""
+        if (held := self._held / f"step={step}").exists():
+            held.rename(self._released / step)
+
     def release(self) -> Iterator[str]:
-        """Release the next date on each step, and yield it."""
-        for name in self._held.children("arrival_date="):
-            date = name.partition("=")[2]
-            (self._held / name).rename(self._released / date)
-            yield date
-
-
-def segmented_topic(messages: DataFrame, limit: int) -> FolderTopic:
-    """Lay messages out as a topic that can be read ``limit`` at a time, in offset order, on all cores."""
-    spark = messages.sparkSession
-    folder = new_workspace(spark, "segments") / "topic"
-    rows_per_file = min(max(limit // spark.sparkContext.defaultParallelism, 1), _MAX_ROWS_PER_FILE)
-    in_order = messages.orderBy("partition_no", "msg_offset", "msg_id")
-    in_order.write.option("maxRecordsPerFile", rows_per_file).parquet(str(folder))
-    _stamp_in_order(folder)
-    return FolderTopic(str(folder), rows_per_file=rows_per_file)
-
-
-def _stamp_in_order(folder: Folder) -> None:
-    """The file source takes files by modification time, so make that agree with the sort order."""
-
-    def task_and_file_number(name: str) -> tuple[int, ...]:
-        return tuple(map(int, re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()))
-
-    names = sorted(folder.children("part-"), key=task_and_file_number)
-    first = time.time_ns() // 1_000_000 - len(names)
-    for position, name in enumerate(names):
-        (folder / name).set_modified(first + position)
+        """Release the steps in the order of their names, and yield each."""
+        for name in self._held.children("step="):
+            step = name.partition("=")[2]
+            self.release_step(step)
+            yield step
+
+
+class DailyReplay(Replay):
+    """Releases messages one UTC date of ``arrived_at`` at a time."""
+
+    def __init__(self, messages: DataFrame, min_partitions: int | None = None):
+        super().__init__(messages, utc_date_of("arrived_at"), min_partitions)

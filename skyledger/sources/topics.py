@@ -1,20 +1,23 @@
 """Topics: Kafka, or a folder of Parquet files that stands in for it.
 
-Both are read as a stream of ``msg_id, partition_no, msg_offset, arrived_at, key, value``.
+Both are read as a stream of ``msg_id, partition_no, msg_offset, arrived_at, key, value``. A message may also have
+``headers``, which a reader gets by naming them in its schema.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Protocol
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.folders import Folder
-from skyledger.sinks.folder_tables import FolderTable
+from skyledger.folders import Folder, without_patterns
+from skyledger.operators.offsets import as_positions, offsets_after, stored_positions, with_position
+from skyledger.sinks.commits import append_once
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 _FILE_SIZE = "_rows_per_file"
@@ -33,8 +36,17 @@ class Topic(Protocol):
     def starting_at(self, positions: Mapping[int, int]) -> "Topic":
         """The same topic, read only in the given partitions and from the given offsets on."""
 
-    def beginning_at(self, position: str) -> "Topic":
-        """The same topic for a reader without a checkpoint, which begins at the 'earliest' or 'latest' message."""
+    def skipping(self, positions: Mapping[int, int]) -> "Topic":
+        """The same topic without the messages below :meth:`end_positions` of an earlier time."""
+
+    def beginning_at(self, position: str, record: Folder) -> "Topic":
+        """The same topic for a reader that begins at the 'earliest' or 'latest' message.
+
+        What is latest is decided once. A topic that cannot keep this in the checkpoint uses the file ``record``.
+        """
+
+    def end_positions(self, spark: SparkSession) -> dict[int, int]:
+        """Per partition, the offset after its last message."""
 
     def commit(self, spark: SparkSession, group: str, positions: Mapping[int, int]) -> None:
         """Tell the topic's broker, if it has one, at which offsets a reader group goes on."""
@@ -44,41 +56,66 @@ class Topic(Protocol):
 class FolderTopic:
     """Messages in a Parquet file, or in any files below a folder. A batch is published exactly once.
 
-    ``rows_per_file`` is the most that a file holds. An intake limit needs it, because files are taken whole, and
-    fails the batch that meets a larger file. Publishing keeps to it and records it, so readers need not be told.
-    ``min_partitions`` spreads each micro-batch over that many tasks, like the Kafka option of that name.
+    ``rows_per_file`` is the most that a file holds. Publishing keeps to it and records it, so readers need not be told.
+    :meth:`read` needs it for an intake limit, because it takes files whole, and fails the batch that meets a larger
+    file. ``min_partitions`` spreads each micro-batch over that many tasks, like the Kafka option of that name.
     """
 
     path: str
     rows_per_file: int | None = None
     min_partitions: int | None = None
     positions: Mapping[int, int] | None = None
+    other_partitions: bool = False
 
     def starting_at(self, positions: Mapping[int, int]) -> "FolderTopic":
-        return replace(self, positions=positions)
+        return replace(self, positions=positions, other_partitions=False)
 
-    def beginning_at(self, position: str) -> "FolderTopic":
+    def skipping(self, positions: Mapping[int, int]) -> "FolderTopic":
+        return replace(self, positions=positions, other_partitions=True)
+
+    def beginning_at(self, position: str, record: Folder) -> "FolderTopic":
+        if position == "latest":
+            return self.skipping(stored_positions(record, lambda: self.end_positions(record.spark)))
         if position != "earliest":
-            raise ValueError(f"a folder is read from its earliest message, not from {position!r}")
+            raise ValueError(f"a reader begins at the 'earliest' or the 'latest' message, not at {position!r}")
         return self
 
+    def end_positions(self, spark: SparkSession) -> dict[int, int]:
+        return as_positions(offsets_after(self.published(spark, "partition_no BIGINT, msg_offset BIGINT")))
+
     def commit(self, spark: SparkSession, group: str, positions: Mapping[int, int]) -> None:
         """Nothing to do: a folder has no reader groups."""
 
     def read(self, spark: SparkSession, schema: str, limit: int | None = None) -> DataFrame:
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if limit is None:
-            messages = reader.parquet(self._stream_path(spark))
-        else:
-            most = self.rows_per_file or self._recorded_size(spark)
-            if not most or most > limit:
-                raise ValueError(f"a limit of {limit} needs files known to hold at most that many messages")
-            files = reader.option("maxFilesPerTrigger", limit // most).parquet(self._stream_path(spark))
-            complaint = F.concat("_metadata.file_path", F.lit(f" holds more than {most} messages"))
-            messages = files.where(F.assert_true(F.col("_metadata.row_index") < most, complaint).isNull())
-        if self.positions is not None:
-            messages = _from_positions(messages, self.positions)
-        return messages.repartition(self.min_partitions, messages.columns[0]) if self.min_partitions else messages
+            return self._spread(self._pending(self._stream(spark, schema)))
+        most = self.rows_per_file or self._recorded_size(spark)
+        if not most or most > limit:
+            raise ValueError(f"a limit of {limit} needs files known to hold at most that many messages")
+        files = self._stream(spark, schema, maxFilesPerTrigger=limit // most)
+        complaint = F.concat("_metadata.file_path", F.lit(f" holds more than {most} messages"))
+        checked = files.where(F.assert_true(F.col("_metadata.row_index") < most, complaint).isNull())
+        return self._spread(self._pending(checked))
+
+    def read_places(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Stream where the messages are: their ``partition_no``, ``msg_offset``, ``file`` and ``file_row``."""
+        location = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("file_row")
+        return self._pending(self._stream(spark, schema).select("partition_no", "msg_offset", *location))
+
+    def read_ranges(self, ranges: DataFrame, schema: str) -> DataFrame:
+        """The messages in one batch's offset ranges. Only their files are opened, and the scan skips other offsets."""
+        limits = F.min("partition_no"), F.max("partition_no"), F.min("first.msg_offset"), F.max("last.msg_offset")
+        files, *bounds = ranges.coalesce(1).agg(F.collect_set("file"), *limits).first()
+        stored = ranges.sparkSession.read.schema(schema).parquet(*(without_patterns(unquote(file)) for file in files))
+        near = stored.where(F.col("partition_no").between(*bounds[:2]) & F.col("msg_offset").between(*bounds[2:]))
+        place = F.struct("msg_offset", F.col("_metadata.row_index").alias("file_row"))
+        placed = near.withColumns({"_file": F.col("_metadata.file_path"), "_place": place})
+        is_inside = [
+            placed["partition_no"] == ranges["partition_no"],
+            placed["_file"] == ranges["file"],
+            placed["_place"].between(ranges["first"], ranges["last"]),
+        ]
+        return self._spread(placed.join(ranges, is_inside, "left_semi").drop("_file", "_place"))
 
     def create(self, spark: SparkSession) -> None:
         folder = Folder(spark, self.path).create()
@@ -89,9 +126,8 @@ class FolderTopic:
         spark = messages.sparkSession
         self.create(spark)
         recorded = self._recorded_size(spark)
-        table = FolderTable(spark, self.path, rows_per_file=min(recorded, self.rows_per_file or recorded))
-        table.create(messages.schema)
-        table.write(messages, token)
+        most = min(recorded, self.rows_per_file or recorded)
+        append_once(messages, Folder(spark, self.path), token, maxRecordsPerFile=str(most))
 
     def published(self, spark: SparkSession, schema: str) -> DataFrame:
         """All messages so far, as a table."""
@@ -101,20 +137,20 @@ class FolderTopic:
         record = Folder(spark, self.path) / _FILE_SIZE
         return int(record.read_text()) if record.exists() else None
 
-    def _stream_path(self, spark: SparkSession) -> str:
-        if not Folder(spark, self.path).is_file():
-            return self.path
-        # The file source takes a folder or a pattern, but not a single file.
+    def _stream(self, spark: SparkSession, schema: str, **options: int) -> DataFrame:
         parent, separator, name = self.path.rpartition("/")
-        return f"{parent}{separator}{{{name}}}"
+        # The file source takes a folder or a pattern, but not a single file.
+        path = f"{parent}{separator}{{{name}}}" if Folder(spark, self.path).is_file() else self.path
+        return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
 
+    def _pending(self, messages: DataFrame) -> DataFrame:
+        if self.positions is None:
+            return messages
+        is_pending = F.coalesce(F.col("msg_offset") >= F.col("_position"), F.lit(self.other_partitions))
+        return with_position(messages, self.positions, "_position").where(is_pending).drop("_position")
 
-def _from_positions(messages: DataFrame, positions: Mapping[int, int]) -> DataFrame:
-    """Keep the messages at or after their partition's position. The broadcast has one row per partition."""
-    columns = {"_partition": list(positions), "_position": list(positions.values())}
-    starts = messages.sparkSession.createDataFrame(pa.table({k: pa.array(v, pa.int64()) for k, v in columns.items()}))
-    is_pending = (F.col("partition_no") == F.col("_partition")) & (F.col("msg_offset") >= F.col("_position"))
-    return messages.join(F.broadcast(starts), is_pending, "left_semi")
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        return messages.repartition(self.min_partitions, messages.columns[0]) if self.min_partitions else messages
 
 
 @dataclass(frozen=True)
@@ -128,13 +164,27 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
     positions: Mapping[int, int] | None = None
+    other_partitions: bool = False
 
     def starting_at(self, positions: Mapping[int, int]) -> "KafkaTopic":
-        return replace(self, positions=positions)
+        return replace(self, positions=positions, other_partitions=False)
+
+    def skipping(self, positions: Mapping[int, int]) -> "KafkaTopic":
+        return replace(self, positions=positions, other_partitions=True)
 
-    def beginning_at(self, position: str) -> "KafkaTopic":
+    def beginning_at(self, position: str, record: Folder) -> "KafkaTopic":
         return replace(self, options={"startingOffsets": position, **self.options})
 
+    def end_positions(self, spark: SparkSession) -> dict[int, int]:
+        java, kafka = spark._jvm.java, spark._jvm.org.apache.kafka
+        wanted = java.util.HashMap()
+        with self._admin(spark) as admin:
+            for info in admin.describeTopics([self.name]).allTopicNames().get().get(self.name).partitions():
+                partition = kafka.common.TopicPartition(self.name, info.partition())
+                wanted.put(partition, kafka.clients.admin.OffsetSpec.latest())
+            ends = admin.listOffsets(wanted).all().get()
+            return {partition.partition(): ends.get(partition).offset() for partition in ends}
+
     def client_settings(self) -> dict[str, str]:
         """The ``kafka.*`` options as Kafka's own clients name them."""
         own = {key.removeprefix("kafka."): value for key, value in self.options.items() if key.startswith("kafka.")}
@@ -147,38 +197,46 @@ class KafkaTopic:
         for partition, offset in positions.items():
             position = kafka.clients.consumer.OffsetAndMetadata(offset)
             offsets.put(kafka.common.TopicPartition(self.name, partition), position)
-        admin = kafka.clients.admin.AdminClient.create(java.util.HashMap(self.client_settings()))
-        try:
+        with self._admin(spark) as admin:
             admin.alterConsumerGroupOffsets(group, offsets).all().get()
+
+    @contextmanager
+    def _admin(self, spark: SparkSession) -> Iterator:
+        settings = spark._jvm.java.util.HashMap(self.client_settings())
+        admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            yield admin
         finally:
             admin.close()
 
     def read_options(self, limit: int | None = None) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", **self.options}
-        if self.positions is None:
+        if self.positions is None or self.other_partitions:
             options["subscribe"] = self.name
         else:
             options["assign"] = json.dumps({self.name: sorted(self.positions)})
+        if self.positions is not None:
             options["startingOffsets"] = json.dumps({self.name: dict(self.positions)})
         if limit is not None:
             options["maxOffsetsPerTrigger"] = str(limit)
         return options
 
     def read(self, spark: SparkSession, schema: str, limit: int | None = None) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.read_options(limit)).load()
-        return from_kafka_records(records, schema)
+        reader = spark.readStream.format("kafka").option("includeHeaders", "headers" in StructType.fromDDL(schema).names)
+        return from_kafka_records(reader.options(**self.read_options(limit)).load(), schema)
 
     def create(self, spark: SparkSession) -> None:
         """Nothing to do: topics are made on the brokers."""
 
     def publish(self, messages: DataFrame, token: str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        messages.select("key", "value").write.format("kafka").options(**options).save()
+        sent = [name for name in messages.columns if name in ("key", "value", "headers")]
+        messages.select(*sent).write.format("kafka").options(**options).save()
 
 
 def from_kafka_records(records: DataFrame, schema: str) -> DataFrame:
     """Give Kafka's columns the names and types of a message."""
-    partition = F.col("partition").cast("long")
+    partition, wanted = F.col("partition").cast("long"), StructType.fromDDL(schema)
     return records.select(
         # Unique for offsets below 2^48, and rising within a partition.
         (F.shiftleft(partition, 48) + F.col("offset")).alias("msg_id"),
@@ -186,5 +244,6 @@ def from_kafka_records(records: DataFrame, schema: str) -> DataFrame:
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("arrived_at"),
         F.col("key").cast("string").alias("key"),
-        F.col("value").cast(StructType.fromDDL(schema)["value"].dataType).alias("value"),
+        F.col("value").cast(wanted["value"].dataType).alias("value"),
+        *(name for name in wanted.names if name == "headers"),
     )

@@ -1,6 +1,6 @@
 """Jobs on the JSON topic. They keep no state and need no shuffle, so they scale with the topic's partitions."""
 
-import json
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +10,18 @@ from pyspark.sql.types import StructType
 from skyledger.folders import Folder, persisted
 from skyledger.functions.clock import utc_date_of
 from skyledger.operators.messages import encode_avro, parse_json, transcode
-from skyledger.operators.offsets import commits_after, group_positions
+from skyledger.operators.offsets import commits_after, group_positions, stored_positions
 from skyledger.schemas import AVRO_MESSAGE, ENVELOPE_FIELDS, JSON_MESSAGE, READING_FIELDS, TABLES
 from skyledger.sinks.base import Table
 from skyledger.sinks.folder_tables import FolderTable
 from skyledger.sources.topics import Topic
+from skyledger.streaming.intake import start_consuming
 from skyledger.streaming.runtime import Batch, Job, RunSettings, start_batches
 
 BRIDGE_GROUP = "bridge"
 ACCEPTED = "accepted"
+# In a checkpoint. As with Kafka's own starting offsets, the positions are fixed when it is first used.
+START_POSITIONS = "start-positions.json"
 
 _PROGRESS = (
     "batch_no BIGINT, batch_date DATE, partition_no BIGINT, group_name STRING, next_offset BIGINT, "
@@ -26,15 +29,20 @@ _PROGRESS = (
 )
 
 
+def publisher(spark: SparkSession, target: Topic) -> Callable[[Batch], None]:
+    """Set a topic up, and return the function that publishes a micro-batch to it."""
+    target.create(spark)
+    return lambda batch: target.publish(batch.rows, batch.token)
+
+
 def start_publishing(messages: DataFrame, target: Topic, settings: RunSettings) -> Job:
     """Publish a stream of messages, each under the key it has."""
-    target.create(messages.sparkSession)
-    return start_batches(messages, lambda batch: target.publish(batch.rows, batch.token), settings)
+    return start_batches(messages, publisher(messages.sparkSession, target), settings)
 
 
 def start_bridge(spark: SparkSession, source: Topic, target: Topic, settings: RunSettings) -> Job:
     """Transcode JSON readings into Avro, one message out per message in. Unreadable ones become zeros."""
-    return start_publishing(transcode(source.read(spark, JSON_MESSAGE, settings.limit)), target, settings)
+    return start_consuming(spark, source, JSON_MESSAGE, publisher(spark, target), settings, transcode)
 
 
 def start_bridge_from_commits(
@@ -53,19 +61,15 @@ def start_bridge_from_commits(
     """
     target.create(spark)
     reached.create(StructType.fromDDL(TABLES["offset_commits"]))
-    # As with Kafka's own starting offsets, the positions are fixed when a checkpoint is first used.
-    pinned = Folder(spark, settings.checkpoint) / "start-positions.json"
-    if not pinned.exists():
-        pinned.write_text(json.dumps(group_positions(commits.unionByName(reached.read()), group)))
-    positions = {int(partition): offset for partition, offset in json.loads(pinned.read_text()).items()}
+    record = Folder(spark, settings.checkpoint) / START_POSITIONS
+    positions = stored_positions(record, lambda: group_positions(commits.unionByName(reached.read()), group))
 
     def publish_and_commit(batch: Batch) -> None:
         with persisted(batch.rows) as messages:
             target.publish(messages, batch.token)
             reached.write(commits_after(messages, group, batch.number), batch.token)
 
-    backlog = source.starting_at(positions).read(spark, JSON_MESSAGE, settings.limit)
-    return start_batches(transcode(backlog), publish_and_commit, settings)
+    return start_consuming(spark, source.starting_at(positions), JSON_MESSAGE, publish_and_commit, settings, transcode)
 
 
 def start_bridge_with_progress(
@@ -85,7 +89,7 @@ def start_bridge_with_progress(
     target.create(spark)
     schema = StructType.fromDDL(_PROGRESS)
     log.create(schema)
-    logged = log.read_where(F.col("group_name") == group).groupBy("partition_no").agg(F.max("next_offset"))
+    logged = log.read().where(F.col("group_name") == group).groupBy("partition_no").agg(F.max("next_offset"))
     # Like the connector's own offsets, positions and counts are one entry per partition.
     positions = dict(logged.collect())
 
@@ -108,9 +112,11 @@ def start_bridge_with_progress(
         log.write(spark.createDataFrame(commits, schema).coalesce(1), batch.token)
         source.commit(spark, group, positions)
 
-    parsed = parse_json(source.beginning_at(begin_at).read(spark, JSON_MESSAGE, settings.limit))
-    encoded = encode_avro(parsed).select(*ENVELOPE_FIELDS, "value", "is_readable")
-    return start_batches(encoded, publish_and_commit, settings)
+    def encode(messages: DataFrame) -> DataFrame:
+        return encode_avro(parse_json(messages)).select(*ENVELOPE_FIELDS, "value", "is_readable")
+
+    topic = source.beginning_at(begin_at, Folder(spark, settings.checkpoint) / START_POSITIONS)
+    return start_consuming(spark, topic, JSON_MESSAGE, publish_and_commit, settings, encode)
 
 
 def verdict() -> Column:
@@ -128,23 +134,27 @@ def start_validation(
     spark: SparkSession, source: Topic, accepted: Table, quarantine: Table, settings: RunSettings
 ) -> Job:
     """Store usable messages as typed readings, and the others with their text and a verdict."""
-    judged = parse_json(source.read(spark, JSON_MESSAGE, settings.limit)).withColumn("verdict", verdict())
     is_accepted = F.col("verdict") == ACCEPTED
-    # Only quarantined messages keep their text, which makes the batch that both writes share small.
-    judged = judged.withColumn("value", F.when(~is_accepted, F.col("value")))
+
+    def judge(messages: DataFrame) -> DataFrame:
+        judged = parse_json(messages).withColumn("verdict", verdict())
+        # Only quarantined messages keep their text, which makes the batch that both writes share small.
+        return judged.withColumn("value", F.when(~is_accepted, F.col("value")))
+
+    shape = judge(spark.createDataFrame([], JSON_MESSAGE))
     outputs = [
         (accepted, is_accepted, [*ENVELOPE_FIELDS, *READING_FIELDS]),
         (quarantine, ~is_accepted, [*ENVELOPE_FIELDS, "value", "verdict", "bad_fields", "id", "datetime"]),
     ]
     for table, _, columns in outputs:
-        table.create(judged.select(*columns).schema)
+        table.create(shape.select(*columns).schema)
 
     def route(batch: Batch) -> None:
         with persisted(batch.rows) as messages:
             for table, belongs, columns in outputs:
                 table.write(messages.where(belongs).select(*columns), batch.token)
 
-    return start_batches(judged, route, settings)
+    return start_consuming(spark, source, JSON_MESSAGE, route, settings, judge)
 
 
 def start_forwarding(
@@ -157,4 +167,4 @@ def start_forwarding(
     def forward(batch: Batch) -> None:
         target.publish(batch.rows.withColumn("batch_no", F.lit(batch.number).cast("long")), batch.token)
 
-    return start_batches(source.read(spark, schema, settings.limit), forward, settings)
+    return start_consuming(spark, source, schema, forward, settings)

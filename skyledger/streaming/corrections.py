@@ -1,7 +1,7 @@
 """Half-hour statistics in which a corrected reading replaces the one it corrects.
 
 A streaming aggregate cannot take a value back. So the current version of each station's second is kept in a table
-sorted by window, and a micro-batch computes anew just the windows that it touches. That table is written last: until
+split by time, and a micro-batch computes anew just the windows that it touches. That table is written last: until
 then a retry finds what the first attempt found, and afterwards every target knows the batch's token.
 """
 
@@ -66,7 +66,7 @@ def _load_archive(archived: DataFrame, target: Table, versions: FolderTable) ->
     newest = archived.groupBy(*_SECOND).agg(F.max(F.struct(*_RANK, *MEASURED_FIELDS)).alias("newest"))
     with persisted(newest.select(*_SECOND, "newest.*")) as current:
         target.write(_windows_of(current).where(~F.col(DELETED)), _ARCHIVE_TOKEN)
-        versions.write(current.sort(*_SECOND), _ARCHIVE_TOKEN)
+        versions.write(current.repartitionByRange(*_SECOND), _ARCHIVE_TOKEN)
 
 
 def start_corrected_measures(
@@ -86,15 +86,15 @@ def start_corrected_measures(
     ``displaced``, and ``versions`` is the job's own table of the current ones.
     """
     archived = _as_versions(archive, "reading_id", False, size)
-    versions.create(archived.schema, _SECOND)
-    target.create(_windows_of(archived).schema, ["id", "window_start"])
+    versions.create(archived.schema, _SECOND, time_key="window_second")
+    target.create(_windows_of(archived).schema, ["id", "window_start"], time_key="window_start")
     displaced.create(archived.drop("window_second").schema)
     if not versions.has_written(_ARCHIVE_TOKEN):
         _load_archive(archived, target, versions)
 
     def revise(batch: Batch) -> None:
         with persisted(batch.rows) as sent:
-            stored = versions.read_matching(sent).join(sent.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
+            stored = versions.read_partitions_of(sent).join(sent.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
             with persisted(_judged(stored, sent)) as judged:
                 displaced.write(judged.where("NOT is_current").select(*_VERSION[1:]), batch.token)
                 target.write(_windows_of(judged.where("is_current")), batch.token)

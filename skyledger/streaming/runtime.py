@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import TimestampType
 
 from skyledger.folders import Folder
 from skyledger.session import fallback_settings, is_local, overriding_settings
@@ -42,6 +43,13 @@ class RunSettings:
     limit: int | None = None
     state_partitions: int | None = None
 
+    def __post_init__(self):
+        if self.limit is not None and self.limit < 1:
+            raise ValueError(f"the limit must be positive, not {self.limit}")
+
+    def once(self) -> "RunSettings":
+        return replace(self, interval=None)
+
     def for_stage(self, name: str) -> "RunSettings":
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
@@ -146,5 +154,6 @@ def start_upserting(
     rows: DataFrame, target: Table, settings: RunSettings, keys: Sequence[str], hidden: Sequence[str] = ()
 ) -> Job:
     """Keep ``target`` equal to a streaming aggregate by writing the groups that each micro-batch changes."""
-    target.create(rows.schema, keys, hidden)
+    time_key = next((key for key in keys if rows.schema[key].dataType == TimestampType()), None)
+    target.create(rows.schema, keys, hidden, time_key)
     return start_batches(rows, lambda batch: target.write(batch.rows, batch.token), settings, "update")

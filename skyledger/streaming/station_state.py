@@ -71,7 +71,7 @@ def start_latest_conditions(
             is_silent = measured_at < F.timestamp_micros(F.lit(threshold))
             crossing = ~F.col("is_silent") & (measured_at >= F.timestamp_micros(F.lit(marked_until))) & is_silent
             changed = rows.where(F.col("id").isNotNull()).select(*schema.names[:-1])
-            fell_silent = target.read_where(crossing).join(changed, "id", "left_anti")
+            fell_silent = target.read().where(crossing).join(changed, "id", "left_anti")
             updates = changed.unionByName(fell_silent.drop("is_silent"))
             target.write(updates.withColumn("is_silent", is_silent), batch.token)
             marked_until = threshold
@@ -126,7 +126,8 @@ def start_sessions(
     def merge(batch: Batch) -> None:
         if not target.has_written(batch.token):
             with persisted(spans(batch.rows, max_gap)) as new_spans:
-                target.write(session_changes(target.read_matching(new_spans), new_spans, max_gap), batch.token)
+                stored = target.read_partitions_of(new_spans).join(new_spans.select("id"), "id", "left_semi")
+                target.write(session_changes(stored, new_spans, max_gap), batch.token)
 
     readings = read_readings(spark, source, settings).where(is_identified()).select("id", "datetime")
     return start_batches(readings, merge, settings)
@@ -183,7 +184,7 @@ def start_frost_alerts(
             return
         with (
             persisted(batch.rows) as readings,
-            persisted(_first_arrivals(readings, state.read_matching(readings))) as first_arrivals,
+            persisted(_first_arrivals(readings, state.read_partitions_of(readings))) as first_arrivals,
             persisted(_alert_periods(first_arrivals)) as periods,
         ):
             changes = periods.where(F.col("cause.msg_id").isNotNull()).select(

@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.folders import Folder
 from skyledger.session import build_session
 from tests.feed import hostile_tables, write_tables
+from tests.rig import Rig
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +53,22 @@ def derby_url(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("derby")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
     return f"jdbc:derby:{folder}/database;create=true"
+
+
+@pytest.fixture
+def rig(spark, tmp_path) -> Rig:
+    return Rig(spark, tmp_path)
+
+
+@pytest.fixture
+def listed(monkeypatch) -> list[str]:
+    """Every path that the library gets back from listing a folder."""
+    paths, paths_of = [], Folder._paths_of
+
+    def noting(folder, statuses):
+        found = paths_of(folder, statuses)
+        paths.extend(found)
+        return found
+
+    monkeypatch.setattr(Folder, "_paths_of", noting)
+    return paths

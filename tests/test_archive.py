@@ -9,7 +9,7 @@ from skyledger.plans.archive import derived_tables
 from skyledger.plans.archive.measure_log import last_snapshots
 from skyledger.plans.archive.readings import load_archive, merge_into_archive, open_archive
 from skyledger.plans.quality.values import check_readings
-from skyledger.sinks.folder_tables import DatedTable, SnapshotTable
+from skyledger.sinks.batch_tables import DatedTable, SnapshotTable
 from skyledger.sources.tables import read_table
 from tests.comparison import assert_matches_sql
 from tests.feed import DAY, NEW_YEAR, archived, frame, instant, message, payload, reading, rows_of, write_tables

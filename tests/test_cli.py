@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
@@ -12,7 +14,7 @@ from skyledger.plans.streams.measures import job_avro_to_measures, job_half_hour
 from skyledger.schemas import AVRO_MESSAGE
 from skyledger.session import overriding_settings
 from skyledger.sinks.base import Table
-from skyledger.sinks.folder_tables import DatedTable
+from skyledger.sinks.batch_tables import DatedTable
 from skyledger.sources.topics import KafkaTopic, Topic
 from skyledger.streaming.runtime import RunSettings, start_batches
 from tests.comparison import assert_matches_sql
@@ -73,9 +75,12 @@ def test_locations(spark, monkeypatch):
 
 
 def test_sql_tables_have_three_writers_unless_told_otherwise(spark, hostile_dir, tmp_path):
-    assert len(job_avro_to_measures(spark, hostile_dir).inputFiles()) == 3
+    def writing_tasks() -> set[str]:
+        return {re.search(r"/part-(\d+)", path)[1] for path in job_avro_to_measures(spark, hostile_dir).inputFiles()}
+
+    assert len(writing_tasks()) == 3
     with overriding_settings(spark, {WRITERS_SETTING: "2"}):
-        assert len(job_avro_to_measures(spark, hostile_dir).inputFiles()) == 2
+        assert len(writing_tasks()) == 2
     assert [open_table(spark, f"catalog:{tmp_path}#t", writers).writers for writers in (None, 5)] == [3, 5]
 
 
@@ -122,5 +127,5 @@ def test_the_bridges_output_can_be_forwarded_under_a_limit(spark, hostile_dir, t
     assert max(batches) <= limit and sum(batches) == spark.read.parquet(source).count()
 
     with pytest.raises(StreamingQueryException, match="holds more than 10 messages"):
-        command = f"forward --source {source} --target {tmp_path}/copy --checkpoint {tmp_path}/c"
+        command = f"change-feed --source {tmp_path}/avro --feed {tmp_path}/feed --checkpoint {tmp_path}/c"
         run(spark, f"{command} --once --limit 10 --rows-per-file 10")

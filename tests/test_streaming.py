@@ -6,7 +6,6 @@ import time
 from dataclasses import replace
 from itertools import groupby
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -17,66 +16,13 @@ from skyledger.plans.streams import json_topic, monitors
 from skyledger.plans.streams import measures as measure_plans
 from skyledger.schemas import AVRO_MESSAGE, JSON_MESSAGE
 from skyledger.sinks.documents import json_folder
-from skyledger.sinks.folder_tables import FolderTable
 from skyledger.sinks.jdbc import JdbcTable
 from skyledger.sources.tables import read_table
-from skyledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
+from skyledger.sources.topics import KafkaTopic, from_kafka_records
 from skyledger.streaming import bridge, corrections, delivery, measures, station_state, window_jobs
 from skyledger.streaming.runtime import RunSettings, start_batches
 from tests.comparison import assert_matches_sql
-from tests.feed import (
-    HOUR,
-    NEW_YEAR,
-    arrow_table,
-    frame,
-    instant,
-    json_text,
-    lost_once,
-    message,
-    payload,
-    reading,
-    rows_of,
-)
-
-
-class Rig:
-    """A folder topic that the test fills, and a place for a job's tables and checkpoint."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder = spark, folder
-        (folder / "input").mkdir()
-        self.topic = FolderTopic(str(folder / "input"))
-        self.output = FolderTopic(str(folder / "output"))
-        self.settings = RunSettings(str(folder / "checkpoint"), interval=None)
-
-    def table(self, name: str) -> FolderTable:
-        return FolderTable(self.spark, str(self.folder / name))
-
-    def send(self, messages: list[dict], table: str = "avro_messages") -> None:
-        draft = self.folder / "draft.parquet"
-        pq.write_table(arrow_table(table, messages), draft)
-        draft.rename(self.folder / "input" / f"{time.time_ns()}.parquet")
-
-    def forget_last_batch(self) -> None:
-        """Make each query run its last batch again, as after a crash between the write and the checkpoint."""
-        for commits in (self.folder / "checkpoint").rglob("commits"):
-            last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
-            (commits / str(last)).unlink()
-            (commits / f".{last}.crc").unlink(missing_ok=True)
-
-    def run_in_parts(self, start, parts, table: str = "avro_messages") -> None:
-        """Restart the job for each part, replay the first one, and restart once more with nothing new."""
-        for number, part in enumerate(parts):
-            self.send(part, table)
-            start().wait()
-            if number == 0:
-                self.forget_last_batch()
-        start().wait()
-
-
-@pytest.fixture
-def rig(spark, tmp_path):
-    return Rig(spark, tmp_path)
+from tests.feed import HOUR, NEW_YEAR, frame, instant, json_text, lost_once, message, payload, reading, rows_of
 
 
 def thirds(messages: list[dict], shuffled: bool = False) -> list[list[dict]]:
@@ -253,15 +199,15 @@ def test_a_station_falls_silent_through_the_messages_of_others(spark, rig):
         assert rows_of(target.read(), "msg_id", "is_silent") == [(0, is_silent)]
 
 
-def test_a_running_job_looks_only_at_the_stations_that_can_fall_silent(spark, rig, monkeypatch):
-    target, looked_up = rig.table("conditions"), []
-    read_matching = target.read_matching
+def test_a_running_job_writes_only_the_stations_that_fall_silent(spark, rig, monkeypatch):
+    target, written = rig.table("conditions"), []
+    write = target.write
 
-    def noting(wanted):
-        looked_up.append(rows_of(wanted, "id"))
-        return read_matching(wanted)
+    def noting(rows, token):
+        written.append(rows_of(rows, "id"))
+        write(rows, token)
 
-    monkeypatch.setattr(target, "read_matching", noting)
+    monkeypatch.setattr(target, "write", noting)
     rig.send([message(n, payload(reading(id=n, datetime=NEW_YEAR + n * HOUR)), NEW_YEAR + 3 * HOUR) for n in (1, 2, 3)])
     running = RunSettings(rig.settings.checkpoint, interval="0 seconds")
     with station_state.start_latest_conditions(spark, rig.topic, target, running) as job:
@@ -269,7 +215,7 @@ def test_a_running_job_looks_only_at_the_stations_that_can_fall_silent(spark, ri
         for hours in (7.5, 8.5):
             rig.send([message(int(hours), b"", NEW_YEAR + hours * HOUR)])
             job.catch_up()
-    assert looked_up == [[], [(1,)], [(2,)]]
+    assert written == [[(1,), (2,), (3,)], [(1,)], [(2,)]]
     assert rows_of(target.read(), "id", "is_silent") == [(1, True), (2, True), (3, False)]
 
 
@@ -411,7 +357,7 @@ def test_progress_is_committed_once_and_never_falls(spark, rig):
 
 def test_kafka_takes_a_starting_position_and_commits_with_its_own_settings():
     topic = KafkaTopic("broker:9092", "json", {"kafka.security.protocol": "SSL", "minPartitions": "8"})
-    assert topic.beginning_at("latest").read_options()["startingOffsets"] == "latest"
+    assert topic.beginning_at("latest", record=None).read_options()["startingOffsets"] == "latest"
     assert topic.client_settings() == {"bootstrap.servers": "broker:9092", "security.protocol": "SSL"}
 
 

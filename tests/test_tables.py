@@ -1,6 +1,5 @@
 """The targets that jobs write to."""
 
-import uuid
 from datetime import date
 
 import pytest
@@ -9,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import folders
+from skyledger.sinks.batch_tables import DatedTable, SnapshotTable
 from skyledger.sinks.documents import MongoCollection, json_folder, with_repeatable_id
-from skyledger.sinks.folder_tables import CatalogTable, DatedTable, FolderTable, SnapshotTable
+from skyledger.sinks.folder_tables import CatalogTable, FolderTable
 from skyledger.sinks.jdbc import JdbcTable
 from tests.feed import instant, lost_once, rows_of
 
@@ -31,9 +31,9 @@ def reopen(request, spark, tmp_path, derby_url):
     """Opens the same table again on each call, as a restarted job would."""
     name = tmp_path.name
     return {
-        "folder": lambda: FolderTable(spark, str(tmp_path), compact_after=2),
+        "folder": lambda: FolderTable(spark, str(tmp_path)),
         "documents": lambda: json_folder(spark, str(tmp_path)),
-        "catalog": lambda: CatalogTable(spark, name, str(tmp_path), compact_after=2),
+        "catalog": lambda: CatalogTable(spark, name, str(tmp_path)),
         "jdbc": lambda: JdbcTable(spark, derby_url, name),
     }[request.param]
 
@@ -82,15 +82,6 @@ def test_a_folder_keeps_its_definition(spark, tmp_path):
         FolderTable(spark, str(tmp_path)).create(SCHEMA)
 
 
-def test_compaction_bounds_what_is_read(spark, tmp_path):
-    table = FolderTable(spark, str(tmp_path), writers=1, compact_after=2)
-    table.create(SCHEMA, keys=["id"])
-    for n in range(6):
-        table.write(rows(spark, (n % 4, 0, float(n))), str(n))
-    assert len(table.read().inputFiles()) <= 2
-    assert rows_of(table.read(), "id", "value") == [(0, 4.0), (1, 5.0), (2, 2.0), (3, 3.0)]
-
-
 def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path)).replace(rows(spark, (7, 0, 0.0))).replace(rows(spark, (8, 0, 0.0)))
     with pytest.raises(PySparkException):
@@ -138,57 +129,6 @@ def test_a_folder_lists_its_entries_by_name(spark, tmp_path):
     assert folder.children("day=") == ["day=1", "day=2, late"]
 
 
-def test_many_small_batches_leave_the_bulk_alone_and_few_folders_behind(spark, tmp_path):
-    query = uuid.uuid4()
-    table = FolderTable(spark, str(tmp_path), compact_after=10, retire_after=0)
-    table.create(StructType.fromDDL("id BIGINT, value BIGINT"), keys=["id"])
-    table.write(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"), f"{query}-0")
-    table.compact()
-    (bulk,) = table.versions()
-    for batch in range(1, 201):
-        table.write(
-            spark.range(1, numPartitions=1).selectExpr(f"id + {batch} AS id", "-1L AS value"), f"{query}-{batch}"
-        )
-        assert len(table.versions()) <= 12
-    assert table.versions()[0] == bulk
-    assert (table.read().count(), table.read().where("value = -1").count()) == (50_000, 200)
-    restarted = FolderTable(spark, str(tmp_path))
-    assert [restarted.has_written(f"{query}-{batch}") for batch in (0, 57, 200, 201)] == [True, True, True, False]
-
-
-def test_a_deletion_outlasts_a_partial_merge_and_other_runs_folders_stay(spark, tmp_path):
-    def reopened():
-        table = CatalogTable(spark, tmp_path.name, str(tmp_path), compact_after=2, retire_after=0)
-        table.create(StructType.fromDDL("id BIGINT, noise BIGINT, is_deleted BOOLEAN"), keys=["id"])
-        return table
-
-    def changes(first, last, deleted):
-        return spark.range(first, last, numPartitions=1).selectExpr(
-            "id", "xxhash64(id) AS noise", f"{deleted} AS is_deleted"
-        )
-
-    table = reopened()
-    for token, batch in enumerate([changes(0, 5000, False), changes(0, 1, True), changes(1, 2, True)]):
-        table.write(batch, str(token))
-    inherited, table = table.versions(), reopened()
-    for token, batch in [("3", changes(2, 3, True)), ("0", changes(0, 5000, False)), ("4", changes(1, 2, False))]:
-        table.write(batch, token)
-    assert rows_of(table.read().where("id < 4"), "id") == [(1,), (3,)]
-    assert set(inherited) <= set(table.versions()) and len(table.live_versions()) == 3
-
-
-def test_reading_one_station_skips_the_other_files(spark, tmp_path):
-    table = FolderTable(spark, str(tmp_path), rows_per_file=1000)
-    table.create(StructType.fromDDL("id BIGINT, start BIGINT"), keys=["id", "start"])
-    table.write(spark.range(20_000).selectExpr("id % 2000 AS id", "id AS start"), "all")
-    table.compact()
-    one = table.read_matching(spark.range(1234, 1235))
-    assert len(one.collect()) == 10
-    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 2000
-    assert table.read_matching(spark.range(1500)).count() == 15_000
-
-
 def test_keyless_documents_get_ids_that_a_retry_repeats(spark):
     batch = rows(spark, (1, 0, 0.5), (1, 0, 0.5), (2, None, None))
     ids = rows_of(with_repeatable_id(batch, "a"), "_id")
