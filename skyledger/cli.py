@@ -19,11 +19,13 @@ from skyledger.operators.windows import Windows
 from skyledger.plans import all_plans
 from skyledger.plans.archive import derived_tables, readings, repair, retention
 from skyledger.plans.ingest import codecs, salvage
+from skyledger.plans.models import orphans
+from skyledger.plans.streams import migrations
 from skyledger.session import build_session
 from skyledger.sinks.base import Table
 from skyledger.sinks.folder_tables import FolderTable, Partitioning
 from skyledger.sources.topics import Topic
-from skyledger.streaming import bridge, corrections, cutover, delivery, measures, station_state, window_jobs
+from skyledger.streaming import bridge, corrections, cutover, delivery, measures, station_state, upgrade, window_jobs
 from skyledger.streaming.runtime import Job, RunSettings
 
 JOBS = {
@@ -31,6 +33,7 @@ JOBS = {
     "bridge-from-commits": bridge.start_bridge_from_commits,
     "bridge-with-progress": bridge.start_bridge_with_progress,
     "cutover": cutover.start_cutover,
+    "upgrade-schema": upgrade.start_schema_upgrade,
     "validate": bridge.start_validation,
     "forward": bridge.start_forwarding,
     "measures": measures.start_measures,
@@ -47,6 +50,8 @@ JOBS = {
     "sessions": station_state.start_sessions,
     "frost-alerts": station_state.start_frost_alerts,
     "replay": codecs.replay_archive,
+    "repartition": migrations.repartition_topic,
+    "match-orphans": orphans.match_orphans,
     "load-archive": readings.load_archive,
     "merge-archive": readings.merge_into_archive,
     "backfill": derived_tables.backfill_measures,

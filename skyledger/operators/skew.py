@@ -4,15 +4,19 @@ A window or a plain join would bring all rows of such a key to one task. Here ea
 result is computed with partial aggregates, and it is copied only to the salts that the key's rows really have.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.folders import materialize
+
 # One per bit of a long.
 _SALTS = 64
 # Ids and a few numbers: this many rows stay below about 100 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
+# Above these bits, ``monotonically_increasing_id`` holds the number of the task.
+_ROW_BITS = 33
 
 
 def _salt(spread: Sequence[str], salts: int = _SALTS) -> Column:
@@ -50,6 +54,48 @@ def numbered(rows: DataFrame, key: str, identity: Sequence[str], name: str, lane
     return dealt.join(starts, [key, "_lane"]).withColumn(name, F.col("_start") + place).drop("_lane", "_start")
 
 
+def numbered_in_order(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each of a few large ``key`` values from 0, in an ``order`` without ties, as column ``name``.
+
+    A distributed sort cuts the keys into runs of even size, whatever the order's values. Only their counts meet.
+    """
+    ordered = materialize(rows.orderBy(key, *order).withColumn("_row", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("_run", F.shiftright("_row", _ROW_BITS))
+    runs = ordered.groupBy(key, "_run").agg(F.count("*").alias("count"), F.min("_row").alias("first"))
+    earlier = F.sum("count").over(Window.partitionBy(key).orderBy("_run")) - F.col("count")
+    shifts = broadcast_if_small(runs.select(key, "_run", (earlier - F.col("first")).alias("_shift")))
+    return ordered.join(shifts, [key, "_run"]).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    xors: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add columns with the ``sums``, and bitwise ``xors``, of whole numbers over a key's rows up to and with each one.
+
+    Rows are in the order of ``block`` and then ``order``; keys and blocks must not be null. A task holds one block of
+    a key at a time, and only the blocks' totals meet in one place. Reads ``rows`` twice.
+    """
+    totals = {name: F.sum(value) for name, value in sums.items()}
+    totals |= {name: F.bit_xor(value) for name, value in (xors or {}).items()}
+    blocked = rows.withColumn("_block", block)
+    blocks = blocked.groupBy(*keys, "_block").agg(*(total.alias(name) for name, total in totals.items()))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (F.coalesce((F.sum if name in sums else F.bit_xor)(name).over(earlier), F.lit(0)) for name in totals)
+    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = blocked.withColumns({name: total.over(so_far) for name, total in totals.items()})
+    joined = local.join(blocks.select(*keys, "_block", F.array(*carried).alias("_carried")), [*keys, "_block"])
+    combined = {
+        name: F.col(name) + F.col("_carried")[at] if name in sums else F.col(name).bitwiseXOR(F.col("_carried")[at])
+        for at, name in enumerate(totals)
+    }
+    return joined.withColumns(combined).drop("_block", "_carried")
+
+
 def broadcast_if_small(narrow: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of a few numbers per row for broadcast if it has at most ``limit`` rows."""
     return F.broadcast(narrow) if narrow.count() <= limit else narrow

@@ -9,15 +9,27 @@ MEASURED_FIELDS = tuple(name for name in READING_FIELDS if name not in ("id", "d
 
 READING = ", ".join(f"{name} INT" for name in READING_FIELDS)
 
-# For consumers that read the encoded topic with an Avro library.
-READING_AVRO_SCHEMA = json.dumps(
-    {"type": "record", "name": "reading", "fields": [{"name": name, "type": "int"} for name in READING_FIELDS]}
-)
+_WHOLE_NUMBERS = ("id", "datetime")
+# The schemas of the encoded topic by version. The second keeps fractions and absent values, and adds the wind speed.
+AVRO_SCHEMAS = {
+    1: {"type": "record", "name": "reading", "fields": [{"name": name, "type": "int"} for name in READING_FIELDS]},
+    2: {
+        "type": "record",
+        "name": "reading",
+        "fields": [
+            {"name": name, "type": ["null", "long" if name in _WHOLE_NUMBERS else "double"], "default": None}
+            for name in (*READING_FIELDS, "wind_speed")
+        ],
+    },
+}
+# For consumers that read the bridge's output with an Avro library.
+READING_AVRO_SCHEMA = json.dumps(AVRO_SCHEMAS[1])
 
 ENVELOPE_FIELDS = ("msg_id", "partition_no", "msg_offset", "arrived_at", "key")
 _ENVELOPE = "msg_id BIGINT, partition_no BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP, key STRING"
 JSON_MESSAGE = f"{_ENVELOPE}, value STRING"
 AVRO_MESSAGE = f"{_ENVELOPE}, value BINARY"
+VERSIONED_MESSAGE = f"{AVRO_MESSAGE}, headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
 
 TABLES = {
     "json_messages": JSON_MESSAGE,
