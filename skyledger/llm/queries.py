@@ -18,15 +18,23 @@ from skyledger.llm import (
     quality,
     secret_scan,
     sharding,
+    url_filter,
     vector_dedup,
 )
 from skyledger.llm.batches import tokenizer_file, whole_text
+from skyledger.operators.skew import join_salted, salted_groups
 from skyledger.sources.tables import table_path
 
 SHARDS = 16
 SEQUENCE_LENGTH = 4096
 END_ID = 1
 MIN_QUALITY = 0.3
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -124,3 +132,22 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of secrets, with counts and a digest of the base ones."""
     return _span_report(secret_scan.find_secrets(read_texts(spark, data_dir)), secret_scan.BASE_KINDS)
+
+
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``url`` and ``is_bad`` of the pages that show a labelled document, which is bad if it is poor or toxic.
+
+    A page names its document by the number with which the last part of its path begins.
+    """
+    number = F.regexp_extract(url_filter.url_parts()[1], r"/([0-9]++)[^/]*+/?\z", 1)
+    named = pages.select("url").distinct().withColumn("doc_id", number.try_cast("long"))
+    judged = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_bad"))
+    known = salted_groups(named, ["doc_id"], ["url"]).join(judged, "doc_id")
+    return join_salted(named, known, ["doc_id"], ["url"]).select("url", "is_bad")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host, path and verdict: that of the longest rule, or else by the reputation of its host."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    outcomes = page_outcomes(pages, read_corpus_table(spark, data_dir, "labels"))
+    return url_filter.judge_urls(pages, outcomes, URL_RULES).drop("url")
