@@ -113,7 +113,7 @@ def _emptied_below(text: str, levels: int) -> Column:
 def shallow(text: str, levels: int = 1) -> Column:
     """The message; but if it may nest too deep to be read as text, with all below ``levels`` of nesting emptied.
 
-    What is left out is checked first, so that this is null where it was malformed. Apply :func:`with_short_keys` before.
+    What is left out is checked first, so that this is null where it was malformed. The keys must be short.
     """
     checked = F.when(F.from_json(text, "fault STRING", _STRICT).fault.isNull(), _emptied_below(text, levels))
     return F.when(_may_nest_too_deep(text), checked).otherwise(F.col(text))

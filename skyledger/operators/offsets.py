@@ -111,6 +111,7 @@ def _batched(places: DataFrame, pieces: DataFrame, limit: int) -> DataFrame:
     cut_blocks = broadcast_if_small(lined_up.where(is_cut).select(*_BLOCK, "start").distinct())
     earlier = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("msg_offset", "file", "file_row")) - 1
     place = F.struct("msg_offset", "file_row")
-    single = places.join(cut_blocks, _BLOCK).withColumns({"start": F.col("start") + earlier, "first": place, "last": place})
+    single = places.join(cut_blocks, _BLOCK).withColumn("start", F.col("start") + earlier)
+    single = single.withColumns({"first": place, "last": place})
     columns = F.expr(f"start DIV {limit}").alias("batch_no"), "partition_no", "file", "first", "last"
     return lined_up.where(~is_cut).select(*columns).union(single.select(*columns))

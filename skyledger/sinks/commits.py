@@ -119,7 +119,8 @@ class PartitionFolders:
         written.rename(self._folder(version))
         self._next_number += 1
         self._last_by_origin[_origin(token)[0]] = version
-        self._replaced.append([(self._holder[part], part) for part in partitions if self._holder.get(part) in self._own])
+        replaced = ((self._holder.get(partition), partition) for partition in partitions)
+        self._replaced.append([(holder, partition) for holder, partition in replaced if holder in self._own])
         self._holder.update(dict.fromkeys(partitions, version))
         self._own[version] = set(partitions)
         self._remove_replaced()

@@ -222,8 +222,8 @@ class KafkaTopic:
         return options
 
     def read(self, spark: SparkSession, schema: str, limit: int | None = None) -> DataFrame:
-        reader = spark.readStream.format("kafka").option("includeHeaders", "headers" in StructType.fromDDL(schema).names)
-        return from_kafka_records(reader.options(**self.read_options(limit)).load(), schema)
+        options = {"includeHeaders": "headers" in StructType.fromDDL(schema).names, **self.read_options(limit)}
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), schema)
 
     def create(self, spark: SparkSession) -> None:
         """Nothing to do: topics are made on the brokers."""

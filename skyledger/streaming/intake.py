@@ -68,7 +68,7 @@ def _store_ranges(found: Batch, ranges: Folder, limit: int) -> None:
         return
     first = int((ranges / str(found.number - 1) / _NEXT_BATCH).read_text()) if found.number else 0
     with draft_in(ranges) as draft, offset_ranges(found.rows, limit) as planned:
-        numbered = planned.withColumn("batch_no", F.col("batch_no") + first)
-        numbered.repartition("batch_no").write.option("maxRecordsPerFile", 0).partitionBy("batch_no").parquet(str(draft))
+        numbered = planned.withColumn("batch_no", F.col("batch_no") + first).repartition("batch_no")
+        numbered.write.option("maxRecordsPerFile", 0).partitionBy("batch_no").parquet(str(draft))
         (draft / _NEXT_BATCH).write_text(str(first + len(draft.children("batch_no="))))
         draft.rename(target)

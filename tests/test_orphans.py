@@ -38,8 +38,9 @@ def test_matches_are_candidates_and_beat_the_busiest_one(spark, data_root, hosti
 
 def test_held_out_ids_influence_no_match(spark, hostile, hostile_dir, tmp_path):
     altered = [{**row, "id": 77} if row["id"] and row["reading_id"] % 10 == 0 else row for row in hostile["readings"]]
-    results = (orphan_reading_match(spark, folder) for folder in (hostile_dir, write_tables(tmp_path, readings=altered)))
-    assert rows_of(next(results).drop("actual")) == rows_of(next(results).drop("actual"))
+    folders = hostile_dir, write_tables(tmp_path, readings=altered)
+    one, other = (rows_of(orphan_reading_match(spark, folder).drop("actual")) for folder in folders)
+    assert one == other
 
 
 def test_the_beat_and_the_height_tell_stations_at_one_place_apart(spark, tmp_path):
@@ -51,5 +52,5 @@ def test_the_beat_and_the_height_tell_stations_at_one_place_apart(spark, tmp_pat
     ]
     lost = [reading(id=0, datetime=NEW_YEAR + 5 * HOUR + second, pressure=level) for second, level in habits.values()]
     readings = frame(spark, "readings", archived([*lost, reading(id=None, lon=99), *known]))
-    matched = match_orphans(readings, str(tmp_path)).read()
-    assert rows_of(matched, "reading_id", "n_candidates", "matched_id") == [(0, 3, 1), (1, 3, 2), (2, 3, 3), (3, 0, None)]
+    matched = rows_of(match_orphans(readings, str(tmp_path)).read(), "reading_id", "n_candidates", "matched_id")
+    assert matched == [(0, 3, 1), (1, 3, 2), (2, 3, 3), (3, 0, None)]

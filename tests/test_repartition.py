@@ -57,7 +57,7 @@ def test_a_busy_key_gets_its_own_partition_and_the_others_are_level_however_rows
 
 
 def test_an_interrupted_move_is_finished_and_a_reader_goes_on_from_it(spark, rig, tmp_path, monkeypatch):
-    messages = [message(n, json_text(), NEW_YEAR + n, n % 2, key) for n, key in enumerate(["a", "b", "a", "b", None, "a"])]
+    messages = [message(n, json_text(), NEW_YEAR + n, n % 2, key) for n, key in enumerate([*"abab", None, "a"])]
     read_up_to = [("bridge", 0, 3), ("bridge", 1, 4), ("audit", 1, 0)]
     commits = [
         dict(commit_id=n, group_name=group, partition_no=partition, next_offset=offset, committed_at=instant(0))
@@ -73,8 +73,9 @@ def test_an_interrupted_move_is_finished_and_a_reader_goes_on_from_it(spark, rig
     with pytest.raises(ValueError, match="begun with 4"):
         repartition_topic(*tables, str(target), 5)
     sources = f"--source {data_dir}/json_messages.parquet --commits {data_dir}/offset_commits.parquet"
+    options = cli.build_parser().parse_args(f"repartition {sources} --target {target} --partitions 4".split())
     for _ in range(2):
-        cli.execute(spark, cli.build_parser().parse_args(f"repartition {sources} --target {target} --partitions 4".split()))
+        cli.execute(spark, options)
 
     topic, positions = FolderTopic(str(target / "messages")), FolderTable(spark, str(target / "positions")).read()
     assert topic.published(spark, JSON_MESSAGE).count() == 6

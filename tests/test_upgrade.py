@@ -80,14 +80,14 @@ def test_the_topic_holds_what_plain_python_encodes(spark, data_root, hostile_dir
     data_dir, expected = hostile_dir if scale == "hostile" else str(data_root / scale), []
     for row in pq.read_table(f"{data_dir}/avro_messages.parquet").to_pylist():
         if re.fullmatch(rb"(?:%s){9}" % ONE_INT, row["value"] or b""):
-            expected.append((1, row["msg_id"], row["key"], row["value"].hex().upper(), *ints_by_hand(row["value"]), None))
+            datum = row["value"]
+            expected.append((1, row["msg_id"], row["key"], datum.hex().upper(), *ints_by_hand(datum), None))
     for row in pq.read_table(f"{data_dir}/json_messages.parquet").to_pylist():
         if values := precise_by_hand(row["value"]):
             expected.append((2, row["msg_id"], row["key"], datum_by_hand(values).hex().upper(), *values))
     result = job_schema_upgrade(spark, data_dir)
-    assert [kind for _, kind in result.dtypes] == "int bigint string string".split() + 7 * ["double"] + [
-        *("bigint", "bigint", "double")
-    ]
+    kinds = ["int", "bigint", "string", "string", *["double"] * 7, "bigint", "bigint", "double"]
+    assert [kind for _, kind in result.dtypes] == kinds
     assert rows_of(result) == sorted(expected)
 
 

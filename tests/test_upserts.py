@@ -157,6 +157,7 @@ def test_a_late_reading_rewrites_its_own_partition_and_a_clean_batch_adds_no_rej
         job.catch_up()
     (partition,) = rewritten(before, files_by_partition(target))
     assert len(before) == 6 and partition // 2 == NEW_YEAR // HOUR
-    assert rows_of(target.read().where("maxtemp = 27"), "idcity", "start_window") == [(3, seconds[0] - 1), (3, seconds[0])]
+    revised = rows_of(target.read().where("maxtemp = 27"), "idcity", "start_window")
+    assert revised == [(3, seconds[0] - 1), (3, seconds[0])]
     assert target.read().count() == 48
     assert [path for path in (rig.folder / "rejects").iterdir() if path.is_dir()] == []
