@@ -131,7 +131,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of secrets, with counts and a digest of the base ones."""
-    return _span_report(secret_scan.find_secrets(read_texts(spark, data_dir)), secret_scan.BASE_KINDS)
+    docs = read_texts(spark, data_dir)
+    return _span_report(secret_scan.find_secrets(docs, secret_scan.learn_identifiers(docs)), secret_scan.BASE_KINDS)
 
 
 def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,29 +2,35 @@
 
 A value in a sensitive place may be a credential, but more often it is a variable's name or a placeholder. Those
 are made of common words or repeat the code around them, so a compressor that has seen both needs few bytes for them.
-A generated key costs about a byte per character. The compressor is primed with a dictionary of identifier words and
-the code on either side of the candidate, and the bytes that the candidate adds decide.
+The compressor is primed with a dictionary of identifier words, which can be learned from the corpus, and with the
+whole text around its candidates. A candidate that adds nearly as many bytes as a random string would is reported.
 
 Three base rules report their matches whatever the novelty: ``assign`` (six or more characters assigned to a
 password, secret, token or API key), ``access`` (an AWS access key id) and ``hex`` (24 or more hex digits). What
 novelty finds beyond them has the kind ``novel``.
 """
 
+import random
 import re
+import string
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate
 
+import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.llm.batches import whole_text, with_computed
-from skyledger.llm.spans import SPANS_DDL, Span, span_array
+from skyledger.llm.spans import SPANS_DDL, Scanner, Span, span_array
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "novel")
+MIN_NOVELTY = 0.85
 
 # Words that names and placeholders in code and configuration are commonly made of.
 IDENTIFIER_WORDS = """
@@ -53,35 +59,88 @@ _SENSITIVE = (
 _BASE_RULES = {kind: re.compile(rule, re.ASCII) for kind, rule in zip(BASE_KINDS, (_ASSIGN, _ACCESS, _HEX))}
 _CANDIDATE_RULES = [re.compile(rule, re.ASCII) for rule in _SENSITIVE]
 _ANY_RULE = "|".join(f"(?:{rule})" for rule in (_ASSIGN, _ACCESS, _HEX, *_SENSITIVE))
-# So short a frame gains little from a small alphabet; it is mostly repeats that shrink it.
-_FRAME_CHARACTERS = 48
+# A word as a part of a name: beside a dot or underscore that joins it to more, or in camel case.
+_NAME_PART = (
+    r"(?<=[a-z][._])[A-Za-z][a-z]{2,23}+(?![a-z0-9])"
+    r"|(?<![A-Za-z0-9])[A-Za-z][a-z]{2,23}+(?=[._][A-Za-z]|[A-Z][a-z]{2})"
+    r"|(?<=[a-z]{3})[A-Z][a-z]{2,23}+(?![a-z0-9])"
+)
+_JOINT = r"[a-z](?:[._][A-Za-z]|[A-Z])"
+# Something known follows a candidate. So the headers of a compressed block are not charged to the candidate, and its
+# last word is not among the final bytes, in which Zstandard looks for no match.
+_TAIL = bytes(range(128, 160))
+# Per kind of character, the alphabets that keys are drawn from, the smaller first.
+_ALPHABETS = ((string.digits,), ("abcdef", string.ascii_lowercase), ("ABCDEF", string.ascii_uppercase))
+
+
+def learn_identifiers(docs: DataFrame, max_words: int = 4096) -> list[str]:
+    """``IDENTIFIER_WORDS`` and the ``max_words`` words that are part of a name in the most texts, and in at least two.
+
+    All texts count, whole, and ties go by the alphabet. Null texts have no names, and other columns are ignored.
+    """
+    code = docs.select(whole_text().alias("text")).where(F.col("text").rlike(_JOINT))
+    parts = F.transform(F.regexp_extract_all("text", F.lit(_NAME_PART), 0), lambda part: F.lower(part))
+    counts = code.select(F.explode(F.array_distinct(parts)).alias("word")).groupBy("word").count()
+    common = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(max_words)
+    return list(dict.fromkeys([*IDENTIFIER_WORDS, *(row.word for row in common.collect())]))
+
+
+def random_like(candidate: str) -> str:
+    """A random string with the same length, alphabet and punctuation. It is the same in every run."""
+    used = set(candidate)
+    alphabet = "".join(
+        next(option for option in kind if used & set(kind[-1]) <= set(option))
+        for kind in _ALPHABETS
+        if used & set(kind[-1])
+    )
+    rng = random.Random(len(candidate))
+    return "".join(rng.choice(alphabet) if character in alphabet else character for character in candidate)
+
+
+@lru_cache(maxsize=2)
+def identifier_dictionary(identifiers: tuple[str, ...]) -> bytes:
+    """A Zstandard dictionary of the words, whose code tables are trained on names that are put together from them.
+
+    The tables make the letters of an unknown word cheaper than random ones. More content can simply be appended.
+    """
+    rng, words = random.Random(0), [word for word in (*identifiers, *IDENTIFIER_WORDS) if word.isalpha()]
+    styles = [("_", str.lower), (".", str.lower), ("-", str.lower), ("", str.capitalize)]
+    names = [joint.join(map(case, rng.choices(words, k=400))).encode() for joint, case in 8 * styles]
+    listed = "_".join(reversed(identifiers))
+    trained = zstandard.train_dictionary(512, names, k=32, d=6, steps=1, level=1)
+    return trained.as_bytes() + f"{listed.upper()} {listed.title()} {listed}".encode()
 
 
 class NoveltyMeter:
-    """Measures how many compressed bytes per character a string adds to what the compressor already knows."""
-
-    def __init__(self, identifiers: Sequence[str] = IDENTIFIER_WORDS, context: int = 512):
-        styles = (str.upper, str.capitalize, str.lower)
-        self._identifiers = "".join(f"{style(word)}_" for style in styles for word in identifiers).encode()
-        self._context = context
-        self._settings = zstandard.ZstdCompressionParameters.from_level(
-            19, source_size=_FRAME_CHARACTERS, dict_size=len(self._identifiers) + 2 * context, min_match=3
-        )
-
-    def novelty(self, text: str, start: int, end: int) -> float:
-        """About 1 for a random ``text[start:end]``, and less the more of it is known."""
-        candidate = text[start:end]
-        around = text[max(0, start - self._context) : start] + "\n" + text[end : end + self._context]
-        # A key that is pasted twice must not vouch for itself.
-        primer = self._identifiers + around.replace(candidate, "").encode()
-        dictionary = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(compression_params=self._settings)
-        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=self._settings)
-        # Something known goes first, so that the headers of a compressed block are not charged to the candidate.
-        lead = self._identifiers[:24]
-        overhead = len(compressor.compress(lead))
-        frames = (candidate[at : at + _FRAME_CHARACTERS] for at in range(0, len(candidate), _FRAME_CHARACTERS))
-        return sum(len(compressor.compress(lead + frame.encode())) - overhead for frame in frames) / len(candidate)
+    """Measures how many compressed bytes a string adds to ``identifiers`` and ``code``."""
+
+    def __init__(self, code: str, identifiers: Sequence[str] = IDENTIFIER_WORDS):
+        primer = identifier_dictionary(tuple(identifiers)) + code.encode() + _TAIL
+        sizes = {"source_size": 64, "dict_size": len(primer)}
+        settings = zstandard.ZstdCompressionParameters.from_level(19, min_match=3, **sizes)
+        dictionary = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_FULLDICT)
+        dictionary.precompute_compress(compression_params=settings)
+        self._compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        self._tail_bytes = len(self._compressor.compress(_TAIL))
+
+    def marginal_bytes(self, text: str) -> int:
+        return len(self._compressor.compress(text.encode() + _TAIL)) - self._tail_bytes
+
+    def novelty(self, candidate: str) -> float:
+        """The bytes of the whole candidate over those of a random one: about 1 for a key, less for a name."""
+        return self.marginal_bytes(candidate) / max(self.marginal_bytes(random_like(candidate)), 1)
+
+
+def _without(text: str, values: Collection[str]) -> str:
+    """The text without any occurrence of the values, in one pass however many they are."""
+    automaton, kept, done = ahocorasick.Automaton(), [], 0
+    for value in values:
+        automaton.add_word(value, len(value))
+    automaton.make_automaton()
+    for start, end in sorted((last + 1 - length, last + 1) for last, length in automaton.iter(text)):
+        kept.append(text[done:start])
+        done = max(done, end)
+    return "".join([*kept, text[done:]])
 
 
 def _base_spans(text: str) -> Iterator[Span]:
@@ -91,7 +150,7 @@ def _base_spans(text: str) -> Iterator[Span]:
                 yield Span(kind, *match.span(), True)
 
 
-def scan(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
+def scan(text: str, identifiers: Sequence[str] = IDENTIFIER_WORDS, min_novelty: float = MIN_NOVELTY) -> list[Span]:
     """The spans of ``text``, by start and then by kind as in ``KINDS``."""
     spans = sorted(_base_spans(text), key=lambda span: span.start)
     starts, reach = [span.start for span in spans], [0, *accumulate((span.end for span in spans), max)]
@@ -100,33 +159,43 @@ def scan(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
         for rule in _CANDIDATE_RULES
         for match in rule.finditer(text)
     }
-    reported = 0
-    for start, end in sorted(places, key=lambda place: (place[0], -place[1])):
-        covered = end <= max(reported, reach[bisect_right(starts, start)])
-        if not covered and meter.novelty(text, start, end) >= min_novelty:
-            spans.append(Span("novel", start, end, False))
-            reported = end
+    candidates = {
+        (start, end): text[start:end]
+        for start, end in sorted(places, key=lambda place: (place[0], -place[1]))
+        if end > reach[bisect_right(starts, start)] and any(map(str.isalnum, text[start:end]))
+    }
+    if candidates:
+        # A key that is pasted twice must not vouch for itself.
+        meter, reported = NoveltyMeter(_without(text, set(candidates.values())), identifiers), 0
+        for (start, end), candidate in candidates.items():
+            if end > reported and meter.novelty(candidate) >= min_novelty:
+                spans.append(Span("novel", start, end, False))
+                reported = end
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
+def scanner(identifiers: Sequence[str] = IDENTIFIER_WORDS, min_novelty: float = MIN_NOVELTY) -> Scanner:
+    """:func:`scan` for many texts at a time."""
+
+    def scan_all(texts: pa.Array) -> list[list[Span]]:
+        # One linear pass of all rules at once spares most texts the separate ones.
+        suspect = pc.match_substring_regex(texts, _ANY_RULE).to_pylist()
+        return [scan(text.as_py(), identifiers, min_novelty) if hit else [] for text, hit in zip(texts, suspect)]
+
+    return scan_all
+
+
 def find_secrets(
-    docs: DataFrame, min_novelty: float = 0.85, identifiers: Sequence[str] = IDENTIFIER_WORDS, context: int = 512
+    docs: DataFrame, identifiers: Sequence[str] = IDENTIFIER_WORDS, min_novelty: float = MIN_NOVELTY
 ) -> DataFrame:
     """Replace ``text`` by ``spans``: ``kind``, ``start``, ``end`` and ``base`` of all secrets in the whole text.
 
-    A candidate is reported if it costs at least ``min_novelty`` bytes per character, given the ``identifiers`` and
-    ``context`` characters on either side, and lies within no other span. Spans with one start are in the order of
-    ``KINDS``. Null and empty texts have no spans, and the longest are scanned to their end. Each row is scanned on its
-    own, repeated or not, without a shuffle, so no documents give no rows. Other columns are kept, nulls and all,
-    except one named ``spans``.
+    A candidate is reported if it lies within no other span and costs at least ``min_novelty`` times as much as a random
+    string, given the rest of the text and the ``identifiers``; on code, take those from :func:`learn_identifiers`.
+    Spans with one start are in the order of ``KINDS``. Null and empty texts have no spans, and the longest are scanned
+    to their end. Each row is scanned on its own, repeated or not, without a shuffle, so no documents give no rows.
+    Other columns are kept, nulls and all, except one named ``spans``.
     """
-
-    def find(texts: pa.Array) -> list[pa.Array]:
-        meter = NoveltyMeter(identifiers, context)
-        # One linear pass of all rules at once spares most texts the separate ones.
-        suspect = pc.match_substring_regex(texts, _ANY_RULE).to_pylist()
-        return [
-            span_array([scan(text.as_py(), meter, min_novelty) if hit else [] for text, hit in zip(texts, suspect)])
-        ]
-
-    return with_computed(docs, whole_text(), find, f"spans {SPANS_DDL}", without=["text"])
+    scan_all = scanner(identifiers, min_novelty)
+    fields = f"spans {SPANS_DDL}"
+    return with_computed(docs, whole_text(), lambda texts: [span_array(scan_all(texts))], fields, without=["text"])

@@ -1,9 +1,15 @@
 """Marked stretches of a text, as the scanners for personal data and secrets report them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.folders import quoted
+from skyledger.llm.batches import unused_name, whole_text, with_computed
 
 
 class Span(NamedTuple):
@@ -15,6 +21,9 @@ class Span(NamedTuple):
     base: bool
 
 
+# Finds the spans of each of several texts.
+Scanner = Callable[[pa.Array], list[list[Span]]]
+
 SPANS_DDL = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()})
 
@@ -31,3 +40,18 @@ def redact(text: str, spans: Iterable[Span]) -> str:
             parts += [text[done : span.start], f"[{span.kind.upper()}]"]
         done = max(done, span.end)
     return "".join([*parts, text[done:]])
+
+
+def redact_texts(docs: DataFrame, *scanners: Scanner) -> DataFrame:
+    """Replace all that the ``scanners`` find in ``text`` by placeholders, in one pass and without a shuffle.
+
+    Rows and columns stay as they are otherwise, and so do null texts and texts without a find.
+    """
+
+    def rewrite(texts: pa.Array) -> list[pa.Array]:
+        found = zip(texts.to_pylist(), *(scanner(texts) for scanner in scanners))
+        return [pa.array([redact(text, chain(*spans)) for text, *spans in found], pa.string())]
+
+    present = unused_name(docs, "present")
+    redacted = with_computed(docs.withColumn(present, F.col("text").isNotNull()), whole_text(), rewrite, "text string")
+    return redacted.withColumn("text", F.when(F.col(present), F.col("text"))).select(*map(quoted, docs.columns))

@@ -3,15 +3,16 @@
 import random
 import re
 import string
+import sysconfig
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm.secret_scan import NoveltyMeter, find_secrets, scan
+from skyledger.llm.secret_scan import IDENTIFIER_WORDS, NoveltyMeter, find_secrets, learn_identifiers, scan
 from tests.llm.corpus import ODD_TEXTS, documents
 
-METER = NoveltyMeter()
 PARTS = [
     *"\"' :=\nxZ-é",
     "password",
@@ -43,13 +44,13 @@ def by_patterns(text: str) -> list[tuple]:
 
 
 def novel(text: str) -> list[str]:
-    return [text[span.start : span.end] for span in scan(text, METER, 0.85) if not span.base]
+    return [text[span.start : span.end] for span in scan(text) if not span.base]
 
 
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
 def test_base_spans_equal_those_of_regular_expressions(text):
-    assert [span for span in scan(text, METER, 0.85) if span.base] == by_patterns(text)
+    assert [span for span in scan(text) if span.base] == by_patterns(text)
 
 
 @pytest.mark.parametrize(
@@ -75,6 +76,10 @@ def test_generated_keys_are_reported(place):
         "auth_header: YOUR_ACCESS_TOKEN_GOES_HERE",
         "session_id = xxxxxxxxxxxxxxxxxxxxxxxx",
         "def qzvwuplnth_jrk(): ...\nkey_fn = qzvwuplnth_jrk_v2",
+        "import operator\nrows.sort(key=operator.attrgetter('name'))",
+        "import functools\nkey_maker = functools.partial(max)",
+        "import os.path\nnames.sort(key=os.path.normcase)",
+        "self.headers = {}\nauthorization = self.headers.get('a')",
         "The checksum was Zk3jQ9xLmP2vB7nWc4Rt.",
     ],
 )
@@ -82,6 +87,35 @@ def test_names_placeholders_and_harmless_places_are_not(text):
     assert novel(text) == []
 
 
+@pytest.mark.parametrize("alphabet", [string.digits + "ABCDEF", string.ascii_letters + string.digits + "+/"])
+def test_novelty_is_the_share_of_a_whole_candidate_that_is_new(alphabet):
+    known, new = ("".join(random.Random(seed).choices(alphabet, k=3000)) for seed in (1, 2))
+    meter = NoveltyMeter(f"blob = {known}")
+    for candidate, share in [(new, 1), (new[:1500] + known[:1500], 1 / 2), (new[:750] * 4, 1 / 4), (known, 0)]:
+        assert meter.novelty(candidate) == pytest.approx(share, abs=0.05)
+
+
+def test_keys_planted_in_real_code_are_found_and_the_code_is_left_alone(spark):
+    rng, rows, planted = random.Random(7), [], set()
+    for doc_id, path in enumerate(sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))):
+        lines, key = path.read_text().splitlines(), "".join(rng.choices(string.ascii_letters + string.digits, k=24))
+        lines.insert(rng.randint(0, len(lines)), f'signing_key = "{key}"')
+        rows.append((doc_id, "\n".join(lines)))
+        planted.add(key)
+    docs = documents(spark, rows)
+    found = find_secrets(docs, learn_identifiers(docs)).collect()
+    reported = {rows[row.doc_id][1][span.start : span.end] for row in found for span in row.spans if not span.base}
+    assert len(reported & planted) >= 0.99 * len(planted) and len(reported & planted) >= 0.97 * len(reported)
+
+
+def test_identifier_words_are_those_in_names_of_several_texts(spark):
+    texts = ["zebra_count and quokka.wombat()", "getZebra, wombat_x and numbat_x", "Zebra_x and quokka. Numbat", None]
+    docs = documents(spark, enumerate(texts), ["word", "count"])
+    assert learn_identifiers(docs) == [*IDENTIFIER_WORDS, "zebra", "wombat"]
+    assert learn_identifiers(docs, max_words=1) == [*IDENTIFIER_WORDS, "zebra"]
+    assert learn_identifiers(documents(spark, [])) == IDENTIFIER_WORDS
+
+
 def test_whole_texts_are_scanned_by_code_point(spark):
     rng = random.Random(6)
     texts = [
@@ -93,7 +127,7 @@ def test_whole_texts_are_scanned_by_code_point(spark):
     rows = [*enumerate(texts), (None, "token=abcdef"), (None, "token=abcdef")]
     result = find_secrets(documents(spark, rows, ["spans"])).collect()
     assert [(row.doc_id, [tuple(span) for span in row.spans]) for row in result] == [
-        (doc_id, scan(text or "", METER, 0.85)) for doc_id, text in rows
+        (doc_id, scan(text or "")) for doc_id, text in rows
     ]
     assert tuple(result[len(ODD_TEXTS)].spans[0]) == ("assign", 600_000, 600_013, True)
     assert find_secrets(documents(spark, [])).collect() == []
