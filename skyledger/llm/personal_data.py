@@ -1,6 +1,6 @@
 """Finding and redacting personal data, by anchor expansion.
 
-One Aho-Corasick pass finds the anchors: at-signs, plus signs, digits, URL schemes and words that announce an
+One Aho-Corasick pass finds the anchors: at-signs, plus signs, digits, colons, URL schemes and words that announce an
 identifier. At each anchor a small parser expands to the value's boundaries and validates it. Parsers never go back
 over what they have consumed, so the work is linear in the text.
 
@@ -8,34 +8,38 @@ The base kinds are ``email``, ``ip`` (four parts up to 255), ``card`` (16 to 19
 ``phone`` (a plus sign and 8 to 15 digits). Each takes the longest stretch of its shape and drops it if it is invalid.
 The other kinds catch what those rules miss:
 
-- ``mailbox``: an email address with ``[at]`` or ``(at)`` for the at-sign
+- ``mailbox``: an email address with ``[at]`` or ``(at)`` for the at-sign, or with accented letters in its name
 - ``login``: the user name and password of a URL
 - ``telephone``: a number after a cue, or an international one that runs into further digits
-- ``account``: a number after a cue, or a card number that has further digits next to it
+- ``account``: a number after a cue, a card number that has further digits next to it, or one of 15 digits
+- ``ipv6``: an address with at least three groups
 - ``iban``, ``ssn``: after their cues, and only if they are valid
 """
 
+import ipaddress
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from datetime import date
 from functools import cache, partial
 
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.folders import quoted
-from skyledger.llm.batches import unused_name, whole_text, with_computed
-from skyledger.llm.spans import SPANS_DDL, Span, redact, span_array
+from skyledger.llm.batches import whole_text, with_computed
+from skyledger.llm.spans import SPANS_DDL, Span, redact_texts, span_array
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "mailbox", "login", "telephone", "account", "iban", "ssn")
+KINDS = (*BASE_KINDS, "mailbox", "login", "telephone", "account", "iban", "ssn", "ipv6")
 
 _DIGITS = frozenset(string.digits)
 _ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
 _LOCAL_PART = _ALPHANUMERIC | set("._%+-")
+# With the Latin, Greek and Cyrillic letters beyond ASCII. Scripts without blanks would swallow the sentence before.
+_WIDE_LOCAL_PART = _LOCAL_PART | set(filter(str.isalpha, map(chr, range(0xC0, 0x530))))
+_IPV6 = frozenset(string.hexdigits + ":")
 _LABEL = _ALPHANUMERIC | {"-"}
 _PHONE = _DIGITS | set(" ().-")
 _USER_INFO = _ALPHANUMERIC | set("._~%!$&*+;=:-")
@@ -95,6 +99,12 @@ def _email(text: str, start: int, end: int, floor: int) -> Parsed:
     return (labels[-1][1], [Span("email", first, labels[-1][1], True)]) if len(labels) > 1 else (floor, [])
 
 
+def _accented_email(text: str, start: int, end: int, floor: int) -> Parsed:
+    first = _skip_back(text, start, _WIDE_LOCAL_PART, floor)
+    labels = [] if text[first:start].isascii() else _groups(text, end, _LABEL, (".",))
+    return (labels[-1][1], [Span("mailbox", first, labels[-1][1], False)]) if len(labels) > 1 else (end, [])
+
+
 def _mailbox(text: str, start: int, end: int, floor: int) -> Parsed:
     name_end = _skip_back(text, start, frozenset(" "), floor)
     first = _skip_back(text, name_end, _LOCAL_PART, floor)
@@ -110,6 +120,20 @@ def _ip(text: str, start: int, end: int, floor: int) -> Parsed:
     return parts[-1][1], [Span("ip", start, parts[-1][1], True)] if valid else []
 
 
+def _ipv6(text: str, start: int, end: int, floor: int) -> Parsed:
+    first, stop = _skip_back(text, start, _IPV6, floor), _skip(text, end, _IPV6)
+    # A label such as "node:" before the address, and a colon after it, are not part of it.
+    if text[first - 1 : first].isalnum():
+        first = text.index(":", first) + 1
+    address = text[first:stop] if text.endswith("::", first, stop) else text[first:stop].removesuffix(":")
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return stop, []
+    is_plausible = sum(map(bool, address.split(":"))) >= 3 and not text[stop : stop + 1].isalnum()
+    return stop, [Span("ipv6", first, first + len(address), False)] if is_plausible else []
+
+
 def _card(text: str, start: int, end: int, floor: int) -> Parsed:
     groups = _groups(text, start, _DIGITS, (" ", "-"))
     end = groups[-1][1]
@@ -119,12 +143,18 @@ def _card(text: str, start: int, end: int, floor: int) -> Parsed:
 
 
 def _cards_among(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
-    """Card numbers in a longer chain of digits: one unbroken group, or four groups of four with nothing like them."""
+    """Card numbers in a chain of digits: one unbroken group, or four groups of four with nothing like them.
+
+    A number of 15 digits, unbroken or in groups of 4, 6 and 5, counts if it begins with 34 or 37.
+    """
     sizes = [0, *(end - start for start, end in groups), 0]
     for index, (start, end) in enumerate(groups):
         if sizes[index + 1 : index + 5] == [4] * 4 and 4 not in (sizes[index], sizes[index + 5]):
             end = groups[index + 3][1]
-        if _is_card(_digits_in(text[start:end])):
+        elif sizes[index + 1 : index + 4] == [4, 6, 5]:
+            end = groups[index + 2][1]
+        digits = _digits_in(text[start:end])
+        if _is_card(digits) or (len(digits) == 15 and digits.startswith(("34", "37")) and _passes_luhn(digits)):
             yield Span("account", start, end, False)
 
 
@@ -154,8 +184,18 @@ def _login(text: str, start: int, end: int, floor: int) -> Parsed:
     return stop, [Span("login", end, stop, False)] if stop > end and text.startswith("@", stop) else []
 
 
+def _is_date(text: str, at: int) -> bool:
+    """Whether a calendar date from 1900 to 2099 starts here, with the year first or last."""
+    parts = [text[start:end] for start, end in _groups(text, at, _DIGITS, ("-", "."), most=4)]
+    parts = parts[::-1] if list(map(len, parts)) == [2, 2, 4] else parts
+    try:
+        return list(map(len, parts)) == [4, 2, 2] and 1900 <= date(*map(int, parts)).year < 2100
+    except ValueError:
+        return False
+
+
 def _telephone_end(text: str, at: int) -> int | None:
-    return _leading_number(text, at, _skip(text, at, _PHONE), least=7)
+    return None if _is_date(text, at) else _leading_number(text, at, _skip(text, at, _PHONE), least=7)
 
 
 def _account_end(text: str, at: int) -> int | None:
@@ -199,8 +239,10 @@ def _after_cue(
 
 _ANCHORS = {
     _email: ["@"],
+    _accented_email: ["@"],
     _mailbox: ["[at]", "(at)"],
     _ip: list(string.digits),
+    _ipv6: [anchor for digit in string.digits for anchor in (f"{digit}:", f":{digit}")],
     _card: list(string.digits),
     _phone: [f"+{digit}" for digit in string.digits],
     _login: _SCHEMES,
@@ -242,9 +284,9 @@ def scan(text: str, lowered: str) -> list[Span]:
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
 
 
-def _scan_all(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
-    for text, lowered in zip(texts.to_pylist(), pc.ascii_lower(texts).to_pylist()):
-        yield text, scan(text, lowered)
+def scan_all(texts: pa.Array) -> list[list[Span]]:
+    """:func:`scan` for many texts at a time."""
+    return list(map(scan, texts.to_pylist(), pc.ascii_lower(texts).to_pylist()))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -254,11 +296,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     where two are equal, the base one stays. Each row is scanned on its own, repeated or not, without a shuffle, so no
     documents give no rows. Other columns are kept, nulls and all, except one named ``spans``.
     """
-
-    def find(texts: pa.Array) -> list[pa.Array]:
-        return [span_array([spans for _, spans in _scan_all(texts)])]
-
-    return with_computed(docs, whole_text(), find, f"spans {SPANS_DDL}", without=["text"])
+    fields = f"spans {SPANS_DDL}"
+    return with_computed(docs, whole_text(), lambda texts: [span_array(scan_all(texts))], fields, without=["text"])
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
@@ -266,10 +305,4 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     Rows and columns stay as they are otherwise, and so do null texts and texts without a find.
     """
-
-    def rewrite(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([redact(text, spans) for text, spans in _scan_all(texts)], pa.string())]
-
-    present = unused_name(docs, "present")
-    redacted = with_computed(docs.withColumn(present, F.col("text").isNotNull()), whole_text(), rewrite, "text string")
-    return redacted.withColumn("text", F.when(F.col(present), F.col("text"))).select(*map(quoted, docs.columns))
+    return redact_texts(docs, scan_all)

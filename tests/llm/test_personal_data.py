@@ -54,6 +54,11 @@ def test_base_spans_equal_those_of_regular_expressions(text):
         ("SSN: 078-05-1120", [("ssn", "078-05-1120")]),
         (f"card number {CARD}", [("card", CARD)]),
         ("IBAN GB83 WEST 1234 5698 7654 32, ssn 000-12-3456, accounts 12345678, saxophone 5550104477", []),
+        ("to jöhn@example.org", [("email", "hn@example.org"), ("mailbox", "jöhn@example.org")]),
+        ("to josé@example.org", [("mailbox", "josé@example.org")]),
+        ("from [2001:db8::7334]:80, node:fe80::1:2: down", [("ipv6", "2001:db8::7334"), ("ipv6", "fe80::1:2")]),
+        ("378282246310005 or 3782 822463 10005", [("account", "378282246310005"), ("account", "3782 822463 10005")]),
+        ("mobile 2019-03-12, fax 12.03.2019, at 12:30:45, items[1::2], 00:1a:2b:3c:4d:5e, 378282246310006", []),
         ("meet (at) noon, https://example.org/a, version 4.0.1, 4111111111111112, 1.2.3.256", []),
     ],
 )
