@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.folders import materialize
-from skyledger.llm import batches, jaccard_join, packing, personal_data, quality, queries
+from skyledger.llm import batches, jaccard_join, packing, personal_data, quality, queries, secret_scan, spans
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,13 +24,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are connected by sharing 80 % of their five-word shingles, keep the one with the lowest id."""
+    """Of documents that are connected by sharing 80 % of their five-word shingles, keep the one with the lowest id.
+
+    Null texts and texts without a word are like no other, so they all stay.
+    """
     return jaccard_join.drop_near_duplicates(docs, words=5, percent=80)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and bring ``n_chars`` up to date. Null texts stay null."""
-    redacted = personal_data.redact_personal_data(docs)
+    """Replace personal data and credentials by placeholders, and update ``n_chars``. Null and empty texts stay so."""
+    credentials = secret_scan.scanner(secret_scan.learn_identifiers(docs))
+    redacted = spans.redact_texts(docs, personal_data.scan_all, credentials)
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
