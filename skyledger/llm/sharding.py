@@ -1,9 +1,8 @@
 """Shards of indivisible groups, by best-fit-decreasing bin packing.
 
 Groups are taken from the largest down, and each enters the shard with the least room that still holds it, found in
-a balanced tree. Equal sizes are placed in one step, so the packing runs on a histogram of sizes. Sizes are binned to
-16 significant bits, which bounds the histogram at 1.6 million entries for any corpus; a bin counts with its largest
-size, so no shard ever holds more than was planned.
+a balanced tree. Equal sizes are placed in one step, so the packing runs on the histogram of exact sizes. As k
+different sizes add up to more than k * k / 2, that has fewer than 15 million entries for any corpus of 100 TB.
 """
 
 import random
@@ -18,19 +17,16 @@ from skyledger.llm.batches import whole_text
 from skyledger.llm.placement import deal
 from skyledger.operators.skew import join_salted, numbered, salted_groups
 
-_SIGNIFICANT_BITS = 16
-
 
 class SizeClass(NamedTuple):
-    key: int
     size: int
     count: int
 
 
 class Run(NamedTuple):
-    """So many groups of one size class go into one shard."""
+    """So many groups of one size go into one shard."""
 
-    key: int
+    size: int
     count: int
     shard: int
 
@@ -100,7 +96,7 @@ def best_fit_decreasing(
     emptiest.
     """
     tree, opened, runs = _OpenShards(), 0, []
-    for key, size, left in sorted(classes, reverse=True):
+    for size, left in sorted(classes, reverse=True):
         while left:
             if found := tree.take_tightest(size):
                 room, shard = found
@@ -110,7 +106,7 @@ def best_fit_decreasing(
                 room, shard = tree.take_roomiest()
             # The shard stays the tightest for as long as another group of this size fits.
             count = min(left, max(1, room // size)) if size else left
-            runs.append(Run(key, count, shard))
+            runs.append(Run(size, count, shard))
             tree.add(room - count * size, shard)
             left -= count
     return runs
@@ -123,33 +119,27 @@ def even_plan(classes: list[SizeClass], shards: int) -> list[Run]:
     then differ by no more than one group, as a rule one of the smallest.
     """
     classes, runs = sorted(classes), []
-    total = sum(size * count for _, size, count in classes)
+    total = sum(size * count for size, count in classes)
     while classes and classes[-1].size * (shards - len(runs)) > total:
-        key, size, count = classes.pop()
-        runs.append(Run(key, 1, len(runs)))
+        size, count = classes.pop()
+        runs.append(Run(size, 1, len(runs)))
         total -= size
         if count > 1:
-            classes.append(SizeClass(key, size, count - 1))
+            classes.append(SizeClass(size, count - 1))
     rest = shards - len(runs)
     return runs + best_fit_decreasing(classes, total // rest, rest, first=len(runs))
 
 
-def _size_class(size: Column) -> Column:
-    spare_bits = F.greatest(F.length(F.bin(size)) - _SIGNIFICANT_BITS, F.lit(0))
-    return F.call_function("shiftleft", F.call_function("shiftright", size, spare_bits), spare_bits)
-
-
 def _assign(docs: DataFrame, plan: Callable[[list[SizeClass]], list[Run]], carry: dict[str, Column]) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     group = F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
     carried = [value.alias(name) for name, value in carry.items()]
     with scratch_tables(docs.sparkSession) as store:
         rows = store(docs.select("doc_id", size.alias("size"), group.alias("_group"), *carried))
-        groups = salted_groups(rows, ["_group"], ["doc_id"], F.sum("size").alias("_total"))
-        groups = store(groups.withColumn("_class", _size_class(F.col("_total"))))
-        histogram = groups.groupBy("_class").agg(F.max("_total"), F.count("*")).toArrow()
+        groups = store(salted_groups(rows, ["_group"], ["doc_id"], F.sum("size").alias("_total")))
+        histogram = groups.groupBy("_total").count().toArrow()
         classes = [SizeClass(*entry) for entry in zip(*(column.to_pylist() for column in histogram.columns))]
-        placed = deal(groups.drop("_total"), "_class", ["_group"], plan(classes), ["shard"]).drop("_class", "_turn")
+        placed = deal(groups, "_total", ["_group"], plan(classes), ["shard"]).drop("_total", "_turn")
         sharded = materialize(join_salted(rows, placed, ["_group"], ["doc_id"]))
     slotted = numbered(sharded, "shard", ["doc_id", "_group"], "slot")
     return slotted.select("doc_id", "size", *carry, F.col("shard").cast("int"), "slot")

@@ -11,7 +11,7 @@ sizes = st.lists(st.integers(1, 60), max_size=80)
 
 
 def classes_of(items: list[int]) -> list[SizeClass]:
-    return [SizeClass(size, size, count) for size, count in Counter(items).items()]
+    return [SizeClass(size, count) for size, count in Counter(items).items()]
 
 
 def loads_of(runs) -> Counter:
@@ -42,6 +42,25 @@ def test_even_shards_differ_by_one_group_at_most(items, shards):
     assert max(every) - min(every) <= max(items, default=0)
 
 
+@given(sizes, st.integers(1, 16))
+def test_the_even_plan_equals_best_fit_item_by_item(items, shards):
+    waiting, alone = sorted(items, reverse=True), []
+    while waiting and waiting[0] * (shards - len(alone)) > sum(waiting):
+        alone.append(waiting.pop(0))
+    loads = [0] * (shards - len(alone))
+    share = sum(waiting) // len(loads)
+    for size in waiting:
+        fitting = [load for load in loads if load + size <= share]
+        loads[loads.index(max(fitting) if fitting else min(loads))] += size
+    assert sorted(loads_of(even_plan(classes_of(items), shards)).values()) == sorted(filter(None, alone + loads))
+
+
+def test_large_groups_are_placed_by_their_exact_sizes(spark):
+    lengths = [300_003, 300_000, 299_999, 299_996]
+    docs = documents(spark, [(at, "x" * (length - 1)) for at, length in enumerate(lengths)])
+    assert [row.shard for row in sorted(shard_by_capacity(docs, 599_999).collect())] == [0, 1, 1, 0]
+
+
 def corpus() -> list[tuple]:
     rng = random.Random(2)
     texts = [*(prose(rng, rng.randint(1, 60)) for _ in range(300)), *["a copy " * 20] * 150, *ODD_TEXTS]
