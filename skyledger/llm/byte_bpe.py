@@ -14,13 +14,16 @@ concatenation. Repeated words and halves are looked up rather than encoded again
 
 import base64
 import heapq
+import re
+import sys
 from array import array
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,6 @@ from skyledger.llm import batches
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPLITTER = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 _WHITE_SPACE = [found.encode() for found in regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x3001))))]
 _IS_ASCII_SPACE = np.isin(np.arange(256), [space[0] for space in _WHITE_SPACE if len(space) == 1])
 # By the last two bytes before a position: whether they may end a white-space character.
@@ -39,10 +41,33 @@ _MEMO_BYTES, _MEMO_ENTRIES = 24, 100_000
 Tokens = tuple[int, ...]
 
 
+@cache
+def spelled_out_pattern() -> str:
+    """``SPLIT_PATTERN`` with its classes as ranges of code points.
+
+    Each Unicode version adds letters and numbers, and the ids depend on them. So the classes are read from the tiktoken
+    library, for which the vocabularies were made, rather than taken from whichever version ``regex`` knows.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def ranges(name: str) -> str:
+        # This encoding keeps the characters of one class, as their bytes, and skips all others.
+        sieve = tiktoken.Encoding("sieve", pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        members = np.frombuffer(bytes(sieve.encode_ordinary(everything)).decode().encode("utf-32-le"), "<u4")
+        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+    letters, numbers, spaces = map(ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    pattern = SPLIT_PATTERN.replace(r"\s\p{L}\p{N}", spaces + letters + numbers).replace(r"\S", f"[^{spaces}]")
+    return pattern.replace(r"\p{L}", f"[{letters}]").replace(r"\p{N}", f"[{numbers}]").replace(r"\s", f"[{spaces}]")
+
+
 class Vocabulary:
     """The ranks of a ``.tiktoken`` file, which has a token in Base64 and its rank on each line."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, pattern: str | None = None):
+        self._splitter = re.compile(pattern or spelled_out_pattern())
         lines = (line.split() for line in content.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -99,7 +124,7 @@ class Vocabulary:
 
     def _encode_word(self, word: bytes) -> bytes:
         ids = array("i")
-        for match in _SPLITTER.findall(word.decode()):
+        for match in self._splitter.findall(word.decode()):
             data = match.encode()
             ids.extend((self.ranks[data],) if data in self.ranks else self.reduce(data))
         return ids.tobytes()
@@ -137,9 +162,9 @@ def _words_with_leading_space(texts: pa.Array) -> batches.Words:
 
 
 @lru_cache(maxsize=1)
-def _vocabulary(content: bytes) -> Vocabulary:
+def _vocabulary(content: bytes, pattern: str) -> Vocabulary:
     """One per worker process, so that its caches outlast a task."""
-    return Vocabulary(content)
+    return Vocabulary(content, pattern)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
@@ -150,10 +175,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) ->
     on its own, repeated or not, without a shuffle, so no documents give no rows. Other columns are kept, nulls and
     all, except those named like the new ones.
     """
-    ranks = batches.broadcast_file(docs.sparkSession, ranks_path)
+    ranks, pattern = batches.broadcast_file(docs.sparkSession, ranks_path), spelled_out_pattern()
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        vocabulary = _vocabulary(ranks.value)
+        vocabulary = _vocabulary(ranks.value, pattern)
         ids = vocabulary.encode(texts)
         return [ids, vocabulary.decode(ids)] if round_trip else [ids]
 
@@ -166,7 +191,9 @@ def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
 
     The bytes of an arbitrary row of tokens need not be UTF-8. Other columns are kept, except one named ``decoded``.
     """
-    ranks = batches.broadcast_file(rows.sparkSession, ranks_path)
-    return batches.with_computed(
-        rows, F.col("ids"), lambda ids: [_vocabulary(ranks.value).decode(ids)], "decoded binary", limit=2**20
-    )
+    ranks, pattern = batches.broadcast_file(rows.sparkSession, ranks_path), spelled_out_pattern()
+
+    def decode(ids: pa.ListArray) -> list[pa.Array]:
+        return [_vocabulary(ranks.value, pattern).decode(ids)]
+
+    return batches.with_computed(rows, F.col("ids"), decode, "decoded binary", limit=2**20)

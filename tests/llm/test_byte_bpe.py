@@ -1,4 +1,6 @@
 import random
+import re
+import sys
 from collections import Counter
 from pathlib import Path
 
@@ -8,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
+from skyledger.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts, spelled_out_pattern
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 TRICKY = [*"ae's t\n\t\r1.!=é漢🙂\x1c\x85\xa0   　\u0080", "'ll", "  ", "the", "ing"]
@@ -32,6 +34,27 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(codecs, texts):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_as_by_tiktoken():
+    # Made-up ranks in which a character's last byte merges with the next one, exactly if both are in one match.
+    followers = [b"a", b"1", b"!"]
+    tokens = [bytes([byte]) + follower for follower in (b"", *followers) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    plain = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    splitter = re.compile(spelled_out_pattern())
+    for follower in map(bytes.decode, followers):
+        pairs = [character + follower for character in characters]
+        joined = [plain.encode_ordinary(pair)[-1] > 255 for pair in pairs]
+        assert [pair for pair, is_one in zip(pairs, joined) if (splitter.match(pair).end() == 2) != is_one] == []
+
+
+def test_ids_equal_tiktoken_for_recently_assigned_characters(codecs):
+    _, vocabulary, plain = codecs
+    points = [*range(0x500, 0x600), *range(0xA700, 0xA800), *range(0x10000, 0x40000, 97)]
+    texts = [f"{chr(point)}'s" for point in points]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [plain.encode_ordinary(text) for text in texts]
+
+
 @settings(deadline=None, max_examples=200)
 @given(parts=st.lists(st.text("aaanteh", max_size=30), min_size=3, max_size=3))
 def test_joining_is_associative_and_equals_encoding_the_whole(codecs, parts):
