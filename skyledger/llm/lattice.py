@@ -87,36 +87,94 @@ class _Section:
         return np.bincount(self._pieces, shares * times[starts], len(log_weights))
 
 
+def _forward_from(
+    given: np.ndarray, size: int, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """:func:`_forward` over ``size`` bytes without a cut, where paths reach the first positions with ``given`` sums."""
+    positions = np.arange(1, size + 2)
+    entries = np.pad(given, (0, size + 1 - len(given)), constant_values=-np.inf)
+    # One more position goes in front, with an edge to every other.
+    edges = np.r_[0 * positions, starts + 1], np.r_[positions, ends + 1], np.r_[entries, weights]
+    return _forward(*edges, is_cut=np.arange(size + 2) == 0)[1:]
+
+
+class _UncutSection:
+    """The lattice of ``data``, built ``window`` bytes at a time although it has no cut.
+
+    Windows overlap by the longest piece, and the sums at those positions are all that one hands on to the next.
+    """
+
+    def __init__(self, data: np.ndarray, window: int, trie: PieceTrie, log_weights: np.ndarray):
+        self._data, self._window, self._trie, self._log_weights = data, window, trie, log_weights
+        self._handed_on = [np.zeros(1)]
+        for number in range(-(-len(data) // window)):
+            size, starts, ends, pieces = self._edges(number)
+            alpha = _forward_from(self._handed_on[number], size, starts, ends, log_weights[pieces])
+            self._handed_on.append(alpha[-trie.longest :].copy())
+        self.log_likelihood = self._handed_on.pop()[-1]
+
+    def _edges(self, number: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """The size of a window with its overlap, and the pieces that end after the overlap."""
+        overlap = min(number * self._window, self._trie.longest - 1)
+        data = self._data[number * self._window - overlap : (number + 1) * self._window]
+        starts, ends, pieces = self._trie.matches(data)
+        return len(data), starts[ends > overlap], ends[ends > overlap], pieces[ends > overlap]
+
+    def expected_counts(self) -> np.ndarray:
+        """Per piece, how often it is expected to be used. Going backwards, each window's forward sums are redone."""
+        total, beta = np.zeros(len(self._log_weights)), np.zeros(1)
+        for number, given in reversed(list(enumerate(self._handed_on))):
+            size, starts, ends, pieces = self._edges(number)
+            weights = self._log_weights[pieces]
+            alpha = _forward_from(given, size, starts, ends, weights)
+            beta = _forward_from(beta[::-1], size, size - ends, size - starts, weights)[::-1]
+            total += np.bincount(pieces, np.exp(alpha[starts] + weights + beta[ends] - self.log_likelihood), len(total))
+            beta = beta[: len(given)]
+        return total
+
+
 class Lattice:
     """All segmentations of words, each with a blank before it, under natural-log piece weights.
 
     Every path goes through each cut, a position that no piece spans. So the lattice is built from cut to cut, about
-    ``window`` bytes at a time, and memory follows the longest stretch without a cut rather than the longest word.
+    ``window`` bytes at a time. Where a whole window has no cut, as in a long run of one character, the rest of that
+    word is summed byte by byte, which takes longer. Either way the memory is that of one window.
     """
 
-    def __init__(self, words: pa.Array, trie: PieceTrie, log_weights: np.ndarray, window: int = 2**19):
+    def __init__(self, words: pa.Array, trie: PieceTrie, log_weights: np.ndarray, window: int = 2**16):
         self._data, self._offsets = raw_bytes(pc.binary_join_element_wise("", words, " "))
         self._trie, self._log_weights, self._window = trie, log_weights, window
 
-    def _sections(self) -> Iterator[tuple[_Section, np.ndarray]]:
-        """Each section, with the number of the word that each of its bytes belongs to."""
-        start, size = 0, self._window
+    def _sections(self) -> Iterator[tuple[_Section, np.ndarray] | tuple[_UncutSection, int]]:
+        """Each section, with the number of the word that each of its bytes belongs to, or that all of them do."""
+        start = 0
         while start < len(self._data):
-            section = _Section(self._data[start:], size, self._trie)
+            section = _Section(self._data[start:], self._window, self._trie)
             if section.size:
-                yield section, owners_of(np.clip(self._offsets, start, start + section.size))
-            start, size = start + section.size, self._window if section.size else 2 * size
+                end = start + section.size
+                yield section, owners_of(np.clip(self._offsets, start, end))
+            else:
+                word = int(np.searchsorted(self._offsets, start, "right")) - 1
+                end = int(self._offsets[word + 1])
+                yield _UncutSection(self._data[start:end], self._window, self._trie, self._log_weights), word
+            start = end
 
     def log_likelihoods(self) -> np.ndarray:
         """Per word, the log of the summed probability of all its segmentations."""
         total = np.zeros(len(self._offsets) - 1)
         for section, words in self._sections():
-            total += np.bincount(words, section.log_likelihoods(self._log_weights), len(total))
+            if isinstance(section, _UncutSection):
+                total[words] += section.log_likelihood
+            else:
+                total += np.bincount(words, section.log_likelihoods(self._log_weights), len(total))
         return total
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """Per piece, how often it is expected to be used if each word occurs so many times."""
         total = np.zeros(len(self._log_weights))
         for section, words in self._sections():
-            total += section.expected_counts(self._log_weights, word_counts[words])
+            if isinstance(section, _UncutSection):
+                total += word_counts[words] * section.expected_counts()
+            else:
+                total += section.expected_counts(self._log_weights, word_counts[words])
         return total

@@ -50,6 +50,18 @@ def test_a_very_long_word_needs_the_memory_of_one_window():
     assert peak < 2 * 2**20
 
 
+def test_a_run_without_a_cut_is_trained_on_and_scored_within_one_window():
+    words, trie, times = pa.array(["ab", "a" * 30_000 + "bé", "b"]), PieceTrie(PIECES), np.array([1, 3, 2])
+    whole, in_windows = (Lattice(words, trie, np.log(WEIGHTS), window) for window in (10**6, 512))
+    tracemalloc.start()
+    likelihoods, counts = in_windows.log_likelihoods(), in_windows.expected_counts(times)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert likelihoods == pytest.approx(whole.log_likelihoods())
+    assert counts == pytest.approx(whole.expected_counts(times))
+    assert peak < 2**19
+
+
 @pytest.fixture(scope="module")
 def vocabulary(tokenizer_dir) -> str:
     return f"{tokenizer_dir}/piece_bpe_32k.model"
@@ -100,3 +112,27 @@ def test_without_training_the_score_is_the_forward_sum_over_the_whole_text(spark
     assert row.score == pytest.approx(math.log10(total(" the rain in köln 🙂".encode()) / 1001))
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0)
     assert scored(spark, [], vocabulary) == []
+
+
+def test_the_trained_score_equals_plain_expectation_maximization(spark, vocabulary):
+    pieces, prior = read_pieces(Path(vocabulary).read_bytes())
+    rows = [(1, "the rain in Köln"), (2, "the thin rain ======"), (3, None), (5, "a thing in Spain")]
+    number = {piece: at for at, piece in enumerate(pieces)}
+
+    def paths(data: bytes) -> list[list[int]]:
+        ends = [end for end in range(1, len(data) + 1) if data[:end] in number]
+        return [[number[data[:end]], *rest] for end in ends for rest in paths(data[end:])] if data else [[]]
+
+    spellings = [[paths(f" {word}".encode()) for word in words_of(text)] for _, text in rows]
+    weights = prior
+    for _ in range(2):
+        counts = np.zeros(len(pieces))
+        for ways in (ways for text in spellings[:3] for ways in text):
+            chances = np.array([weights[path].prod() for path in ways])
+            for path, share in zip(ways, chances / chances.sum()):
+                np.add.at(counts, path, share)
+        weights = (counts + 1000 * prior) / (counts.sum() + 1000)
+    end = 4 / (counts.sum() + 1000 + 4)
+    words = ([sum((weights[path] * (1 - end)).prod() for path in ways) for ways in text] for text in spellings)
+    expected = [np.log10([*own, end]).sum() for own in words]
+    assert [row.score for row in scored(spark, rows, vocabulary)] == pytest.approx(expected)
