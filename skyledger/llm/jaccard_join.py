@@ -39,20 +39,21 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     def sketch(some: pa.Array) -> list[pa.Array | np.ndarray]:
         elements, offsets = shingle_sets(some, words)
-        sizes = np.diff(offsets)
-        return [
-            sizes, scheme.spare(scheme.smallest_partner(sizes)), batches.list_array(*scheme.sign(elements, offsets))
-        ]
+        signatures, bounds, spare = scheme.sign(elements, offsets)
+        return [np.diff(offsets), *spare, batches.list_array(signatures, bounds)]
 
-    fields = "n_shingles long, spare long, signatures array<long>"
+    fields = "n_shingles long, spare_even long, spare_odd long, signatures array<long>"
     return batches.with_computed(texts, batches.whole_text(), sketch, fields, ["text"], _SLICE_BYTES)
 
 
 def _neighbourhoods(sketches: DataFrame, store: Callable) -> DataFrame:
     """``doc_id``, ``weight`` and ``hood`` of the documents that may have a link."""
-    uses = sketches.dropna(subset="doc_id").select("doc_id", "spare", F.explode("signatures").alias("signature"))
+    parity = F.col("signature").bitwiseAND(1)
+    spare = F.when(parity == 0, F.col("spare_even")).otherwise(F.col("spare_odd")).alias("spare")
+    uses = sketches.dropna(subset="doc_id").withColumn("signature", F.explode("signatures"))
+    uses = uses.select("doc_id", spare, "signature")
     shared = store(salted_groups(uses, ["signature"], ["doc_id"], F.count("*").alias("uses")).where(F.col("uses") > 1))
-    in_class = Window.partitionBy("doc_id", F.col("signature").bitwiseAND(1)).orderBy(F.desc("uses"), "signature")
+    in_class = Window.partitionBy("doc_id", parity).orderBy(F.desc("uses"), "signature")
     shared_uses = join_salted(uses, shared.hint("shuffle_hash"), ["signature"], ["doc_id"])
     ranked = shared_uses.withColumn("rank", F.rank().over(in_class))
     rarest = store(ranked.where(F.col("rank") > F.col("spare")).select(F.col("doc_id").alias("node"), "signature"))

@@ -40,6 +40,10 @@ class Pigeonholes:
     is set by the size class, a power of two, of the smaller set, so a set also signs in the classes of its smallest
     possible partners. Each signs with its fullest groups only, just enough of them that two linked sets have more
     than ``spare(n)`` signatures in common. That many can therefore be dropped later, when it is known which are common.
+
+    Empty groups say nothing about a set, so they are the first to be dropped, at once. A short set can have more of
+    them than it may drop. It then also signs with each element of a prefix, long enough that two linked sets share one;
+    and if two agree on empty groups only, both do so. Sets without a common element thus have no signature in common.
     """
 
     percent: int
@@ -56,8 +60,11 @@ class Pigeonholes:
     def _needed(self, size: np.ndarray) -> np.ndarray:
         return self.differences(size) + self.spare(size) + 1
 
-    def sign(self, elements: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The signatures of sorted sets, and their offsets. A signature's lowest bit is that of its class."""
+    def sign(self, elements: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The signatures of sorted sets, their offsets, and how many more each set may drop.
+
+        A signature's lowest bit is that of its class, and the last result has one row for either value of that bit.
+        """
         sizes = np.diff(offsets)
         own_class, lowest_class = (
             np.frexp(np.maximum(size, 1) - 1)[1] for size in (sizes, self.smallest_partner(sizes))
@@ -78,7 +85,19 @@ class Pigeonholes:
         group = np.arange(len(signer)) - group_offsets[signer]
         fullest_first = np.argsort(signer << 8 | 255 - np.minimum(counts, 255), kind="stable")
         n_signatures = self._needed(np.minimum(signer_sizes, 1 << classes))
-        chosen = fullest_first[group < n_signatures[signer]]
-        chosen_class = classes[signer[chosen]]
-        signatures = mix(contents[chosen] + mix((chosen_class << 48 | group[chosen]).astype(np.uint64))).view(np.int64)
-        return signatures & ~1 | chosen_class & 1, offsets_of(n_signatures)[offsets_of(n_classes)]
+        n_filled = np.minimum(np.diff(offsets_of(counts > 0)[group_offsets]), n_signatures)
+        spare = self.spare(self.smallest_partner(signer_sizes))
+        dropped = np.minimum(n_signatures - n_filled, spare)
+        left = np.tile(self.spare(sizes), (2, 1))
+        np.minimum.at(left, (classes & 1, signer_set), spare - dropped)
+
+        # In the order fullest first, a signer's first empty group makes way for its prefix.
+        starts_prefix = (group == n_filled[signer]) & (n_filled + dropped < n_signatures)[signer]
+        prefix = signer_sizes - self.smallest_partner(signer_sizes) + 1
+        uses = np.where(starts_prefix, prefix[signer], group < n_filled[signer])
+        chosen, with_prefix = np.repeat(fullest_first, uses), signer[starts_prefix]
+        content, is_filled, chosen_class = contents[chosen], counts[chosen] > 0, classes[signer[chosen]]
+        content[~is_filled] = elements[batches.ranges(offsets[signer_set[with_prefix]], prefix[with_prefix])]
+        place = chosen_class << 48 | (group[chosen] + 1) * is_filled
+        signatures = mix(content + mix(place.astype(np.uint64))).view(np.int64)
+        return signatures & ~1 | chosen_class & 1, offsets_of(uses)[group_offsets[offsets_of(n_classes)]], left

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from skyledger.llm.batches import offsets_of
 from skyledger.llm.count_tree import connect
 from skyledger.llm.jaccard_join import drop_near_duplicates, link_documents
-from skyledger.llm.shingles import Pigeonholes
+from skyledger.llm.shingles import Pigeonholes, shingle_sets
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lowest_reachable, prose, words_of
 
 
@@ -37,9 +38,34 @@ def test_sets_at_the_threshold_share_more_signatures_than_either_drops(common, p
     scheme, apart = Pigeonholes(percent), (100 - percent) * common // percent
     elements = np.random.default_rng(seed).integers(0, 2**64, common + apart, np.uint64)
     sets = [elements[: common + int(split * apart)], np.r_[elements[:common], elements[common + int(split * apart) :]]]
-    signatures, offsets = scheme.sign(*flat(sets))
-    shared = np.intersect1d(signatures[: offsets[1]], signatures[offsets[1] :])
-    assert np.bincount(shared & 1).max() > scheme.spare(scheme.smallest_partner(np.array(list(map(len, sets))))).max()
+    assert keep_a_signature_in_common(scheme, sets) == [True]
+
+
+def keep_a_signature_in_common(scheme: Pigeonholes, sets: list) -> list[bool]:
+    """For each two sets in turn, whether they share more signatures in one class than either may drop there."""
+    signatures, offsets, spare = scheme.sign(*flat(sets))
+    own = np.split(signatures, offsets[1:-1])
+    shared = (np.bincount(np.intersect1d(one, other) & 1, minlength=2) for one, other in zip(own[::2], own[1::2]))
+    return [(counts > most).any() for counts, most in zip(shared, np.maximum(spare[:, ::2], spare[:, 1::2]).T)]
+
+
+@pytest.mark.parametrize("percent", [30, 80, 90])
+def test_linked_sets_with_many_empty_groups_keep_one_too(percent):
+    rng, sets = np.random.default_rng(percent), []
+    for common in rng.integers(1, 70, 5000):
+        apart = (100 - percent) * common // percent
+        # Small hashes crowd into the first groups.
+        elements = rng.integers(0, 2 ** int(rng.integers(60, 65)), common + apart, np.uint64)
+        split = rng.integers(apart + 1)
+        sets += [elements[: common + split], elements[split:]]
+    assert all(keep_a_signature_in_common(Pigeonholes(percent), sets))
+
+
+def test_texts_without_a_common_word_share_no_signature():
+    rng = random.Random(18)
+    texts = [" ".join(f"{text}-{word}" for word in range(rng.randint(8, 100))) for text in range(30_000)]
+    signatures, offsets, _ = Pigeonholes(80).sign(*shingle_sets(pa.array(texts), 5))
+    assert len(np.unique(signatures)) == len(signatures) and np.diff(offsets).min() > 0
 
 
 @pytest.mark.parametrize("split", [None, 150])
