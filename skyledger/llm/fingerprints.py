@@ -6,11 +6,11 @@ changed term spoils that hash, the terms in each of 112 random subsets of the le
 come in six sizes, so that short and long texts alike have some that an edit leaves untouched.
 
 The lexicon can miss nearly all of a text: its words may be its own, or be frequent because it has many near copies.
-So in a subset where a text has no term of the lexicon, its other terms stand in. Each subset decides this for itself,
-which means that an edit spoils only the subsets that its terms fall into, whatever the lexicon holds.
+So every text is also signed in the same way with the band opened to all terms. These signatures have numbers of their
+own, and a term outside the band never changes one of the others.
 
-A fingerprint is an array of these signatures, the whole lexicon's first. Each has its subset's number in its top
-byte, and subsets without a term of the text are left out.
+A fingerprint is an array of signatures, each with its number in its top byte: 0 for the whole lexicon and 1 to 112 for
+its subsets, then 128 to 240 likewise for the open band. Subsets without a term of the text are left out.
 """
 
 import math
@@ -29,6 +29,7 @@ _RANGE_BITS = 10
 _SUBSET_WIDTHS = [width for width in (32, 16, 8, 4, 2, 1, 1) for _ in range(16)]
 _SUBSET_OF_RANGE = tuple(subset for subset, width in enumerate(_SUBSET_WIDTHS, 1) for _ in range(width))
 _HASH_BITS = 56
+_OPEN_BAND = 128
 
 
 @dataclass(frozen=True)
@@ -58,11 +59,12 @@ def build_lexicon(
     Equal texts count once, so copies do not change the lexicon. A lexicon of up to ``max_shipped`` terms goes to every
     task; a larger one is joined, with the same results.
     """
-    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text")).distinct()
+    spark = docs.sparkSession
     # Every text also has the null term, so the same pass counts the texts.
-    uses = texts.select(F.explode(F.array_append(_terms("text"), F.lit(None).cast("long"))).alias("term"))
+    term = F.explode(F.array_append(_terms("text"), F.lit(None).cast("long"))).alias("term")
     # Inside this block the shuffled texts and counts of all terms are dropped as soon as the recurring ones are stored.
     with scratch_tables(spark) as store:
+        uses = docs.select(whole_text().alias("text")).distinct().select(term)
         recurring = store(uses.groupBy("term").count().where(F.col("count") > 1))
         total = recurring.where(F.isnull("term")).agg(F.max("count")).first()[0] or 0
         in_band = F.isnotnull("term") & F.log(total / F.col("count")).between(min_idf, max_idf)
@@ -87,13 +89,13 @@ def _subset(term: Column) -> Column:
     return F.expr(f"array{_SUBSET_OF_RANGE}")[F.shiftright(term, 64 - _RANGE_BITS) + 2 ** (_RANGE_BITS - 1)]
 
 
-def _subset_signatures(terms: Column) -> Column:
+def _subset_signatures(terms: Column, base: int) -> Column:
     """The signatures of sorted terms. A subset is a range of the terms' hashes, so its terms lie side by side."""
 
     def of_runs(subsets: Column, edges: Column) -> Column:
         return F.transform(
             F.slice(edges, 1, F.greatest(F.size(edges) - 1, F.lit(0))),
-            lambda first, run: _signature(subsets[first], F.slice(terms, first + 1, edges[run + 1] - first)),
+            lambda first, run: _signature(base + subsets[first], F.slice(terms, first + 1, edges[run + 1] - first)),
         )
 
     def of_subsets(subsets: Column) -> Column:
@@ -104,33 +106,28 @@ def _subset_signatures(terms: Column) -> Column:
     return _let(F.transform(terms, _subset), of_subsets)
 
 
-def _fingerprint(terms: Column, chosen: Column, min_terms: int) -> Column:
-    def of_sorted(found: Column) -> Column:
-        whole = _signature(F.lit(0), F.when(F.size(found) >= min_terms, found).otherwise(F.sort_array(terms)))
-        stand_ins = _let(
-            F.array_distinct(F.transform(found, _subset)),
-            lambda covered: F.filter(terms, lambda term: ~F.array_contains(covered, _subset(term))),
+def _fingerprint(terms: Column, chosen: Column) -> Column:
+    def signatures(some: Column, base: int) -> Column:
+        return _let(
+            F.sort_array(some),
+            lambda ordered: F.array_prepend(_subset_signatures(ordered, base), _signature(F.lit(base), ordered)),
         )
-        return F.concat(F.array(whole), _let(F.sort_array(F.concat(found, stand_ins)), _subset_signatures))
 
-    return _let(F.sort_array(chosen), of_sorted)
+    return F.concat(signatures(chosen, 0), signatures(terms, _OPEN_BAND))
 
 
-def with_fingerprints(
-    docs: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "fingerprint", min_terms: int = 5
-) -> DataFrame:
+def with_fingerprints(docs: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the column ``name``, the fingerprint of the whole of column ``text``.
 
-    If a text has fewer than ``min_terms`` terms in the lexicon, its first signature is that of all its terms, so that
-    short texts stay apart; no text has more than 113 signatures, however long. Null and empty texts, and those without
-    a letter or digit, share one fingerprint. Equal texts and repeated rows get equal fingerprints, and no documents
-    give no rows. Other columns are kept, nulls and all, except one called ``name``.
+    No text has more than 226 signatures, however long. Null and empty texts, and those without a letter or digit, share
+    one fingerprint. Equal texts and repeated rows get equal fingerprints, and no documents give no rows. Other columns
+    are kept, nulls and all, except one called ``name``.
     """
     if lexicon.buckets is not None:
 
         def looked_up(buckets: Column, terms: Column) -> Column:
             chosen = F.filter(terms, lambda term: F.array_contains(buckets[F.pmod(term, F.size(buckets))], term))
-            return _fingerprint(terms, chosen, min_terms)
+            return _fingerprint(terms, chosen)
 
         # The subquery is named once and then inlined, so tasks share the table and no row carries a copy.
         table = unused_name(docs, "_buckets")
@@ -141,14 +138,23 @@ def with_fingerprints(
     uses = rows.select(row, F.explode(_terms(text)).alias("term"))
     known = salted_groups(uses, ["term"], [row]).join(lexicon.terms, "term")
     chosen = join_salted(uses, known, ["term"], [row]).groupBy(row).agg(F.collect_list("term").alias(found))
-    fingerprint = _fingerprint(_terms(text), F.coalesce(found, F.array().cast("array<long>")), min_terms)
+    fingerprint = _fingerprint(_terms(text), F.coalesce(found, F.array().cast("array<long>")))
     return rows.join(chosen, row, "left").withColumn(name, fingerprint).drop(row, found)
 
 
+def within_band(fingerprint: Column) -> Column:
+    """The signatures of the lexicon's terms alone, which no stop word or typo changes."""
+    return F.filter(fingerprint, lambda signature: F.shiftrightunsigned(signature, _HASH_BITS) < _OPEN_BAND)
+
+
 def likeness(one: Column, other: Column) -> Column:
-    """Of the subsets in which either fingerprint has terms, the share on which both agree: 1 for equal texts."""
-    subsets = F.transform(F.concat(one, other), lambda signature: F.shiftright(signature, _HASH_BITS))
-    return F.size(F.array_intersect(one, other)) / F.size(F.array_distinct(subsets))
+    """Of the subsets in which either text has terms, the share on which both agree in one band: 1 for equal texts."""
+
+    def subsets(signatures: Column) -> Column:
+        numbers = F.transform(signatures, lambda own: F.shiftrightunsigned(own, _HASH_BITS) % _OPEN_BAND)
+        return F.size(F.array_distinct(numbers))
+
+    return subsets(F.array_intersect(one, other)) / subsets(F.concat(one, other))
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 
 import pytest
 import regex
+import xxhash
 from pyspark.sql import functions as F
 
-from skyledger.llm.fingerprints import build_lexicon, likeness, with_fingerprints
+from skyledger.llm.fingerprints import build_lexicon, likeness, with_fingerprints, within_band
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
 
@@ -18,7 +19,22 @@ def corpus() -> list[tuple]:
     return [*enumerate([*texts, *noisy, *near, prose(rng, 40_000), *ODD_TEXTS]), (None, "same")]
 
 
-def test_signatures_are_equal_exactly_where_the_terms_in_the_band_are(spark):
+def signatures_by_hand(terms: set[str], base: int) -> dict[int, int]:
+    """Per subset number, the signature. Spark's hash of an array is that of each item in turn, seeded by the last."""
+
+    def signed(number: int) -> int:
+        return (number + 2**63) % 2**64 - 2**63
+
+    widths = [width for width in (32, 16, 8, 4, 2, 1, 1) for _ in range(16)]
+    subset_of = [subset for subset, width in enumerate(widths, 1) for _ in range(width)]
+    digests = defaultdict(lambda: 42, {base: 42})
+    for term in sorted(signed(xxhash.xxh64_intdigest(term.encode(), 42)) for term in terms):
+        for number in (base, base + subset_of[(term >> 54) + 512]):
+            digests[number] = xxhash.xxh64_intdigest(term.to_bytes(8, "little", signed=True), digests[number])
+    return {number: signed(number << 56 | digest >> 8) for number, digest in digests.items()}
+
+
+def test_all_signatures_and_their_likeness_equal_a_plain_version(spark):
     rows = corpus()
     terms = [frozenset(regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())) for _, text in rows]
     texts = {text or "": own for (_, text), own in zip(rows, terms, strict=True)}
@@ -31,12 +47,16 @@ def test_signatures_are_equal_exactly_where_the_terms_in_the_band_are(spark):
     assert lexicon.terms.count() == len(band)
 
     result = with_fingerprints(docs, lexicon).collect()
-    by_terms, by_signature = defaultdict(set), defaultdict(set)
-    for at, (own, row) in enumerate(zip(terms, result, strict=True)):
-        by_terms[own & band if len(own & band) >= 5 else own].add(at)
-        by_signature[row.fingerprint[0]].add(at)
-    assert sorted(map(sorted, by_terms.values())) == sorted(map(sorted, by_signature.values()))
-    assert result[0].fingerprint == result[120].fingerprint
+    expected = [signatures_by_hand(own & band, 0) | signatures_by_hand(own, 128) for own in terms]
+    assert [row.fingerprint for row in result] == [list(own.values()) for own in expected]
+
+    pairs = [(expected[at], expected[at - back]) for at in range(len(expected)) for back in (1, 120, 130)]
+    table = spark.createDataFrame([[list(own.values()) for own in pair] for pair in pairs], ["one", "other"])
+    shares = [
+        len({number % 128 for number, _ in one.items() & other.items()}) / len({number % 128 for number in one | other})
+        for one, other in pairs
+    ]
+    assert [share for (share,) in table.select(likeness(F.col("one"), F.col("other"))).collect()] == shares
 
     joined = with_fingerprints(docs, build_lexicon(docs, max_shipped=0)).collect()
     assert {row.doc_id: row.fingerprint for row in joined} == {row.doc_id: row.fingerprint for row in result}
@@ -53,14 +73,16 @@ def test_likeness_tells_edits_from_other_texts(spark):
         assert same == 1 and near > 0.8 and other < 0.15
 
 
-def test_a_stray_word_spoils_at_most_one_subset(spark):
+def test_a_stray_word_changes_no_signature_within_the_band_and_one_subset_beyond(spark):
     rows = corpus()
     noisy = [(1000 + at, f"{text} stray{at}") for at, text in rows[:120]]
-    prints = with_fingerprints(documents(spark, [*rows[:120], *noisy]), build_lexicon(documents(spark, rows)))
-    found = {row.doc_id: row.fingerprint for row in prints.collect()}
-    for at in range(120):
-        own, other = found[at], found[1000 + at]
-        assert own[0] == other[0] and len(set(own) - set(other)) <= 1 and len(set(other) - set(own)) <= 1
+    prints = with_fingerprints(documents(spark, [*rows[:121], *noisy]), build_lexicon(documents(spark, rows)))
+    found = {row.doc_id: row for row in prints.withColumn("band", within_band(F.col("fingerprint"))).collect()}
+    assert found[0].band == found[120].band
+    for own, other in ((found[at], found[1000 + at]) for at in range(120)):
+        assert len(own.band) > 10 and own.band == other.band
+        assert len(set(own.fingerprint) - set(other.fingerprint)) <= 2
+        assert len(set(other.fingerprint) - set(own.fingerprint)) == 2
 
 
 def test_copies_do_not_change_the_lexicon(spark):
