@@ -20,7 +20,7 @@ from skyledger.plans.streams.migrations import job_schema_upgrade
 from skyledger.schemas import AVRO_SCHEMAS, READING_FIELDS, VERSIONED_MESSAGE
 from skyledger.sources.topics import KafkaTopic, from_kafka_records
 from skyledger.streaming.upgrade import schema_folder, start_schema_upgrade
-from tests.feed import frame, instant, json_text, message, payload, reading, rows_of, varint
+from tests.feed import instant, json_text, message, payload, reading, rows_of, varint
 from tests.rig import Rig
 from tests.test_json import TEMPS
 
