@@ -51,6 +51,16 @@ def _terms(text_column: str) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
+def _each_text_once(docs: DataFrame, store: Callable[[DataFrame], DataFrame], max_shipped: int) -> DataFrame:
+    """The distinct texts. If at most ``max_shipped`` digests occur more than once, only their texts are shuffled."""
+    texts = docs.select(whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
+    repeated = store(texts.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+    if repeated.count() > max_shipped:
+        return texts.distinct()
+    single, copies = (texts.join(F.broadcast(repeated), "digest", how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.distinct())
+
+
 def build_lexicon(
     docs: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(10_000), max_shipped: int = BROADCAST_ROWS
 ) -> Lexicon:
@@ -64,7 +74,7 @@ def build_lexicon(
     term = F.explode(F.array_append(_terms("text"), F.lit(None).cast("long"))).alias("term")
     # Inside this block the shuffled texts and counts of all terms are dropped as soon as the recurring ones are stored.
     with scratch_tables(spark) as store:
-        uses = docs.select(whole_text().alias("text")).distinct().select(term)
+        uses = _each_text_once(docs, store, max_shipped).select(term)
         recurring = store(uses.groupBy("term").count().where(F.col("count") > 1))
         total = recurring.where(F.isnull("term")).agg(F.max("count")).first()[0] or 0
         in_band = F.isnotnull("term") & F.log(total / F.col("count")).between(min_idf, max_idf)
