@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from skyledger.folders import Folder
+from skyledger.plans import all_plans
 from skyledger.session import build_session
-from tests.feed import hostile_tables, write_tables
+from tests.feed import hostile_tables, rows_of, write_tables
 from tests.rig import Rig
 
 
@@ -72,3 +73,13 @@ def listed(monkeypatch) -> list[str]:
 
     monkeypatch.setattr(Folder, "_paths_of", noting)
     return paths
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Runs a plan on the given tables, and returns some of its columns."""
+
+    def run(name: str, columns: str, **tables: list[dict]) -> list[tuple]:
+        return rows_of(all_plans()[name](spark, write_tables(tmp_path, **tables)), *columns.split())
+
+    return run

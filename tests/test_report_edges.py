@@ -4,21 +4,12 @@ from datetime import date
 
 import pytest
 
-from skyledger.plans import all_plans
-from tests.feed import DAY, HOUR, NEW_YEAR, archived, instant, message, payload, reading, rows_of, write_tables
+from tests.feed import DAY, HOUR, NEW_YEAR, archived, instant, message, payload, reading
 
 T = NEW_YEAR
 EVE, FIRST = date(2023, 12, 31), date(2024, 1, 1)
 
 
-@pytest.fixture
-def report(spark, tmp_path):
-    def run(name: str, columns: str, **tables: list[dict]) -> list[tuple]:
-        return rows_of(all_plans()[name](spark, write_tables(tmp_path, **tables)), *columns.split())
-
-    return run
-
-
 def temps(*pairs: tuple[int, int]) -> list[dict]:
     return archived([reading(datetime=T + offset, temp=temp) for offset, temp in pairs])
 
