@@ -3,7 +3,7 @@
 Documents are DataFrames with the columns ``doc_id`` (long) and ``text``. Nothing else in the library depends on
 this package.
 
-All operators read texts whole, however long; a task needs up to twenty times its longest text in memory. An empty
+All operators read texts whole, however long, so the memory of a task grows with its longest text. An empty
 table gives an empty result, and ties are settled by ids or hashes, never by partitioning. Each function says what
 becomes of nulls, repeated rows and extra columns.
 """
