@@ -107,6 +107,8 @@ class FolderTopic:
         limits = F.min("partition_no"), F.max("partition_no"), F.min("first.msg_offset"), F.max("last.msg_offset")
         files, *bounds = ranges.coalesce(1).agg(F.collect_set("file"), *limits).first()
         stored = ranges.sparkSession.read.schema(schema).parquet(*(without_patterns(unquote(file)) for file in files))
+        # A file that came back under another name would match no range, and its messages would be lost.
+        stored = stored.where(F.assert_true(F.col("_metadata.file_path").isin(files), "a file has no range").isNull())
         near = stored.where(F.col("partition_no").between(*bounds[:2]) & F.col("msg_offset").between(*bounds[2:]))
         place = F.struct("msg_offset", F.col("_metadata.row_index").alias("file_row"))
         placed = near.withColumns({"_file": F.col("_metadata.file_path"), "_place": place})
