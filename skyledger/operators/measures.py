@@ -1,4 +1,4 @@
-"""Window statistics in the shapes that consumers read."""
+"""Window statistics in the shapes that consumers read. ``updates`` is as in ``window_stats``."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -24,33 +24,33 @@ def measure_columns() -> list[Column]:
     ]
 
 
-def measures(readings: DataFrame, windows: Windows) -> DataFrame:
+def measures(readings: DataFrame, windows: Windows, updates: bool = False) -> DataFrame:
     """The six measure columns per station position and window, followed by that position."""
-    return window_stats(readings, windows).select(*measure_columns(), "lon", "lat")
+    return window_stats(readings, windows, updates=updates).select(*measure_columns(), "lon", "lat")
 
 
-def counted_measures(readings: DataFrame, windows: Windows) -> DataFrame:
+def counted_measures(readings: DataFrame, windows: Windows, updates: bool = False) -> DataFrame:
     """Measures with their whole key in front and the number of readings behind them."""
-    shaped = window_stats(readings, windows).select(*measure_columns(), "lon", "lat", "n_readings")
+    shaped = window_stats(readings, windows, updates=updates).select(*measure_columns(), "lon", "lat", "n_readings")
     return shaped.select(
         "idcity", "lon", "lat", "start_window", "maxtemp", "mintemp", "avghumed", "avgpres", "n_readings"
     )
 
 
-def legacy_measures(readings: DataFrame, windows: Windows) -> DataFrame:
+def legacy_measures(readings: DataFrame, windows: Windows, updates: bool = False) -> DataFrame:
     """The rows of the old measures table, whose columns hold other things than their names say.
 
     Its job labelled the fields one place off. So it grouped by ``temp_max`` where it meant ``lat``, and stored
     the lowest latitude as ``mintemp`` and the mean temperature as ``avghumed``.
     """
     mislabelled = readings.withColumns({"temp": F.col("lat"), "humidity": F.col("temp")})
-    stats = window_stats(mislabelled, windows, keys=("id", "lon", "temp_max"))
+    stats = window_stats(mislabelled, windows, keys=("id", "lon", "temp_max"), updates=updates)
     return stats.withColumn("max_temp", F.col("temp_max")).select(*measure_columns(), "lon", "temp_max")
 
 
-def documents(readings: DataFrame, windows: Windows) -> DataFrame:
+def documents(readings: DataFrame, windows: Windows, updates: bool = False) -> DataFrame:
     """Flat documents with coordinates, in kelvin. Their consumers know the longitude as ``log``."""
-    return window_stats(readings, windows).select(
+    return window_stats(readings, windows, updates=updates).select(
         F.col("max_temp").alias("maxtemp"),
         "lat",
         F.col("id").alias("idcity"),
@@ -66,7 +66,7 @@ def documents(readings: DataFrame, windows: Windows) -> DataFrame:
 class Layout:
     """How to compute a table's rows, which columns identify one, and which of those readers don't see."""
 
-    compute: Callable[[DataFrame, Windows], DataFrame]
+    compute: Callable[[DataFrame, Windows, bool], DataFrame]
     keys: tuple[str, ...]
     hidden: tuple[str, ...] = ()
 

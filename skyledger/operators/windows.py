@@ -60,22 +60,55 @@ def statistics() -> list[Column]:
     return [F.expr(f"{how}({value})").alias(name) for name, (how, value) in _STATISTICS.items()]
 
 
-def window_stats(readings: DataFrame, windows: Windows = TWO_SECONDS, keys: Sequence[str] = POSITION_KEYS) -> DataFrame:
-    """The :func:`statistics` of every window and key that holds readings."""
+def window_stats(
+    readings: DataFrame, windows: Windows = TWO_SECONDS, keys: Sequence[str] = POSITION_KEYS, updates: bool = False
+) -> DataFrame:
+    """The :func:`statistics` of every window and key that holds readings.
+
+    Set ``updates`` for a stream in update mode, and for no other: a micro-batch then emits just the windows that its
+    own readings fall into. Without it, up to nine unchanged windows on either side can come along.
+    """
     if windows.size >= _WINDOWS_PER_BUNDLE * windows.slide:
-        return _bundled_stats(readings, windows, keys)
+        return _bundled_stats(readings, windows, keys, updates)
     return windows.assign(readings).groupBy(*keys, "window_start").agg(*statistics())
 
 
-def _bundled_stats(readings: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+def _with_batch_time(rows: DataFrame) -> DataFrame:
+    # Inside ``transform``, the time stays out of the generated code, which would be compiled anew for each batch.
+    return rows.withColumn("_now", F.transform(F.array(F.current_timestamp()), lambda now: F.unix_millis(now))[0])
+
+
+def _touches(windows: Windows) -> tuple[list[Column], Column]:
+    """Two aggregates that note which windows of a bundle the micro-batch touched, and the test for one window.
+
+    A window is no shorter than a bundle's span, so a reading touches a run of windows from the bundle's front or back.
+    The longest such run is kept in the low digits of the batch's time. A clock that steps back only lets more through.
+    """
+    into, offset = F.col("_into"), F.col("_offset")
+
+    def stamped(run: Column) -> Column:
+        return F.col("_now") * (_WINDOWS_PER_BUNDLE + 1) + F.least(run, F.lit(_WINDOWS_PER_BUNDLE))
+
+    def up_to(second: Column) -> Column:
+        return stamped(F.floor(second / windows.slide) + 1)
+
+    def after(second: Column) -> Column:
+        return stamped(_WINDOWS_PER_BUNDLE - 1 - F.floor(second / windows.slide))
+
+    front = F.max(F.when(into < windows.size, up_to(into))).alias("_front")
+    back = F.max(F.when(into >= windows.size, after(into - windows.size))).alias("_back")
+    return [front, back], (F.col("_front") >= up_to(offset)) | (F.col("_back") >= after(offset - 1))
+
+
+def _bundled_stats(readings: DataFrame, windows: Windows, keys: Sequence[str], updates: bool) -> DataFrame:
     """Aggregate consecutive windows side by side in one group, and only then give each a row of its own.
 
     Where 30 windows overlap, a reading is shuffled and looked up in a stream's state 4 times instead of 30.
-    In update mode a bundle is emitted whole, so some unchanged windows come along with the changed ones.
     """
     span = _WINDOWS_PER_BUNDLE * windows.slide
     second = F.col("datetime").cast("long")
     bundles = F.sequence(floor_to(second - windows.size + windows.slide, span), floor_to(second, span), F.lit(span))
+    readings = _with_batch_time(readings) if updates else readings
     spread = readings.withColumn("_bundle", F.explode(bundles)).withColumn("_into", second - F.col("_bundle"))
 
     def window_at(offset: int) -> str:
@@ -84,8 +117,10 @@ def _bundled_stats(readings: DataFrame, windows: Windows, keys: Sequence[str]) -
         return f"struct({offset} AS _offset, {', '.join(figures)})"
 
     side_by_side = F.expr(f"array({', '.join(map(window_at, range(0, span, windows.slide)))})")
-    groups = spread.groupBy(*keys, "_bundle").agg(side_by_side.alias("_windows"))
-    rows = groups.select(*keys, "_bundle", F.inline("_windows")).where(F.col("n_readings") > 0)
+    notes, is_wanted = _touches(windows) if updates else ([], F.lit(True))
+    groups = spread.groupBy(*keys, "_bundle").agg(side_by_side.alias("_windows"), *notes)
+    groups = _with_batch_time(groups) if updates else groups
+    rows = groups.select("*", F.inline("_windows")).where((F.col("n_readings") > 0) & is_wanted)
     return rows.select(*keys, event_time(F.col("_bundle") + F.col("_offset")).alias("window_start"), *_STATISTICS)
 
 

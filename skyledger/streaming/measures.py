@@ -42,7 +42,7 @@ def start_measures(
     There is no watermark, so a reading of any age revises its windows. Each batch writes only the groups that
     it changed. ``layout`` chooses the columns; undecodable messages go to ``rejects``.
     """
-    rows = layout.compute(read_readings(spark, source, settings), windows)
+    rows = layout.compute(read_readings(spark, source, settings), windows, updates=True)
     job = start_upserting(rows, target, settings.for_stage("measures"), layout.keys, layout.hidden)
     return job.along_with(lambda: start_setting_aside(spark, source, rejects, settings))
 

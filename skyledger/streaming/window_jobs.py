@@ -63,7 +63,7 @@ def start_distinct_stats(
 ) -> Job:
     """Keep window statistics in which a reading that was sent several times counts once."""
     readings = distinct_readings(read_readings(spark, source, settings))
-    return start_upserting(window_stats(readings, windows), target, settings, _GROUP)
+    return start_upserting(window_stats(readings, windows, updates=True), target, settings, _GROUP)
 
 
 def _is_late(size: int, allowed_lateness: int) -> Column:

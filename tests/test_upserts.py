@@ -3,12 +3,15 @@
 import random
 import re
 import uuid
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
+from skyledger.operators.measures import COUNTED_MEASURES
+from skyledger.operators.windows import Windows
 from skyledger.sinks.commits import PartitionFolders
 from skyledger.sinks.folder_tables import CatalogTable, FolderTable, Partitioning
 from skyledger.streaming.measures import start_measures
@@ -161,3 +164,36 @@ def test_a_late_reading_rewrites_its_own_partition_and_a_clean_batch_adds_no_rej
     assert revised == [(3, seconds[0] - 1), (3, seconds[0])]
     assert target.read().count() == 48
     assert [path for path in (rig.folder / "rejects").iterdir() if path.is_dir()] == []
+
+
+class RecordingTable:
+    """Notes the station, window and count of the rows that each write hands over."""
+
+    def __init__(self):
+        self.writes = []
+
+    def create(self, *definition):
+        pass
+
+    def write(self, rows, token):
+        self.writes.append(rows_of(rows, "idcity", "start_window", "n_readings"))
+
+
+@pytest.mark.parametrize("size, slide", [(1800, 60), (70, 7), (75, 7)])
+def test_a_batch_hands_over_just_the_overlapping_windows_that_it_changed(spark, rig, size, slide):
+    rng, target, counts, expected = random.Random(size), RecordingTable(), Counter(), []
+
+    def run():
+        settings, windows = replace(rig.settings, state_partitions=2), Windows(size, slide)
+        start_measures(spark, rig.topic, target, rig.table("rejects"), settings, windows, COUNTED_MEASURES).wait()
+
+    for per_station in (12, 1, 2):
+        sent = [(station, rng.randint(-2 * size, 2 * size)) for station in range(150) for _ in range(per_station)]
+        rig.send([message(0, payload(reading(id=station, datetime=at))) for station, at in sent])
+        touched = [(station, start) for station, at in sent for start in range(at - at % slide, at - size, -slide)]
+        counts.update(touched)
+        expected.append(sorted((*window, counts[window]) for window in set(touched)))
+        run()
+    rig.forget_last_batch()
+    run()
+    assert target.writes == [*expected, expected[-1]]
