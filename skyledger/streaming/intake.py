@@ -6,6 +6,7 @@ batch. The second takes one such file per trigger, and reads the messages of the
 Spark paces and checkpoints both. The messages are neither sorted nor copied, and no file's time matters.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,15 +45,16 @@ def start_consuming(
     if not by_ranges:
         return start_batches(prepare(source.read(spark, schema, settings.limit)), handle, settings)
 
-    ranges = (checkpoint / "ranges").create()
+    ranges, current = (checkpoint / "ranges").create(), 0
 
     def plan(found: Batch) -> None:
         _store_ranges(found, ranges, settings.limit)
 
     def take(turn: Batch) -> None:
-        ((found, name),) = ranges.find("[0-9]*", f"batch_no={turn.number}")
-        messages = source.read_ranges(spark.read.schema(RANGE).parquet(str(ranges / found / name)), schema)
-        handle(Batch(prepare(messages), turn.number, turn.token))
+        nonlocal current
+        current = find_ranges(ranges, turn.number, current)
+        own = spark.read.schema(RANGE).parquet(str(ranges / str(current) / f"batch_no={turn.number}"))
+        handle(Batch(prepare(source.read_ranges(own, schema)), turn.number, turn.token))
 
     planning = start_batches(source.read_places(spark, schema), plan, settings.for_stage("planning"))
     if settings.interval is None:
@@ -61,6 +63,22 @@ def start_consuming(
     return planning.along_with(lambda: start_batches(turns, take, settings.for_stage("taking")))
 
 
+def find_ranges(ranges: Folder, batch_no: int, earliest: int = 0) -> int:
+    """Which of the stored sets of ranges, from ``earliest`` on, holds those of a batch.
+
+    Nothing is listed. A running job looks at one or two sets, and a restarted one searches in doubling steps.
+    """
+
+    def is_reached(number: int) -> bool:
+        record = ranges / str(number) / _NEXT_BATCH
+        return not record.exists() or int(record.read_text()) > batch_no
+
+    low = high = earliest
+    while not is_reached(high):
+        low, high = high + 1, 2 * high - earliest + 1
+    return bisect_left(range(high), True, low, key=is_reached)
+
+
 def _store_ranges(found: Batch, ranges: Folder, limit: int) -> None:
     """Store the ranges of newly found messages, once, numbering their batches on from the earlier ones."""
     target = ranges / str(found.number)

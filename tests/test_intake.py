@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger import cli
+from skyledger.folders import Folder
 from skyledger.operators.offsets import offset_ranges
 from skyledger.schemas import AVRO_MESSAGE, JSON_MESSAGE
 from skyledger.sources.topics import FolderTopic, KafkaTopic
 from skyledger.streaming import bridge
 from skyledger.streaming.cutover import start_cutover
+from skyledger.streaming.intake import find_ranges
 from tests.feed import json_text, message, rows_of
 
 FORWARDED = f"{JSON_MESSAGE}, batch_no BIGINT"
@@ -84,6 +86,29 @@ def test_forwarding_goes_on_in_the_middle_of_a_backlog(spark, rig, monkeypatch):
         bridge.start_forwarding(spark, rig.topic, rig.output, rig.settings)
 
 
+def test_a_restart_under_a_limit_lists_no_earlier_batch(spark, rig, listed):
+    for offsets in ((1, 2, 3), (4, 5, 6)):
+        send(rig, *offsets)
+        bridge.start_forwarding(spark, rig.topic, rig.output, replace(rig.settings, limit=2)).wait()
+    assert rig.output.published(spark, FORWARDED).count() == 6
+    assert listed and all("/_draft-" in path for path in listed)
+
+
+def test_ranges_are_found_in_few_steps_however_long_the_history(spark, tmp_path, monkeypatch):
+    rng, holders, opened, read_text = random.Random(2), [], [], Folder.read_text
+    for number in range(5000):
+        holders += [number] * rng.choice([0, 1, 1, 3])
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "_next_batch").write_text(str(len(holders)))
+    monkeypatch.setattr(Folder, "read_text", lambda record: opened.append(record) or read_text(record))
+    ranges = Folder(spark, str(tmp_path))
+    for batch_no in (0, 1, len(holders) - 1, *rng.sample(range(len(holders)), 10)):
+        opened.clear()
+        assert find_ranges(ranges, batch_no) == holders[batch_no] and len(opened) <= 26
+        opened.clear()
+        assert find_ranges(ranges, batch_no, max(holders[batch_no] - 1, 0)) == holders[batch_no] and len(opened) <= 2
+
+
 def test_a_new_group_can_begin_at_the_latest_message_of_a_folder(spark, rig):
     def run():
         log, settings = rig.table("commits"), replace(rig.settings, limit=2)
