@@ -1,7 +1,6 @@
 """Jobs that hand a stream on unchanged: to a dated archive, or to a caller's row writer."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_date
 from skyledger.schemas import READING_FIELDS
@@ -13,14 +12,12 @@ from skyledger.streaming.measures import read_readings, start_setting_aside
 from skyledger.streaming.runtime import Batch, Job, RunSettings, start_batches, start_writer
 
 
-def start_archiving(
-    spark: SparkSession, source: Topic, archive: str, rejects: Table, settings: RunSettings, writers_per_date: int = 8
-) -> Job:
+def start_archiving(spark: SparkSession, source: Topic, archive: str, rejects: Table, settings: RunSettings) -> Job:
     """Land decoded readings in the Parquet folder ``archive``, under the date on which they were measured."""
     readings = read_readings(spark, source, settings)
     dated = readings.select("msg_id", "arrived_at", *READING_FIELDS, utc_date("datetime").alias("reading_date"))
-    # Gathered by date, a batch makes a file per date and writer instead of one per date and task.
-    dated = dated.repartition("reading_date", F.pmod(F.xxhash64("msg_id"), F.lit(writers_per_date)))
+    # A date gets as many writers as its share of the batch: nearly all for today, and one for a few late readings.
+    dated = dated.repartitionByRange("reading_date", "msg_id")
     writer = dated.writeStream.format("parquet").partitionBy("reading_date").option("path", archive)
     job = start_writer(spark, writer, settings.for_stage("archive"))
     return job.along_with(lambda: start_setting_aside(spark, source, rejects, settings))
