@@ -12,10 +12,13 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.session import fallback_settings, is_local
+from skyledger.session import fallback_settings, is_local, shuffle_tasks
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Otherwise a task sorts its rows by bucket, even if they all have the same.
+_UNSORTED_BUCKETS = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 class Folder:
@@ -166,6 +169,22 @@ def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     return _store(rows, new_workspace(rows.sparkSession, "step"), split_by)
 
 
+def materialize_by_task(rows: DataFrame, name: str) -> DataFrame:
+    """Like :func:`materialize`, and add the number of the task that wrote each row as column ``name``.
+
+    The files are bucketed by that column, so a join on it moves only the other side. Nothing stays in the catalog.
+    """
+    spark, table = rows.sparkSession, f"step_{uuid.uuid4().hex}"
+    tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    buckets = min(tasks, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.withColumn(name, F.spark_partition_id()).write.bucketBy(buckets, name)
+    with fallback_settings(spark, _UNSORTED_BUCKETS):
+        writer.saveAsTable(table, "parquet", path=str(new_workspace(spark, "step") / table))
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def _store(rows: DataFrame, workspace: Folder, split_by: Sequence[str] = ()) -> DataFrame:
     target = str(workspace / uuid.uuid4().hex)
     rows.write.partitionBy(*split_by).parquet(target)

@@ -2,6 +2,7 @@
 
 A window or a plain join would bring all rows of such a key to one task. Here each row has one of 64 salts, a key's
 result is computed with partial aggregates, and it is copied only to the salts that the key's rows really have.
+Where a shuffle has many more tasks than that, the busiest keys get further salts, in proportion to their rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,16 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.folders import materialize
+from skyledger.session import shuffle_tasks
 
 # One per bit of a long.
 _SALTS = 64
+# Up to this many tasks, one salt of a key with a third of all rows is little more than one task's share.
+_TASKS_FOR_PLAIN_SALTS = 4 * _SALTS
 # Ids and a few numbers: this many rows stay below about 100 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
 # Above these bits, ``monotonically_increasing_id`` holds the number of the task.
 _ROW_BITS = 33
 
 
-def _salt(spread: Sequence[str], salts: int = _SALTS) -> Column:
+def _salt(spread: Sequence[str], salts: int | Column = _SALTS) -> Column:
     return F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int")
 
 
@@ -29,11 +33,33 @@ def salted_groups(rows: DataFrame, keys: Sequence[str], spread: Sequence[str], *
     return rows.groupBy(*keys).agg(*aggregates, used.alias("_salts"))
 
 
+def _parts_per_salt(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts each salt of a key is cut, so that none exceeds one task's share. None if no key needs it.
+
+    A key is cut only if it has more than 64 shares, so there is at most one such key for every 64 tasks.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
+    if tasks <= _TASKS_FOR_PLAIN_SALTS:
+        return None
+    # The other side of the join may hold the same keys in wider types, which hash differently.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    counts = rows.groupBy(key.alias("key")).count()
+    parts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * tasks / _SALTS).cast("int")
+    busy = counts.select("key", parts.alias("parts")).where(F.col("parts") > 1).collect()
+    if not busy:
+        return None
+    return F.coalesce(F.create_map(*(F.lit(value) for row in busy for value in row))[key], F.lit(1))
+
+
 def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> DataFrame:
     """Inner join of ``rows`` with what has become of their ``salted_groups``. Null keys match nothing."""
     salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
     copies = groups.withColumn("_salt", salts).where(F.bit_get("_salts", "_salt") == 1).drop("_salts")
-    return rows.withColumn("_salt", _salt(spread)).join(copies, [*keys, "_salt"]).drop("_salt")
+    salt = _salt(spread)
+    if (parts := _parts_per_salt(rows, keys)) is not None:
+        salt = _salt(spread, parts * _SALTS)
+        copies = copies.withColumn("_salt", F.explode(F.sequence("_salt", parts * _SALTS - 1, F.lit(_SALTS))))
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import numbered, with_group_totals
-from tests.feed import rows_of
+from skyledger.folders import materialize_by_task
+from skyledger.operators.skew import join_salted, numbered, salted_groups, with_group_totals
+from skyledger.session import overriding_settings
+from tests.feed import lost_once, rows_of
+
+NO_BROADCAST = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def lopsided(spark):
@@ -21,3 +25,23 @@ def test_numbers_have_no_gaps_and_ignore_partitioning(spark):
     found = rows_of(numbered(lopsided(spark), "key", ["id"], "n"), "key", "n", "id")
     assert [n for key, n, _ in found if key == -1] == list(range(1000))
     assert rows_of(numbered(lopsided(spark).repartition(7), "key", ["id"], "n"), "key", "n", "id") == found
+
+
+def test_a_busy_key_gets_its_share_of_a_large_cluster(spark):
+    rows = spark.range(30_000).selectExpr("id", "INT(CASE WHEN id % 2 = 0 THEN -1 WHEN id > 9 THEN id % 501 END) AS key")
+    sizes = salted_groups(rows, ["key"], ["id"], F.count("*").alias("n")).withColumn("key", F.col("key").cast("long"))
+    with overriding_settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "600"}):
+        joined = join_salted(rows, sizes, ["key"], ["id"]).withColumn("task", F.spark_partition_id())
+        found = rows_of(joined, "id", "n", "key", "task")
+    assert [row[:2] for row in found] == rows_of(rows.dropna().selectExpr("id", "count(*) OVER (PARTITION BY key)"))
+    assert len({task for *_, key, task in found if key == -1}) > 200
+
+
+def test_rows_stored_by_task_are_joined_where_they_lie(spark, capsys):
+    tables = spark.catalog.listTables()
+    stored = materialize_by_task(lost_once(spark.range(0, 1000, numPartitions=5)), "task")
+    with overriding_settings(spark, NO_BROADCAST):
+        joined = stored.join(spark.range(5).selectExpr("INT(id) AS task", "200 * id AS first"), "task")
+        assert rows_of(joined, "id", "first") == [(n, n - n % 200) for n in range(1000)]
+        joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1 and spark.catalog.listTables() == tables
