@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyledger.folders import materialize
 from skyledger.llm import batches
-from skyledger.llm.placement import deal
+from skyledger.llm.placement import deal_ranked, numbered_in_place
 
 
 class _Encoder:
@@ -130,16 +129,17 @@ def minimum_slack_plan(histogram: Mapping[int, int], capacity: int) -> list[tupl
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` (both without gaps from 0) to pieces with ``doc_id``, ``piece``, ``length``.
+    """Add ``sequence_id`` and ``offset`` (both without gaps from 0) to pieces with a ``length``.
 
-    Lengths must be 1 to ``capacity``. Equal lengths are ordered by a hash of ``doc_id`` and ``piece``; repeated rows
-    each get a place. Other columns are kept, or replaced if they have one of the two names. No pieces give no rows.
+    Lengths must be 1 to ``capacity``. Equal lengths take their places in the order of the input's partitions and rows,
+    so the pieces are stored once and never shuffled. Repeated rows each get a place. Other columns are kept, or
+    replaced if they have one of the two names. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # By position, the other columns can have any name.
     names = pieces.columns
-    own = (name if name.lower() in ("doc_id", "piece", "length") else f"c{at}" for at, name in enumerate(names))
-    pieces = materialize(pieces.toDF(*own))
+    own = ("length" if name.lower() == "length" else f"c{at}" for at, name in enumerate(names))
+    pieces, ranked = numbered_in_place(pieces.toDF(*own), "length")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:
@@ -151,7 +151,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             runs.append((size, copies * sequences, copies, first_sequence, first_offset))
             first_offset += size * copies
         first_sequence += sequences
-    dealt = deal(pieces, "length", ["doc_id", "piece"], runs, ["_copies", "_sequence", "_offset"])
+    dealt = deal_ranked(ranked, "length", runs, ["_copies", "_sequence", "_offset"])
     return dealt.select(
         *pieces.columns,
         F.expr("_sequence + _turn div _copies"),

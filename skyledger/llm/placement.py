@@ -4,17 +4,50 @@ Items of one size are interchangeable, so a plan only says how many of each size
 stay on the executors: they are numbered within their size and look up the run that their number falls into.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from skyledger.folders import materialize_by_task
 from skyledger.llm.batches import map_batches, offsets_of
 from skyledger.operators.skew import numbered
 
 
+def _with_longs(items: DataFrame, *names: str) -> StructType:
+    return StructType([*items.schema.fields, *(StructField(name, LongType()) for name in names)])
+
+
+def numbered_in_place(items: DataFrame, size: str) -> tuple[DataFrame, DataFrame]:
+    """Store bulky items, and return them without and with ``_rank``, their number from 0 within their size.
+
+    No item is shuffled. The task that stores one counts it among its own, and only the tasks' counts per size meet. So
+    there must be few sizes, and the numbers depend on how the items are partitioned. A null size is one like any other.
+    """
+    schema = _with_longs(items, "_slot", "_rank")
+    names = schema.names
+
+    def count_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, counters = {}, defaultdict(count)
+        for batch in batches:
+            own = [slots.setdefault(value, len(slots)) for value in batch.column(size).to_pylist()]
+            ranks = [next(counters[slot]) for slot in own]
+            yield pa.record_batch([*batch.columns, pa.array(own, pa.int64()), pa.array(ranks, pa.int64())], names)
+
+    stored = materialize_by_task(map_batches(items, count_off, schema), "_task")
+    earlier = F.sum("count").over(Window.partitionBy(size).orderBy("_task")) - F.col("count")
+    starts = stored.groupBy("_task", "_slot", size).count().withColumn("start", earlier)
+    by_task = starts.groupBy("_task").agg(F.sort_array(F.collect_list(F.struct("_slot", "start"))).alias("_starts"))
+    rank = F.col("_starts")[F.col("_slot")]["start"] + F.col("_rank")
+    ranked = stored.join(by_task.hint("shuffle_hash"), "_task").select(*items.columns, rank.alias("_rank"))
+    return stored.select(*items.columns), ranked
+
+
 def deal(
     items: DataFrame, size: str, identity: Sequence[str], runs: Sequence[tuple], fields: Sequence[str]
 ) -> DataFrame:
@@ -22,9 +55,14 @@ def deal(
 
     A run is ``(size, count, *fields)``, all whole numbers; the counts of each size add up to its items.
     """
+    return deal_ranked(numbered(items, size, identity, "_rank").select(*items.columns, "_rank"), size, runs, fields)
+
+
+def deal_ranked(items: DataFrame, size: str, runs: Sequence[tuple], fields: Sequence[str]) -> DataFrame:
+    """:func:`deal` for items that have their ``_rank`` within their size already. Nothing is shuffled."""
     table = np.array(runs, np.int64).reshape(-1, 2 + len(fields))
     plan = items.sparkSession.sparkContext.broadcast(table[np.argsort(table[:, 0], kind="stable")])
-    schema = StructType([*items.schema.fields, *(StructField(name, LongType()) for name in (*fields, "_turn"))])
+    schema = _with_longs(items.drop("_rank"), *fields, "_turn")
     names = schema.names
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,4 +74,4 @@ def deal(
             own = batch.drop_columns("_rank").columns
             yield pa.record_batch([*own, *(column[run] for column in values), place - starts[run]], names)
 
-    return map_batches(numbered(items, size, identity, "_rank").select(*items.columns, "_rank"), look_up, schema)
+    return map_batches(items, look_up, schema)

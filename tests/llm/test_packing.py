@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from skyledger.llm.packing import assemble_sequences, cut_pieces, fullest_combination, minimum_slack_plan, pack_pieces
+from tests.feed import lost_once
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -59,6 +61,21 @@ def test_sequences_hold_exactly_the_tokens(spark, tokenizer_dir, name, by_word):
     assert {row.sequence_id: bytes(row.ids) for row in assemble_sequences(packed).collect()} == sequences
 
 
+def test_pieces_are_placed_without_being_shuffled_even_if_tasks_are_lost(spark, capsys):
+    lengths = "IF(id % 3 = 0, 5, 1 + id % 16) AS length"
+    pieces = spark.range(0, 60_000, numPartitions=5).selectExpr("BINARY(STRING(id)) AS ids", "id AS _rank", lengths)
+    packed, filled = pack_pieces(lost_once(pieces), 16), Counter()
+    rows = packed.toArrow().sort_by("offset").to_pylist()
+    for row in rows:
+        assert row["offset"] == filled[row["sequence_id"]] and int(row["ids"]) == row["_rank"]
+        filled[row["sequence_id"]] += row["length"]
+    assert sorted(row["_rank"] for row in rows) == list(range(60_000))
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) == 16
+    packed.explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any("c0#" in columns for columns in moved)
+
+
 def test_no_documents(spark, tokenizer_dir):
     assert pack_pieces(cut_pieces(documents(spark, []), f"{tokenizer_dir}/word_bpe_49k.json", 8, 1), 8).collect() == []
 
