@@ -12,13 +12,14 @@ it is bad. So a few bad pages do not block a host, but a bad domain blocks hosts
 
 import json
 from collections.abc import Sequence
+from itertools import groupby
 from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.folders import materialize, quoted, scratch_tables
+from skyledger.folders import Folder, materialize, quoted, scratch_tables
 from skyledger.functions.json_fields import ascii_lower
 from skyledger.llm.batches import whole_text
 from skyledger.operators.skew import join_salted, salted_groups
@@ -53,12 +54,41 @@ def url_parts(url: str = "url") -> tuple[Column, Column]:
     return ascii_lower(host).alias("host"), path.alias("path")
 
 
+def read_public_suffixes(file: Folder) -> list[str]:
+    """The entries of a file in the format of the Public Suffix List, for use as ``suffixes``.
+
+    Comments and empty lines are skipped. An entry with letters beyond ASCII is also given in Punycode, as URLs have it.
+    """
+
+    def in_ascii(label: str) -> str:
+        mark, name = label[: label.startswith("!")], label.removeprefix("!")
+        return label if label.isascii() else f"{mark}xn--{name.encode('punycode').decode()}"
+
+    lines = (line.split() for line in file.read_text().lower().splitlines())
+    entries = {words[0] for words in lines if words and not words[0].startswith("//")}
+    return sorted(entries | {".".join(map(in_ascii, entry.split("."))) for entry in entries})
+
+
+def _suffix_labels(name: Column, suffixes: Sequence[str]) -> Column:
+    """How many labels the public suffix has: by an exception that fits, else by the longest entry, else one."""
+    if len(suffixes) > MAX_RULES:
+        raise ValueError(f"there can be {MAX_RULES} public suffixes")
+
+    def kind(entry: str) -> tuple[bool, int, bool]:
+        return entry.startswith("!"), entry.count(".") + 1, entry.startswith("*.")
+
+    labels = F.lit(1)
+    for (is_exception, count, is_wildcard), entries in groupby(sorted(suffixes, key=kind), kind):
+        ending = F.substring_index(name, ".", is_wildcard - count)
+        fits = ending.isin([entry.lstrip("!*.") for entry in entries])
+        labels = F.when(fits & (ending != name) if is_wildcard else fits, count - is_exception).otherwise(labels)
+    return labels
+
+
 def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Add ``domain`` and ``suffix``, ignoring login, port and a last dot. An IP address is both for itself."""
     name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", "")
-    labels = F.lit(1)
-    for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        labels = F.when(F.substring_index("name", ".", -count).isin(*suffixes), count).otherwise(labels)
+    labels = _suffix_labels(F.col("name"), suffixes)
     is_address = F.col("name").rlike(r"\A(\[|[0-9.]*\z)")
     ancestors = {
         "domain": F.when(is_address, F.col("name")).otherwise(F.expr("substring_index(name, '.', -labels - 1)")),
@@ -119,8 +149,9 @@ def host_reputation(
 
     The columns are ``host``, ``domain``, ``suffix``, ``n_labelled``, ``n_bad``, the posterior mean ``bad_rate``, and
     ``bad_rate_bound``, which the true rate exceeds with the given ``confidence``. ``suffixes`` are the public ones of
-    several labels. Repeated rows count each time, URLs without a host share the empty one, and other columns are
-    ignored. Without any label every rate is one half.
+    several labels; ``*.`` stands for any one label, and ``!`` marks an exception to that. Repeated rows count each
+    time, URLs without a host share the empty one, and other columns are ignored. Without any label every rate is one
+    half.
     """
     is_bad = F.col("is_bad").cast("boolean")
     counted = outcomes.select(url_parts()[0], is_bad).groupBy("host")
