@@ -10,8 +10,12 @@ conversation's turns, and whatever many conversations share is aggregated before
 depend on the depth of the trie.
 """
 
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,3 +156,45 @@ def with_turn_texts(nodes: DataFrame, turns: DataFrame) -> DataFrame:
         "conv_id", _turn_hash("a").alias("turn_hash"), *(whole_text(name).alias(name) for name in ("role", "text"))
     )
     return nodes.join(texts.dropDuplicates(["conv_id", "turn_hash"]), ["conv_id", "turn_hash"], "left")
+
+
+def drop_contained(turns: DataFrame, trie: PrefixTrie) -> DataFrame:
+    """The rows of one conversation per leaf of the ``trie`` of these ``turns``: its smallest member.
+
+    Copies go, and so do conversations that another one continues, but every distinct beginning stays. A conversation
+    that stays keeps all its rows, repeated or not, with all columns. Rows without a ``conv_id`` go.
+    """
+    leaves = trie.nodes.where(F.col("n_children") == 0).select("conv_id")
+    # By position, the columns can have any name.
+    short = [f"c{at}" for at in range(len(turns.columns))]
+    rows = turns.select("*", F.col("conv_id").cast("long"), "turn").toDF(*short, "conv_id", "turn")
+    staying = salted_groups(rows, ["conv_id"], ["turn"]).join(leaves, "conv_id")
+    return join_salted(rows, staying, ["conv_id"], ["turn"]).select(*short).toDF(*turns.columns)
+
+
+def _end_digests(ends: DataFrame) -> DataFrame:
+    """The SHA-256 of each node's list. It cannot be split, so the blocks of a list stream through it in order."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def digests() -> Iterator[tuple]:
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for node, blocks in groupby(rows, key=lambda row: row[:2]):
+                state = hashlib.sha256(next(blocks)[2].encode())
+                for *_, listed in blocks:
+                    state.update(f",{listed}".encode())
+                yield *node, state.hexdigest()
+
+        found = digests()
+        while part := list(islice(found, 10_000)):
+            yield pa.record_batch([list(column) for column in zip(*part)], ["node_a", "node_b", "ends_sha256"])
+
+    blocks = ends.repartition("node").sortWithinPartitions("node", "block")
+    texts = blocks.select("node.*", F.array_join(F.col("conv_ids").cast("array<string>"), ","))
+    hashed = texts.mapInArrow(digest, "node_a long, node_b long, ends_sha256 string")
+    return hashed.select(F.struct("node_a", "node_b").alias("node"), "ends_sha256")
+
+
+def node_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes' counts, and as ``ends_sha256`` a digest of the comma-joined ids that end there, none or many."""
+    nodes = trie.nodes.join(_end_digests(trie.ends), "node", "left").drop("node", "turn_hash")
+    return nodes.fillna(hashlib.sha256().hexdigest(), ["ends_sha256"])

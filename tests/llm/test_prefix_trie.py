@@ -1,13 +1,14 @@
 """The prefix trie against one built in a dictionary. All chat turns are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import prefix_trie
-from skyledger.llm.prefix_trie import build_trie, with_turn_texts
+from skyledger.llm.prefix_trie import build_trie, drop_contained, node_report, with_turn_texts
 from tests.llm.corpus import words_of
 
 FIGURES = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
@@ -73,3 +74,16 @@ def test_tied_and_repeated_turns_count_alike_in_any_row_order(spark):
 def test_without_turns_there_is_at_most_a_root(spark, turnless):
     conv_ids = spark.createDataFrame([(n,) for n in turnless], "conv_id long")
     assert built(table(spark, []), conv_ids) == by_hand(dict.fromkeys(turnless, []))
+
+
+def test_copies_and_beginnings_of_others_are_dropped_and_reported(spark):
+    chats = {70_000: "ab", 9: "ab", 10: "ab", 2: "a", 3: "ac", 4: [None], 5: ["", "d"], None: "z"}
+    rows = [(n, at, "user", text) for n, texts in chats.items() for at, text in enumerate(texts)]
+    rows += [(6, None, None, "twice")] * 2
+    turns = table(spark, rows, ["c0", "_salt", "n_children"])
+    trie = build_trie(turns)
+    kept = drop_contained(turns, trie)
+    assert kept.columns == turns.columns and drop_contained(turns.limit(0), trie).isEmpty()
+    assert Counter(row[:4] for row in kept.collect()) == Counter(row for row in rows if row[0] in (9, 3, 5, 6))
+    digests = {(row.conv_id, row.depth): row.ends_sha256 for row in node_report(trie).collect()}
+    assert (digests[9, 2], digests[2, 0]) == (sha256(b"9,10,70000").hexdigest(), sha256().hexdigest())
