@@ -8,6 +8,7 @@ A vector is usable if it is not null or empty and all its entries are finite. Wh
 only those of the most common length count, and of two equally common lengths the greater.
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.folders import persisted, quoted
+from skyledger.folders import Folder, materialize, persisted, quoted
 from skyledger.llm.batches import list_array, map_batches, offsets_of, slices, with_computed
 from skyledger.llm.feast import leading_eigenpairs
 
@@ -35,6 +36,17 @@ class Moments:
     mean: np.ndarray
     covariance: np.ndarray
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets, so a growing corpus needs only its new vectors read (Chan et al., 1979)."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"vectors of {len(self.mean)} and of {len(other.mean)} dimensions have no common moments")
+        count, step = self.count + other.count, other.mean - self.mean
+        own, new = self.count / count, other.count / count
+        covariance = own * self.covariance + new * other.covariance + own * new * np.outer(step, step)
+        return Moments(count, self.sums + other.sums, self.mean + new * step, covariance)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -49,6 +61,18 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / np.trace(self.moments.covariance)
 
+    def save(self, file: Folder) -> None:
+        """Write a new file, from which later runs whiten vectors with the same components and signs."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self.moments), variances=self.variances, components=self.components)
+        file.write_bytes(content.getvalue())
+
+    @classmethod
+    def load(cls, file: Folder) -> "Whitening":
+        with np.load(io.BytesIO(file.read_bytes())) as saved:
+            fitted = Moments(int(saved["count"]), saved["sums"], saved["mean"], saved["covariance"])
+            return cls(fitted, saved["variances"], saved["components"])
+
 
 def _as_doubles(column: str) -> Column:
     return F.col(quoted(column)).cast("array<double>")
@@ -109,7 +133,11 @@ def fit_whitening(rows: DataFrame, components: int | None = None, column: str =
     Directions without variance, to within rounding, cannot be scaled and are left out. So fewer than two distinct
     vectors give no component. Where variances tie, the components are some orthonormal basis of their space.
     """
-    found = moments(rows, column)
+    return solve_whitening(moments(rows, column), components)
+
+
+def solve_whitening(found: Moments, components: int | None = None) -> Whitening:
+    """:func:`fit_whitening` from moments that are known already, such as a saved model's plus those of new vectors."""
     size = len(found.sums)
     if not np.isfinite(found.covariance).all():
         raise OverflowError("the covariance of these vectors exceeds double precision")
@@ -147,3 +175,32 @@ def identity_error(rows: DataFrame, column: str = "whitened") -> float:
     """How far vectors are from being white: the largest absolute entry of their covariance less the identity."""
     covariance = moments(rows, column).covariance
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
+
+
+def _deviation(fitted: Moments) -> Column:
+    """The sum of ``(n * x - S) ** 2`` in whole numbers, null beyond 64 bits. S is exact below 2 ** 53."""
+    sums = F.from_json(F.lit(str([int(total) for total in fitted.sums])), "array<long>")
+    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(fitted.count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def component_report(rows: DataFrame, components: int, column: str = "embedding") -> DataFrame:
+    """Whiten vectors of whole numbers, and give one row per usable vector and ``component``, from 1.
+
+    Beside ``vec_id`` and ``whitened`` are the number ``n`` of usable vectors, the ``deviation`` (n squared times the
+    squared distance from the mean), the component's ``explained`` share of the variance, and the result's
+    :func:`identity_error`. Repeated rows count and appear each time, and other columns are ignored.
+    """
+    vectors = materialize(rows.select("vec_id", F.col(quoted(column)).alias("x")))
+    model = fit_whitening(vectors, components, column="x")
+    measured = vectors.withColumn("deviation", _deviation(model.moments))
+    white = materialize(whiten(measured, model, column="x", keep_vectors=False))
+    return white.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(white)).alias("identity_error"),
+    )

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.folders import Folder
 from skyledger.llm import feast
-from skyledger.llm.whitening import fit_whitening, identity_error, whiten
+from skyledger.llm.whitening import Whitening, fit_whitening, identity_error, moments, solve_whitening, whiten
 
 RNG = np.random.default_rng(1)
 SPECTRA = {
@@ -90,3 +91,19 @@ def test_only_directions_that_vary_become_components(spark, vectors, components)
     sizes = [None if row.whitened is None else len(row.whitened) for row in sorted(result.collect())]
     assert sizes == [components if vector else None for vector in vectors]
     assert identity_error(result) < 1e-12
+
+
+def test_a_saved_model_and_new_vectors_give_the_model_of_all(spark, tmp_path):
+    vectors = 1e6 + np.random.default_rng(5).standard_normal((300, 6)) * np.arange(1, 7)
+    vectors[200:] += 9
+    file = Folder(spark, str(tmp_path / "model.npz"))
+    fit_whitening(table(spark, vectors[:200].tolist()), 3).save(file)
+    saved, nothing = Whitening.load(file), moments(table(spark, []))
+    np.testing.assert_allclose(saved.components, solve_whitening(saved.moments, 3).components, atol=1e-14)
+
+    grown = solve_whitening(nothing + saved.moments + moments(table(spark, vectors[200:].tolist())) + nothing)
+    variances, directions = np.linalg.eigh(np.cov(vectors.T, bias=True))
+    assert grown.moments.count == 300
+    np.testing.assert_allclose(grown.moments.mean, vectors.mean(axis=0), rtol=1e-14)
+    np.testing.assert_allclose(grown.variances, variances[::-1], rtol=1e-9)
+    np.testing.assert_allclose(np.abs(grown.components.T @ directions[:, ::-1]), np.eye(6), atol=1e-8)
