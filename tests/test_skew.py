@@ -28,7 +28,7 @@ def test_numbers_have_no_gaps_and_ignore_partitioning(spark):
 
 
 def test_a_busy_key_gets_its_share_of_a_large_cluster(spark):
-    rows = spark.range(30_000).selectExpr("id", "INT(CASE WHEN id % 2 = 0 THEN -1 WHEN id > 9 THEN id % 501 END) AS key")
+    rows = spark.range(30_000).withColumn("key", F.expr("INT(IF(id % 2 = 0, -1, IF(id > 9, id % 501, NULL)))"))
     sizes = salted_groups(rows, ["key"], ["id"], F.count("*").alias("n")).withColumn("key", F.col("key").cast("long"))
     with overriding_settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "600"}):
         joined = join_salted(rows, sizes, ["key"], ["id"]).withColumn("task", F.spark_partition_id())
