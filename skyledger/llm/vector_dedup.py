@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from skyledger.folders import materialize, scratch_tables
-from skyledger.llm.batches import map_batches
+from skyledger.llm.batches import list_array, map_batches, offsets_of
 from skyledger.operators.components import connected_components
 
 _CORE, _RIM, _VISITOR = range(3)
 _MAX_PIVOTS = 4096
+# Smaller blocks cost more in copies than they gain in tasks, and larger ones strain a task's memory.
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 1024, 8192
 # Rounding must never lose a visitor or admit a vector to a core.
 _MARGIN = 1e-7
 _STRIP_ROWS = 256
@@ -69,10 +71,10 @@ def _choose_pivots(usable: DataFrame, count: int, threshold: float) -> dict[int,
 
 
 def _cells_of(vectors: np.ndarray, pivots: np.ndarray | None, threshold: float) -> tuple[np.ndarray, ...]:
-    """Position, cell and role of each vector at home and of each of its visits."""
+    """Each vector's cell, its role there, and per pivot whether it visits that one's cell."""
     rows = np.arange(len(vectors))
     if pivots is None:
-        return rows, np.zeros_like(rows), np.full_like(rows, _RIM)
+        return np.zeros_like(rows), np.full_like(rows, _RIM), np.zeros((len(vectors), 1), bool)
     cosines = vectors @ pivots.T
     home = cosines.argmax(axis=1)
     nearest = cosines[rows, home]
@@ -81,8 +83,7 @@ def _cells_of(vectors: np.ndarray, pivots: np.ndarray | None, threshold: float)
     between = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
     near_boundary = nearest[:, None] - cosines <= math.sqrt(2 - 2 * threshold) * between + _MARGIN
     steps = home[:, None] - np.arange(len(pivots))
-    visitor, visited = np.nonzero(near_boundary & (steps != 0) & ((steps > 0) == (steps % 2 == 0)))
-    return np.r_[rows, visitor], np.r_[home, visited], np.r_[role, np.full_like(visitor, _VISITOR)]
+    return home, role, near_boundary & (steps != 0) & ((steps > 0) == (steps % 2 == 0))
 
 
 def _route(pivots: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,13 +91,23 @@ def _route(pivots: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch
         for start in range(0, len(batch), _STRIP_ROWS):
             strip = batch.slice(start, _STRIP_ROWS)
             for dimension, rows, vectors in _by_dimension(strip.column("embedding")):
-                position, cell, role = _cells_of(vectors, pivots.value.get(dimension), threshold)
-                for at in range(0, len(position), 16 * _STRIP_ROWS):
-                    some = slice(at, at + 16 * _STRIP_ROWS)
-                    copies = strip.take(rows[position[some]])
-                    yield copies.append_column("cell", pa.array(cell[some] + dimension * _MAX_PIVOTS)).append_column(
-                        "role", pa.array(role[some])
-                    )
+                home, role, visited = _cells_of(vectors, pivots.value.get(dimension), threshold)
+                first_cell = dimension * _MAX_PIVOTS
+                visits = list_array(np.nonzero(visited)[1] + first_cell, offsets_of(visited.sum(axis=1)))
+                columns = [*strip.take(rows).columns, home + first_cell, role, visits]
+                yield pa.record_batch(columns, [*strip.schema.names, "home", "role", "visits"])
+
+
+def _copies(routes: DataFrame) -> DataFrame:
+    """One row per vector and ``cell`` that it lives in or visits, with its ``role`` there."""
+    stops = routes.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
+    role = F.when(F.col("cell") == F.col("home"), F.col("role")).otherwise(_VISITOR)
+    return stops.select("row", "vec_id", "embedding", "cell", role.alias("role"))
+
+
+def block_size(n_vectors: int, cores: int) -> int:
+    """The rows of a cell or block: few enough for every core to get a cell, within what a task does well."""
+    return min(max(math.ceil(n_vectors / cores), _SMALLEST_BLOCK), _LARGEST_BLOCK)
 
 
 def _merge(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
@@ -164,14 +175,14 @@ def _links(routed: DataFrame, threshold: float, block_rows: int, store: Callable
     return compared.union(placed.where(in_core).select("row", "vec_id", "first_core", F.col("n_core") - 1))
 
 
-def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, block_rows: int = 8192) -> DataFrame:
+def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, block_rows: int | None = None) -> DataFrame:
     """Link all rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
     Returns one row per row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     that links lead to, its own included) and ``kept`` (whether that is its own). A vector that is null, empty or zero,
     holds a null or non-finite value, or has no id links with nothing; vectors of different lengths never link. Rows
     that share an id count as separate vectors but lie in one component. Other columns are ignored, and no vectors
-    give no rows. ``block_rows`` sizes cells and tiles and has no effect on the result.
+    give no rows. ``block_rows`` sizes cells and tiles, by default for the cores at hand, and never changes the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
@@ -183,10 +194,14 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, block_rows: i
     with scratch_tables(spark) as store:
         rows = store(embeddings.select(row, F.col("vec_id").cast("long"), F.col("embedding").cast(vector_type)))
         usable = rows.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
-        pivots = _choose_pivots(usable, min(_MAX_PIVOTS, 1 + rows.count() // block_rows), threshold)
+        n_vectors = rows.count()
+        block_rows = block_rows or block_size(n_vectors, spark.sparkContext.defaultParallelism)
+        pivots = _choose_pivots(usable, min(_MAX_PIVOTS, 1 + n_vectors // block_rows), threshold)
         route = partial(_route, spark.sparkContext.broadcast(pivots), threshold)
-        routed = map_batches(usable, route, f"row long, vec_id long, embedding {vector_type}, cell long, role long")
-        links = store(_links(routed, threshold, block_rows, store))
+        fields = f"row long, vec_id long, embedding {vector_type}, home long, role long, visits array<long>"
+        # Stored routes are worked out once, and cells are then counted without reading a vector.
+        routes = store(map_batches(usable, route, fields))
+        links = store(_links(_copies(routes), threshold, block_rows, store))
         components = connected_components(links.select("node", "other")).withColumnRenamed("node", "vec_id")
         totals = links.groupBy("row").agg(F.sum("links").alias("n_links"))
         component = F.coalesce("component", "vec_id")
