@@ -67,5 +67,5 @@ def narrow_sink_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalance_for_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measure rows, dealt out evenly to the connections of a database."""
+    """The measure rows, dealt out evenly to the connections of a database, in loads of a bounded size."""
     return spread_over_writers(shape_measure_rows(spark, data_dir), DEFAULT_WRITERS)

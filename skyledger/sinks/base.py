@@ -1,13 +1,18 @@
 """What the streaming jobs expect of a target."""
 
+import math
 from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from skyledger.sizing import shares
+
 # In a keyed table that has this column, a row with true in it removes its key. It is never null.
 DELETED = "is_deleted"
+# Rows only stream through a load, so it can be larger than the share of a task that holds them.
+_LOAD_WEIGHT = 1 / 4
 
 
 class Table(Protocol):
@@ -31,8 +36,16 @@ class Table(Protocol):
 
 
 def spread_over_writers(rows: DataFrame, writers: int | None) -> DataFrame:
-    """Give the rows to ``writers`` parallel tasks. ``None`` keeps the partitions they are in."""
-    return rows if writers is None else rows.repartition(writers)
+    """Deal the rows out in equal loads, equally many for each of the ``writers``. ``None`` keeps their partitions.
+
+    Each load is a partition. A writer has one, unless the rows come from files so large that it needs several.
+    """
+    return rows if writers is None else rows.repartition(writers * math.ceil(shares(rows, _LOAD_WEIGHT) / writers))
+
+
+def one_task_per_writer(loads: DataFrame, writers: int | None) -> DataFrame:
+    """Let each writer work off its loads in turn, so that no more than ``writers`` connections are open at once."""
+    return loads if writers is None else loads.coalesce(writers)
 
 
 def discard(rows: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.folders import Folder
-from skyledger.sinks.base import DELETED, spread_over_writers
+from skyledger.sinks.base import DELETED, one_task_per_writer, spread_over_writers
 from skyledger.sinks.folder_tables import FolderTable
 
 _EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -53,7 +53,8 @@ class MongoCollection:
         return {"operationType": "replace", "idFieldList": ",".join(self._keys) or "_id", **self.options}
 
     def write(self, rows: DataFrame, token: str) -> None:
-        documents = spread_over_writers(rows if self._keys else with_repeatable_id(rows, token), self.writers)
+        loads = spread_over_writers(rows if self._keys else with_repeatable_id(rows, token), self.writers)
+        documents = one_task_per_writer(loads, self.writers)
         documents.write.format("mongodb").mode("append").options(**self.write_options()).save()
 
     def read(self) -> DataFrame:

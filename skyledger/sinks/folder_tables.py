@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.folders import Folder, quoted
 from skyledger.functions.clock import DAY
-from skyledger.sinks.base import DELETED, discard, spread_over_writers
+from skyledger.sinks.base import DELETED, discard, one_task_per_writer, spread_over_writers
 from skyledger.sinks.commits import PARTITION, PartitionFolders, append_once, batch_folder, draft_in, partitions_in
 from skyledger.sinks.defined_folder import FILE_OPTIONS, DefinedFolder
 
@@ -81,7 +81,7 @@ class FolderTable(DefinedFolder):
         return self._partitions.has_written(token) if self.keys else batch_folder(self.folder, token).exists()
 
     def write(self, rows: DataFrame, token: str) -> None:
-        rows = spread_over_writers(rows.select(*self.schema.names), self.writers)
+        rows = one_task_per_writer(spread_over_writers(rows.select(*self.schema.names), self.writers), self.writers)
         if not self.keys:
             append_once(rows, self.folder, token, self.file_format, **FILE_OPTIONS)
         elif self.has_written(token):

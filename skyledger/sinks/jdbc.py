@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampType
 
 from skyledger.folders import persisted
-from skyledger.sinks.base import DELETED, discard, spread_over_writers
+from skyledger.sinks.base import DELETED, discard, one_task_per_writer, spread_over_writers
 
 DEFAULT_WRITERS = 3
 
@@ -65,7 +65,7 @@ class JdbcTable:
         try:
             with persisted(spread_over_writers(rows, self.writers)) as batch:
                 expected = batch.count()
-                self._load(batch, staging, mode="errorifexists")
+                self._load(one_task_per_writer(batch, self.writers), staging, mode="errorifexists")
             self._move(staging, rows.columns, expected, token)
         finally:
             with self._transaction() as database:

@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from skyledger.folders import Folder
 from skyledger.plans import all_plans
-from skyledger.session import build_session
+from skyledger.session import build_session, overriding_settings
 from tests.feed import hostile_tables, rows_of, write_tables
 from tests.rig import Rig
 
@@ -48,6 +49,20 @@ def hostile_dir(hostile, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("hostile"), **hostile)
 
 
+@pytest.fixture
+def as_if_large(spark, hostile_dir):
+    """Makes a task's share so small that a table needs more tasks than there are cores. Returns how many at least."""
+
+    def shrink_shares(table: str, data_dir: str = hostile_dir, weight: float = 1) -> int:
+        tasks = spark.sparkContext.defaultParallelism + 13
+        share = int(Path(data_dir, f"{table}.parquet").stat().st_size * weight / tasks)
+        settings.enter_context(overriding_settings(spark, {"spark.skyledger.task.bytes": str(share)}))
+        return tasks
+
+    with ExitStack() as settings:
+        yield shrink_shares
+
+
 @pytest.fixture(scope="session")
 def derby_url(spark, tmp_path_factory) -> str:
     """An embedded database, which runs inside Spark's own process."""
