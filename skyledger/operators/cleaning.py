@@ -1,6 +1,6 @@
 """Choosing which archived readings count.
 
-Each step is an aggregation, so copies collapse inside the scanning tasks before anything is shuffled.
+Each step is an aggregation, so a mass of copies collapses inside the scanning tasks before it is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, floor_to
 from skyledger.functions.plausibility import if_in_range, is_usable
+from skyledger.sizing import aggregate_in_shares
 
 
 def once_each(readings: DataFrame, *columns: str) -> DataFrame:
@@ -32,7 +33,8 @@ def usable_weather(readings: DataFrame, *columns: str) -> DataFrame:
 
 def one_per_second(readings: DataFrame, *columns: str) -> DataFrame:
     """One row per ``id`` and ``datetime``, with the ``columns`` of the highest ``reading_id``."""
-    return readings.groupBy("id", "datetime").agg(*(F.max_by(name, "reading_id").alias(name) for name in columns))
+    keys, latest = ["id", "datetime"], [F.max_by(name, "reading_id").alias(name) for name in columns]
+    return aggregate_in_shares(readings, keys, lambda rows: rows.groupBy(*keys).agg(*latest))
 
 
 def temperature_series(readings: DataFrame, *columns: str) -> DataFrame:

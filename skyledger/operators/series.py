@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, floor_to
+from skyledger.sizing import partitioned_by, tasks_for
 
 # Stations report at least every three hours, so a longer pause than this is an outage.
 OUTAGE = 4 * HOUR
@@ -64,7 +65,8 @@ def runs(
         return marked.withColumn("_run", F.sum("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0)))
 
     in_block = Window.partitionBy("id", "_block").orderBy("datetime")
-    rows = series.withColumn("_block", floor_to("datetime", DAY)).withColumn("_next", F.lead("datetime").over(in_block))
+    rows = partitioned_by(series.withColumn("_block", floor_to("datetime", DAY)), ["id", "_block"], tasks_for(series))
+    rows = rows.withColumn("_next", F.lead("datetime").over(in_block))
     pieces = (
         number_runs(rows, in_block, continues(in_block, "datetime", "datetime"))
         .groupBy("id", "_block", "_run", *same)
@@ -82,6 +84,7 @@ def runs(
     is_inner = (F.col("_run") > 1) & F.col("next_first").isNotNull()
     across_blocks = Window.partitionBy("id", "_inner_of").orderBy("first")
     pieces = pieces.where(~is_inner | keep).withColumn("_inner_of", F.when(is_inner, F.col("_block")))
+    pieces = partitioned_by(pieces, ["id", "_inner_of"], tasks_for(series, weight=1 / 4))
     pieces = pieces.withColumn("next_first", F.coalesce("next_first", F.lead("first").over(across_blocks)))
     joins_up = continues(across_blocks, "first", "last") & (F.col("_block") != F.lag("_block").over(across_blocks))
     return (

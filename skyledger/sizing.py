@@ -5,8 +5,11 @@ the hash tables and sorts of a step in which few rows collapse. Such steps ask h
 """
 
 import math
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Session setting: how many bytes of input files make one task's share of such a step.
 TASK_BYTES_SETTING = "spark.skyledger.task.bytes"
@@ -14,6 +17,10 @@ _TASK_BYTES = 8 << 20
 # With more tasks, keeping track of a shuffle costs more than letting the tasks grow and spill.
 _MOST_TASKS = 100_000
 _UNKNOWN_SIZE = (1 << 63) - 1
+_SAMPLED = 0.001
+_CROWDED_ROWS = 250_000
+# True while an aggregation is built on rows that are shared out already, so that its steps don't shuffle them again.
+_is_shared_out = ContextVar("is_shared_out", default=False)
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -32,3 +39,40 @@ def shares(rows: DataFrame, weight: float = 1) -> int:
     if task_bytes < 1:
         raise ValueError(f"{TASK_BYTES_SETTING} must be positive, not {task_bytes}")
     return min(max(math.ceil(stored_bytes(rows) * weight / task_bytes), 1), _MOST_TASKS)
+
+
+def tasks_for(rows: DataFrame, weight: float = 1) -> int | None:
+    """The :func:`shares` of ``rows``, or None if Spark's own choice of about one task per core is enough."""
+    tasks = shares(rows, weight)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def partitioned_by(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle to so many ``tasks`` for a following window or join on ``keys``. None leaves the shuffle to Spark."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def aggregate_in_shares(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], weight: float = 1
+) -> DataFrame:
+    """``aggregate(rows)`` in tasks of a bounded size. It must treat the rows of each value of ``keys`` on their own.
+
+    A large input is shuffled by ``keys`` first, which is its only shuffle if every grouping includes them. Keys that
+    would fill a task by themselves are found in a sample and stay out of it: their rows collapse in the scanning tasks.
+    The sample decides only which of the two ways a row takes, never the result.
+    """
+    tasks = None if _is_shared_out.get() else tasks_for(rows, weight)
+    if not tasks:
+        return aggregate(rows)
+    key = F.xxhash64(*keys)
+    counts = rows.select(*keys).sample(_SAMPLED, seed=0).groupBy(key).count()
+    busiest = counts.where(F.col("count") >= _CROWDED_ROWS * _SAMPLED).orderBy(F.desc("count")).limit(tasks)
+    crowded = [row[0] for row in busiest.collect()]
+    outer = _is_shared_out.set(True)
+    try:
+        if not crowded:
+            return aggregate(rows.repartition(tasks, *keys))
+        others = aggregate(rows.where(~key.isin(crowded)).repartition(tasks, *keys))
+        return others.unionByName(aggregate(rows.where(key.isin(crowded))))
+    finally:
+        _is_shared_out.reset(outer)
