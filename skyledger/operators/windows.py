@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import event_time, floor_to
+from skyledger.sizing import aggregate_in_shares, tasks_for
 
 POSITION_KEYS = ("id", "lon", "lat")
 
@@ -22,6 +23,11 @@ class Windows:
         if not 0 < self.slide <= self.size:
             raise ValueError(f"the slide must be in 1..{self.size} seconds, not {self.slide}")
 
+    @property
+    def weight(self) -> float:
+        """About how much more memory a reading's statistics take than in windows that do not overlap."""
+        return 1 + (self.size / self.slide - 1) / 6
+
     def assign(self, rows: DataFrame, second: str = "datetime") -> DataFrame:
         """Repeat each row for every window that holds its epoch ``second``, and add ``window_start``.
 
@@ -53,6 +59,8 @@ _STATISTICS = {
 }
 # More would exceed the 100 columns up to which Spark compiles an aggregation.
 _WINDOWS_PER_BUNDLE = 10
+# A block of time is this many windows long, so at most about one reading in so many is needed in two blocks.
+_WINDOWS_PER_BLOCK = 16
 
 
 def statistics() -> list[Column]:
@@ -67,7 +75,26 @@ def window_stats(
 
     Set ``updates`` for a stream in update mode, and for no other: a micro-batch then emits just the windows that its
     own readings fall into. Without it, up to nine unchanged windows on either side can come along.
+
+    A large table is shuffled by key and block of time before its readings are repeated for their windows, to as many
+    tasks as its size calls for.
     """
+    if not tasks_for(readings, windows.weight):
+        return _grouped_stats(readings, windows, keys, updates)
+    # A window belongs to the block in which it starts. A reading visits each block that can have one of its windows.
+    block, second = _WINDOWS_PER_BLOCK * windows.size, F.col("datetime").cast("long")
+    blocks = F.sequence(floor_to(second - windows.size + 1, block), floor_to(second, block), F.lit(block))
+    in_block = [*keys, "_window_block"]
+
+    def own_windows(visits: DataFrame) -> DataFrame:
+        is_own = floor_to(F.unix_seconds("window_start"), block).eqNullSafe(F.col("_window_block"))
+        return _grouped_stats(visits, windows, in_block, updates).where(is_own).drop("_window_block")
+
+    visits = readings.withColumn("_window_block", F.explode_outer(blocks))
+    return aggregate_in_shares(visits, in_block, own_windows, windows.weight)
+
+
+def _grouped_stats(readings: DataFrame, windows: Windows, keys: Sequence[str], updates: bool) -> DataFrame:
     if windows.size >= _WINDOWS_PER_BUNDLE * windows.slide:
         return _bundled_stats(readings, windows, keys, updates)
     return windows.assign(readings).groupBy(*keys, "window_start").agg(*statistics())
