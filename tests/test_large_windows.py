@@ -46,3 +46,8 @@ def test_a_mass_of_readings_in_one_window_collapses_before_its_shuffle(spark, tm
     stats = window_stats(readings)
     _, _, below_last_shuffle = physical_plan(stats).split("Exchange hashpartitioning")
     assert "partial_min" in below_last_shuffle and rows_of(stats) == expected
+
+
+@pytest.mark.parametrize("name", ["narrow_sink_types", "station_window_stats"])
+def test_the_tasks_of_the_two_second_statistics_follow_the_size_of_the_archive(spark, hostile_dir, as_if_large, name):
+    assert_one_shuffle_and_same_rows(spark, name, hostile_dir, as_if_large("readings"))
