@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.folders import materialize
 from skyledger.session import shuffle_tasks
+from skyledger.sizing import partitioned_by
 
 # One per bit of a long.
 _SALTS = 64
@@ -51,15 +52,24 @@ def _parts_per_salt(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(F.create_map(*(F.lit(value) for row in busy for value in row))[key], F.lit(1))
 
 
-def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> DataFrame:
-    """Inner join of ``rows`` with what has become of their ``salted_groups``. Null keys match nothing."""
+def join_salted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """Inner join of ``rows`` with what has become of their ``salted_groups``. Null keys match nothing.
+
+    With ``tasks``, both sides are shuffled to at least so many. Give it for many rows whose groups are stored: Spark
+    judges the copies by the size of those files, and would broadcast up to 64 times what it takes them for.
+    """
     salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
     copies = groups.withColumn("_salt", salts).where(F.bit_get("_salts", "_salt") == 1).drop("_salts")
     salt = _salt(spread)
     if (parts := _parts_per_salt(rows, keys)) is not None:
         salt = _salt(spread, parts * _SALTS)
         copies = copies.withColumn("_salt", F.explode(F.sequence("_salt", parts * _SALTS - 1, F.lit(_SALTS))))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"]).drop("_salt")
+    salted, on = rows.withColumn("_salt", salt), [*keys, "_salt"]
+    if tasks:
+        salted, copies = partitioned_by(salted, on, tasks), partitioned_by(copies, on, tasks).hint("merge")
+    return salted.join(copies, on).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import cli
+from skyledger.operators import routing
 from skyledger.operators.routing import repartitioned
 from skyledger.plans.streams.migrations import job_topic_repartition, repartition_topic
 from skyledger.schemas import AVRO_MESSAGE, JSON_MESSAGE
@@ -16,6 +17,7 @@ from skyledger.sources.tables import read_table
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming.bridge import start_bridge_from_commits
 from tests.feed import NEW_YEAR, instant, json_text, message, rows_of, write_tables
+from tests.shuffles import physical_plan, shuffles
 
 
 @pytest.mark.parametrize("scale", ["hostile", "sf0.01"])
@@ -85,3 +87,19 @@ def test_an_interrupted_move_is_finished_and_a_reader_goes_on_from_it(spark, rig
         assert rows_of(own, "partition_no", "next_offset") == list(enumerate(expected))
     start_bridge_from_commits(spark, topic, rig.output, positions, rig.table("reached"), rig.settings).wait()
     assert rows_of(rig.output.published(spark, AVRO_MESSAGE), "msg_id") == [(4,), (5,)]
+
+
+def test_a_large_topic_is_joined_in_many_tasks_and_its_routes_are_not_broadcast(
+    spark, hostile_dir, as_if_large, monkeypatch
+):
+    messages, number, plans = read_table(spark, hostile_dir, "json_messages"), routing.numbered_in_order, []
+    expected, tasks = rows_of(repartitioned(messages, 6)), as_if_large("json_messages")
+
+    def noting(routed, *more):
+        plans.append(physical_plan(routed))
+        return number(routed, *more)
+
+    monkeypatch.setattr(routing, "numbered_in_order", noting)
+    moved = repartitioned(messages, 6)
+    assert "Broadcast" not in plans[0] and min(shuffles(moved)[:2]) >= tasks
+    assert rows_of(moved) == expected
