@@ -51,3 +51,10 @@ def test_a_mass_of_readings_in_one_window_collapses_before_its_shuffle(spark, tm
 @pytest.mark.parametrize("name", ["narrow_sink_types", "station_window_stats"])
 def test_the_tasks_of_the_two_second_statistics_follow_the_size_of_the_archive(spark, hostile_dir, as_if_large, name):
     assert_one_shuffle_and_same_rows(spark, name, hostile_dir, as_if_large("readings"))
+
+
+def test_readings_are_repeated_for_thirty_windows_only_after_the_shuffle(spark, hostile_dir, as_if_large):
+    name, tasks = "sliding_window_30m_1m", as_if_large("readings", weight=5)
+    _, below_shuffle = physical_plan(all_plans()[name](spark, hostile_dir)).split("Exchange hashpartitioning")
+    assert "_bundle" not in below_shuffle
+    assert_one_shuffle_and_same_rows(spark, name, hostile_dir, tasks)
