@@ -13,7 +13,7 @@ from skyledger.sizing import aggregate_in_shares
 
 def once_each(readings: DataFrame, *columns: str) -> DataFrame:
     """``reading_id`` and ``columns``, without the copies that retried loads left."""
-    return readings.select("reading_id", *columns).distinct()
+    return aggregate_in_shares(readings.select("reading_id", *columns), ["reading_id"], lambda rows: rows.distinct())
 
 
 def usable_readings(readings: DataFrame, *columns: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.folders import materialize, new_workspace
-from skyledger.functions.clock import DAY, hour_start, utc_date, utc_date_of
+from skyledger.functions.clock import DAY, floor_to, hour_start, utc_date, utc_date_of
 from skyledger.operators.cleaning import usable_weather
 from skyledger.operators.measures import measure_columns
 from skyledger.operators.windows import HALF_HOURS, combined_totals, statistics_from_totals, totals, window_stats
 from skyledger.sinks.batch_tables import DatedTable
+from skyledger.sizing import aggregate_in_shares
 from skyledger.sources.tables import read_table
 
 _LOAD = "load-"
@@ -30,7 +31,13 @@ def backfill_measures(
         readings = readings.where(F.col("datetime") >= _epoch_second(first_date))
     if last_date:
         readings = readings.where(F.col("datetime") < _epoch_second(last_date + timedelta(days=1)))
-    stats = window_stats(usable_weather(readings), HALF_HOURS, keys=["id"])
+    # A reading's copies and its window lie in one station's day, so a single shuffle serves both steps.
+    keys = ["id", "_day"]
+    stats = aggregate_in_shares(
+        readings.withColumn("_day", floor_to("datetime", DAY)),
+        keys,
+        lambda rows: window_stats(usable_weather(rows, "_day"), HALF_HOURS, keys),
+    )
     measures = stats.select(*measure_columns(), utc_date_of("window_start").alias("window_date"))
     table = DatedTable(readings.sparkSession, target, "window_date")
     table.replace_dates(
