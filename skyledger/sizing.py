@@ -8,12 +8,14 @@ import math
 from collections.abc import Callable, Sequence
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: how many bytes of input files make one task's share of such a step.
 TASK_BYTES_SETTING = "spark.skyledger.task.bytes"
 _TASK_BYTES = 8 << 20
+# However well a row compresses, it counts as so many bytes of a share once the rows have been counted.
+_LEAST_ROW_BYTES = 16
 # With more tasks, keeping track of a shuffle costs more than letting the tasks grow and spill.
 _MOST_TASKS = 100_000
 _UNKNOWN_SIZE = (1 << 63) - 1
@@ -33,12 +35,20 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
-def shares(rows: DataFrame, weight: float = 1) -> int:
-    """How many tasks' shares the files behind ``rows`` make. Twice the ``weight`` makes twice as many."""
-    task_bytes = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES)))
+def _task_bytes(spark: SparkSession) -> int:
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES)))
     if task_bytes < 1:
         raise ValueError(f"{TASK_BYTES_SETTING} must be positive, not {task_bytes}")
-    return min(max(math.ceil(stored_bytes(rows) * weight / task_bytes), 1), _MOST_TASKS)
+    return task_bytes
+
+
+def _shares_of(spark: SparkSession, size: float) -> int:
+    return min(max(math.ceil(size / _task_bytes(spark)), 1), _MOST_TASKS)
+
+
+def shares(rows: DataFrame, weight: float = 1) -> int:
+    """How many tasks' shares the files behind ``rows`` make. Twice the ``weight`` makes twice as many."""
+    return _shares_of(rows.sparkSession, stored_bytes(rows) * weight)
 
 
 def tasks_for(rows: DataFrame, weight: float = 1) -> int | None:
@@ -59,15 +69,18 @@ def aggregate_in_shares(
 
     A large input is shuffled by ``keys`` first, which is its only shuffle if every grouping includes them. Keys that
     would fill a task by themselves are found in a sample and stay out of it: their rows collapse in the scanning tasks.
-    The sample decides only which of the two ways a row takes, never the result.
+    The number of the other rows adds tasks where the files are well compressed. The sample never decides the result.
     """
     tasks = None if _is_shared_out.get() else tasks_for(rows, weight)
     if not tasks:
         return aggregate(rows)
     key = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(_SAMPLED, seed=0).groupBy(key).count()
-    busiest = counts.where(F.col("count") >= _CROWDED_ROWS * _SAMPLED).orderBy(F.desc("count")).limit(tasks)
-    crowded = [row[0] for row in busiest.collect()]
+    counts = rows.select(*keys).sample(_SAMPLED, seed=0).groupBy(key.alias("key")).count()
+    # The keys that are not crowded are added up under null.
+    sizes = counts.groupBy(F.when(F.col("count") >= _CROWDED_ROWS * _SAMPLED, F.col("key")).alias("key")).sum("count")
+    sampled = dict(sizes.orderBy(F.isnotnull("key"), F.desc("sum(count)")).limit(tasks + 1).collect())
+    tasks = max(tasks, _shares_of(rows.sparkSession, sampled.pop(None, 0) / _SAMPLED * _LEAST_ROW_BYTES * weight))
+    crowded = list(sampled)
     outer = _is_shared_out.set(True)
     try:
         if not crowded:

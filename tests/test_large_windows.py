@@ -58,3 +58,10 @@ def test_readings_are_repeated_for_thirty_windows_only_after_the_shuffle(spark,
     _, below_shuffle = physical_plan(all_plans()[name](spark, hostile_dir)).split("Exchange hashpartitioning")
     assert "_bundle" not in below_shuffle
     assert_one_shuffle_and_same_rows(spark, name, hostile_dir, tasks)
+
+
+def test_a_well_compressed_archive_gets_as_many_tasks_as_its_rows_call_for(spark, tmp_path, as_if_large):
+    rng = random.Random(0)
+    rows = [reading(id=n // 100, datetime=n % 100, humidity=rng.randrange(100)) for n in range(30_000)]
+    data_dir = write_tables(tmp_path, readings=rows)
+    assert_one_shuffle_and_same_rows(spark, "narrow_sink_types", data_dir, 4 * as_if_large("readings", data_dir))
