@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from skyledger.folders import materialize
 from skyledger.operators.offsets import latest_commits
 from skyledger.operators.skew import broadcast_if_small, join_salted, numbered_in_order, running_totals, salted_groups
-from skyledger.sizing import partitioned_by, tasks_for
+from skyledger.sizing import partitioned_by, sized_shuffles, tasks_for
 
 MAX_NEW_PARTITIONS = 10_000
 # Per partition, this many of the busiest keys are placed one by one. Any other key is below an eighth of a share.
 _BUSY_KEYS = 8
 _LANES = 1 << 16
+# A task sorts its payloads twice: by id to meet their places, and by place to be stored.
+_MOVE_WEIGHT = 2
 
 
 def _unit() -> Column:
@@ -82,12 +84,13 @@ def repartitioned(messages: DataFrame, partitions: int) -> DataFrame:
     """
     if not 0 < partitions <= MAX_NEW_PARTITIONS:
         raise ValueError(f"the number of partitions must be in 1..{MAX_NEW_PARTITIONS}, not {partitions}")
-    order, tasks = ["arrived_at", "msg_offset", "msg_id"], tasks_for(messages)
+    order, tasks = ["arrived_at", "msg_offset", "msg_id"], tasks_for(messages, _MOVE_WEIGHT)
     narrow = messages.select(_unit().alias("unit"), *order)
-    units = materialize(salted_groups(narrow, ["unit"], ["msg_id"], F.count("*").alias("n")))
-    routes = materialize(_assigned(units, partitions).drop("n"))
-    routed = join_salted(narrow, routes, ["unit"], ["msg_id"], tasks).drop("unit")
-    places = numbered_in_order(routed, "new_partition", order, "new_offset").drop("arrived_at", "msg_offset")
+    with sized_shuffles(messages.sparkSession, tasks):
+        units = materialize(salted_groups(narrow, ["unit"], ["msg_id"], F.count("*").alias("n")))
+        routes = materialize(_assigned(units, partitions).drop("n"))
+        routed = join_salted(narrow, routes, ["unit"], ["msg_id"], tasks).drop("unit")
+        places = numbered_in_order(routed, "new_partition", order, "new_offset").drop("arrived_at", "msg_offset")
     messages, places = (partitioned_by(side, ["msg_id"], tasks) for side in (messages, places))
     return messages.join(places, "msg_id").select(
         "msg_id",

@@ -58,8 +58,10 @@ def join_salted(
     """Inner join of ``rows`` with what has become of their ``salted_groups``. Null keys match nothing.
 
     With ``tasks``, both sides are shuffled to at least so many. Give it for many rows whose groups are stored: Spark
-    judges the copies by the size of those files, and would broadcast up to 64 times what it takes them for.
+    judges the copies by the size of those files, and would make up to 64 times what it takes them for in a few tasks,
+    or broadcast them.
     """
+    groups = partitioned_by(groups, keys, tasks)
     salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
     copies = groups.withColumn("_salt", salts).where(F.bit_get("_salts", "_salt") == 1).drop("_salts")
     salt = _salt(spread)

@@ -10,6 +10,7 @@ from skyledger.plans.streams.backlog import Backlog
 from skyledger.schemas import ENVELOPE_FIELDS, READING_FIELDS, VERSIONED_MESSAGE
 from skyledger.sinks.commits import batch_folder
 from skyledger.sinks.folder_tables import FolderTable
+from skyledger.sizing import sized_shuffles, tasks_for
 from skyledger.sources.tables import read_table
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming.bridge import BRIDGE_GROUP
@@ -53,7 +54,8 @@ def repartition_topic(source: DataFrame, commits: DataFrame, target: str, partit
         table = FolderTable(spark, folder / name)
         table.create(rows.schema)
         if not table.has_written(_TOKEN):
-            table.write(rows, _TOKEN)
+            with sized_shuffles(spark, tasks_for(moved)):
+                table.write(rows, _TOKEN)
 
     store("routes", moved.where(F.isnotnull("key")).select("key", "partition_no").distinct())
     store("positions", carried_positions(moved, commits, partitions))

@@ -5,12 +5,15 @@ the hash tables and sorts of a step in which few rows collapse. Such steps ask h
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import fallback_settings, overriding_settings, shuffle_tasks
+
 # Session setting: how many bytes of input files make one task's share of such a step.
 TASK_BYTES_SETTING = "spark.skyledger.task.bytes"
 _TASK_BYTES = 8 << 20
@@ -62,6 +65,22 @@ def partitioned_by(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> D
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+@contextmanager
+def sized_shuffles(spark: SparkSession, tasks: int | None) -> Iterator[None]:
+    """Cut every shuffle that runs inside the block into at least so many ``tasks``. None leaves them to Spark.
+
+    Spark still merges small ones, but only up to one task's share, unless the user has advised another size.
+    """
+    if not tasks:
+        yield
+        return
+    most = str(max(tasks, shuffle_tasks(spark)))
+    cut = {"spark.sql.shuffle.partitions": most, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": most}
+    merged = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_bytes(spark))}
+    with overriding_settings(spark, cut), fallback_settings(spark, merged):
+        yield
+
+
 def aggregate_in_shares(
     rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], weight: float = 1
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import cli
-from skyledger.operators import routing
+from skyledger.operators import routing, skew
 from skyledger.operators.routing import repartitioned
 from skyledger.plans.streams.migrations import job_topic_repartition, repartition_topic
 from skyledger.schemas import AVRO_MESSAGE, JSON_MESSAGE
@@ -103,3 +103,22 @@ def test_a_large_topic_is_joined_in_many_tasks_and_its_routes_are_not_broadcast(
     moved = repartitioned(messages, 6)
     assert "Broadcast" not in plans[0] and min(shuffles(moved)[:2]) >= tasks
     assert rows_of(moved) == expected
+
+
+def test_a_large_topic_is_sorted_in_many_tasks_however_few_the_session_has(spark, tmp_path, as_if_large, monkeypatch):
+    sent = [message(n, json_text(), NEW_YEAR + n // 3, n % 2, str(n % 500)) for n in range(3000)]
+    data_dir, store, files = write_tables(tmp_path, json_messages=sent), skew.materialize, []
+    messages = read_table(spark, data_dir, "json_messages")
+    expected, tasks = rows_of(repartitioned(messages, 6)), as_if_large("json_messages", data_dir)
+
+    def noting(ordered):
+        stored = store(ordered)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(skew, "materialize", noting)
+    with overriding_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+        settings = spark.conf.getAll
+        moved = repartitioned(messages, 6)
+        assert spark.conf.getAll == settings
+    assert min(files) >= tasks and rows_of(moved) == expected
