@@ -1,9 +1,10 @@
 """Statistics over sliding event-time windows, on tables and on streams."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import event_time, floor_to
@@ -86,20 +87,55 @@ def window_stats(
     blocks = F.sequence(floor_to(second - windows.size + 1, block), floor_to(second, block), F.lit(block))
     in_block = [*keys, "_window_block"]
 
-    def own_windows(visits: DataFrame) -> DataFrame:
+    def own_windows(stats: DataFrame) -> DataFrame:
         is_own = floor_to(F.unix_seconds("window_start"), block).eqNullSafe(F.col("_window_block"))
-        return _grouped_stats(visits, windows, in_block, updates).where(is_own).drop("_window_block")
+        return stats.where(is_own).drop("_window_block")
+
+    def grouped(visits: DataFrame) -> DataFrame:
+        return own_windows(_grouped_stats(visits, windows, in_block, updates))
+
+    def swept(visits: DataFrame) -> DataFrame:
+        # With the block first, neighbouring keys repeat the same window starts, which compress well.
+        return own_windows(_swept_stats(visits, windows, ["_window_block", *keys]))
 
     visits = readings.withColumn("_window_block", F.explode_outer(blocks))
-    return aggregate_in_shares(visits, in_block, own_windows, windows.weight)
+    return aggregate_in_shares(visits, in_block, grouped, windows.weight, swept if _many_overlap(windows) else None)
+
+
+def _many_overlap(windows: Windows) -> bool:
+    return windows.size >= _WINDOWS_PER_BUNDLE * windows.slide
 
 
 def _grouped_stats(readings: DataFrame, windows: Windows, keys: Sequence[str], updates: bool) -> DataFrame:
-    if windows.size >= _WINDOWS_PER_BUNDLE * windows.slide:
+    if _many_overlap(windows):
         return _bundled_stats(readings, windows, keys, updates)
     return windows.assign(readings).groupBy(*keys, "window_start").agg(*statistics())
 
 
+def _swept_stats(readings: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+    """Go through each key's readings in time order, and aggregate once per run of windows with the same readings.
+
+    A run ends with the last window that holds some reading, or with the last one before that reading comes in. So a
+    task sorts two or three narrow marks per reading however many windows overlap, and its rows come out in order,
+    which takes less room in a file.
+    """
+    size, slide, second = windows.size, windows.slide, F.col("datetime").cast("long")
+    # The first mark stands for the reading itself, moved back as far as it can go without crossing a window's edge.
+    places = [floor_to(second, math.gcd(size, slide)), floor_to(second - size, slide)]
+    if size % slide:
+        places.append(floor_to(second, slide))
+    marks = readings.select("*", F.posexplode(F.array(*places)).alias("_mark", "_at"))
+    by_time = Window.partitionBy(*keys).orderBy("_at")
+    figures = (
+        F.expr(f"{how}(IF(_mark = 0, {value}, NULL))").over(by_time.rangeBetween(0, size - 1)).alias(name)
+        for name, (how, value) in _STATISTICS.items()
+    )
+    runs = marks.select(*keys, "_at", (floor_to(F.lag("_at").over(by_time), slide) + slide).alias("_first"), *figures)
+    runs = runs.where((F.col("n_readings") > 0) & (F.col("_first") <= F.col("_at")))
+    rows = runs.withColumn("_start", F.explode(F.sequence("_first", "_at", F.lit(slide))))
+    return rows.select(*keys, event_time("_start").alias("window_start"), *_STATISTICS)
+
+
 def _with_batch_time(rows: DataFrame) -> DataFrame:
     # Inside ``transform``, the time stays out of the generated code, which would be compiled anew for each batch.
     return rows.withColumn("_now", F.transform(F.array(F.current_timestamp()), lambda now: F.unix_millis(now))[0])

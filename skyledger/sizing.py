@@ -82,13 +82,19 @@ def sized_shuffles(spark: SparkSession, tasks: int | None) -> Iterator[None]:
 
 
 def aggregate_in_shares(
-    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], weight: float = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    weight: float = 1,
+    once_shuffled: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``aggregate(rows)`` in tasks of a bounded size. It must treat the rows of each value of ``keys`` on their own.
 
     A large input is shuffled by ``keys`` first, which is its only shuffle if every grouping includes them. Keys that
     would fill a task by themselves are found in a sample and stay out of it: their rows collapse in the scanning tasks.
     The number of the other rows adds tasks where the files are well compressed. The sample never decides the result.
+
+    ``once_shuffled`` stands in for ``aggregate`` on the shuffled rows, where it may count on every key being small.
     """
     tasks = None if _is_shared_out.get() else tasks_for(rows, weight)
     if not tasks:
@@ -102,9 +108,10 @@ def aggregate_in_shares(
     crowded = list(sampled)
     outer = _is_shared_out.set(True)
     try:
+        once_shuffled = once_shuffled or aggregate
         if not crowded:
-            return aggregate(rows.repartition(tasks, *keys))
-        others = aggregate(rows.where(~key.isin(crowded)).repartition(tasks, *keys))
+            return once_shuffled(rows.repartition(tasks, *keys))
+        others = once_shuffled(rows.where(~key.isin(crowded)).repartition(tasks, *keys))
         return others.unionByName(aggregate(rows.where(key.isin(crowded))))
     finally:
         _is_shared_out.reset(outer)

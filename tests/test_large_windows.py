@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.operators.windows import Windows, window_stats
+from skyledger.operators.windows import SLIDING_HALF_HOURS, Windows, window_stats
 from skyledger.plans import all_plans
 from skyledger.sources.tables import read_table
 from tests.comparison import assert_matches_sql
@@ -65,3 +66,35 @@ def test_a_well_compressed_archive_gets_as_many_tasks_as_its_rows_call_for(spark
     rows = [reading(id=n // 100, datetime=n % 100, humidity=rng.randrange(100)) for n in range(30_000)]
     data_dir = write_tables(tmp_path, readings=rows)
     assert_one_shuffle_and_same_rows(spark, "narrow_sink_types", data_dir, 4 * as_if_large("readings", data_dir))
+
+
+@pytest.mark.parametrize("size, slide", [(1800, 60), (100, 7), (126, 12)])
+def test_overlapping_windows_come_out_in_order_and_need_no_hash_table(spark, tmp_path, as_if_large, size, slide):
+    rng, windows = random.Random(size), Windows(size, slide)
+    rows = [
+        reading(
+            id=rng.randrange(40),
+            datetime=rng.randrange(size, 15 * size),
+            **{name: rng.choice([None, rng.randint(1, 999)]) for name in ("temp", "pressure", "humidity")},
+        )
+        for _ in range(400)
+    ]
+    data_dir = write_tables(tmp_path, readings=rows + rows[:50])
+    readings = read_table(spark, data_dir, "readings")
+    expected = rows_of(window_stats(readings, windows))
+    as_if_large("readings", data_dir, windows.weight)
+    stats = window_stats(readings, windows)
+    assert "HashAggregate" not in physical_plan(stats) and rows_of(stats) == expected
+    places = [tuple(row) for row in stats.select(F.spark_partition_id(), "id", "window_start").collect()]
+    assert places == sorted(places)
+
+
+def test_a_mass_of_readings_in_overlapping_windows_is_not_sorted_in_one_task(spark, tmp_path, as_if_large):
+    columns = [f"INT(IF(id < 1000, id, 0)) AS {name}" for name in reading()]
+    spark.range(600_000).selectExpr(*columns).toPandas().to_parquet(tmp_path / "zeros.parquet")
+    readings = spark.read.parquet(str(tmp_path / "zeros.parquet"))
+    expected = rows_of(window_stats(readings, SLIDING_HALF_HOURS))
+    as_if_large("zeros", str(tmp_path), SLIDING_HALF_HOURS.weight)
+    stats = window_stats(readings, SLIDING_HALF_HOURS)
+    _, _, below_last_shuffle = physical_plan(stats).split("Exchange hashpartitioning")
+    assert "partial_min" in below_last_shuffle and rows_of(stats) == expected
