@@ -94,12 +94,14 @@ def window_stats(
     def grouped(visits: DataFrame) -> DataFrame:
         return own_windows(_grouped_stats(visits, windows, in_block, updates))
 
-    def swept(visits: DataFrame) -> DataFrame:
+    def in_order(visits: DataFrame) -> DataFrame:
+        stats_of = _swept_stats if _many_overlap(windows) else _look_ahead_stats
         # With the block first, neighbouring keys repeat the same window starts, which compress well.
-        return own_windows(_swept_stats(visits, windows, ["_window_block", *keys]))
+        return own_windows(stats_of(visits, windows, ["_window_block", *keys]))
 
     visits = readings.withColumn("_window_block", F.explode_outer(blocks))
-    return aggregate_in_shares(visits, in_block, grouped, windows.weight, swept if _many_overlap(windows) else None)
+    can_sort = _many_overlap(windows) or windows.size % windows.slide == 0
+    return aggregate_in_shares(visits, in_block, grouped, windows.weight, in_order if can_sort else None)
 
 
 def _many_overlap(windows: Windows) -> bool:
@@ -112,6 +114,30 @@ def _grouped_stats(readings: DataFrame, windows: Windows, keys: Sequence[str], u
     return windows.assign(readings).groupBy(*keys, "window_start").agg(*statistics())
 
 
+def _look_ahead_stats(readings: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+    """Go through each key's readings in time order, and let the first reading of a window aggregate what follows it.
+
+    So a task sorts each reading once, where a grouping would keep every window in two hash tables, a partial and a
+    final one. This is for few overlapping windows, and their slide must divide their size.
+    """
+    size, slide, at, nth = windows.size, windows.slide, F.col("_at"), F.col("_nth")
+    by_time = Window.partitionBy(*keys).orderBy("_at")
+    frames = [by_time.rangeBetween(0, size - 1 - back) for back in range(0, size, slide)]
+    figures = (
+        F.array(*(F.expr(f"{how}({value})").over(frame) for frame in frames)).alias(name)
+        for name, (how, value) in _STATISTICS.items()
+    )
+    is_first, before = (F.row_number().over(by_time) == 1).alias("_is_first"), F.lag(at).over(by_time).alias("_before")
+    rows = readings.withColumn("_at", floor_to("datetime", slide)).select(*keys, at, is_first, before, *figures)
+    rows = rows.select("*", F.posexplode(F.sequence(F.lit(0), F.lit(size - 1), F.lit(slide))).alias("_nth", "_back"))
+    start = at - F.col("_back")
+    # Readings without a second share one window, and count in it as often as ``Windows.assign`` repeats them.
+    opens = F.when(F.col("_is_first"), at.isNotNull() | (nth == 0)).otherwise(start > F.col("_before"))
+    picked = {name: F.col(name)[nth] for name in _STATISTICS}
+    picked["n_readings"] *= F.when(at.isNull(), len(frames)).otherwise(1)
+    return rows.where(opens).withColumns(picked).select(*keys, event_time(start).alias("window_start"), *_STATISTICS)
+
+
 def _swept_stats(readings: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
     """Go through each key's readings in time order, and aggregate once per run of windows with the same readings.
 

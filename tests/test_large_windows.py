@@ -98,3 +98,39 @@ def test_a_mass_of_readings_in_overlapping_windows_is_not_sorted_in_one_task(spa
     stats = window_stats(readings, SLIDING_HALF_HOURS)
     _, _, below_last_shuffle = physical_plan(stats).split("Exchange hashpartitioning")
     assert "partial_min" in below_last_shuffle and rows_of(stats) == expected
+
+
+@pytest.mark.parametrize("name", ["narrow_sink_types", "measures_as_written", "min_temp"])
+def test_two_second_windows_sort_each_reading_once_and_need_no_hash_table(spark, hostile_dir, as_if_large, name):
+    tasks = as_if_large("readings")
+    plan = physical_plan(all_plans()[name](spark, hostile_dir))
+    assert "HashAggregate" not in plan
+    _, below_sort = plan.split("Sort [")
+    assert "_back" not in below_sort
+    assert_one_shuffle_and_same_rows(spark, name, hostile_dir, tasks)
+
+
+@pytest.mark.parametrize("size, slide", [(2, 1), (7, 7), (12, 4), (9, 1)])
+def test_sorted_windows_keep_bursts_copies_and_readings_without_a_time(spark, tmp_path, as_if_large, size, slide):
+    rng, windows = random.Random(size), Windows(size, slide)
+    rows = [
+        reading(
+            id=rng.choice([None, *range(6)]),
+            datetime=None if n % 20 == 0 else rng.randrange(-20 * size, 20 * size),
+            **{name: rng.choice([None, rng.randint(1, 999)]) for name in ("temp", "pressure", "humidity")},
+        )
+        for n in range(500)
+    ]
+    data_dir = write_tables(tmp_path, readings=rows + rows[:100])
+    readings = read_table(spark, data_dir, "readings")
+    grouped = window_stats(readings, windows)
+    as_if_large("readings", data_dir, windows.weight)
+    stats = window_stats(readings, windows)
+    assert "HashAggregate" not in physical_plan(stats)
+    assert stats.dtypes == grouped.dtypes and rows_of(stats) == rows_of(grouped)
+
+
+def test_a_single_figure_of_a_large_archive_reads_only_its_columns(spark, hostile_dir, as_if_large):
+    as_if_large("readings")
+    plan = physical_plan(all_plans()["avg_pressure"](spark, hostile_dir))
+    assert "pressure#" in plan and "humidity#" not in plan and "temp#" not in plan
