@@ -1,6 +1,7 @@
 """Targets of streaming jobs in plain folders. They hold current rows only, so reading one is a plain scan."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -8,13 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.folders import Folder, quoted
+from skyledger.folders import Folder, persisted, quoted
 from skyledger.functions.clock import DAY
 from skyledger.sinks.base import DELETED, discard, one_task_per_writer, spread_over_writers
 from skyledger.sinks.commits import PARTITION, PartitionFolders, append_once, batch_folder, draft_in, partitions_in
 from skyledger.sinks.defined_folder import FILE_OPTIONS, DefinedFolder
 
 _BUCKETS_WITHOUT_TIME = 16
+_TAKEN_OUT = "is_taken_out"
+
+# Rows that were taken out of a table, and the function that stores others in their place.
+Revision = tuple[DataFrame, Callable[[DataFrame], None]]
 
 
 @dataclass(frozen=True)
@@ -102,6 +107,31 @@ class FolderTable(DefinedFolder):
         wanted = {number for (number,) in rows.select(self._partition()).distinct().collect()} if current else set()
         return self._scan(current[number] for number in wanted & current.keys()).select(*self._shown_columns())
 
+    @contextmanager
+    def revising(self, groups: DataFrame, token: str) -> Iterator[Revision]:
+        """For the writing job: take the rows of some ``groups`` out, to put others of those groups in their place.
+
+        ``groups`` has some of the keys, never null, and at least the time key and the first other. One scan of their
+        partitions both finds their rows and copies the rest, where a lookup and an upsert would each make their own.
+        The table changes as the block ends, unless the block fails or ``token`` was written before.
+        """
+        if self._definition["hidden"]:
+            raise ValueError("a table with hidden columns cannot be revised by groups")
+        columns, partition = self._shown_columns(), self._partition().alias(PARTITION)
+        with draft_in(self.folder) as draft:
+            taken, staying = draft / f"{_TAKEN_OUT}=true", draft / f"{_TAKEN_OUT}=false"
+
+            def put_back(rows: DataFrame) -> None:
+                loads = spread_over_writers(rows.select(*columns, partition), self.writers)
+                self._save(one_task_per_writer(loads, self.writers), staying, [PARTITION])
+
+            with persisted(groups.distinct().withColumn(_TAKEN_OUT, F.lit(True))) as marks:
+                stored = self.read_partitions_of(marks).join(marks, groups.columns, "left").fillna(False, _TAKEN_OUT)
+                self._save(stored.select(*columns, _TAKEN_OUT, partition), draft, [_TAKEN_OUT, PARTITION])
+            yield self._scan([taken] if taken.exists() else []).select(*columns), put_back
+            if not self.has_written(token):
+                self._partitions.commit(staying, partitions_in(staying) | partitions_in(taken), token)
+
     def _upsert(self, changes: DataFrame, token: str) -> None:
         """Write the changes by partition, and add the stored rows of those partitions whose keys did not change.
 
@@ -182,6 +212,15 @@ class CatalogTable(FolderTable):
         elif (batch := batch_folder(self.folder, token)).exists():
             self._register({batch.name: batch})
 
+    @contextmanager
+    def revising(self, groups: DataFrame, token: str) -> Iterator[Revision]:
+        with super().revising(groups, token) as revision:
+            yield revision
+        written = self._partitions.current(token)
+        self._register(written)
+        for number, folder in written.items():
+            self._alter(f"{_partition_spec(number)} SET LOCATION '{folder.qualified}'")
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 

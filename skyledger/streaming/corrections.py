@@ -1,7 +1,7 @@
 """Half-hour statistics in which a corrected reading replaces the one it corrects.
 
 A streaming aggregate cannot take a value back. So the current version of each station's second is kept in a table
-split by time, and a micro-batch computes anew just the windows that it touches. That table is written last: until
+split by time, and a micro-batch computes anew just the windows that it touches. That table changes last: until
 then a retry finds what the first attempt found, and afterwards every target knows the batch's token.
 """
 
@@ -50,7 +50,7 @@ def _windows_of(current: DataFrame) -> DataFrame:
 
 
 def _judged(stored: DataFrame, sent: DataFrame) -> DataFrame:
-    """The versions that are or were current, with ``is_stored`` and ``is_current``.
+    """The versions that are or were current, with ``is_current``.
 
     A sent version was current if it outranks the stored one, even where a later one of the same batch displaces it.
     """
@@ -59,7 +59,7 @@ def _judged(stored: DataFrame, sent: DataFrame) -> DataFrame:
     ranks = F.max(rank).alias("winner"), F.max(F.when(is_stored, rank)).alias("holder")
     compared = with_group_totals(both, _SECOND, ["source_id"], *ranks)
     was_current = is_stored | F.col("holder").isNull() | (rank > F.col("holder"))
-    return compared.where(was_current).select(*_VERSION, "is_stored", (rank == F.col("winner")).alias("is_current"))
+    return compared.where(was_current).select(*_VERSION, (rank == F.col("winner")).alias("is_current"))
 
 
 def _load_archive(archived: DataFrame, target: Table, versions: FolderTable) -> None:
@@ -93,11 +93,13 @@ def start_corrected_measures(
         _load_archive(archived, target, versions)
 
     def revise(batch: Batch) -> None:
-        with persisted(batch.rows) as sent:
-            stored = versions.read_partitions_of(sent).join(sent.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
-            with persisted(_judged(stored, sent)) as judged:
-                displaced.write(judged.where("NOT is_current").select(*_VERSION[1:]), batch.token)
-                target.write(_windows_of(judged.where("is_current")), batch.token)
-                versions.write(judged.where("is_current AND NOT is_stored").select(*_VERSION), batch.token)
+        with (
+            persisted(batch.rows) as sent,
+            versions.revising(sent.select(*_WINDOW), batch.token) as (stored, put_back),
+            persisted(_judged(stored, sent)) as judged,
+        ):
+            displaced.write(judged.where("NOT is_current").select(*_VERSION[1:]), batch.token)
+            target.write(_windows_of(judged.where("is_current")), batch.token)
+            put_back(judged.where("is_current"))
 
     return start_batches(_as_versions(read_readings(spark, source, settings), "msg_id", True, size), revise, settings)
