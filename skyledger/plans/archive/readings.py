@@ -11,21 +11,34 @@ from skyledger.operators.messages import decoded_readings
 from skyledger.operators.series import runs
 from skyledger.schemas import MEASURED_FIELDS, READING_FIELDS
 from skyledger.sinks.batch_tables import DatedTable, SnapshotTable
+from skyledger.sizing import aggregate_in_shares
 from skyledger.sources.tables import read_table
 
+_SECOND = ["id", "datetime"]
+# Half a share per task leaves room for a second that is busy, but too small to be found crowded.
+_SECONDS_WEIGHT = 2
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """The last delivery for each station and second, with how many deliveries and distinct versions there were."""
-    deliveries = once_each(readings.where(is_identified()), *READING_FIELDS, "arrived_at")
-    versions = deliveries.groupBy(*READING_FIELDS).agg(
+
+def _last_deliveries(readings: DataFrame) -> DataFrame:
+    deliveries = once_each(readings, *READING_FIELDS, "arrived_at")
+    # With the second first, one sort serves this grouping and the next.
+    versions = deliveries.groupBy(*_SECOND, *MEASURED_FIELDS).agg(
         F.max(F.struct("arrived_at", "reading_id")).alias("last"), F.count("*").alias("n_deliveries")
     )
-    seconds = versions.groupBy("id", "datetime").agg(
+    seconds = versions.groupBy(*_SECOND).agg(
         F.max(F.struct("last.arrived_at", "last.reading_id", *MEASURED_FIELDS)).alias("winner"),
         F.sum("n_deliveries").alias("n_deliveries"),
         F.count("*").alias("n_versions"),
     )
-    return seconds.select("id", "datetime", "winner.*", "n_deliveries", "n_versions").drop("arrived_at")
+    return seconds.select(*_SECOND, "winner.*", "n_deliveries", "n_versions").drop("arrived_at")
+
+
+def current_readings(readings: DataFrame) -> DataFrame:
+    """The last delivery for each station and second, with how many deliveries and distinct versions there were.
+
+    Copies and versions share their station and second, so a large archive is shuffled once, by those.
+    """
+    return aggregate_in_shares(readings.where(is_identified()), _SECOND, _last_deliveries, _SECONDS_WEIGHT)
 
 
 def readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

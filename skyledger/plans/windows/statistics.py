@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import floor_to
+from skyledger.functions.plausibility import is_usable
 from skyledger.operators.cleaning import usable_weather
 from skyledger.operators.measures import MEASURE_COLUMNS, legacy_measures, measures
 from skyledger.operators.windows import (
@@ -19,9 +20,15 @@ from skyledger.operators.windows import (
     totals,
     window_stats,
 )
+from skyledger.session import shuffle_tasks
+from skyledger.sizing import aggregate_in_shares, stored_bytes, tasks_for
 from skyledger.sources.tables import read_table, read_zero_filled
 
 ZOOM_LEVELS = (Windows(600, 600), Windows(1500, 600), Windows(86400, 21600))
+# A task holds its readings once to drop copies, and once more as panes.
+_PANES_WEIGHT = 2
+# A block of time is so many of the longest windows long, so about one pane in so many is needed in two blocks.
+_LONGEST_PER_BLOCK = 16
 
 
 def station_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,18 +51,43 @@ def measures_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_measures(read_zero_filled(spark, data_dir), TWO_SECONDS).select(*MEASURE_COLUMNS)
 
 
+def _pane_totals(readings: DataFrame, pane: int) -> DataFrame:
+    """Totals per ``id`` and ``_pane``. A reading's copies lie in its pane, so a single shuffle serves both steps."""
+    keys, usable = ["id", "_pane"], readings.where(is_usable()).withColumn("_pane", floor_to("datetime", pane))
+    return aggregate_in_shares(
+        usable, keys, lambda rows: usable_weather(rows, "_pane").groupBy(*keys).agg(*totals()), _PANES_WEIGHT
+    )
+
+
+def _window_tasks(readings: DataFrame, settings: Sequence[Windows]) -> int:
+    """Enough tasks for every reading to open windows of its own. Spark would merge them by the bytes of their panes."""
+    spark, overlap = readings.sparkSession, max(windows.size / windows.slide for windows in settings)
+    if not stored_bytes(readings):
+        return shuffle_tasks(spark)
+    return tasks_for(readings, overlap) or spark.sparkContext.defaultParallelism
+
+
 def zoomed_stats(readings: DataFrame, settings: Sequence[Windows] = ZOOM_LEVELS) -> DataFrame:
     """Statistics per station at several window settings, from one pass over the readings.
 
     The readings are first reduced to panes so short that no window edge cuts through one (Li et al., "No Pane,
-    No Gain", 2005).
+    No Gain", 2005). The panes are shuffled once for all settings, by station and block of time, to as many tasks as
+    their windows call for. However busy a station is, a block has only so many panes.
     """
     pane = math.gcd(*(seconds for windows in settings for seconds in (windows.size, windows.slide)))
-    panes = usable_weather(readings).groupBy("id", floor_to("datetime", pane).alias("datetime")).agg(*totals())
+    longest = max(windows.size for windows in settings)
+    # A window belongs to the block in which it starts. A pane visits each block that can have one of its windows.
+    block, keys = _LONGEST_PER_BLOCK * longest, ["id", "_block"]
+    blocks = F.sequence(floor_to(F.col("_pane") - longest + 1, block), floor_to("_pane", block), F.lit(block))
+    visits = _pane_totals(readings, pane).withColumn("_block", F.explode(blocks))
+    visits = visits.repartition(_window_tasks(readings, settings), *keys)
+    # Judged per window: filtering the panes would give a setting a shuffle of its own.
+    is_own = F.every(floor_to(F.unix_seconds("window_start"), block) == F.col("_block"))
     levels = [
-        windows.assign(panes)
-        .groupBy("id", "window_start")
-        .agg(*combined_totals())
+        windows.assign(visits, "_pane")
+        .groupBy(*keys, "window_start")
+        .agg(*combined_totals(), is_own.alias("_is_own"))
+        .where("_is_own")
         .select(
             F.lit(windows.size).alias("size_s"),
             F.lit(windows.slide).alias("slide_s"),
