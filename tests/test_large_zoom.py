@@ -1,15 +1,17 @@
 """Statistics at several window settings, of an archive that needs more tasks than there are cores."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators.windows import Windows
 from skyledger.plans.windows.statistics import ZOOM_LEVELS, multi_window_stats, zoomed_stats
 from skyledger.sources.tables import read_table
 from tests.comparison import assert_matches_sql
-from tests.feed import INT_MAX, INT_MIN, archived, reading, rows_of, write_tables
+from tests.feed import INT_MAX, INT_MIN, NEW_YEAR, archived, reading, rows_of, write_tables
 from tests.shuffles import physical_plan, shuffles
 
 
@@ -44,6 +46,24 @@ def test_each_delivery_counts_once_in_each_window_across_blocks(spark, tmp_path,
     assert rows_of(stats, "size_s", "window_start", "n_readings") == sorted((*key, n) for key, n in expected.items())
 
 
+def test_the_long_history_of_one_station_is_spread_over_the_tasks(spark, tmp_path, as_if_large):
+    data_dir = write_tables(tmp_path, readings=archived([reading(datetime=day * 86400) for day in range(3650)]))
+    as_if_large("readings", data_dir, weight=2)
+    tasks = multi_window_stats(spark, data_dir).groupBy(F.spark_partition_id()).count()
+    windows = [row["count"] for row in tasks.collect()]
+    assert sum(windows) == 3650 * 8 and max(windows) < sum(windows) / 10
+
+
+def test_a_crowded_pane_does_not_bring_its_readings_to_one_task(spark, tmp_path, as_if_large):
+    columns = [f"{value} AS {name}" for name, value in reading(id="BIGINT(IF(id < 1000, id + 2, 1))").items()]
+    spark.range(600_000).selectExpr("id AS reading_id", *columns).toPandas().to_parquet(tmp_path / "stuck.parquet")
+    as_if_large("stuck", str(tmp_path), weight=2)
+    stats = zoomed_stats(spark.read.parquet(str(tmp_path / "stuck.parquet")), [Windows(600, 600)])
+    assert re.search(r"hashpartitioning\([^)]*reading_id", physical_plan(stats))
+    found = rows_of(stats, "id", "window_start", "n_readings")
+    assert len(found) == 1001 and found[0] == (1, NEW_YEAR, 599_000)
+
+
 def test_no_readings_give_no_windows(spark, tmp_path, as_if_large):
     data_dir = write_tables(tmp_path)
     as_if_large("readings", data_dir, weight=2)
