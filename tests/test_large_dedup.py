@@ -38,3 +38,10 @@ def test_a_stuck_clock_does_not_bring_its_deliveries_to_one_task(spark, tmp_path
     assert re.search(r"hashpartitioning\([^)]*reading_id", physical_plan(current))
     found = rows_of(current, "id", "datetime", "reading_id", "n_deliveries", "n_versions")
     assert len(found) == 1001 and found[0] == (1, NEW_YEAR, 599_999, 599_000, 3)
+
+
+def test_an_archive_without_an_identified_reading_has_no_current_ones(spark, tmp_path, as_if_large):
+    rows = archived([reading(id=None), reading(id=0), reading(datetime=0)])
+    data_dir = write_tables(tmp_path, readings=[*rows, rows[2] | {"datetime": None}])
+    as_if_large("readings", data_dir, weight=2)
+    assert readings_dedup(spark, data_dir).isEmpty()
